@@ -1,0 +1,15 @@
+"""Turning a handful of Python values, such as a job's verdicts, into a DataFrame."""
+
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """Like ``createDataFrame``, but through Arrow, so that no Python worker has to start."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
