@@ -11,6 +11,10 @@ PACKAGES = (
     "jobs",
     "plans",
     "quality",
+    "maintenance",
+    "analytics",
+    "learning",
+    "streaming",
 )
 
 

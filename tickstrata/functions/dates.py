@@ -59,8 +59,8 @@ def day_of(time: ColumnOrName) -> Column:
 
 
 def start_of(unit: str, time: ColumnOrName) -> Column:
-    """The first day of the 'week' (a Monday), 'month', 'quarter' or 'year'."""
-    return F.trunc(day_of(time), unit)
+    """The 'day' itself, or the first of its 'week' (a Monday), 'month', 'quarter' or 'year'."""
+    return day_of(time) if unit == "day" else F.trunc(day_of(time), unit)
 
 
 def month_of(time: ColumnOrName) -> Column:

@@ -1,6 +1,7 @@
 """The gold layer: returns and moving averages, the wide macro table, and their correlation."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -40,16 +41,17 @@ def with_returns(bars: DataFrame, timeline: Timeline) -> DataFrame:
     return with_change(bars, timeline, "close", "daily_return")
 
 
+def indicators(window: WindowSpec, lengths: Sequence[int] = AVERAGE_LENGTHS) -> dict[str, Column]:
+    """``daily_return`` and ``sma_<n>``, the mean of the last n closes or of as many as exist."""
+    averages = {f"sma_{n}": F.avg("close").over(window.rowsBetween(1 - n, 0)) for n in lengths}
+    return {"daily_return": _change("close", window), **averages}
+
+
 def with_indicators(
     bars: DataFrame, timeline: Timeline, lengths: Sequence[int] = AVERAGE_LENGTHS
 ) -> DataFrame:
-    """Add ``daily_return`` and ``sma_<n>``, the mean of the last n closes or as many as exist."""
-
-    def indicators(window: WindowSpec) -> dict[str, Column]:
-        averages = {f"sma_{n}": F.avg("close").over(window.rowsBetween(1 - n, 0)) for n in lengths}
-        return {"daily_return": _change("close", window), **averages}
-
-    return timeline.look_back(bars, max(2, *lengths) - 1, indicators)
+    """Add the `indicators`, which share one sort of each ticker's bars."""
+    return timeline.look_back(bars, max(2, *lengths) - 1, partial(indicators, lengths=lengths))
 
 
 def companies(metadata: DataFrame) -> DataFrame:

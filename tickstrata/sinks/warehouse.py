@@ -13,6 +13,7 @@ BRONZE = "bronze"
 SILVER = "silver"
 GOLD = "gold"
 DASHBOARD = "dashboard"
+MODELS = "models"
 AUDIT = "audit"
 QUARANTINE = "quarantine"
 

@@ -34,9 +34,13 @@ def series_histories(judged: DataFrame, catalog: DataFrame, start_date: date) ->
     return lookup(catalog, newest, "code").select("series", "code", "response_id", "records")
 
 
-def readings(histories: DataFrame, *labels: str) -> DataFrame:
-    """One row per record: ``date``, the ``labels`` of its history, and ``value`` or null."""
-    records = histories.select(*labels, F.inline("records"))
+def readings(histories: DataFrame, *labels: str, keep_empty: bool = False) -> DataFrame:
+    """One row per record: ``date``, the ``labels`` of its history, and ``value`` or null.
+
+    With ``keep_empty``, a history without records gives one row that has no date.
+    """
+    flatten = F.inline_outer if keep_empty else F.inline
+    records = histories.select(*labels, flatten("records"))
     return records.select("date", *labels, parse_decimal("text").alias("value"))
 
 
