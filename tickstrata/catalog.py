@@ -15,6 +15,7 @@ PACKAGES = (
     "analytics",
     "learning",
     "streaming",
+    "steps",
 )
 
 

@@ -24,12 +24,16 @@ def symbol_of(ticker: ColumnOrName) -> Column:
     return strip_suffix(ticker, EXCHANGE_SUFFIX)
 
 
+def is_bad_stamp(stamp: Column) -> Column:
+    """Whether a record's untyped date is something other than an integer or null."""
+    return ~F.schema_of_variant(stamp).isin("BIGINT", "VOID")
+
+
 def _read_record(record: Column) -> Column:
-    seconds = record["date"]
     return F.struct(
-        from_epoch_seconds(seconds.try_cast("bigint")).alias("date"),
+        from_epoch_seconds(record["date"].try_cast("bigint")).alias("date"),
         *(record[name].alias(name) for name in (*PRICE_COLUMNS, "volume")),
-        (~F.schema_of_variant(seconds).isin("BIGINT", "VOID")).alias("bad_date"),
+        is_bad_stamp(record["date"]).alias("bad_date"),
     )
 
 
