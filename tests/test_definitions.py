@@ -5,9 +5,10 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests import awkward_tables
-from tests.support import assert_same_table, defined
+from tests.support import assert_same_table, defined, land
 from tickstrata.catalog import named_queries
 from tickstrata.definitions import has_definition
+from tickstrata.sources.tables import SCHEMAS
 
 QUERIES = named_queries()
 DEFINED = [name for name in QUERIES if has_definition(name)]
@@ -39,6 +40,16 @@ def awkward_results(request, strained, awkward_dir):
     return started(request, strained, awkward_dir)
 
 
+@pytest.fixture(scope="module")
+def empty_dir(spark, tmp_path_factory):
+    return land(tmp_path_factory.mktemp("empty"), **{name: [] for name in SCHEMAS})
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, spark, empty_dir):
+    return started(request, spark, empty_dir)
+
+
 @pytest.mark.parametrize("name", DEFINED)
 def test_on_the_given_tables(name, results, data_dir):
     assert_same_table(results[name].result(), defined(data_dir, name))
@@ -47,3 +58,14 @@ def test_on_the_given_tables(name, results, data_dir):
 @pytest.mark.parametrize("name", DEFINED)
 def test_on_awkward_tables_with_large_scale_plans(name, awkward_results, awkward_dir):
     assert_same_table(awkward_results[name].result(), defined(awkward_dir, name))
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_empty_tables(name, empty_results, empty_dir):
+    result = empty_results[name].result()
+    if name in DEFINED:
+        assert_same_table(result, defined(empty_dir, name))
+    elif name == "gated_build":
+        assert sorted(result["status"].to_pylist()) == ["pass"] * 2 * 21 + ["success"] * 2 * 5
+    else:
+        assert result.num_rows == 0

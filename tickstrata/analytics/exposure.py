@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickstrata.functions.statistics import pearson, varies
 from tickstrata.operators.joins import join_calendar
+from tickstrata.operators.ranges import with_trailing_correlation
 from tickstrata.plans import gold, history
 
 # Regressors whose squared correlation is this close to 1 are collinear but for rounding.
@@ -36,18 +37,12 @@ def macro_correlations(
 
 def trailing_correlation(returns: DataFrame, moves: DataFrame, length: int = 60) -> DataFrame:
     """``corr_<length>`` with the exchange rate's change over each ticker's last paired days."""
-    days = history.by_day()
-    correlation = pearson("daily_return", "exchange_change", days.rowsBetween(1 - length, 0))
-    return (
-        join_calendar(returns, moves, "day")
-        .select(
-            "ticker",
-            "day",
-            F.lag("day", length - 1).over(days).alias("window_start"),
-            correlation.alias(f"corr_{length}"),
-        )
-        .where(F.col("window_start").isNotNull())
+    paired = join_calendar(returns, moves, "day")
+    windows = with_trailing_correlation(
+        paired, "ticker", "day", "daily_return", "exchange_change", length
     )
+    correlation = F.col("correlation").alias(f"corr_{length}")
+    return windows.select("ticker", "day", "window_start", correlation)
 
 
 def lead_lag(

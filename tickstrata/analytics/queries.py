@@ -14,7 +14,7 @@ from tickstrata.analytics import (
     valuation,
 )
 from tickstrata.functions.dates import day_of, start_of
-from tickstrata.operators.ranges import with_trailing_range
+from tickstrata.operators.ranges import trailing_range
 from tickstrata.operators.smoothing import with_exponential_averages
 from tickstrata.plans import gold, history
 from tickstrata.settings import AVERAGE_LENGTHS
@@ -47,23 +47,21 @@ def fill_all_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sma_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bar at which a ticker's 7-bar moving average crosses its 30-bar one."""
-    prices = read_table(spark, data_dir, "market_prices")
-    return trend.crossovers(history.bar_closes(prices), gold.ticker_timeline(prices))
+    return trend.crossovers(*gold.closes_in_order(_valid_bars(spark, data_dir)))
 
 
 def exponential_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exponential counterparts of the 7- and 30-bar moving averages."""
-    prices = read_table(spark, data_dir, "market_prices")
+    closes, timeline = gold.closes_in_order(_valid_bars(spark, data_dir))
     spans = {f"ema_{length}": length for length in AVERAGE_LENGTHS}
-    timeline = gold.ticker_timeline(prices)
-    return with_exponential_averages(history.bar_closes(prices), timeline, "close", spans)
+    return with_exponential_averages(closes, timeline, "close", spans).select(
+        "ticker", "date", "close", *spans
+    )
 
 
 def trailing_year_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 52-week high and low at every bar, and how far the close stands below the high."""
-    prices = read_table(spark, data_dir, "market_prices")
-    bars = history.bar_closes(prices)
-    ranges = with_trailing_range(bars, "ticker", "date", "close", days=365, like=prices)
+    ranges = trailing_range(_valid_bars(spark, data_dir), "ticker", "date", "close", days=365)
     names = {"n_rows": "n_bars", "high": "year_high", "low": "year_low"}
     below_high = (F.col("high") - F.col("close")) / F.col("high")
     return ranges.withColumn("below_high", below_high).withColumnsRenamed(names)
@@ -71,8 +69,7 @@ def trailing_year_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's worst fall from an earlier peak, with peak, trough and recovery dates."""
-    prices = read_table(spark, data_dir, "market_prices")
-    return trend.worst_drawdowns(history.bar_closes(prices), gold.ticker_timeline(prices))
+    return trend.worst_drawdowns(*gold.closes_in_order(_valid_bars(spark, data_dir)))
 
 
 def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,6 +189,10 @@ def ticker_factor_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return exposure.factor_regressions(_returns(spark, data_dir), _moves(spark, data_dir))
 
 
+def _valid_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.valid_bars(read_table(spark, data_dir, "market_prices"))
+
+
 def _returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.daily_returns(read_table(spark, data_dir, "market_prices"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstrata.functions.dates import month_of
-from tickstrata.functions.statistics import sample_deviation
+from tickstrata.functions.statistics import varies
 from tickstrata.operators.joins import join_calendar
 from tickstrata.plans import history
 from tickstrata.settings import SESSIONS_PER_YEAR
@@ -18,7 +18,7 @@ QUANTILES = {"p01": 0.01, "p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 def trailing_volatility(returns: DataFrame, length: int = 30) -> DataFrame:
     """Annualised ``volatility_<length>`` of the last returns; null until there are enough."""
     days = history.by_day()
-    deviation = sample_deviation("daily_return", days.rowsBetween(1 - length, 0))
+    deviation = F.stddev_samp("daily_return").over(days.rowsBetween(1 - length, 0))
     volatility = F.when(F.row_number().over(days) >= length, deviation * ANNUALISED)
     return returns.select("ticker", "day", "daily_return", volatility.alias(f"volatility_{length}"))
 
@@ -52,14 +52,14 @@ def rates_in_force(rates: DataFrame, days: DataFrame) -> DataFrame:
 def sharpe_ratios(returns: DataFrame, rates: DataFrame, min_days: int = 20) -> DataFrame:
     """Per ticker and year, the mean return above the day's rate, and that over its risk."""
     excess = F.col("daily_return") - F.col("interest_rate") / 100
-    ratio = F.try_divide(F.avg(excess), sample_deviation(excess)) * ANNUALISED
+    ratio = F.try_divide(F.avg(excess), F.stddev_samp(excess)) * ANNUALISED
     return (
         join_calendar(returns, rates, "day")
         .groupBy("ticker", F.year("day").alias("year"))
         .agg(
             F.count("*").alias("n_days"),
             F.avg(excess).alias("mean_excess"),
-            F.when(F.count("*") >= min_days, ratio).alias("sharpe"),
+            F.when((F.count("*") >= min_days) & varies(excess), ratio).alias("sharpe"),
         )
     )
 

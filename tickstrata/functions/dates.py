@@ -34,9 +34,8 @@ def is_since(time: ColumnOrName, start: date | datetime) -> Column:
 
 def parse_day_first(text: ColumnOrName) -> Column:
     """Midnight of a day/month/year date, padded or not; null unless the day exists."""
-    text = as_column(text)
-    year_first = F.regexp_replace(text, DAY_FIRST_DATE, "$3-$2-$1")
-    return F.when(text.rlike(DAY_FIRST_DATE), year_first.try_cast("timestamp_ntz"))
+    year_first_or_blank = F.regexp_replace(text, DAY_FIRST_DATE + "|(?s).+", "$3-$2-$1")
+    return year_first_or_blank.try_cast("date").cast("timestamp_ntz")
 
 
 def parse_wall_clock(text: ColumnOrName) -> Column:

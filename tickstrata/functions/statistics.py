@@ -1,34 +1,29 @@
 """Aggregates that give null, not noise or an error, where they are undefined."""
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tickstrata.functions import ColumnOrName, as_column
 
 
-def _over(aggregate: Column, window: WindowSpec | None) -> Column:
-    return aggregate if window is None else aggregate.over(window)
-
-
-def varies(value: ColumnOrName, window: WindowSpec | None = None) -> Column:
+def varies(value: ColumnOrName) -> Column:
     """Whether the values differ at all.
 
     Testing the variance would not do: merging partial aggregates leaves a residue in the
     variance of a constant such as 0.1.
     """
-    return _over(F.min(value), window) < _over(F.max(value), window)
+    return F.min(value) < F.max(value)
 
 
-def sample_deviation(value: ColumnOrName, window: WindowSpec | None = None) -> Column:
-    """The sample standard deviation, exactly 0 when all values are equal."""
-    return F.when(varies(value, window), _over(F.stddev_samp(value), window)).otherwise(0.0)
+def correlation_from(covariance: Column, x_variance: Column, y_variance: Column) -> Column:
+    """The correlation that these moments give, held within -1 and 1."""
+    ratio = F.try_divide(covariance, F.sqrt(x_variance) * F.sqrt(y_variance))
+    return F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio)
 
 
-def pearson(x: ColumnOrName, y: ColumnOrName, window: WindowSpec | None = None) -> Column:
+def pearson(x: ColumnOrName, y: ColumnOrName) -> Column:
     """Pearson correlation over the complete pairs; null with under two or a constant side."""
     x, y = as_column(x), as_column(y)
-    x, y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
-    spread = _over(F.stddev_pop(x), window) * _over(F.stddev_pop(y), window)
-    ratio = F.try_divide(_over(F.covar_pop(x, y), window), spread)
-    within_one = F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio)
-    return F.when(varies(x, window) & varies(y, window), within_one)
+    paired_x, paired_y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
+    correlation = correlation_from(F.covar_pop(x, y), F.var_pop(paired_x), F.var_pop(paired_y))
+    return F.when(varies(paired_x) & varies(paired_y), correlation)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstrata.functions.numbers import finite
-from tickstrata.functions.statistics import varies
 from tickstrata.plans import history
 
 # A fit counts as much as "no change" once it rests on this many moves.
@@ -34,7 +33,7 @@ def forecast_readings(
     x, y = F.when(is_sound, previous), F.when(is_sound, move)
     slope = F.try_divide(F.covar_pop(x, y).over(series), F.var_pop(x).over(series))
     # From 0, a random walk, to -1, straight back to the mean; anything else would run away.
-    pull = F.when(varies(x, series), F.greatest(F.least(slope, F.lit(0.0)), F.lit(-1.0)))
+    pull = F.when(slope.isNotNull(), F.greatest(F.least(slope, F.lit(0.0)), F.lit(-1.0)))
     trust = F.count(y).over(series) / (F.count(y).over(series) + PRIOR_MOVES)
     step = trust * (F.avg(y).over(series) + pull * (previous - F.avg(x).over(series)))
 

@@ -33,7 +33,7 @@ class IncrementalIndicators:
     def build(self, prices: DataFrame, loaded_before: datetime) -> None:
         """Start over from the bronze rows that were loaded before the given time."""
         loaded = prices.where(~is_since("loaded_at", loaded_before))
-        indicators = gold.with_indicators(history.bar_closes(loaded), gold.ticker_timeline(loaded))
+        indicators = gold.with_indicators(*gold.closes_in_order(history.valid_bars(loaded)))
         self._mark.write_text("")
         self.table.replace(indicators.withColumn("is_new", F.lit(False)))
         self._mark.write_text(loaded_before.isoformat())

@@ -29,7 +29,7 @@ def reading_versions(macro: DataFrame) -> DataFrame:
     """Every version of each reading, with the period of load time in which it was current."""
     valid = history.valid_readings(macro)
     timeline = Timeline.measure(valid, READING_KEY, "loaded_at")
-    deliveries = keep_highest(valid, [*READING_KEY, "loaded_at"], ["value"])
+    deliveries = timeline.keep_highest(valid, "value")
     compared = timeline.look_back(deliveries, 1, lambda load: {"was": F.lag("value").over(load)})
     versions = timeline.running(
         compared.where(~F.col("value").eqNullSafe(F.col("was"))),

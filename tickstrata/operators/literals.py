@@ -1,11 +1,12 @@
-"""Turning a handful of Python values, such as a job's verdicts, into a DataFrame."""
+"""Turning a handful of Python values, such as a job's verdicts, into a DataFrame or a column."""
 
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 
 def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -13,3 +14,9 @@ def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> Da
     fields = StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
+def array_literal(values: Iterable[object], element_type: DataType) -> Column:
+    """A constant array of numbers or times, sent to the JVM as one string however long it is."""
+    text = ",".join(map(str, values))
+    return (F.split(F.lit(text), ",") if text else F.array()).cast(ArrayType(element_type))

@@ -1,48 +1,98 @@
-"""Extremes over a trailing span of time, at a cost that does not grow with the span."""
+"""Trailing windows at a cost that does not grow with their length.
 
-from pyspark.sql import DataFrame
+Spark aggregates a sliding frame afresh for every row. Here the history is divided into blocks as
+long as the window, so that any window is the end of one block plus the start of the next: two
+running aggregates, whose results are then combined.
+"""
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickstrata.functions.dates import day_of
+from tickstrata.functions.statistics import correlation_from
 from tickstrata.operators.timeline import Running, Timeline
 
 
-def with_trailing_range(
-    rows: DataFrame, key: str, time: str, value: str, days: int, like: DataFrame | None = None
-) -> DataFrame:
-    """Add ``n_rows``, ``high`` and ``low`` over the key's last ``days`` days, ends included.
-
-    A sliding frame is aggregated afresh for every row, which is quadratic for a dense key.
-    Instead, time is divided into blocks as long as the span, and each row appears twice: when
-    it happens and when it expires. A row's window is then whatever happened earlier in its
-    block, plus whatever expires later in it: two running aggregates.
+def trailing_range(rows: DataFrame, key: str, time: str, value: str, days: int) -> DataFrame:
+    """Each value with ``n_rows``, ``high`` and ``low`` over the key's last ``days`` days.
 
-    ``like`` is a cheaper table with the same keys and times, to measure skew on.
+    Both ends of the span count, and of several values at one time the highest. Each appears
+    twice, when it happens and when it expires; a window holds whatever happened earlier in its
+    block and whatever expires later in it.
     """
-    timeline = Timeline.measure(_entries(rows if like is None else like, time, days), [key], "_at")
-    happened = F.when(~F.col("_expiry"), F.col(value))
-    expiring = F.when(F.col("_expiry"), F.col(value))
-    halves = timeline.within("_block").then_by("_expiry").running(
-        _entries(rows, time, days),
-        _new_count=Running(F.sum, (~F.col("_expiry")).cast("long")),
+    expiry = F.col("_expiry")
+    entries = (
+        rows.withColumn("_expiry", F.explode(F.lit([False, True])))
+        .withColumn(time, F.timestamp_add("DAY", F.when(expiry, days).otherwise(0), time))
+        .withColumn("_block", F.floor(F.unix_date(day_of(time)) / days))
+    )
+    timeline = Timeline.measure(entries, [key, "_block"], time).then_by("_expiry")
+    happened, expiring = F.when(~expiry, F.col(value)), F.when(expiry, F.col(value))
+    halves = timeline.running(
+        timeline.keep_highest(entries, value),
+        _new_count=Running(F.sum, (~expiry).cast("long")),
         _new_high=Running(F.max, happened),
         _new_low=Running(F.min, happened),
-        _old_count=Running(F.sum, F.col("_expiry").cast("long"), backward=True),
+        _old_count=Running(F.sum, expiry.cast("long"), backward=True),
         _old_high=Running(F.max, expiring, backward=True),
         _old_low=Running(F.min, expiring, backward=True),
     )
-    return halves.where(~F.col("_expiry")).select(
-        *rows.columns,
+    return halves.where(~expiry).select(
+        key,
+        time,
+        value,
         (F.col("_new_count") + F.col("_old_count")).alias("n_rows"),
         F.greatest("_new_high", "_old_high").alias("high"),
         F.least("_new_low", "_old_low").alias("low"),
     )
 
 
-def _entries(rows: DataFrame, time: str, days: int) -> DataFrame:
-    delay = F.when(F.col("_expiry"), days).otherwise(0)
-    return (
-        rows.withColumn("_expiry", F.explode(F.lit([False, True])))
-        .withColumn("_at", F.timestamp_add("DAY", delay, time))
-        .withColumn("_block", F.floor(F.unix_date(day_of("_at")) / days))
+def with_trailing_correlation(
+    rows: DataFrame, key: str, day: str, x: str, y: str, length: int
+) -> DataFrame:
+    """Add the ``correlation`` of the key's last ``length`` rows, and their ``window_start``.
+
+    For a table with one row per key and day and no nulls. Rows with a shorter past are left out.
+    """
+    by_day = Window.partitionBy(key).orderBy(day)
+    block = Window.partitionBy(key, "_block").rowsBetween(Window.unboundedPreceding, 0)
+    # The rest of the block after the row that has just left the window; empty at a block's end.
+    rest = _moments(x, y, block.orderBy(F.desc(day)).rowsBetween(Window.unboundedPreceding, -1))
+    halves = (
+        rows.withColumn("_block", F.floor((F.row_number().over(by_day) - 1) / length))
+        .withColumns({"_new": _moments(x, y, block.orderBy(day)), "_rest": rest})
+        .withColumns({
+            "_old": F.lag("_rest", length).over(by_day),
+            "window_start": F.lag(day, length - 1).over(by_day),
+        })
+    )
+    new, old = F.col("_new"), F.col("_old")
+
+    def scatter(a: str, b: str) -> Column:
+        """The sum of products about the whole window's means (Chan et al., 1979)."""
+        shift = (new[a] - old[a]) * (new[b] - old[b]) * new["n"] / (new["n"] + old["n"])
+        return new["n"] * new[a + b] + F.coalesce(old["n"] * (old[a + b] + shift), F.lit(0.0))
+
+    def varies(a: str) -> Column:
+        return (new[a + a] > 0) | (old[a + a] > 0) | (new[f"max_{a}"] != old[f"max_{a}"])
+
+    correlation = correlation_from(scatter("x", "y"), scatter("x", "x"), scatter("y", "y"))
+    return halves.where(F.col("window_start").isNotNull()).select(
+        *rows.columns,
+        "window_start",
+        F.when(varies("x") & varies("y"), correlation).alias("correlation"),
     )
+
+
+def _moments(x: str, y: str, frame: WindowSpec) -> Column:
+    moments = {
+        "n": F.count("*"),
+        "x": F.avg(x),
+        "y": F.avg(y),
+        "xx": F.var_pop(x),
+        "yy": F.var_pop(y),
+        "xy": F.covar_pop(x, y),
+        "max_x": F.max(x),
+        "max_y": F.max(y),
+    }
+    return F.struct(*(moment.over(frame).alias(name) for name, moment in moments.items()))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from tickstrata.functions.text import array_literal
+from tickstrata.operators.literals import array_literal
 from tickstrata.sinks.scratch import materialize
 
 # monotonically_increasing_id() numbers a partition's rows in its lower 33 bits.

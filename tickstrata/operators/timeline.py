@@ -4,17 +4,19 @@
 the keys. If none is larger than a fair share of a shuffle partition, it uses that plain window.
 Otherwise it cuts the heavy keys into segments at quantiles of the order column, and windows
 each segment on its own, after lending it the few rows that it needs from its neighbours. Both
-ways give the same result.
+ways give the same result, and in both, a chain of steps shuffles the table once.
 """
 
 import math
+import uuid
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickstrata.functions.text import array_literal
+from tickstrata.operators import dedup
+from tickstrata.operators.literals import array_literal
 
 # Below this size a key is windowed faster than it can be cut.
 MIN_SEGMENT_ROWS_SETTING = "spark.tickstrata.minSegmentRows"
@@ -22,7 +24,6 @@ MIN_SEGMENT_ROWS = 50_000
 SEGMENTS_PER_PARTITION = 4
 BUCKETS_PER_SEGMENT = 16
 
-SEGMENT = "_segment"
 LENT = "_lent"
 
 
@@ -42,19 +43,25 @@ class Running:
 
 @dataclass(frozen=True)
 class Segments:
-    """Which rows belong to a heavy key, and in which of ``count`` segments each row lies."""
+    """Which rows belong to a heavy key, and in which of ``count`` segments each row lies.
+
+    ``flooded`` tells that very many rows share one place in the order, where no cut can part them.
+    """
 
     is_heavy: Column
     number: Column
     count: int
+    flooded: bool
+    column: str = field(default_factory=lambda: f"_segment_{uuid.uuid4().hex[:8]}")
 
 
 @dataclass(frozen=True)
 class Timeline:
     """The order of rows within each key, ascending with nulls last.
 
-    The ``order`` columns must identify a row within its key. Results may hold one more column,
-    ``_segment``, which lets `attach` reuse their partitioning.
+    The ``order`` columns must identify a row within its key, which `keep_highest` can see to.
+    Results may hold a segment column, by which the next step reuses their partitioning; end a
+    chain with a ``select``.
     """
 
     keys: tuple[str, ...]
@@ -78,47 +85,65 @@ class Timeline:
         """The same timeline, with ties broken by more columns."""
         return replace(self, order=(*self.order, *order))
 
+    def keep_highest(self, rows: DataFrame, *ranking: str) -> DataFrame:
+        """Per key and place in the order, the ``ranking`` columns of the row highest in them.
+
+        Repeats are dropped in the sort that later steps need anyway. Only a flood of them is
+        worth an aggregation, and a shuffle, of its own.
+        """
+        identity = [*self.keys, *self.order]
+        if self.segments and self.segments.flooded:
+            return dedup.keep_highest(rows, identity, ranking)
+        place = F.struct(*self.order)
+        best_first = self._segment().orderBy(*self._sort_order(), *map(F.desc, ranking))
+        return (
+            self._segmented(rows.select(*identity, *ranking))
+            .withColumn("_repeat", place.eqNullSafe(F.lag(place).over(best_first)))
+            .where(~F.col("_repeat"))
+            .drop("_repeat")
+        )
+
     def look_back(
         self, rows: DataFrame, depth: int, columns: Callable[[WindowSpec], Mapping[str, Column]]
     ) -> DataFrame:
         """Add ``columns(window)``: lags or row frames that reach at most ``depth`` rows back."""
-        whole_key = Window.partitionBy(*self.keys).orderBy(*self._sort_order())
+        added = dict(columns(self._segment().orderBy(*self._sort_order())))
         if self.segments is None:
-            return rows.withColumns(dict(columns(whole_key)))
+            return rows.withColumns(added)
 
         # Only the last rows of a segment can be seen from later ones. Each is lent to the
         # segments of the rows that follow it closely, which may be several if those are short.
-        rows = rows.withColumn(SEGMENT, self.segments.number)
-        segment = Window.partitionBy(*self.keys, SEGMENT)
-        borrowers = F.collect_set(SEGMENT).over(whole_key.rowsBetween(0, depth))
+        segment = self.segments.column
+        from_end = F.row_number().over(self._segment().orderBy(*self._sort_order(backward=True)))
+        following = Window.partitionBy(*self.keys).orderBy(*self._sort_order()).rowsBetween(0, depth)
+        borrowers = F.array_remove(F.collect_set(segment).over(following), F.col(segment))
         lent = (
-            rows.where(self.segments.is_heavy)
-            .withColumn("_from_end", F.row_number().over(segment.orderBy(*self._sort_order(True))))
+            self._segmented(rows)
+            .where(self.segments.is_heavy)
+            .withColumn("_from_end", from_end)
             .where(F.col("_from_end") <= depth)
-            .withColumn("_borrowers", F.array_remove(borrowers, F.col(SEGMENT)))
-            .withColumn(SEGMENT, F.explode("_borrowers"))
-            .select(*rows.columns)
+            .withColumn("_borrowers", borrowers)
+            .withColumn(segment, F.explode("_borrowers"))
+            .drop("_from_end", "_borrowers")
         )
-        added = columns(segment.orderBy(*self._sort_order()))
-        return _with_lent_rows(rows, lent, added)
+        return self._with_lent_rows(rows, lent, added)
 
     def running(self, rows: DataFrame, **totals: Running) -> DataFrame:
         """Add cumulative aggregates, one column for each keyword."""
         rows = rows.withColumns({name: total.value for name, total in totals.items()})
         if self.segments is None:
-            return rows.withColumns(self._accumulate(totals, self.keys))
+            return rows.withColumns(self._accumulate(totals))
 
         # Each segment starts from one lent row that sums up all the segments before it.
-        rows = rows.withColumn(SEGMENT, self.segments.number)
         subtotals = (
-            rows.where(self.segments.is_heavy)
-            .groupBy(*self.keys, SEGMENT)
+            self._segmented(rows)
+            .where(self.segments.is_heavy)
+            .groupBy(*self.keys, self.segments.column)
             .agg(*(total.fold(name).alias(name) for name, total in totals.items()))
         )
         before = {name: replace(total, exclusive=True) for name, total in totals.items()}
-        lent = subtotals.withColumns(Timeline(self.keys, (SEGMENT,))._accumulate(before, self.keys))
-        added = self._accumulate(totals, (*self.keys, SEGMENT), F.desc(LENT))
-        return _with_lent_rows(rows, lent, added)
+        lent = subtotals.withColumns(Timeline(self.keys, (self.segments.column,))._accumulate(before))
+        return self._with_lent_rows(rows, lent, self._accumulate(totals, F.desc(LENT)))
 
     def fill_forward(self, rows: DataFrame, **values: Column) -> DataFrame:
         """Add each value's last non-null state at or before every row."""
@@ -134,35 +159,40 @@ class Timeline:
         """Left-join a table with one row per key, copying a heavy key's row to its segments."""
         if self.segments is None:
             return rows.join(table, list(self.keys), "left")
-        if SEGMENT not in rows.columns:
-            rows = rows.withColumn(SEGMENT, self.segments.number)
         last = F.when(self.segments.is_heavy, self.segments.count - 1).otherwise(0)
-        copies = table.withColumn(SEGMENT, F.explode(F.sequence(F.lit(0), last)))
-        return rows.join(copies, [*self.keys, SEGMENT], "left")
+        copies = table.withColumn(self.segments.column, F.explode(F.sequence(F.lit(0), last)))
+        return self._segmented(rows).join(copies, [*self.keys, self.segments.column], "left")
+
+    def _segment(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys, *([self.segments.column] if self.segments else []))
+
+    def _segmented(self, rows: DataFrame) -> DataFrame:
+        if self.segments is None or self.segments.column in rows.columns:
+            return rows
+        return rows.withColumn(self.segments.column, self.segments.number)
 
     def _sort_order(self, backward: bool = False) -> list[Column]:
         direction = F.desc_nulls_first if backward else F.asc_nulls_last
         return [direction(name) for name in self.order]
 
-    def _accumulate(
-        self, totals: Mapping[str, Running], partition: Sequence[str], *first: Column
-    ) -> dict[str, Column]:
+    def _accumulate(self, totals: Mapping[str, Running], *first: Column) -> dict[str, Column]:
         return {
             name: total.fold(name).over(
-                Window.partitionBy(*partition)
+                self._segment()
                 .orderBy(*first, *self._sort_order(total.backward))
                 .rowsBetween(Window.unboundedPreceding, -1 if total.exclusive else 0)
             )
             for name, total in totals.items()
         }
 
-
-def _with_lent_rows(rows: DataFrame, lent: DataFrame, added: Mapping[str, Column]) -> DataFrame:
-    """Compute window columns over own and lent rows, and keep the own ones."""
-    both = rows.withColumn(LENT, F.lit(False)).unionByName(
-        lent.withColumn(LENT, F.lit(True)), allowMissingColumns=True
-    )
-    return both.withColumns(dict(added)).where(~F.col(LENT)).drop(LENT)
+    def _with_lent_rows(self, rows: DataFrame, lent: DataFrame, added: dict) -> DataFrame:
+        """Compute window columns over own and lent rows, and keep the own ones."""
+        if self.segments.column in rows.columns:
+            # A union keeps a partitioning that both of its sides have.
+            lent = lent.repartition(*self.keys, self.segments.column)
+        own = self._segmented(rows).withColumn(LENT, F.lit(False))
+        both = own.unionByName(lent.withColumn(LENT, F.lit(True)), allowMissingColumns=True)
+        return both.withColumns(added).where(~F.col(LENT)).drop(LENT)
 
 
 def _plan_segments(rows: DataFrame, keys: Sequence[str], order: str) -> Segments | None:
@@ -183,26 +213,22 @@ def _plan_segments(rows: DataFrame, keys: Sequence[str], order: str) -> Segments
     if not heavy:
         return None
 
-    is_heavy = bucket.isin(list(heavy))
+    is_heavy, place = bucket.isin(list(heavy)), F.col(order)
     pieces = math.ceil(sum(heavy.values()) / fair_share)
     fractions = [piece / pieces for piece in range(1, pieces)]
-    quantiles = F.array_distinct(F.percentile_approx(order, fractions, max(100, 10 * pieces)))
-    [[cuts]] = rows.where(is_heavy).agg(quantiles.cast("array<string>")).collect()
-    if not cuts:
-        return None
+    estimates = F.percentile_approx(place, fractions, max(100, 10 * pieces)).cast("array<string>")
+    [[quantiles, unplaced]] = rows.where(is_heavy).agg(estimates, F.count_if(place.isNull())).collect()
+    cuts = list(dict.fromkeys(quantiles or []))
 
-    cut_values = array_literal(cuts, rows.schema[order].dataType)
-    number = (
-        F.when(~is_heavy, 0)
-        .when(F.col(order).isNull(), len(cuts))
-        .otherwise(_count_below(cut_values, len(cuts), F.col(order)))
-    )
-    return Segments(is_heavy, number, len(cuts) + 1)
+    cuts_below = _count_below(array_literal(cuts, rows.schema[order].dataType), len(cuts), place)
+    number = F.when(~is_heavy, 0).when(place.isNull(), len(cuts)).otherwise(cuts_below)
+    flooded = len(cuts) < len(fractions) or unplaced > fair_share
+    return Segments(is_heavy, number, len(cuts) + 1, flooded)
 
 
 def _count_below(ascending: Column, length: int, value: Column) -> Column:
     """How many elements of a sorted array are below the value, by binary search."""
-    steps = F.lit([1 << bit for bit in reversed(range(length.bit_length()))])
+    steps = F.lit([1 << bit for bit in reversed(range(length.bit_length() or 1))])
 
     def advance(found: Column, step: Column) -> Column:
         return F.when(F.get(ascending, found + step - 1) < value, found + step).otherwise(found)

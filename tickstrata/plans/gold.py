@@ -26,6 +26,12 @@ def ticker_timeline(prices: DataFrame) -> Timeline:
     return Timeline.measure(prices, ["ticker"], "date")
 
 
+def closes_in_order(prices: DataFrame) -> tuple[DataFrame, Timeline]:
+    """The silver closes of these bronze rows, already laid out along their timeline."""
+    timeline = ticker_timeline(prices)
+    return timeline.keep_highest(silver.priced_bars(prices), "close"), timeline
+
+
 def date_timeline(rows: DataFrame) -> Timeline:
     """The one order of all the distinct dates in ``rows``."""
     return Timeline.measure(rows.select("date").distinct(), [], "date")
@@ -41,6 +47,22 @@ def with_returns(bars: DataFrame, timeline: Timeline) -> DataFrame:
     return with_change(bars, timeline, "close", "daily_return")
 
 
+def last_returns(prices: DataFrame) -> DataFrame:
+    """The ``daily_return`` of each ticker that has a bar at the market's latest timestamp.
+
+    Only the bar before is needed, so this is an aggregation of bronze and no history is sorted.
+    """
+    bars = silver.priced_bars(prices).where(F.col("date").isNotNull())
+    is_latest, bar = F.col("is_latest"), F.struct("date", "close")
+    ends = (
+        bars.withColumn("is_latest", F.col("date") == bars.agg(F.max("date")).scalar())
+        .groupBy("ticker")
+        .agg(F.max(F.when(is_latest, bar)).alias("last"), F.max(F.when(~is_latest, bar)).alias("prior"))
+    )
+    change = relative_change("last.close", "prior.close").alias("daily_return")
+    return ends.where(F.col("last").isNotNull()).select("ticker", "last.date", change)
+
+
 def indicators(window: WindowSpec, lengths: Sequence[int] = AVERAGE_LENGTHS) -> dict[str, Column]:
     """``daily_return`` and ``sma_<n>``, the mean of the last n closes or of as many as exist."""
     averages = {f"sma_{n}": F.avg("close").over(window.rowsBetween(1 - n, 0)) for n in lengths}
@@ -105,10 +127,11 @@ def basket_beside_macro(returns: DataFrame, wide: DataFrame, timeline: Timeline)
 
 def pairs_from_bronze(prices: DataFrame, macro: DataFrame) -> DataFrame:
     """`basket_beside_macro` without stored gold tables, reading only the columns it needs."""
-    tickers, dates = run_together(
-        prices.sparkSession, lambda: ticker_timeline(prices), lambda: date_timeline(macro)
+    returns, dates = run_together(
+        prices.sparkSession,
+        lambda: with_returns(*closes_in_order(prices)),
+        lambda: date_timeline(macro),
     )
-    returns = with_returns(silver.clean_closes(prices), tickers)
     rates = pivot_series(silver.clean_readings(macro), [INTEREST_RATE, EXCHANGE_RATE])
     return basket_beside_macro(returns, rates, dates)
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickstrata.operators.reshape import pivot_series
 from tickstrata.plans import gold, reports, silver
 from tickstrata.settings import EXCHANGE_RATE, FEATURED_TICKER, INTEREST_RATE
-from tickstrata.sources.tables import read_table
+from tickstrata.sources.tables import read_table, read_tables
 
 
 def report_price_trend(
@@ -13,7 +13,7 @@ def report_price_trend(
 ) -> DataFrame:
     """The main chart: one ticker's closes against its moving averages."""
     prices = silver.of_ticker(read_table(spark, data_dir, "market_prices"), ticker)
-    indicators = gold.with_indicators(silver.clean_closes(prices), gold.ticker_timeline(prices))
+    indicators = gold.with_indicators(*gold.closes_in_order(prices))
     return reports.price_trend(indicators, ticker)
 
 
@@ -25,16 +25,13 @@ def report_macro_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_latest_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bar chart: every ticker's return at the latest timestamp, best first."""
-    prices = read_table(spark, data_dir, "market_prices")
-    timeline = gold.ticker_timeline(prices)
-    returns = gold.with_returns(silver.clean_closes(prices), timeline)
-    companies = gold.companies(read_table(spark, data_dir, "ticker_metadata"))
-    return reports.latest_returns(timeline.attach(returns, companies))
+    prices, metadata = read_tables(spark, data_dir, "market_prices", "ticker_metadata")
+    returns = gold.last_returns(prices).join(gold.companies(metadata), "ticker", "left")
+    return reports.latest_returns(returns)
 
 
 def report_headline_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three tiles: both correlations and the number of days compared, as text."""
-    prices = read_table(spark, data_dir, "market_prices")
-    macro = read_table(spark, data_dir, "macro_indicators")
+    prices, macro = read_tables(spark, data_dir, "market_prices", "macro_indicators")
     correlation = gold.macro_market_correlation(gold.pairs_from_bronze(prices, macro))
     return reports.headline_stats(correlation)

@@ -31,7 +31,7 @@ def is_bad_stamp(stamp: Column) -> Column:
 
 def _read_record(record: Column) -> Column:
     return F.struct(
-        from_epoch_seconds(record["date"].try_cast("bigint")).alias("date"),
+        record["date"].try_cast("bigint").alias("seconds"),
         *(record[name].alias(name) for name in (*PRICE_COLUMNS, "volume")),
         is_bad_stamp(record["date"]).alias("bad_date"),
     )
@@ -44,12 +44,16 @@ def judge_responses(payloads: DataFrame) -> DataFrame:
 
 def symbol_histories(payloads: DataFrame, start_date: date) -> DataFrame:
     """One row per symbol that was served: its newest usable response's records since the start."""
-    return responses.newest_usable(judge_responses(payloads), "symbol").withColumn(
-        "records", F.filter("records", lambda one: is_since(one["date"], start_date))
-    )
+
+    def is_wanted(record: Column) -> Column:
+        return is_since(from_epoch_seconds(record["seconds"]), start_date)
+
+    newest = responses.newest_usable(judge_responses(payloads), "symbol")
+    return newest.withColumn("records", F.filter("records", is_wanted))
 
 
 def bars(histories: DataFrame, *labels: str) -> DataFrame:
     """One row per record: the ``labels`` of its history, its time in UTC and its values."""
+    time = from_epoch_seconds("seconds").alias("date")
     prices = (finite(name).alias(name) for name in PRICE_COLUMNS)
-    return histories.select(*labels, F.inline("records")).select(*labels, "date", *prices, "volume")
+    return histories.select(*labels, F.inline("records")).select(*labels, time, *prices, "volume")

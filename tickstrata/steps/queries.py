@@ -182,14 +182,14 @@ def join_metadata_left(spark: SparkSession, data_dir: str) -> DataFrame:
 def return_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every silver close with its return on the ticker's previous one."""
     prices = read_table(spark, data_dir, "market_prices")
-    returns = gold.with_returns(silver.clean_closes(prices), gold.ticker_timeline(prices))
+    returns = gold.with_returns(*gold.closes_in_order(prices))
     return returns.select("ticker", "date", "close", "daily_return")
 
 
 def moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every silver close with its two moving averages."""
     prices = read_table(spark, data_dir, "market_prices")
-    averaged = gold.with_indicators(silver.clean_closes(prices), gold.ticker_timeline(prices))
+    averaged = gold.with_indicators(*gold.closes_in_order(prices))
     return averaged.select("ticker", "date", "close", *gold.AVERAGE_COLUMNS)
 
 
