@@ -59,13 +59,14 @@ def _prices(rng):
     rows = []
     for ticker in TICKERS:
         days = DAYS if ticker in (HOT, "AAA3.SA") else DAYS[rng.randrange(100) :][:150]
-        times = sorted(time for day in days for time in _stamps(rng, day, 4 if ticker == HOT else 1))
+        per_day = 4 if ticker == HOT else 1
+        times = sorted(time for day in days for time in _stamps(rng, day, per_day))
         for time, close in zip(times, _walk(rng, len(times), 50), strict=True):
             close = 0.1 if ticker == "FLAT3.SA" else close * rng.choice([1] * 200 + [10])
             volume = rng.randrange(1, 50) * (10**9 if ticker == HOT else 100)
             rows.append((time, ticker, close + 0.5, close + 1, close - 1, close, volume))
     renamed = [(row[0], "OLD3.SA", *row[2:]) for row in rows if row[1] == "BBB4.SA"][:6]
-    anniversary = [(FIRST_DAY + timedelta(days=days), HOT, *[9.0] * 4, 1) for days in (-1, 364, 365)]
+    anniversary = [(FIRST_DAY + timedelta(days=n), HOT, *[9.0] * 4, 1) for n in (-1, 364, 365)]
     return rows + renamed + anniversary
 
 
@@ -75,7 +76,8 @@ def _readings(rng):
         times = sorted(time for day in DAYS for time in _stamps(rng, day, rng.choice([0, 1, 2, 2])))
         rows += zip(times, [series] * len(times), _walk(rng, len(times), level), strict=True)
     months = [datetime(year, month, 1) for year in (2019, 2020) for month in range(4, 13)]
-    return rows + [(month, "ipca_monthly", rng.choice([0.3, -0.2, 0.0, -100.0])) for month in months]
+    figures = [0.3, -0.2, 0.0, -100.0]
+    return rows + [(month, "ipca_monthly", rng.choice(figures)) for month in months]
 
 
 def _dirtied(rng, rows):

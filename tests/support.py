@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickstrata.definitions import definition
-from tickstrata.operators.literals import local_rows
+from tickstrata.literals import local_rows
 from tickstrata.sources.tables import SCHEMAS
 
 NAN = math.nan

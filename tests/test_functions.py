@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import INF, NAN, at, tuples
 from tickstrata.functions import dates, numbers
 from tickstrata.functions.statistics import pearson
-from tickstrata.operators.literals import local_rows
+from tickstrata.literals import local_rows
 from tickstrata.sources.fallback_feed import symbol_of
 
 # The strained session's clocks jump from 00:00 to 01:00 on this day.
@@ -59,7 +59,7 @@ def test_day_first_dates_must_exist(strained):
 
 def test_an_offset_is_dropped_and_not_converted(strained):
     readable = {"2019-01-02 00:00:00-02:00": at("2019-01-02"), str(SKIPPED_TIME): SKIPPED_TIME}
-    unreadable = ["2019-01-02", "2019-01-02T00:00:00", "2019-01-02 24:00:00", "2019-01-02 00:00:00Z"]
+    unreadable = ["2019-01-02" + time for time in ("", "T00:00:00", " 24:00:00", " 00:00:00Z")]
     check(strained, dates.parse_wall_clock, "STRING", readable | dict.fromkeys(unreadable))
 
 

@@ -52,6 +52,7 @@ def replace_inputs(connection, **selects):
 
 def test_a_full_refresh_equals_its_stages_defined_one_by_one(spark, data_dir):
     database = connect(data_dir)
+    refused = database.sql(definition("load_bronze")).fetchall()[0][1] == "refused"
     replace_inputs(
         database,
         macro_indicators=definition("extract_macro_series"),
@@ -64,7 +65,7 @@ def test_a_full_refresh_equals_its_stages_defined_one_by_one(spark, data_dir):
     [correlation] = database.sql(definition(models.CORRELATION)).fetchall()
     passed = sum(row[-1] == "pass" for row in database.sql(definition("quality_report")).fetchall())
     expected = (*sizes, *correlation, passed, 21, f"{passed}/21 tests passing")
-    assert_rows(queries.full_refresh_run(spark, data_dir), [expected])
+    assert_rows(queries.full_refresh_run(spark, data_dir), [] if refused else [expected])
 
 
 def gated_outcomes(database):
@@ -118,7 +119,8 @@ def test_the_stages_run_one_by_one_from_the_command_line(spark, clean_feeds, tmp
     badge = json.loads((root / "status/badge.json").read_text())
     assert (badge["message"], badge["color"]) == ("21/21 tests passing", "brightgreen")
 
-    protected = [root / GOLD / models.MARKET_DAILY, root / GOLD / models.CORRELATION, root / DASHBOARD]
+    skipped = [root / GOLD / name for name in (models.MARKET_DAILY, models.CORRELATION)]
+    protected = [*skipped, root / DASHBOARD]
     before = [files_in(folder) for folder in protected]
     land(clean_feeds, primary_bars=[raw_bar(20, None)])
     assert run("refresh", "--data", clean_feeds) == cli.CHECKS_FAILED

@@ -8,10 +8,10 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import NAN, assert_rows, bar, defined, land, reading, tuples
+from tests.support import LOADED, NAN, assert_rows, bar, defined, land, reading, tuples
 from tickstrata.learning import clusters, factor, queries
 from tickstrata.learning.profiles import return_profiles
-from tickstrata.operators.literals import local_rows
+from tickstrata.literals import local_rows
 from tickstrata.plans import history
 from tickstrata.settings import HOLDOUT_START
 from tickstrata.sinks.scratch import materialize
@@ -37,6 +37,10 @@ def shorter_dir(data_dir, tmp_path_factory):
     return str(folder)
 
 
+def bars_of(closes):
+    return [bar(day, f"T{n}", one) for n, row in enumerate(closes) for day, one in zip(DAYS, row)]
+
+
 def frame_of(result, *order):
     return result.toArrow().to_pandas().sort_values(list(order), ignore_index=True)
 
@@ -54,7 +58,8 @@ def test_loadings_are_those_of_a_singular_value_decomposition(spark, data_dir, t
     loadings = matrix.fillna(0) @ direction
     share = (loadings**2).mean()
 
-    expected = [(name, int(matrix.loc[name].count()), value, share) for name, value in loadings.items()]
+    counts = matrix.count(axis=1).to_dict()
+    expected = [(name, counts[name], value, share) for name, value in loadings.items()]
     assert_rows(queries.market_factor_loadings(spark, data_dir, str(tmp_path)), expected)
     stored = Warehouse(spark, str(tmp_path)).table(MODELS, "market_factor")
     assert np.allclose(frame_of(stored, "day")["factor"], direction)
@@ -64,8 +69,7 @@ def test_a_long_history_is_factored_in_several_narrow_passes(spark, tmp_path):
     rng = np.random.default_rng(0)
     moves = rng.normal(size=len(DAYS)) + rng.normal(size=(40, len(DAYS))) / 9
     closes = np.cumprod(1 + moves / 100, axis=1)
-    bars = [bar(day, f"T{n}", close) for n, row in enumerate(closes) for day, close in zip(DAYS, row)]
-    prices = read_table(spark, land(tmp_path, market_prices=bars), "market_prices")
+    prices = read_table(spark, land(tmp_path, market_prices=bars_of(closes)), "market_prices")
     profiles = materialize(return_profiles(history.daily_returns(prices)))
     exact, narrow = factor.fit_market_factor(profiles), factor.fit_market_factor(profiles, 1)
     assert narrow.explained_share == pytest.approx(exact.explained_share)
@@ -159,13 +163,11 @@ def test_series_forecasts_beat_the_last_reading(spark, data_dir, shorter_dir, tm
 def test_a_planted_crisis_is_found_and_a_bad_tick_is_not_one(spark, tmp_path):
     rng = np.random.default_rng(0)
     in_crisis = np.isin(np.arange(len(DAYS)), range(100, 160))
-    levels = np.cumprod(1 + rng.normal(size=(21, len(DAYS))) * np.where(in_crisis, 0.04, 0.01), axis=1)
+    moves = rng.normal(size=(21, len(DAYS))) * np.where(in_crisis, 0.04, 0.01)
+    levels = np.cumprod(1 + moves, axis=1)
     levels[3, 40] *= 10
-    data_dir = land(
-        tmp_path,
-        market_prices=[bar(d, f"T{n}", c) for n in range(20) for d, c in zip(DAYS, levels[n])],
-        macro_indicators=[reading(d, "usd_brl", rate) for d, rate in zip(DAYS[30:], levels[20, 30:])],
-    )
+    rates = [reading(day, "usd_brl", rate) for day, rate in zip(DAYS, levels[20])]
+    data_dir = land(tmp_path, market_prices=bars_of(levels[:20]), macro_indicators=rates[30:])
     result = frame_of(queries.market_regimes(spark, data_dir), "day")
     stressed = result["regime"] == "stressed"
     assert len(result) == len(DAYS) - 1
@@ -193,8 +195,8 @@ def test_planted_faults_are_repaired_and_real_jumps_are_kept(spark, tmp_path):
         highs, lows = np.maximum(opens, closes), np.minimum(opens, closes)
         if cause == "bad_tick":
             closes[when] *= factor_of
-        for day, close, volume, *others in zip(DAYS, closes, volumes, opens, highs, lows):
-            bars.append(bar(day, ticker, close, volume, **dict(zip(("open", "high", "low"), others))))
+        for day, *values in zip(DAYS, opens, highs, lows, closes, volumes):
+            bars.append((day, ticker, *values, LOADED))
         planted.append((ticker, DAYS[when].date(), cause))
         truth += [(ticker, day.date(), close) for day, close in zip(DAYS, true)]
 

@@ -90,4 +90,5 @@ def test_a_ticker_without_a_bar_on_the_latest_day_is_not_in_the_bar_chart(daily)
 
 
 def test_an_unknown_ticker_has_no_trend(daily):
-    assert reports.price_trend(daily, "a.sa").isEmpty()
+    bars = silver.of_ticker(daily, "a.sa")
+    assert reports.price_trend(bars, gold.ticker_timeline(bars)).isEmpty()

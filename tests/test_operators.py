@@ -3,15 +3,14 @@
 import random
 import statistics
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, executed_plan, tuples
+from tickstrata.literals import local_rows
 from tickstrata.operators.components import connected_components
 from tickstrata.operators.dedup import keep_highest, keep_lowest
 from tickstrata.operators.documents import with_json_list
 from tickstrata.operators.joins import lookup
-from tickstrata.operators.literals import local_rows
 from tickstrata.operators.ranges import with_trailing_correlation
 from tickstrata.operators.ranking import with_position
 from tickstrata.operators.smoothing import with_exponential_averages

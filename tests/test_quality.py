@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 
 from tests.support import NAN, assert_rows, bar, table
-from tickstrata.operators.literals import local_rows
+from tickstrata.literals import local_rows
 from tickstrata.quality import checks
 from tickstrata.quality.listings import listing_groups
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, at
-from tickstrata.operators.literals import local_rows
+from tickstrata.literals import local_rows
 from tickstrata.sinks.partitioned import PartitionedTable, by_period
 from tickstrata.sinks.scratch import CHECKPOINT_SETTING, materialize, shared_folder
 from tickstrata.sinks.warehouse import GOLD, SILVER, Warehouse

@@ -76,7 +76,8 @@ def test_a_ticker_takes_all_its_bars_from_one_source(spark):
 def test_whatever_a_csv_writer_wrote_is_read_back(spark, tmp_path):
     rng = random.Random(0)
     pieces = ["a", "ç", " ", ",", '"', '""', "\n", "\r\n", "\n\n", "\\", "#"]
-    records = [["".join(rng.choices(pieces, k=rng.randrange(5))) for _ in "abc"] for _ in range(300)]
+    fields = ["".join(rng.choices(pieces, k=rng.randrange(5))) for _ in range(900)]
+    records = [fields[first : first + 3] for first in range(0, len(fields), 3)]
     records.append(["LONG3.SA", 'x,"' * 100_000, "y" * 100_000])
     styles = {"lf.csv": ("\n", csv.QUOTE_MINIMAL), "crlf.csv": ("\r\n", csv.QUOTE_ALL)}
     for name, (line_end, quoting) in styles.items():

@@ -60,7 +60,8 @@ def test_shuffled_deliveries_and_a_replayed_batch(spark, tables, tmp_path, monke
     assert_same_table(run(), defined(data_dir, name))
 
     land(data_dir, **{streamed: tables[streamed][1::2] for streamed in STREAMED})
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Interrupted"):
+    stops = pytest.raises(StreamingQueryException, match="Interrupted")
+    with monkeypatch.context() as patch, stops:
         patch.setattr(JOBS[name], "apply", apply_and_stop)
         run()
     assert_same_table(run(), defined(data_dir, name))

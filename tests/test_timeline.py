@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, executed_plan
-from tickstrata.operators.literals import local_rows
+from tickstrata.literals import local_rows
 from tickstrata.operators.timeline import Running, Timeline
 
 SCHEMA = "key STRING, time INT, value INT"

@@ -62,5 +62,5 @@ def capped_weights(turnover: DataFrame, cap_multiple: float = 3) -> DataFrame:
         .groupBy("month", "n")
         .agg(F.max(free_weight / F.col("free_turnover")).alias("k"))
     )
-    weight = F.least(cap_multiple / F.col("n"), F.col("k") * F.col("turnover"))
-    return join_calendar(turnover, scales, "month").select(*turnover.columns, weight.alias("weight"))
+    weight = F.least(cap_multiple / F.col("n"), F.col("k") * F.col("turnover")).alias("weight")
+    return join_calendar(turnover, scales, "month").select(*turnover.columns, weight)

@@ -5,6 +5,9 @@ SELECT
     interest.value AS selic_daily, exchange.value AS usd_brl, inflation.value AS ipca_monthly,
     CASE WHEN exchange.value > 0 THEN close / exchange.value END AS close_usd
 FROM bar_closes AS bars
-ASOF LEFT JOIN (FROM dated WHERE series = 'selic_daily') AS interest ON bars.date >= interest.date
-ASOF LEFT JOIN (FROM dated WHERE series = 'usd_brl') AS exchange ON bars.date >= exchange.date
-ASOF LEFT JOIN (FROM dated WHERE series = 'ipca_monthly') AS inflation ON bars.date >= inflation.date
+ASOF LEFT JOIN (FROM dated WHERE series = 'selic_daily') AS interest
+    ON bars.date >= interest.date
+ASOF LEFT JOIN (FROM dated WHERE series = 'usd_brl') AS exchange
+    ON bars.date >= exchange.date
+ASOF LEFT JOIN (FROM dated WHERE series = 'ipca_monthly') AS inflation
+    ON bars.date >= inflation.date

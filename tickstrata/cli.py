@@ -31,7 +31,7 @@ OPTIONS = {
     "--data": {"required": True, "help": "folder of the input tables"},
     "--warehouse": {"required": True, "help": "folder of the warehouse"},
     "--schema-prefix": {"help": "put before the schemas' names; derived from the folder if absent"},
-    "--start-date": {"type": date.fromisoformat, "default": START_DATE, "help": "first day to load"},
+    "--start-date": {"type": date.fromisoformat, "default": START_DATE, "help": "first day loaded"},
     "--whole-days": {"action": "store_true", "help": "move every bar to midnight"},
     "--company-files": {"help": "folder of CSV files to use instead of the metadata_files table"},
     "--report-only": {"action": "store_true", "help": "let no failed check stop the build"},

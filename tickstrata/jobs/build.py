@@ -2,14 +2,15 @@
 
 import json
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import astuple, dataclass, field
+from concurrent.futures import Future
+from dataclasses import asdict, astuple, dataclass, field
 
 from pyspark.sql import DataFrame
 
 from tickstrata.jobs import models
-from tickstrata.operators.literals import local_rows
+from tickstrata.literals import local_rows
 from tickstrata.quality.checks import Check, count_failures
-from tickstrata.session import run_together
+from tickstrata.session import background, run_together
 from tickstrata.sinks.warehouse import AUDIT, BRONZE, Warehouse
 from tickstrata.sources.run_results import FAIL, MODEL, PASS, SKIPPED, SUCCESS, TEST
 
@@ -39,64 +40,68 @@ def build_layers(
     """Build the five models on the warehouse's bronze tables; store and return the results.
 
     With ``gate``, whatever depends on a relation with a failed check is skipped and keeps its
-    earlier output. Without it, checks only report.
+    earlier output. Without it, checks only report, and run alongside the build.
     """
     # Until this build has finished, the last one's results must not pass for its own.
     results_file = warehouse.root / RESULTS_FILE
     results_file.write_text("")
-    build = _Build(warehouse, checks, gate)
+    with background(warehouse.spark) as start:
+        results = _Build(warehouse, checks, gate, start).run()
 
-    def macro_branch() -> bool:
-        sound = build.source("macro_indicators")
-        sound = build.model(models.SILVER_MACRO, models.publish_silver_macro, sound)
-        return build.model(models.MACRO_WIDE, models.store_macro_wide, sound)
-
-    def price_branch() -> bool:
-        sound = build.source("market_prices")
-        sound = build.model(models.SILVER_PRICES, models.publish_silver_prices, sound)
-        return build.model(models.MARKET_DAILY, models.store_market_daily, sound)
-
-    both_sound = all(run_together(warehouse.spark, macro_branch, price_branch))
-    build.model(models.CORRELATION, models.store_correlation, both_sound)
-
-    results = sorted(build.results, key=lambda result: result.unique_id)
     rows = local_rows(warehouse.spark, map(astuple, results), RESULTS_SCHEMA)
     stored = warehouse.replace_table(AUDIT, RESULTS_TABLE, rows)
-    results_file.write_text(json.dumps({"results": [vars(one) for one in results]}, indent=2))
+    results_file.write_text(json.dumps({"results": list(map(asdict, results))}, indent=2))
     return stored
 
 
 @dataclass
 class _Build:
-    """One build's steps. Each returns whether its relation may be built upon."""
+    """One build. Each step returns whether its relation may be built upon."""
 
     warehouse: Warehouse
     checks: Mapping[str, Sequence[Check]]
     gate: bool
-    results: list[Result] = field(default_factory=list)
-
-    def source(self, relation: str) -> bool:
+    start: Callable[..., Future]
+    settled: list[Result] = field(default_factory=list)
+    checking: list[Future] = field(default_factory=list)
+
+    def run(self) -> list[Result]:
+        branches = run_together(self.warehouse.spark, self._macro_branch, self._price_branch)
+        self._model(models.CORRELATION, models.store_correlation, all(branches))
+        checked = [result for future in self.checking for result in future.result()]
+        return sorted(self.settled + checked, key=lambda result: result.unique_id)
+
+    def _macro_branch(self) -> bool:
+        sound = self._source("macro_indicators")
+        sound = self._model(models.SILVER_MACRO, models.publish_silver_macro, sound)
+        return self._model(models.MACRO_WIDE, models.store_macro_wide, sound)
+
+    def _price_branch(self) -> bool:
+        sound = self._source("market_prices")
+        sound = self._model(models.SILVER_PRICES, models.publish_silver_prices, sound)
+        return self._model(models.MARKET_DAILY, models.store_market_daily, sound)
+
+    def _source(self, relation: str) -> bool:
         return self._check(relation, self.warehouse.table(BRONZE, relation))
 
-    def model(self, relation: str, make: Callable[[Warehouse], DataFrame], ready: bool) -> bool:
+    def _model(self, relation: str, make: Callable[[Warehouse], DataFrame], ready: bool) -> bool:
+        self.settled.append(Result(f"{MODEL}.{relation}", SUCCESS if ready else SKIPPED, relation))
         if ready:
-            rows = make(self.warehouse)
-            self.results.append(Result(f"{MODEL}.{relation}", SUCCESS, relation))
-            return self._check(relation, rows)
-        self.results.append(Result(f"{MODEL}.{relation}", SKIPPED, relation))
+            return self._check(relation, make(self.warehouse))
         for check in self.checks.get(relation, ()):
-            self._note_check(SKIPPED, relation, check.name, ",".join(check.columns), None)
+            self.settled.append(_check_result(relation, check.name, check.column_names, None))
         return False
 
     def _check(self, relation: str, rows: DataFrame) -> bool:
-        checks = self.checks.get(relation)
-        outcomes = count_failures(rows, checks).collect() if checks else []
-        for outcome in outcomes:
-            self._note_check(FAIL if outcome.failures else PASS, relation, *outcome)
-        return not (self.gate and any(outcome.failures for outcome in outcomes))
-
-    def _note_check(
-        self, status: str, relation: str, check_name: str, column_names: str, failures: int | None
-    ) -> None:
-        unique_id = ".".join([TEST, relation, check_name, column_names])
-        self.results.append(Result(unique_id, status, relation, check_name, column_names, failures))
+        if not self.checks.get(relation):
+            return True
+        counts = count_failures(rows, self.checks[relation])
+        results = self.start(lambda: [_check_result(relation, *row) for row in counts.collect()])
+        self.checking.append(results)
+        return not self.gate or all(result.status == PASS for result in results.result())
+
+
+def _check_result(relation: str, check_name: str, columns: str, failures: int | None) -> Result:
+    status = SKIPPED if failures is None else FAIL if failures else PASS
+    unique_id = ".".join([TEST, relation, check_name, columns])
+    return Result(unique_id, status, relation, check_name, columns, failures)

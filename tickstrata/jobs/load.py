@@ -47,7 +47,7 @@ def load_feeds(
 
 
 def _checked_macro(extract: MacroExtract) -> MacroExtract:
-    [[missing, example]] = extract.missing.agg(F.count("*"), F.min("series")).collect()
+    missing, example = extract.missing.agg(F.count("*"), F.min("series")).first()
     if missing:
         raise LoadRefused(f"{missing} configured series have no readings, such as {example!r}.")
     if extract.readings.isEmpty():

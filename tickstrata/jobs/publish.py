@@ -1,6 +1,5 @@
 """Publishing the data behind the dashboard."""
 
-from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from tickstrata.functions.dates import format_utc_minute, moment
 from tickstrata.jobs import models
 from tickstrata.operators.reshape import union_all
-from tickstrata.plans import reports
+from tickstrata.plans import gold, reports, silver
 from tickstrata.session import run_together
 from tickstrata.settings import FEATURED_TICKER
 from tickstrata.sinks.warehouse import DASHBOARD, GOLD, Warehouse
@@ -26,17 +25,18 @@ def publish_dashboard(
     daily = warehouse.table(GOLD, models.MARKET_DAILY)
     wide = warehouse.table(GOLD, models.MACRO_WIDE)
     correlation = warehouse.table(GOLD, models.CORRELATION)
-
-    def publish(name: str, dataset: Callable[..., DataFrame], *inputs: object) -> DataFrame:
-        return _describe(name, warehouse.replace_table(DASHBOARD, name, dataset(*inputs)))
-
-    descriptions = run_together(
-        warehouse.spark,
-        partial(publish, "report_price_trend", reports.price_trend, daily, ticker),
-        partial(publish, "report_macro_series", reports.macro_series, wide),
-        partial(publish, "report_latest_returns", reports.latest_returns, daily),
-        partial(publish, "report_headline_stats", reports.headline_stats, correlation),
-    )
+    featured = silver.of_ticker(daily, ticker)
+    datasets = {
+        "report_price_trend": lambda: reports.price_trend(featured, gold.ticker_timeline(featured)),
+        "report_macro_series": lambda: reports.macro_series(wide),
+        "report_latest_returns": lambda: reports.latest_returns(daily),
+        "report_headline_stats": lambda: reports.headline_stats(correlation),
+    }
+
+    def publish(name: str) -> DataFrame:
+        return _describe(name, warehouse.replace_table(DASHBOARD, name, datasets[name]()))
+
+    descriptions = run_together(warehouse.spark, *(partial(publish, name) for name in datasets))
     generated_at = format_utc_minute(moment(run_time))
     manifest = union_all(descriptions).withColumn("generated_at", generated_at)
     return warehouse.replace_table(DASHBOARD, "manifest", manifest)

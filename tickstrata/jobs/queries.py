@@ -4,6 +4,7 @@ The warehouse lies in ``output_dir``, by default a new folder under ``spark.chec
 """
 
 import logging
+from collections.abc import Callable
 from datetime import date, datetime
 from functools import partial
 
@@ -14,7 +15,7 @@ from tickstrata.jobs import load, models, status
 from tickstrata.jobs.build import build_layers
 from tickstrata.jobs.publish import publish_dashboard
 from tickstrata.jobs.refresh import refresh
-from tickstrata.operators.literals import local_rows
+from tickstrata.literals import local_rows
 from tickstrata.operators.reshape import pivot_series, union_all
 from tickstrata.plans import gold, silver
 from tickstrata.quality.suite import REQUIRED_COLUMNS, declared_checks
@@ -72,7 +73,8 @@ def load_bronze(
         load.load_feeds(warehouse, data_dir, start_date)
     except load.LoadRefused as refusal:
         log.warning("Load refused: %s", refusal)
-        return local_rows(spark, [(feed, "refused", None, None, None) for feed in FEEDS], LOAD_REPORT)
+        refused = [(feed, "refused", None, None, None) for feed in FEEDS]
+        return local_rows(spark, refused, LOAD_REPORT)
     return load.bronze_sizes(warehouse).select(
         "table_name", F.lit("replaced").alias("status"), "n_rows", "n_keys", "n_missing"
     )
@@ -138,7 +140,7 @@ def gated_build(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     root = output_folder(spark, output_dir)
     checks = declared_checks(read_table(spark, data_dir, "series_catalog"))
 
-    def build(variant: str, adopt) -> DataFrame:
+    def build(variant: str, adopt: Callable[[Warehouse, str, str], None]) -> DataFrame:
         warehouse = _over(spark, data_dir, (root / variant).path, "ticker_metadata")
         run_together(spark, *(partial(adopt, warehouse, data_dir, feed) for feed in FEEDS))
         results = build_layers(warehouse, checks)

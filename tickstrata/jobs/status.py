@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickstrata.functions.dates import format_utc_second, moment
 from tickstrata.jobs import models
 from tickstrata.jobs.build import RESULTS_FILE
-from tickstrata.operators.literals import local_rows
+from tickstrata.literals import local_rows
 from tickstrata.sinks.warehouse import AUDIT, GOLD, Warehouse
 from tickstrata.sources import run_results
 

@@ -29,13 +29,14 @@ def examples(returns: DataFrame, moves: DataFrame) -> DataFrame:
     days = history.by_day()
     recent = days.rowsBetween(1 - RECENT_DAYS, 0)
     change, tamed = F.col("daily_return"), F.col("tamed")
+    push = F.try_divide(tamed, F.avg(F.abs(tamed)).over(recent))
     own = materialize(
         returns.withColumn("tamed", clipped(change, LARGEST_RETURN))
         .select(
             "ticker",
             "day",
             tamed,
-            clipped(F.try_divide(tamed, F.avg(F.abs(tamed)).over(recent)), LARGEST_PUSH).alias("push"),
+            clipped(push, LARGEST_PUSH).alias("push"),
             F.avg((change == 0).cast("double")).over(recent).alias("flat_share"),
             F.when(F.abs(change) > JUMP, F.signum(change)).otherwise(0.0).alias("jump"),
             F.lead("day").over(days).alias("next_day"),

@@ -18,7 +18,7 @@ def clipped(value: ColumnOrName, limit: float) -> Column:
 def standardised(rows: DataFrame, names: Sequence[str]) -> dict[str, Column]:
     """The columns scaled to mean 0 and variance 1 over ``rows``; constant ones are left out."""
     moments = [F.when(varies(name), F.struct(F.avg(name), F.stddev_pop(name))) for name in names]
-    [found] = rows.agg(*moments).collect()
+    found = rows.agg(*moments).first()
     return {name: (F.col(name) - pair[0]) / pair[1] for name, pair in zip(names, found) if pair}
 
 

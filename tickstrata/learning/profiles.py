@@ -28,7 +28,8 @@ def return_profiles(returns: DataFrame, min_returns: int = MIN_RETURNS) -> DataF
         varies("daily_return").alias("varies"),
         F.sort_array(F.collect_list(entry)).alias("entries"),
     )
-    weights = F.transform("entries.daily_return", lambda one: (one - F.col("mean")) / F.col("length"))
+    mean, length = F.col("mean"), F.col("length")
+    weights = F.transform("entries.daily_return", lambda one: (one - mean) / length)
     return tickers.where((F.col("n_returns") >= min_returns) & F.col("varies")).select(
         "ticker", "n_returns", F.col("entries.day").alias("days"), weights.alias("weights")
     )

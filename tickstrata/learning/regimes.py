@@ -15,6 +15,8 @@ SMOOTHING = 10
 # Keeps one split or bad tick from passing for a crisis.
 LARGEST_MOVE = 0.15
 MIN_SESSIONS = 2 * SMOOTHING
+# The label turns only once the other regime is this probable, so that it does not flicker.
+DECISIVE = 0.9
 
 
 def session_features(returns: DataFrame, moves: DataFrame) -> DataFrame:
@@ -48,7 +50,9 @@ def with_regimes(sessions: DataFrame) -> DataFrame:
         scored = sessions.withColumn("p_stressed", F.lit(0.0))
 
     days = history.over_calendar()
-    regime = F.when(F.col("p_stressed") > 0.5, "stressed").otherwise("calm")
+    stress = F.col("p_stressed")
+    decided = F.when(stress > DECISIVE, "stressed").when(stress < 1 - DECISIVE, "calm")
+    regime = F.coalesce(F.last(decided, ignorenulls=True).over(days), F.lit("calm"))
     return (
         scored.withColumn("regime", regime)
         .withColumn("turned", ~F.col("regime").eqNullSafe(F.lag("regime").over(days)))
@@ -60,5 +64,5 @@ def with_regimes(sessions: DataFrame) -> DataFrame:
 def _with_stress(points: DataFrame) -> DataFrame:
     model = GaussianMixture(k=2, seed=0, maxIter=100, tol=0.01).fit(points)
     turbulence = [sum(component.mean) for component in model.gaussians]
-    stressed = turbulence.index(max(turbulence))
-    return model.transform(points).withColumn("p_stressed", vector_to_array("probability")[stressed])
+    p_stressed = vector_to_array("probability")[turbulence.index(max(turbulence))]
+    return model.transform(points).withColumn("p_stressed", p_stressed)

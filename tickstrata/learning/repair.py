@@ -28,18 +28,22 @@ BELIEFS = {
     "fits_a_ratio": (0.7, 0.98, 0.05),
     "is_out_of_character": (0.9, 0.95, 0.1),
     "has_money_behind_it": (0.2, 0.1, 0.5),
+    "follows_a_pause": (0.02, 0.02, 0.3),
 }
 # The beliefs weigh as much as this many observed moves of each cause.
 BELIEF_WEIGHT = 20
 FIT_STEPS = 50
 
-SPLIT_RATIOS = (1.5, 2, 3, 4, 5, 6, 8, 10, 15, 20, 25, 50, 100, 1000)
+# What a split does to the price: three for two, and whole ratios in either direction.
+WHOLE_RATIOS = (2, 3, 4, 5, 6, 8, 10, 15, 20, 25, 50, 100, 1000)
+SPLIT_FACTORS = (2 / 3, *(ratio**power for ratio in WHOLE_RATIOS for power in (-1.0, 1.0)))
 # Moves and noise are measured as logarithms of price ratios.
 SUSPECT_MOVE = 0.2
 LEAST_NOISE = 0.01
 WIDEST_RATIO_FIT = 0.1
 NEIGHBOURS = 3
 MIN_PEERS = 3
+PAUSE_DAYS = 5
 
 
 @dataclass(frozen=True)
@@ -52,51 +56,56 @@ class CauseModel:
 
 def with_signs(bars: DataFrame) -> DataFrame:
     """Reduce daily bars with a ``sector`` to closes, with ``signs`` on those that are suspect."""
-    days = history.by_day()
-    level = F.log("close")
-    moved = bars.withColumn("move", level - F.lag(level).over(days))
-    peers = moved.groupBy("sector", "day").agg(
-        F.when(F.count("move") >= MIN_PEERS, F.percentile_approx("move", 0.5, 1000))
-        .otherwise(0.0)
-        .alias("peer_move")
-    )
     step, rise, fall, noise = map(F.col, ("step", "rise", "fall", "noise"))
-    money = F.col("open") * F.col("volume")
-    sessions = F.greatest(F.date_diff("day", F.lag("day").over(days)) * 5 / 7 - 1, F.lit(1))
-    usual = F.greatest(F.median(F.abs(step)).over(Window.partitionBy("ticker")), F.lit(LEAST_NOISE))
-    measured = (
-        lookup(moved, peers, ["sector", "day"])
-        .withColumn("step", F.col("move") - F.col("peer_move"))
-        .withColumns({
-            "rise": level - _middle([F.lag(level, n + 1).over(days) for n in range(NEIGHBOURS)]),
-            "fall": level - _middle([F.lead(level, n + 1).over(days) for n in range(NEIGHBOURS)]),
-            "noise": usual * F.sqrt(sessions),
-            "usual_money": F.avg(money).over(days.rowsBetween(-10, -1)),
-        })
-    )
-    ratio = _nearest_ratio(step)
+    split_factor = _nearest_split(step)
+    misfit = F.abs(step - F.log(split_factor))
     signs = {
         "is_taken_back": F.abs(rise - fall) < F.abs(rise) / 3,
         "is_outside_its_bar": ~F.col("close").between(F.col("low") * 0.95, F.col("high") * 1.05),
-        "opened_there": F.abs(level - F.log("open")) < F.abs(rise) / 4,
-        "fits_a_ratio": F.abs(step - F.log(ratio)) < F.least(6 * noise, F.lit(WIDEST_RATIO_FIT)),
+        "opened_there": F.abs(F.log("close") - F.log("open")) < F.abs(rise) / 4,
+        "fits_a_ratio": misfit < F.least(6 * noise, F.lit(WIDEST_RATIO_FIT)),
         "is_out_of_character": F.greatest(F.abs(step), F.abs(fall)) > 15 * noise,
-        "has_money_behind_it": money > 2 * F.col("usual_money"),
+        "has_money_behind_it": F.col("money_multiple") > 2,
+        "follows_a_pause": F.col("days_passed") > PAUSE_DAYS,
     }
     # The close after a bad tick also moves far, but only back to the level before it.
-    suspect = (F.abs(rise) > SUSPECT_MOVE) & (
-        (F.abs(step) > SUSPECT_MOVE) | signs["is_taken_back"]
-    )
-    return measured.select(
+    sudden = (F.abs(step) > SUSPECT_MOVE) | signs["is_taken_back"]
+    suspect = sudden & (F.abs(rise) > SUSPECT_MOVE)
+    return _with_surroundings(_with_steps(bars)).select(
         "ticker",
         "day",
         "close",
         F.when(suspect, F.array(*(signs[name] for name in BELIEFS))).alias("signs"),
-        F.when(suspect, ratio).alias("split_factor"),
+        F.when(suspect & signs["fits_a_ratio"], split_factor).alias("split_factor"),
         F.when(suspect, _tick_factor((rise + F.coalesce(fall, rise)) / 2)).alias("tick_factor"),
     )
 
 
+def _with_steps(bars: DataFrame) -> DataFrame:
+    """Add ``step``: the move from the previous close, less the median move of the sector."""
+    level = F.log("close")
+    moved = bars.withColumn("move", level - F.lag(level).over(history.by_day()))
+    median = F.when(F.count("move") >= MIN_PEERS, F.percentile_approx("move", 0.5, 1000))
+    peers = moved.groupBy("sector", "day").agg(median.otherwise(0.0).alias("peer_move"))
+    compared = lookup(moved, peers, ["sector", "day"])
+    return compared.withColumn("step", F.col("move") - F.col("peer_move"))
+
+
+def _with_surroundings(bars: DataFrame) -> DataFrame:
+    """Add how far a close stands above the closes before (``rise``) and after (``fall``) it."""
+    days, level, money = history.by_day(), F.log("close"), F.col("open") * F.col("volume")
+    days_passed = F.date_diff("day", F.lag("day").over(days))
+    sessions_passed = F.greatest(days_passed * 5 / 7 - 1, F.lit(1))
+    usual_step = F.median(F.abs("step")).over(Window.partitionBy("ticker"))
+    return bars.withColumns({
+        "rise": level - _middle([F.lag(level, n + 1).over(days) for n in range(NEIGHBOURS)]),
+        "fall": level - _middle([F.lead(level, n + 1).over(days) for n in range(NEIGHBOURS)]),
+        "noise": F.greatest(usual_step, F.lit(LEAST_NOISE)) * F.sqrt(sessions_passed),
+        "money_multiple": F.try_divide(money, F.avg(money).over(days.rowsBetween(-10, -1))),
+        "days_passed": days_passed,
+    })
+
+
 def fit_causes(closes: DataFrame) -> CauseModel:
     """Learn the model from the suspect closes. A sign that cannot be told counts for nothing."""
     patterns = closes.where(F.col("signs").isNotNull()).groupBy("signs").count().collect()
@@ -119,23 +128,25 @@ def repair(closes: DataFrame, model: CauseModel) -> DataFrame:
     """Every close with its ``verdict``, the ``confidence`` in it and its ``corrected_close``.
 
     A bad tick is put back in line with its neighbours. At a split, all earlier closes are
-    restated in the new shares. A real jump is left alone.
+    restated in the new shares, so no move counts as one unless a usual ratio fits it. A real
+    jump is left alone.
     """
-    odds = [_odds(model, place) for place in range(len(CAUSES))]
+    odds = {cause: _odds(model, place) for place, cause in enumerate(CAUSES)}
+    odds[SPLIT] = F.when(F.col("split_factor").isNotNull(), odds[SPLIT]).otherwise(0.0)
     best = F.greatest(
-        *(F.struct(one.alias("odds"), F.lit(cause).alias("cause")) for one, cause in zip(odds, CAUSES))
+        *(F.struct(one.alias("odds"), F.lit(cause).alias("cause")) for cause, one in odds.items())
     )
     suspect, verdict = F.col("signs").isNotNull(), F.col("verdict")
     later = history.by_day().orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
     later_splits = F.product(F.when(verdict == SPLIT, F.col("split_factor"))).over(later)
     own_fault = F.when(verdict == BAD_TICK, F.col("tick_factor")).otherwise(1.0)
-    return closes.withColumn("verdict", F.when(suspect, best["cause"]).otherwise(ORDINARY)).select(
-        "ticker",
-        "day",
-        "close",
-        verdict,
-        F.when(suspect, best["odds"] / sum(odds)).alias("confidence"),
-        (F.col("close") / own_fault * F.coalesce(later_splits, F.lit(1.0))).alias("corrected_close"),
+    judged = closes.withColumns({
+        "verdict": F.when(suspect, best["cause"]).otherwise(ORDINARY),
+        "confidence": F.when(suspect, best["odds"] / sum(odds.values())),
+    })
+    corrected = F.col("close") / own_fault * F.coalesce(later_splits, F.lit(1.0))
+    return judged.select(
+        "ticker", "day", "close", "verdict", "confidence", corrected.alias("corrected_close")
     )
 
 
@@ -153,13 +164,13 @@ def _middle(nearest_first: list[Column]) -> Column:
     return F.when(nearest_first[-1].isNotNull(), median).otherwise(F.coalesce(*nearest_first[::-1]))
 
 
-def _nearest_ratio(step: Column) -> Column:
-    """The price ratio of the split, or reverse split, that comes closest to a move."""
-    fits = [
-        F.struct(F.abs(F.abs(step) - math.log(ratio)), F.lit(float(ratio)).alias("ratio"))
-        for ratio in SPLIT_RATIOS
-    ]
-    return F.pow(F.least(*fits)["ratio"], F.signum(step))
+def _nearest_split(step: Column) -> Column:
+    """The price factor of the split that comes closest to a move."""
+    misfits = F.transform(
+        F.lit(list(SPLIT_FACTORS)),
+        lambda factor: F.struct(F.abs(step - F.log(factor)), factor.alias("factor")),
+    )
+    return F.array_min(misfits)["factor"]
 
 
 def _tick_factor(excess: Column) -> Column:

@@ -36,7 +36,7 @@ def similar_pairs(profiles: DataFrame, threshold: float, tile_size: int = TILE_S
     shapes = profiles.select("shape", "days", "weights").dropDuplicates(["shape"])
 
     separation = math.acos(threshold) / math.pi
-    signed = materialize(_signatures(shapes, calendar_of(profiles), profiles.count(), separation))
+    signed = materialize(_signed(shapes, calendar_of(profiles), profiles.count(), separation))
     matches = _measured(_candidates(signed, separation, tile_size), signed)
     copies = (
         profiles.groupBy(F.col("shape").alias("one"), F.col("n_returns").alias("n_shared_days"))
@@ -47,7 +47,7 @@ def similar_pairs(profiles: DataFrame, threshold: float, tile_size: int = TILE_S
     return _named(matches.where(F.col("similarity") >= threshold).unionByName(copies), profiles)
 
 
-def _signatures(shapes: DataFrame, calendar: np.ndarray, count: int, separation: float) -> DataFrame:
+def _signed(shapes: DataFrame, calendar: np.ndarray, count: int, separation: float) -> DataFrame:
     """Add one bucket per band, and the ``sketch``. Bands lengthen as the market grows."""
     band_bits = max(10, count.bit_length() - 2)
     bands = math.ceil(math.log(MISS_CHANCE) / math.log1p(-((1 - separation) ** band_bits)))
@@ -59,8 +59,8 @@ def _signatures(shapes: DataFrame, calendar: np.ndarray, count: int, separation:
         for batch, matrix in matrices(batches):
             sides = matrix.astype(np.float32) @ planes > 0
             sketch = np.packbits(sides[:, :SKETCH_BITS], axis=1).view(np.int64)
-            codes = sides[:, SKETCH_BITS:].reshape(-1, bands, band_bits) @ (1 << np.arange(band_bits))
-            buckets = codes + (np.arange(bands) << band_bits)
+            by_band = sides[:, SKETCH_BITS:].reshape(-1, bands, band_bits)
+            buckets = by_band @ (1 << np.arange(band_bits)) + (np.arange(bands) << band_bits)
             with_sketch = batch.append_column("sketch", pa.array(list(sketch)))
             yield with_sketch.append_column("buckets", pa.array(list(buckets)))
 

@@ -5,5 +5,6 @@ FROM (
     SELECT ticker, day, daily_return - avg(daily_return) OVER whole AS centred
     FROM daily_returns
     WINDOW whole AS (PARTITION BY ticker)
-    QUALIFY count(*) OVER whole >= 60 AND min(daily_return) OVER whole < max(daily_return) OVER whole
+    QUALIFY count(*) OVER whole >= 60
+        AND min(daily_return) OVER whole < max(daily_return) OVER whole
 )

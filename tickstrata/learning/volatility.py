@@ -29,7 +29,7 @@ def fit_weights(returns: DataFrame) -> list[float]:
     ).dropna()
     size = len(_past_means())
     term = [F.col("terms")[place] for place in range(size + 1)]
-    [sums] = rows.agg(*(F.sum(one * other) for one in term[:size] for other in term)).collect()
+    sums = rows.agg(*(F.sum(one * other) for one in term[:size] for other in term)).first()
     if not any(sums):
         return [1 / size] * size
     equations = np.reshape(sums, (size, size + 1))

@@ -51,7 +51,7 @@ class IncrementalIndicators:
             .groupBy("ticker")
             .agg(F.min("date").alias("since"), F.max("loaded_at").alias("loaded_at"))
         )
-        [[newest]] = touched.agg(F.max("loaded_at")).collect()
+        [newest] = touched.agg(F.max("loaded_at")).first()
         if newest is not None:
             self.table.upsert(materialize(self._changed_rows(prices, touched)), KEY)
             self._mark.write_text(newest.isoformat())

@@ -71,7 +71,7 @@ def sorted_price_export(
 ) -> DataFrame:
     """The clean price history as files in one total order of ticker and date."""
     prices = read_table(spark, data_dir, "market_prices")
-    return export_sorted(prices, output_folder(spark, output_dir) / "price_export")
+    return export_sorted(prices, output_folder(spark, output_dir))
 
 
 def macro_refresh_diff(

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from tickstrata.operators.literals import array_literal
+from tickstrata.literals import array_literal
 from tickstrata.sinks.scratch import materialize
 
 # monotonically_increasing_id() numbers a partition's rows in its lower 33 bits.
@@ -22,9 +22,8 @@ def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     next, so its result is stored before it is counted.
     """
     row_in_shard = F.monotonically_increasing_id().bitwiseAND(ROW_IN_PARTITION) + 1
-    sharded = materialize(
-        rows.orderBy(*order).withColumns({"shard": F.spark_partition_id(), "position": row_in_shard})
-    )
+    numbers = {"shard": F.spark_partition_id(), "position": row_in_shard}
+    sharded = materialize(rows.orderBy(*order).withColumns(numbers))
     sizes = dict(sharded.groupBy("shard").count().collect())
     earlier = (sizes.get(shard, 0) for shard in range(max(sizes, default=0)))
     offsets = array_literal(accumulate(earlier, initial=0), LongType())

@@ -31,10 +31,15 @@ def with_exponential_averages(
     length = min(LONGEST_BLOCK, int(LOG_LARGEST_WEIGHT / -math.log(min(keeps.values()))))
     reach = math.ceil(LOG_SMALLEST_DOUBLE / (length * math.log(max(keeps.values()))))
 
+    numbered = timeline.running(
+        rows,
+        _number=Running(F.sum, F.lit(1)),
+        _least=Running(F.min, F.col(value)),
+        _greatest=Running(F.max, F.col(value)),
+    )
     index, step = F.col("_number") - 1, F.col("_step")
     terms = (
-        timeline.running(rows, _number=Running(F.sum, F.lit(1)))
-        .withColumns({"_block": F.floor(index / length), "_step": index % length})
+        numbered.withColumns({"_block": F.floor(index / length), "_step": index % length})
         .withColumns({
             name: F.when(index == 0, 1.0).otherwise(1 - keep) * F.col(value) * F.pow(keep, -step)
             for name, keep in keeps.items()
@@ -61,9 +66,11 @@ def with_exponential_averages(
         .rowsBetween(Window.unboundedPreceding, 0)
     )
     averages = {name: F.pow(keep, step) * F.sum(name).over(so_far) for name, keep in keeps.items()}
+    # Without these bounds, the average of a constant would wobble in its last digit.
+    bounded = (F.least(F.greatest(name, "_least"), "_greatest").alias(name) for name in keeps)
     return (
         terms.unionByName(passed_on, allowMissingColumns=True)
         .withColumns(averages)
         .where(step >= 0)
-        .select(*rows.columns, *keeps)
+        .select(*rows.columns, *bounded)
     )

@@ -15,8 +15,8 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tickstrata.literals import array_literal
 from tickstrata.operators import dedup
-from tickstrata.operators.literals import array_literal
 
 # Below this size a key is windowed faster than it can be cut.
 MIN_SEGMENT_ROWS_SETTING = "spark.tickstrata.minSegmentRows"
@@ -115,14 +115,14 @@ class Timeline:
         # segments of the rows that follow it closely, which may be several if those are short.
         segment = self.segments.column
         from_end = F.row_number().over(self._segment().orderBy(*self._sort_order(backward=True)))
-        following = Window.partitionBy(*self.keys).orderBy(*self._sort_order()).rowsBetween(0, depth)
-        borrowers = F.array_remove(F.collect_set(segment).over(following), F.col(segment))
+        whole_key = Window.partitionBy(*self.keys).orderBy(*self._sort_order())
+        nearby = F.collect_set(segment).over(whole_key.rowsBetween(0, depth))
         lent = (
             self._segmented(rows)
             .where(self.segments.is_heavy)
             .withColumn("_from_end", from_end)
             .where(F.col("_from_end") <= depth)
-            .withColumn("_borrowers", borrowers)
+            .withColumn("_borrowers", F.array_remove(nearby, F.col(segment)))
             .withColumn(segment, F.explode("_borrowers"))
             .drop("_from_end", "_borrowers")
         )
@@ -142,7 +142,8 @@ class Timeline:
             .agg(*(total.fold(name).alias(name) for name, total in totals.items()))
         )
         before = {name: replace(total, exclusive=True) for name, total in totals.items()}
-        lent = subtotals.withColumns(Timeline(self.keys, (self.segments.column,))._accumulate(before))
+        by_segment = Timeline(self.keys, (self.segments.column,))
+        lent = subtotals.withColumns(by_segment._accumulate(before))
         return self._with_lent_rows(rows, lent, self._accumulate(totals, F.desc(LENT)))
 
     def fill_forward(self, rows: DataFrame, **values: Column) -> DataFrame:
@@ -207,9 +208,11 @@ def _plan_segments(rows: DataFrame, keys: Sequence[str], order: str) -> Segments
     buckets = F.lit(most_segments * BUCKETS_PER_SEGMENT)
     bucket = F.pmod(F.xxhash64(*keys), buckets) if keys else F.lit(0)
 
-    sizes = dict(rows.select(bucket.alias("bucket")).groupBy("bucket").count().collect())
-    fair_share = max(least_rows, sum(sizes.values()) / most_segments)
-    heavy = {number: size for number, size in sizes.items() if size > fair_share}
+    sizes = rows.select(bucket.alias("bucket")).groupBy("bucket").count()
+    if_large = F.when(F.col("count") > least_rows, F.struct("bucket", "count"))
+    total, large = sizes.agg(F.sum("count"), F.collect_list(if_large)).first()
+    fair_share = max(least_rows, (total or 0) / most_segments)
+    heavy = {number: size for number, size in large if size > fair_share}
     if not heavy:
         return None
 
@@ -217,7 +220,7 @@ def _plan_segments(rows: DataFrame, keys: Sequence[str], order: str) -> Segments
     pieces = math.ceil(sum(heavy.values()) / fair_share)
     fractions = [piece / pieces for piece in range(1, pieces)]
     estimates = F.percentile_approx(place, fractions, max(100, 10 * pieces)).cast("array<string>")
-    [[quantiles, unplaced]] = rows.where(is_heavy).agg(estimates, F.count_if(place.isNull())).collect()
+    quantiles, unplaced = rows.where(is_heavy).agg(estimates, F.count_if(place.isNull())).first()
     cuts = list(dict.fromkeys(quantiles or []))
 
     cuts_below = _count_below(array_literal(cuts, rows.schema[order].dataType), len(cuts), place)

@@ -57,7 +57,10 @@ def last_returns(prices: DataFrame) -> DataFrame:
     ends = (
         bars.withColumn("is_latest", F.col("date") == bars.agg(F.max("date")).scalar())
         .groupBy("ticker")
-        .agg(F.max(F.when(is_latest, bar)).alias("last"), F.max(F.when(~is_latest, bar)).alias("prior"))
+        .agg(
+            F.max(F.when(is_latest, bar)).alias("last"),
+            F.max(F.when(~is_latest, bar)).alias("prior"),
+        )
     )
     change = relative_change("last.close", "prior.close").alias("daily_return")
     return ends.where(F.col("last").isNotNull()).select("ticker", "last.date", change)

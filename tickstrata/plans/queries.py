@@ -13,8 +13,8 @@ def report_price_trend(
 ) -> DataFrame:
     """The main chart: one ticker's closes against its moving averages."""
     prices = silver.of_ticker(read_table(spark, data_dir, "market_prices"), ticker)
-    indicators = gold.with_indicators(*gold.closes_in_order(prices))
-    return reports.price_trend(indicators, ticker)
+    closes, timeline = gold.closes_in_order(prices)
+    return reports.price_trend(gold.with_indicators(closes, timeline), timeline)
 
 
 def report_macro_series(spark: SparkSession, data_dir: str) -> DataFrame:

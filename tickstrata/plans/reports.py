@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from tickstrata.functions.dates import format_day
 from tickstrata.functions.numbers import direction, two_decimals, with_thousands
 from tickstrata.operators.ranking import at_latest, with_position
+from tickstrata.operators.timeline import Running, Timeline
 from tickstrata.plans.gold import AVERAGE_COLUMNS
-from tickstrata.plans.silver import of_ticker
 from tickstrata.settings import EXCHANGE_RATE, INTEREST_RATE
 
 
-def price_trend(market_daily: DataFrame, ticker: str) -> DataFrame:
-    """One ticker's closes and moving averages, numbered in date order."""
-    trend = of_ticker(market_daily, ticker).select("date", "close", *AVERAGE_COLUMNS)
-    return with_position(trend, [F.asc_nulls_last("date")]).select("position", *trend.columns)
+def price_trend(bars: DataFrame, timeline: Timeline) -> DataFrame:
+    """The closes and moving averages of one ticker's bars, numbered in date order."""
+    numbered = timeline.running(bars, position=Running(F.sum, F.lit(1)))
+    return numbered.select("position", "date", "close", *AVERAGE_COLUMNS)
 
 
 def macro_series(

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickstrata.functions.numbers import is_finite, is_positive
-from tickstrata.operators.dedup import keep_highest
 
 # Of several bars for one date and ticker, the one that is highest in these columns survives.
 BAR_RANKING = ("close", "volume", "open", "high", "low")
@@ -21,16 +20,23 @@ CLEAN_READINGS = """
     GROUP BY date, series
 """
 
+# All three maxima pick the same bar. They are separate so that a reader of only the close, or of
+# close and volume, neither scans nor shuffles the other prices.
 CLEAN_BARS = """
-    SELECT date, ticker, bar.open, bar.high, bar.low, bar.close, bar.volume
+    SELECT date, ticker, bar.open, bar.high, bar.low, close, volume
     FROM (
-        SELECT date, ticker, max(struct(
-            close,
-            volume,
-            if(abs(open) < double('inf'), open, NULL) AS open,
-            if(abs(high) < double('inf'), high, NULL) AS high,
-            if(abs(low) < double('inf'), low, NULL) AS low
-        )) AS bar
+        SELECT
+            date,
+            ticker,
+            max(close) AS close,
+            max(struct(close, volume)).volume AS volume,
+            max(struct(
+                close,
+                volume,
+                if(abs(open) < double('inf'), open, NULL) AS open,
+                if(abs(high) < double('inf'), high, NULL) AS high,
+                if(abs(low) < double('inf'), low, NULL) AS low
+            )) AS bar
         FROM {bronze}
         WHERE close > 0 AND close < double('inf')
         GROUP BY date, ticker
@@ -49,8 +55,8 @@ def clean_bars(bronze: DataFrame) -> DataFrame:
 
 
 def clean_closes(bronze: DataFrame) -> DataFrame:
-    """``ticker``, ``date`` and ``close`` of `clean_bars`, without reading the other columns."""
-    return keep_highest(priced_bars(bronze), ["ticker", "date"], ["close"])
+    """``ticker``, ``date`` and ``close`` of the clean bars."""
+    return clean_bars(bronze).select("ticker", "date", "close")
 
 
 def present_readings(bronze: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ class Check(ABC):
 
     def __init__(self, *columns: str):
         self.columns = columns
+        self.column_names = ",".join(columns)
 
     @abstractmethod
     def violations(self, rows: DataFrame) -> DataFrame:
@@ -144,7 +145,7 @@ def _tally(rows: DataFrame, counts: dict[Check, Column]) -> DataFrame:
     outcomes = [
         F.struct(
             F.lit(check.name).alias("check_name"),
-            F.lit(",".join(check.columns)).alias("column_names"),
+            F.lit(check.column_names).alias("column_names"),
             failures.alias("failures"),
         )
         for check, failures in counts.items()

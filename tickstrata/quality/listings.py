@@ -25,7 +25,7 @@ def listing_groups(prices: DataFrame, min_days: int = 3) -> DataFrame:
     traded = prices.where(history.is_valid_bar() & is_positive("open") & (F.col("volume") > 0))
     shared = materialize(_shared_bars(traded))
 
-    to_first_holder = shared.select(F.col("first_holder").alias("one"), F.col("ticker").alias("other"))
+    to_first_holder = shared.select("first_holder", "ticker").toDF("one", "other")
     groups = connected_components(_confirmed(to_first_holder, shared, min_days), "one", "other")
     apart = materialize(_pairs_still_apart(shared, groups, min_days))
     if not apart.isEmpty():
@@ -33,7 +33,7 @@ def listing_groups(prices: DataFrame, min_days: int = 3) -> DataFrame:
         groups = connected_components(links, "one", "other")
 
     members = _with_group(traded.select("ticker").distinct(), groups)
-    sizes = groups.groupBy(F.col("root").alias("group_ticker")).agg(F.count("*").alias("group_size"))
+    sizes = groups.groupBy("root").count().toDF("group_ticker", "group_size")
     sized = lookup(members, sizes, "group_ticker").fillna({"group_size": 1})
     return sized.select("ticker", "group_ticker", "group_size")
 

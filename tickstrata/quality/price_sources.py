@@ -20,30 +20,28 @@ def compare_sources(primary_bars: DataFrame, fallback_bars: DataFrame) -> DataFr
     """Per ticker that both sources serve, how their days and their closes differ."""
     primary = last_closes(primary_bars, "ticker").withColumn("symbol", symbol_of("ticker"))
     fallback = last_closes(fallback_bars, "symbol").withColumnRenamed("close", "fallback_close")
-    # One array per symbol, at most a calendar long, lets both sides be read a single time.
-    fallback_days = fallback.groupBy("symbol").agg(
-        F.map_from_entries(F.collect_list(F.struct("day", "fallback_close"))).alias("fallback")
-    )
-    primary_days = primary.groupBy("symbol", "ticker").agg(
-        F.map_from_entries(F.collect_list(F.struct("day", "close"))).alias("primary")
-    )
-    both = F.map_zip_with(
-        "primary", "fallback", lambda _, one, other: F.struct(one.alias("one"), other.alias("other"))
-    )
-    one, other = F.col("one"), F.col("other")
-    gap = F.abs(one - other) / one
+    fallback_days = fallback.groupBy("symbol").agg(F.count("fallback_close").alias("days_fallback"))
+    gap = F.abs(F.col("close") - F.col("fallback_close")) / F.col("close")
     return (
-        primary_days.join(fallback_days, "symbol")
-        .select("ticker", F.inline(F.map_values(both)))
-        .groupBy("ticker")
+        primary.join(fallback, ["symbol", "day"], "left")
+        .groupBy("ticker", "symbol")
         .agg(
             F.count(gap).alias("days_both"),
-            F.count_if(other.isNull()).alias("days_primary_only"),
-            F.count_if(one.isNull()).alias("days_fallback_only"),
+            F.count_if(gap.isNull()).alias("days_primary_only"),
             F.count_if(gap > 0).alias("days_unequal"),
             F.avg(gap).alias("mean_gap"),
             F.max(gap).alias("max_gap"),
         )
+        .join(fallback_days, "symbol")
+        .select(
+            "ticker",
+            "days_both",
+            "days_primary_only",
+            (F.col("days_fallback") - F.col("days_both")).alias("days_fallback_only"),
+            "days_unequal",
+            "mean_gap",
+            "max_gap",
+        )
     )
 
 

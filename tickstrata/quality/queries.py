@@ -18,7 +18,8 @@ def check_failing_rows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The bronze rows that break a not-null or range rule, stored for inspection."""
-    failing = audits.failing_rows(*read_tables(spark, data_dir, "market_prices", "macro_indicators"))
+    prices, macro = read_tables(spark, data_dir, "market_prices", "macro_indicators")
+    failing = audits.failing_rows(prices, macro)
     return Warehouse(spark, output_dir).replace_table(AUDIT, "failing_rows", failing)
 
 

@@ -1,7 +1,8 @@
 """Starting a Spark session, and running independent actions in it side by side."""
 
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -12,6 +13,7 @@ DEFAULT_OPTIONS = {
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+MOST_ACTIONS_AT_ONCE = 8
 
 
 def start_session(
@@ -24,11 +26,19 @@ def start_session(
     return builder.config(map={**DEFAULT_OPTIONS, **(options or {})}).getOrCreate()
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run independent actions at once, so that one's stragglers overlap another's work.
+@contextmanager
+def background(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """A function that starts an action on its own thread; leaving the block waits for them all.
 
-    Waits for all of them, then returns their results in order or raises the first failure.
+    Side by side, one action's stragglers overlap another's work. Each keeps the caller's job
+    group and scheduler pool.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    with ThreadPoolExecutor(MOST_ACTIONS_AT_ONCE) as pool:
+        yield lambda action, *args: pool.submit(inheritable_thread_target(spark)(action), *args)
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent actions at once; return their results in order, or raise a failure."""
+    with background(spark) as start:
+        futures = [start(action) for action in actions]
     return [future.result() for future in futures]

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tickstrata.functions.dates import is_since, parse_day_first
 from tickstrata.functions.numbers import parse_decimal
-from tickstrata.operators.joins import lookup
 from tickstrata.sources import responses
 
 # The source's own field names: the day and the value, both as text.
@@ -31,7 +30,8 @@ def series_histories(judged: DataFrame, catalog: DataFrame, start_date: date) ->
     newest = responses.newest_usable(judged, "code").withColumn(
         "records", F.filter("records", lambda one: is_since(one["date"], start_date))
     )
-    return lookup(catalog, newest, "code").select("series", "code", "response_id", "records")
+    named = catalog.join(newest, "code", "left")
+    return named.select("series", "code", "response_id", "records")
 
 
 def readings(histories: DataFrame, *labels: str, keep_empty: bool = False) -> DataFrame:

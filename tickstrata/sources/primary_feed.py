@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickstrata.functions.dates import is_since, parse_wall_clock
 from tickstrata.functions.numbers import finite
 from tickstrata.operators.joins import lookup
+from tickstrata.sinks.files import Location
 from tickstrata.sources.tables import BAR_COLUMNS, PRICE_COLUMNS, SCHEMAS
 
 # Standard CSV, in which padded, empty and multi-line text comes back as it was written.
@@ -22,10 +23,12 @@ CSV_OPTIONS = {
 ROWS_PER_FILE = 1_000_000
 
 
-def land_csv(raw: DataFrame, folder: str) -> None:
-    """Write raw bars as the source delivers them: CSV files with a header."""
+def land_csv(raw: DataFrame, landing: Location) -> str:
+    """Write raw bars as the source delivers them, as CSV files with a header; return the folder."""
+    folder = (landing / "primary_bars_csv").path
     writer = raw.write.options(**CSV_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE)
     writer.csv(folder, mode="overwrite")
+    return folder
 
 
 def read_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,10 +48,14 @@ def unreadable_tickers(raw: DataFrame) -> DataFrame:
     return standardise(raw).where(F.col("date").isNull()).select("ticker").distinct()
 
 
-def bars_except(raw: DataFrame, excluded: DataFrame, start_date: date) -> DataFrame:
-    """Standard bars since the start, without those of the ``excluded`` tickers."""
-    bars = standardise(raw).where(is_since("date", start_date))
-    return lookup(bars, excluded, "ticker", "left_anti").select(*BAR_COLUMNS)
+def raw_since(raw: DataFrame, start_date: date) -> DataFrame:
+    """Raw bars from the start on. Readable dates sort as text, so a scan can skip the rest."""
+    return raw.where(F.col("date") >= str(start_date))
+
+
+def bars_except(raw: DataFrame, unreadable: DataFrame, start_date: date) -> DataFrame:
+    """Standard bars since the start, without those of the ``unreadable`` tickers."""
+    return standardise(lookup(raw_since(raw, start_date), unreadable, "ticker", "left_anti"))
 
 
 def ticker_health(raw: DataFrame, start_date: date) -> DataFrame:

@@ -71,9 +71,8 @@ def scan_primary_bars(
 ) -> DataFrame:
     """The primary source's CSV files as bronze bars; tickers with a bad date are quarantined."""
     warehouse = Warehouse(spark, output_dir)
-    folder = (warehouse.root / LANDING / "primary_bars_csv").path
-    primary_feed.land_csv(read_table(spark, data_dir, "primary_bars"), folder)
-    raw = primary_feed.read_csv(spark, folder)
+    delivered = read_table(spark, data_dir, "primary_bars")
+    raw = primary_feed.read_csv(spark, primary_feed.land_csv(delivered, warehouse.root / LANDING))
     unreadable = materialize(primary_feed.unreadable_tickers(raw))
     set_aside = lookup(raw, unreadable, "ticker", "left_semi")
     warehouse.replace_table(QUARANTINE, "primary_bars", set_aside)

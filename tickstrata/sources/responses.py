@@ -39,7 +39,11 @@ def judge(
 
 
 def newest_usable(judged: DataFrame, key: str) -> DataFrame:
-    """Per key, ``response_id`` and ``records`` of its last usable attempt."""
+    """Per key, ``response_id`` and ``records`` of its last usable attempt.
+
+    Joins on the key are told to merge: the rows are already sorted by it, and far larger than
+    the compressed files from which the planner would judge them fit to broadcast.
+    """
     return (
         judged.where(F.col("verdict") == USABLE)
         .groupBy(key)
@@ -47,6 +51,7 @@ def newest_usable(judged: DataFrame, key: str) -> DataFrame:
             F.max("response_id").alias("response_id"),
             F.max_by("records", "response_id").alias("records"),
         )
+        .hint("merge")
     )
 
 

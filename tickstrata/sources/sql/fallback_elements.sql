@@ -14,6 +14,7 @@ SELECT
 FROM (
     SELECT
         response_id,
-        unnest(json_extract(try_cast(payload AS JSON), '$.results[0].historicalDataPrice[*]')) AS bar
+        unnest(json_extract(try_cast(payload AS JSON), '$.results[0].historicalDataPrice[*]'))
+            AS bar
     FROM fallback_payloads
 )

@@ -37,7 +37,8 @@ def scan_macro_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_day_first_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of a date in the macro responses, how often it occurs, and how it is read."""
-    return _macro_spellings(spark, data_dir, "data").withColumn("date", dates.parse_day_first("text"))
+    spellings = _macro_spellings(spark, data_dir, "data")
+    return spellings.withColumn("date", dates.parse_day_first("text"))
 
 
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +124,9 @@ def sink_full_refresh(
     return Warehouse(spark, output_dir).replace_table(BRONZE, "macro_indicators", copy)
 
 
-def scan_layer_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def scan_layer_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The company list, given a name in the bronze layer and read by that name."""
     warehouse = Warehouse(spark, output_dir)
     load.adopt_tables(warehouse, data_dir, "ticker_metadata")
@@ -214,7 +217,7 @@ def rows_at_latest_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_returns_desc(spark: SparkSession, data_dir: str) -> DataFrame:
     """All returns in the history, numbered from best to worst."""
-    order = [F.desc_nulls_last("daily_return"), F.asc_nulls_last("ticker"), F.asc_nulls_last("date")]
+    order = [F.desc_nulls_last("daily_return"), *map(F.asc_nulls_last, ("ticker", "date"))]
     return ranking.with_position(return_by_key(spark, data_dir), order).drop("shard")
 
 
@@ -264,7 +267,8 @@ def basket_return(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_on_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The basket's return beside the macro rates, at the timestamps that they share."""
-    return gold.pairs_from_bronze(*read_tables(spark, data_dir, "market_prices", "macro_indicators"))
+    prices, macro = read_tables(spark, data_dir, "market_prices", "macro_indicators")
+    return gold.pairs_from_bronze(prices, macro)
 
 
 def filter_complete_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -330,7 +334,7 @@ def run_results_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def format_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every run's finishing time as the chart, the macro source, the page and the status write it."""
+    """Every run's finishing time in each of the four formats that the jobs know."""
     return read_table(spark, data_dir, "run_results").select(
         "run_id",
         dates.format_day("finished_at").alias("day"),

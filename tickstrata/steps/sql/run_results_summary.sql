@@ -6,7 +6,8 @@ LEFT JOIN (
         run_id,
         count(*) FILTER (starts_with(unique_id, 'test.') AND status = 'pass') AS tests_passed,
         count(*) FILTER (starts_with(unique_id, 'test.')) AS tests_total,
-        count(*) FILTER (starts_with(unique_id, 'model.') AND status = 'success') AS models_succeeded,
+        count(*) FILTER (starts_with(unique_id, 'model.') AND status = 'success')
+            AS models_succeeded,
         count(*) FILTER (starts_with(unique_id, 'model.')) AS models_total
     FROM run_results
     LEFT JOIN run_entries USING (run_id)

@@ -183,13 +183,13 @@ class DollarPrices(StreamJob):
     streams feed one query; bars wait in the table without a rate until theirs comes.
     """
 
+    RATES = f"day DATE, {EXCHANGE_RATE} DOUBLE"
+    BARS = f"{CLOSES}, {EXCHANGE_RATE} DOUBLE, close_usd DOUBLE"
+
     def __init__(self, folder: Location, period: str = "month"):
         super().__init__(folder)
-        rate = f"{EXCHANGE_RATE} DOUBLE"
-        self.rates = PartitionedTable(folder / "rates", f"day DATE, {rate}", by_period("day", "year"))
-        self.bars = PartitionedTable(
-            folder / "bars", f"{CLOSES}, {rate}, close_usd DOUBLE", by_period("date", period)
-        )
+        self.rates = PartitionedTable(folder / "rates", self.RATES, by_period("day", "year"))
+        self.bars = PartitionedTable(folder / "bars", self.BARS, by_period("date", period))
 
     @staticmethod
     def events(prices: DataFrame, macro: DataFrame) -> DataFrame:
