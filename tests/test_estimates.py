@@ -72,5 +72,5 @@ def test_similar_tickers_amid_copies_crowds_and_borderline_pairs(spark, tmp_path
     ]
     data_dir = land(tmp_path, market_prices=bars, ticker_metadata=[])
     profiles = return_profiles(history.daily_returns(read_table(spark, data_dir, "market_prices")))
-    found = similarity.similar_pairs(profiles, 0.8, tile_size=4).toArrow()
+    found = similarity.similar_pairs(profiles, 0.8, tile_members=4, tile_pairs=50).toArrow()
     assert_nearly_all_and_only(found, defined(data_dir, "exact_similar_tickers"))

@@ -10,6 +10,7 @@ from tickstrata import cli
 from tickstrata.definitions import definition
 from tickstrata.jobs import models, queries
 from tickstrata.sinks.warehouse import BRONZE, DASHBOARD, GOLD, QUARANTINE, Warehouse
+from tickstrata.sources.queries import extract_macro_series, extract_market_prices
 
 CODES = {"selic_daily": 11, "ipca_monthly": 433, "usd_brl": 1}
 READS = {
@@ -165,6 +166,34 @@ def test_the_status_of_a_warehouse_that_was_never_built_is_unknown(spark, tmp_pa
     assert json.loads((tmp_path / "status/badge.json").read_text())["message"] == "unknown"
 
 
+def test_delivered_files_are_gathered_into_tables_that_load(spark, tmp_path):
+    quote = {"results": [{"historicalDataPrice": [{"date": 1546434000, "close": 7}]}]}
+    delivered = {
+        "series_catalog.csv": "series,code\nusd_brl,1\n",
+        "ticker_universe.csv": "ticker\n007\nB C+.SA\n",
+        "macro/code=1/9.json": '[{"data": "02/01/2019", "valor": "1"}]',
+        "macro/code=1/10.json": '[\n  {"data": "02/01/2019", "valor": "3.8"}\n]',
+        "fallback/symbol=B C+/1.json": json.dumps(quote),
+        "primary/ticker=007/bars.csv": (
+            "Date,Open,High,Low,Close,Volume,Dividends,Stock Splits\n"
+            "2019-01-02 00:00:00-02:00,1,3,1,2,100,0,0\n"
+        ),
+        "companies/list.csv": "ticker,company_name,sector\n007,Alpha,Energy\n",
+    }
+    for name, content in delivered.items():
+        (tmp_path / "files" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "files" / name).write_text(content)
+
+    data_dir = str(tmp_path / "data")
+    assert cli.main(["gather", "--files", str(tmp_path / "files"), "--data", data_dir]) == cli.DONE
+    readings = extract_macro_series(spark, data_dir).select("series", "value")
+    assert_rows(readings, [("usd_brl", 3.8)])
+    bars = extract_market_prices(spark, data_dir).select("ticker", "close", "source")
+    assert_rows(bars, [("007", 2.0, "primary"), ("B C+.SA", 7.0, "fallback")])
+    companies = queries.load_ticker_metadata(spark, data_dir)
+    assert_rows(companies, [("list.csv", "007", "Alpha", "Energy")])
+
+
 def test_a_named_query_is_written_from_the_command_line(spark, clean_feeds, tmp_path):
     output = str(tmp_path / "result")
     assert cli.main(["query", "source_outcomes", "--data", clean_feeds, "--output", output]) == 0

@@ -7,7 +7,7 @@ import random
 from datetime import date
 
 from tests.support import LOADED, NAN, assert_rows, at, table, tuples
-from tickstrata.sources import company_files, failover, macro_feed, run_results
+from tickstrata.sources import company_files, failover, macro_feed, raw_files, run_results
 
 START = date(2019, 1, 1)
 HEADER = "ticker,company_name,sector\n"
@@ -86,7 +86,7 @@ def test_whatever_a_csv_writer_wrote_is_read_back(spark, tmp_path):
         writer.writerows([HEADER.strip().split(","), [], *records])
         (tmp_path / name).write_bytes(text.getvalue().removesuffix(line_end).encode("utf-8-sig"))
 
-    parsed = company_files.parse_records(company_files.read_folder(spark, str(tmp_path)))
+    parsed = company_files.parse_records(raw_files.read_company_files(spark, str(tmp_path)))
     expected = [(name, *(field or None for field in row)) for name in styles for row in records]
     assert_rows(company_files.accepted(parsed), expected)
 

@@ -13,6 +13,7 @@ from tests.support import LOADED, assert_rows, assert_same_table, bar, defined,
 from tickstrata.sources.tables import stream_table
 from tickstrata.streaming import queries
 from tickstrata.streaming.health import RunHealth
+from tickstrata.streaming.job import Layout
 from tickstrata.streaming.macro import MacroIngest
 from tickstrata.streaming.prices import (
     DollarPrices,
@@ -71,11 +72,18 @@ def test_invalid_bars_are_quarantined_and_replace_nothing(spark, tmp_path, folde
     for row in [bar(None, "A", 1), bar("2020-01-02", "A", 5), bar("2020-01-02", "A", 0)]:
         data_dir = land(tmp_path / "data [1]", market_prices=[row])
     stream = stream_table(spark, data_dir, "market_prices", files_per_batch=1)
-    assert_rows(SilverPrices(folder, "day").catch_up(stream).select("close"), [(5.0,)])
+    assert_rows(SilverPrices(folder, Layout("day")).catch_up(stream).select("close"), [(5.0,)])
     quarantined = spark.read.parquet((folder / "quarantine").path)
     assert_rows(quarantined.select("close"), [(0.0,), (1.0,)])
 
 
+def test_the_first_run_fixes_the_layout(folder):
+    LatestIndicators(folder, Layout(buckets=3))
+    assert LatestIndicators(folder).layout.buckets == 3
+    with pytest.raises(ValueError, match="buckets=3"):
+        LatestIndicators(folder, Layout(buckets=4))
+
+
 def test_a_response_without_recent_readings_still_shuts_out_older_ones(spark, tmp_path, folder):
     job = MacroIngest(folder, table(spark, "series_catalog", [("a", 1)]), date(2019, 1, 1))
     for response_id, year, n_rows in [(1, 2019, 1), (3, 2018, 0), (2, 2019, 0)]:

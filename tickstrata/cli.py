@@ -17,7 +17,7 @@ from tickstrata.quality.suite import declared_checks
 from tickstrata.session import start_session
 from tickstrata.settings import FEATURED_TICKER, START_DATE
 from tickstrata.sinks.warehouse import Warehouse
-from tickstrata.sources import company_files
+from tickstrata.sources import raw_files
 from tickstrata.sources.run_results import FAIL
 from tickstrata.sources.tables import read_table
 
@@ -28,12 +28,12 @@ CHECKS_FAILED = 1
 LOAD_REFUSED = 3
 
 OPTIONS = {
+    "--files": {"required": True, "help": "folder of the files that the sources delivered"},
     "--data": {"required": True, "help": "folder of the input tables"},
     "--warehouse": {"required": True, "help": "folder of the warehouse"},
     "--schema-prefix": {"help": "put before the schemas' names; derived from the folder if absent"},
     "--start-date": {"type": date.fromisoformat, "default": START_DATE, "help": "first day loaded"},
     "--whole-days": {"action": "store_true", "help": "move every bar to midnight"},
-    "--company-files": {"help": "folder of CSV files to use instead of the metadata_files table"},
     "--report-only": {"action": "store_true", "help": "let no failed check stop the build"},
     "--run-time": {"type": datetime.fromisoformat, "help": "time to record, in UTC; now if absent"},
     "--ticker": {"default": FEATURED_TICKER, "help": "ticker of the dashboard's main chart"},
@@ -70,7 +70,8 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(option, **OPTIONS[option])
         return command
 
-    add("load", _load, *PLACE, *FEEDS, "--company-files")
+    add("gather", _gather, "--files", "--data")
+    add("load", _load, *PLACE, *FEEDS)
     add("build", _build, *PLACE, "--data", "--report-only")
     add("publish", _publish, *PLACE, "--run-time", "--ticker")
     add("status", _status, *PLACE, "--run-time")
@@ -81,15 +82,17 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _gather(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Gather delivered JSON and CSV files into the input tables of a new data folder."""
+    raw_files.gather(spark, arguments.files, arguments.data)
+    return DONE
+
+
 def _load(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Replace the bronze tables and the company list with what has landed."""
     warehouse = _warehouse(spark, arguments)
     load.load_feeds(warehouse, arguments.data, arguments.start_date, arguments.whole_days)
-    if arguments.company_files:
-        files = company_files.read_folder(spark, arguments.company_files)
-    else:
-        files = read_table(spark, arguments.data, "metadata_files")
-    load.load_companies(warehouse, files)
+    load.load_companies(warehouse, read_table(spark, arguments.data, "metadata_files"))
     load.bronze_sizes(warehouse).show(truncate=False)
     return DONE
 

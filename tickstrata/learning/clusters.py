@@ -10,7 +10,7 @@ from tickstrata.sinks.scratch import materialize
 
 FEATURES = ("mean_move", "median_move", "up_share")
 # A start that leaves more than this share of the variance unexplained is tried again.
-POOR_FIT = 0.4
+POOR_FIT = 0.5
 MOST_STARTS = 8
 
 
@@ -44,7 +44,7 @@ def _best_fit(points: DataFrame, count: int, dimensions: int) -> KMeansModel:
     """The first good fit, or else the best of several; a start can end in a poor optimum."""
     fits = []
     for seed in range(MOST_STARTS):
-        model = KMeans(k=count, seed=seed, maxIter=200, tol=1e-4).fit(points)
+        model = KMeans(k=count, seed=seed, maxIter=200, tol=1e-3).fit(points)
         sizes = model.summary.clusterSizes
         unused = count - sum(size > 0 for size in sizes)
         unexplained = model.summary.trainingCost / (sum(sizes) * dimensions)

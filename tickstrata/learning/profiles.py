@@ -41,7 +41,7 @@ def calendar_of(profiles: DataFrame) -> np.ndarray:
     return np.array(sorted(day for [day] in days), dtype=np.int32)
 
 
-def as_matrices(calendar: np.ndarray) -> Matrices:
+def as_matrices(calendar: np.ndarray, absent: float = 0.0) -> Matrices:
     """A function for tasks that cuts profiles into small batches, each with its dense matrix.
 
     It is a closure, which Spark ships by value, so executors need not have this package.
@@ -53,7 +53,7 @@ def as_matrices(calendar: np.ndarray) -> Matrices:
                 part = batch.slice(first, ROWS_PER_MATRIX)
                 rows = np.repeat(np.arange(part.num_rows), part["days"].value_lengths())
                 columns = np.searchsorted(calendar, part["days"].flatten())
-                matrix = np.zeros((part.num_rows, len(calendar)))
+                matrix = np.full((part.num_rows, len(calendar)), absent)
                 matrix[rows, columns] = part["weights"].flatten()
                 yield part, matrix
 

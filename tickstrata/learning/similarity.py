@@ -9,11 +9,13 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickstrata.learning.profiles import as_matrices, calendar_of
 from tickstrata.operators.joins import lookup
+from tickstrata.session import shuffle_partitions
 from tickstrata.sinks.scratch import materialize
 
 # The chance that a pair exactly at the threshold shares no band; closer pairs are safer still.
@@ -23,10 +25,17 @@ SKETCH_BITS = 64 * SKETCH_WORDS
 # How many standard deviations a true pair's sketches may differ by more than is expected.
 SKETCH_SLACK = 3.5
 # A bucket with more members than this is worked in tiles, by several tasks.
-TILE_SIZE = 1000
+TILE_MEMBERS = 1000
+# About this many pairs are measured at a time.
+TILE_PAIRS = 5000
 
 
-def similar_pairs(profiles: DataFrame, threshold: float, tile_size: int = TILE_SIZE) -> DataFrame:
+def similar_pairs(
+    profiles: DataFrame,
+    threshold: float,
+    tile_members: int = TILE_MEMBERS,
+    tile_pairs: int = TILE_PAIRS,
+) -> DataFrame:
     """Nearly all pairs whose ``similarity`` reaches the threshold, and no others."""
     if not 0 < threshold < 1:
         raise ValueError("The threshold must lie between 0 and 1.")
@@ -35,9 +44,10 @@ def similar_pairs(profiles: DataFrame, threshold: float, tile_size: int = TILE_S
     profiles = materialize(profiles.withColumn("shape", fingerprint))
     shapes = profiles.select("shape", "days", "weights").dropDuplicates(["shape"])
 
-    separation = math.acos(threshold) / math.pi
-    signed = materialize(_signed(shapes, calendar_of(profiles), profiles.count(), separation))
-    matches = _measured(_candidates(signed, separation, tile_size), signed)
+    calendar, separation = calendar_of(profiles), math.acos(threshold) / math.pi
+    signed = materialize(_signed(shapes, calendar, profiles.count(), separation))
+    candidates = materialize(_candidates(signed, separation, tile_members))
+    matches = _measured(candidates, signed, calendar, tile_pairs)
     copies = (
         profiles.groupBy(F.col("shape").alias("one"), F.col("n_returns").alias("n_shared_days"))
         .count()
@@ -68,52 +78,76 @@ def _signed(shapes: DataFrame, calendar: np.ndarray, count: int, separation: flo
     return shapes.mapInArrow(sign, schema)
 
 
-def _candidates(signed: DataFrame, separation: float, tile_size: int) -> DataFrame:
+def _candidates(signed: DataFrame, separation: float, tile_members: int) -> DataFrame:
     """The distinct shapes ``one`` and ``other`` that share a bucket and have close sketches."""
-    members = signed.select("shape", "sketch", F.explode("buckets").alias("bucket"))
-    crowded = members.groupBy("bucket").count().where(F.col("count") > tile_size)
-    tiles = F.coalesce(F.ceil(F.col("count") / tile_size), F.lit(1))
+    members = signed.select("*", F.posexplode("buckets").alias("band", "bucket")).select(
+        "bucket", "shape", "sketch", F.get("buckets", F.col("band") - 1).alias("bucket_before")
+    )
+    crowded = members.groupBy("bucket").count().where(F.col("count") > tile_members)
+    members = lookup(members, crowded, "bucket")
+    tiles = F.coalesce(F.ceil(F.col("count") / tile_members), F.lit(1))
     own_tile = F.pmod(F.xxhash64("shape"), tiles)
     every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
-    members = lookup(members, crowded, "bucket")
-    ones = members.select("bucket", own_tile, every_tile, "shape", "sketch")
-    others = members.select("bucket", every_tile, own_tile, "shape", "sketch")
+    ones = members.withColumn("row", own_tile).withColumn("column", every_tile).alias("a")
+    others = members.withColumn("row", every_tile).withColumn("column", own_tile).alias("b")
 
-    tile = ["bucket", "row", "column"]
+    met_before = F.coalesce(F.col("a.bucket_before") == F.col("b.bucket_before"), F.lit(False))
     differing = sum(
-        F.bit_count(F.col("one_sketch")[word].bitwiseXOR(F.col("other_sketch")[word]))
+        F.bit_count(F.col("a.sketch")[word].bitwiseXOR(F.col("b.sketch")[word]))
         for word in range(SKETCH_WORDS)
     )
     expected = SKETCH_BITS * separation
     allowed = expected + SKETCH_SLACK * math.sqrt(expected * (1 - separation))
     return (
-        ones.toDF(*tile, "one", "one_sketch")
-        .join(others.toDF(*tile, "other", "other_sketch").hint("merge"), tile)
-        .where((F.col("one") < F.col("other")) & (differing <= allowed))
-        .select("one", "other")
+        ones.join(others.hint("merge"), ["bucket", "row", "column"])
+        .where(~met_before & (F.col("a.shape") < F.col("b.shape")) & (differing <= allowed))
+        .select(F.col("a.shape").alias("one"), F.col("b.shape").alias("other"))
         .distinct()
     )
 
 
-def _measured(pairs: DataFrame, shapes: DataFrame) -> DataFrame:
-    """Add the exact ``similarity`` and ``n_shared_days`` to pairs of shapes."""
-    by_day = shapes.select("shape", F.map_from_arrays("days", "weights"))
-    products = F.map_zip_with("one_by_day", "other_by_day", lambda _, one, other: one * other)
-    return (
-        pairs.join(by_day.toDF("one", "one_by_day"), "one")
-        .join(by_day.toDF("other", "other_by_day"), "other")
-        .select("one", "other", F.explode(F.map_values(products)).alias("product"))
-        .groupBy("one", "other")
-        .agg(F.sum("product").alias("similarity"), F.count("product").alias("n_shared_days"))
-    )
+def _measured(
+    pairs: DataFrame, shapes: DataFrame, calendar: np.ndarray, tile_pairs: int
+) -> DataFrame:
+    """Add the exact ``similarity`` and ``n_shared_days`` to pairs of shapes.
+
+    Pairs are laid out on a grid, and a profile travels once per tile instead of once per pair.
+    """
+    side = F.lit(math.isqrt(pairs.count() // tile_pairs) + 1)
+    tile = F.pmod(F.xxhash64("one"), side) * side + F.pmod(F.xxhash64("other"), side)
+    tiled = pairs.withColumn("tile", tile)
+    needed = pairs.select(tile.alias("tile"), F.explode(F.array("one", "other")).alias("shape"))
+    members = needed.distinct().join(shapes.select("shape", "days", "weights"), "shape")
+    matrices = as_matrices(calendar, absent=np.nan)
+
+    def measure(pairs: pa.Table, members: pa.Table) -> pa.Table:
+        matrix = np.vstack([block for _, block in matrices(members.to_batches())])
+        one, other = (matrix[pc.index_in(pairs[end], members["shape"])] for end in ("one", "other"))
+        products = one * other
+        return pa.table({
+            "one": pairs["one"],
+            "other": pairs["other"],
+            "similarity": np.nansum(products, axis=1),
+            "n_shared_days": np.isfinite(products).sum(axis=1),
+        })
+
+    schema = "one BINARY, other BINARY, similarity DOUBLE, n_shared_days BIGINT"
+    return tiled.groupBy("tile").cogroup(members.groupBy("tile")).applyInArrow(measure, schema)
 
 
 def _named(matches: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Turn pairs of shapes into the pairs of tickers that have them."""
-    names = profiles.select("shape", "ticker")
+    """Turn pairs of shapes into the pairs of tickers that have them.
+
+    A shape's tickers are dealt out to slots, so that many copies are paired by many tasks.
+    """
+    slots = shuffle_partitions(profiles.sparkSession)
+    ones = profiles.select(F.col("shape").alias("one"), F.col("ticker").alias("a"))
+    others = ones.toDF("other", "b").withColumn("slot", F.pmod(F.xxhash64("b"), F.lit(slots)))
     return (
-        matches.join(names.toDF("one", "a"), "one")
-        .join(names.toDF("other", "b"), "other")
+        matches.join(ones, "one")
+        .join(others.select("other", "slot").distinct(), "other")
+        .repartition(slots, "other", "slot")
+        .join(others, ["other", "slot"])
         .where((F.col("one") != F.col("other")) | (F.col("a") < F.col("b")))
         .select(
             F.least("a", "b").alias("ticker_a"),

@@ -13,11 +13,7 @@ from tickstrata.sinks.partitioned import PartitionedTable, by_period
 from tickstrata.sinks.scratch import materialize
 
 KEY = ["ticker", "date"]
-SCHEMA = ", ".join([
-    "date TIMESTAMP_NTZ, ticker STRING, close DOUBLE",
-    *(f"{name} DOUBLE" for name in gold.INDICATOR_COLUMNS),
-    "is_new BOOLEAN",
-])
+SCHEMA = f"date TIMESTAMP_NTZ, ticker STRING, close DOUBLE, {gold.INDICATOR_SCHEMA}, is_new BOOLEAN"
 
 
 class IncrementalIndicators:

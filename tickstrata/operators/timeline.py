@@ -14,15 +14,18 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from tickstrata.literals import array_literal
 from tickstrata.operators import dedup
+from tickstrata.session import shuffle_partitions
 
 # Below this size a key is windowed faster than it can be cut.
 MIN_SEGMENT_ROWS_SETTING = "spark.tickstrata.minSegmentRows"
 MIN_SEGMENT_ROWS = 50_000
 SEGMENTS_PER_PARTITION = 4
-BUCKETS_PER_SEGMENT = 16
+BUCKETS_PER_SEGMENT = 4
+PROBES_PER_SEGMENT = 100
 
 LENT = "_lent"
 
@@ -70,7 +73,7 @@ class Timeline:
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], order: str) -> "Timeline":
-        """Look for heavy keys in ``rows``, which is scanned at once.
+        """Scan ``rows`` for heavy keys. ``order`` names a column of times or numbers.
 
         Only the balance of later work depends on what is measured, never a result, so the
         cheapest table with a similar distribution will do, such as the raw input.
@@ -160,6 +163,8 @@ class Timeline:
         """Left-join a table with one row per key, copying a heavy key's row to its segments."""
         if self.segments is None:
             return rows.join(table, list(self.keys), "left")
+        # Heavy keys are recognised by their hash, which depends on their type.
+        table = table.withColumns({k: F.col(k).cast(rows.schema[k].dataType) for k in self.keys})
         last = F.when(self.segments.is_heavy, self.segments.count - 1).otherwise(0)
         copies = table.withColumn(self.segments.column, F.explode(F.sequence(F.lit(0), last)))
         return self._segmented(rows).join(copies, [*self.keys, self.segments.column], "left")
@@ -202,9 +207,9 @@ def _plan_segments(rows: DataFrame, keys: Sequence[str], order: str) -> Segments
     Keys are counted by hash bucket, and all heavy keys share one list of cuts. What is
     collected is therefore bounded by the number of shuffle partitions, whatever the data.
     """
-    conf = rows.sparkSession.conf
-    most_segments = int(conf.get("spark.sql.shuffle.partitions")) * SEGMENTS_PER_PARTITION
-    least_rows = int(conf.get(MIN_SEGMENT_ROWS_SETTING, str(MIN_SEGMENT_ROWS)))
+    spark = rows.sparkSession
+    most_segments = shuffle_partitions(spark) * SEGMENTS_PER_PARTITION
+    least_rows = int(spark.conf.get(MIN_SEGMENT_ROWS_SETTING, str(MIN_SEGMENT_ROWS)))
     buckets = F.lit(most_segments * BUCKETS_PER_SEGMENT)
     bucket = F.pmod(F.xxhash64(*keys), buckets) if keys else F.lit(0)
 
@@ -215,17 +220,25 @@ def _plan_segments(rows: DataFrame, keys: Sequence[str], order: str) -> Segments
     heavy = {number: size for number, size in large if size > fair_share}
     if not heavy:
         return None
+    return _cut(rows, bucket.isin(list(heavy)), order, sum(heavy.values()), fair_share)
 
-    is_heavy, place = bucket.isin(list(heavy)), F.col(order)
-    pieces = math.ceil(sum(heavy.values()) / fair_share)
-    fractions = [piece / pieces for piece in range(1, pieces)]
-    estimates = F.percentile_approx(place, fractions, max(100, 10 * pieces)).cast("array<string>")
-    quantiles, unplaced = rows.where(is_heavy).agg(estimates, F.count_if(place.isNull())).first()
+
+def _cut(rows: DataFrame, is_heavy: Column, order: str, size: int, fair_share: float) -> Segments:
+    """Divide the ``size`` heavy rows into fair shares.
+
+    As in Spark's own range partitioning, a few probes per share are enough to place the cuts.
+    """
+    place, pieces = F.col(order), math.ceil(size / fair_share)
+    n_probes = min(size, PROBES_PER_SEGMENT * pieces)
+    probes = rows.where(is_heavy).select(place).sample(n_probes / size, seed=0)
+    fractions = array_literal((piece / pieces for piece in range(1, pieces)), DoubleType())
+    estimates = F.percentile_approx(place, fractions, n_probes).cast("array<string>")
+    quantiles, unplaced = probes.agg(estimates, F.count_if(place.isNull())).first()
     cuts = list(dict.fromkeys(quantiles or []))
 
     cuts_below = _count_below(array_literal(cuts, rows.schema[order].dataType), len(cuts), place)
     number = F.when(~is_heavy, 0).when(place.isNull(), len(cuts)).otherwise(cuts_below)
-    flooded = len(cuts) < len(fractions) or unplaced > fair_share
+    flooded = len(cuts) + 1 < pieces or unplaced > n_probes / pieces
     return Segments(is_heavy, number, len(cuts) + 1, flooded)
 
 

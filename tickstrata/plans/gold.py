@@ -17,6 +17,7 @@ from tickstrata.settings import AVERAGE_LENGTHS, EXCHANGE_RATE, INFLATION, INTER
 
 AVERAGE_COLUMNS = tuple(f"sma_{length}" for length in AVERAGE_LENGTHS)
 INDICATOR_COLUMNS = ("daily_return", *AVERAGE_COLUMNS)
+INDICATOR_SCHEMA = ", ".join(f"{name} DOUBLE" for name in INDICATOR_COLUMNS)
 # How many earlier bars a bar's indicators depend on.
 INDICATOR_DEPTH = max(AVERAGE_LENGTHS) - 1
 

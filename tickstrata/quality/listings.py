@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tickstrata.functions.dates import day_of
 from tickstrata.functions.numbers import is_positive
+from tickstrata.functions.statistics import varies
 from tickstrata.operators.components import connected_components
 from tickstrata.operators.joins import lookup
 from tickstrata.operators.ranking import first_rows
@@ -40,13 +41,16 @@ def listing_groups(prices: DataFrame, min_days: int = 3) -> DataFrame:
 
 def _shared_bars(traded: DataFrame) -> DataFrame:
     """One row per bar and holder, for the few bars that more than one ticker holds."""
-    held = traded.withColumn("day", day_of("date")).select("ticker", *BAR).distinct()
-    crowds = (
+    held = traded.withColumn("day", day_of("date")).select("ticker", *BAR)
+    crowds = materialize(
         held.groupBy(*BAR)
-        .agg(F.count("*").alias("holders"), F.min("ticker").alias("first_holder"))
-        .where(F.col("holders") > 1)
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.when(varies("ticker"), F.min("ticker")).alias("first_holder"),
+        )
+        .where(F.col("first_holder").isNotNull())
     )
-    return lookup(held, crowds, BAR, "inner")
+    return held.join(crowds, BAR).distinct()
 
 
 def _confirmed(pairs: DataFrame, shared: DataFrame, min_days: int) -> DataFrame:
@@ -75,7 +79,7 @@ def _pairs_still_apart(shared: DataFrame, groups: DataFrame, min_days: int) -> D
     ticker has given up its ``min_days - 1`` most crowded. That disposes of a placeholder bar
     which a broken feed gave to the whole market for a day or two.
     """
-    most_crowded = first_rows(shared, ["ticker"], [F.desc("holders"), *BAR], min_days - 1)
+    most_crowded = first_rows(shared, ["ticker"], [F.desc("n_rows"), *BAR], min_days - 1)
     remaining = shared.join(most_crowded, ["ticker", *BAR], "left_anti")
     holders = _with_group(remaining.where(F.col("ticker") != F.col("first_holder")), groups)
 

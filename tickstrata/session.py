@@ -26,6 +26,11 @@ def start_session(
     return builder.config(map={**DEFAULT_OPTIONS, **(options or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The parallelism that the session is sized for."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def background(spark: SparkSession) -> Iterator[Callable[..., Future]]:
     """A function that starts an action on its own thread; leaving the block waits for them all.

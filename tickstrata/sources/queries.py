@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tickstrata.operators.joins import lookup
 from tickstrata.operators.profile import coverage
 from tickstrata.operators.reshape import union_all
-from tickstrata.session import run_together
 from tickstrata.settings import START_DATE
 from tickstrata.sinks.scratch import materialize
 from tickstrata.sinks.warehouse import AUDIT, LANDING, QUARANTINE, Warehouse
@@ -25,7 +24,12 @@ from tickstrata.sources import (
     responses,
     run_results,
 )
-from tickstrata.sources.extract import extract_macro, extract_prices, source_choices
+from tickstrata.sources.extract import (
+    extract_macro,
+    extract_prices,
+    macro_histories,
+    source_choices,
+)
 from tickstrata.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -54,11 +58,8 @@ def extract_coverage(
     spark: SparkSession, data_dir: str, start_date: date = START_DATE
 ) -> DataFrame:
     """First date, last date and row count of each extracted series and ticker."""
-    macro, prices = run_together(
-        spark,
-        lambda: extract_macro(spark, data_dir, start_date).readings,
-        lambda: extract_prices(spark, data_dir, start_date).bars,
-    )
+    macro = macro_feed.readings(macro_histories(spark, data_dir, start_date), "series")
+    prices = extract_prices(spark, data_dir, start_date).bars
     rows = union_all(
         table.select(F.lit(feed).alias("feed"), F.col(name).alias("name"), "date")
         for feed, name, table in (("macro", "series", macro), ("prices", "ticker", prices))

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickstrata.operators.timeline import Running, Timeline
-from tickstrata.sinks.files import Location
-from tickstrata.sinks.partitioned import DEFAULT_BUCKETS, PartitionedTable, by_hash
+from tickstrata.sinks.partitioned import PartitionedTable
 from tickstrata.sources import run_results
 from tickstrata.streaming.job import StreamJob, persisted
 
@@ -25,10 +24,13 @@ class RunHealth(StreamJob):
     verdict is stored, and badges are recomputed from the verdicts; no file is parsed twice.
     """
 
-    def __init__(self, folder: Location, buckets: int = DEFAULT_BUCKETS):
-        super().__init__(folder)
-        self.runs = PartitionedTable(folder / "runs", RUNS, by_hash("deployment", buckets))
-        self.badges = PartitionedTable(folder / "badges", BADGES, by_hash("deployment", buckets))
+    @property
+    def runs(self) -> PartitionedTable:
+        return self.table_by_key("runs", RUNS, "deployment")
+
+    @property
+    def badges(self) -> PartitionedTable:
+        return self.table_by_key("badges", BADGES, "deployment")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         verdicts = run_results.with_health(run_results.summarise(stream))

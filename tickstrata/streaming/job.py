@@ -6,23 +6,65 @@ Every batch is merged with an operation that ignores order and repetition, such
 highest". A batch that is replayed after a stop therefore changes nothing.
 """
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tickstrata.functions import ColumnOrName
+from tickstrata.session import shuffle_partitions
 from tickstrata.sinks.files import Location
+from tickstrata.sinks.partitioned import PartitionedTable, by_hash, by_period
+
+# With this many shuffle partitions, a month of bars is too much to rewrite for one batch.
+LARGE_SESSION = 1000
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How finely a job's tables are partitioned, and so how much one batch has to rewrite.
+
+    Tables with a time are divided by calendar ``period``, the others into hash ``buckets``.
+    """
+
+    period: str = "month"
+    buckets: int = 8
+
+    @classmethod
+    def sized_for(cls, spark: SparkSession) -> "Layout":
+        """A layout that suits the amount of data that the session is sized for."""
+        tasks = shuffle_partitions(spark)
+        return cls("day" if tasks >= LARGE_SESSION else "month", max(cls.buckets, tasks // 8))
 
 
 class StreamJob(ABC):
-    """A stream folded into stored tables. The tables and the checkpoint live in ``folder``."""
+    """A stream folded into stored tables. The tables and the checkpoint live in ``folder``.
+
+    The first run fixes the ``layout``; under any other, stored rows would not be found again.
+    """
 
     output_mode = "append"
 
-    def __init__(self, folder: Location):
+    def __init__(self, folder: Location, layout: Layout | None = None):
+        record = folder / "layout.json"
+        if not record.read_text():
+            record.write_text(json.dumps(asdict(layout or Layout.sized_for(folder.spark))))
         self.folder = folder
+        self.layout = Layout(**json.loads(record.read_text()))
+        if layout and layout != self.layout:
+            raise ValueError(f"The tables in {folder.path} were made with {self.layout}.")
+
+    def table_by_time(self, name: str, schema: str, time: ColumnOrName) -> PartitionedTable:
+        """One of the job's tables, partitioned by a time."""
+        return PartitionedTable(self.folder / name, schema, by_period(time, self.layout.period))
+
+    def table_by_key(self, name: str, schema: str, key: str) -> PartitionedTable:
+        """One of the job's tables, partitioned by a hash of its key."""
+        return PartitionedTable(self.folder / name, schema, by_hash(key, self.layout.buckets))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that is done on the stream itself."""

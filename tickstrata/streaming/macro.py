@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tickstrata.operators.joins import lookup
 from tickstrata.sinks.files import Location
-from tickstrata.sinks.partitioned import DEFAULT_BUCKETS, PartitionedTable, by_hash
+from tickstrata.sinks.partitioned import PartitionedTable
 from tickstrata.sources import macro_feed, responses
-from tickstrata.streaming.job import StreamJob, persisted
+from tickstrata.streaming.job import Layout, StreamJob, persisted
 
 READINGS = "date TIMESTAMP_NTZ, series STRING, value DOUBLE, response_id BIGINT"
 
@@ -22,12 +22,15 @@ class MacroIngest(StreamJob):
     """
 
     def __init__(
-        self, folder: Location, catalog: DataFrame, start_date: date, buckets: int = DEFAULT_BUCKETS
+        self, folder: Location, catalog: DataFrame, start_date: date, layout: Layout | None = None
     ):
-        super().__init__(folder)
+        super().__init__(folder, layout)
         self.catalog = catalog
         self.start_date = start_date
-        self.readings = PartitionedTable(folder / "readings", READINGS, by_hash("series", buckets))
+
+    @property
+    def readings(self) -> PartitionedTable:
+        return self.table_by_key("readings", READINGS, "series")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return macro_feed.judge_responses(stream)

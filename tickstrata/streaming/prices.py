@@ -11,8 +11,7 @@ from tickstrata.operators.ranking import first_rows
 from tickstrata.plans import gold, history
 from tickstrata.plans.silver import BAR_RANKING
 from tickstrata.settings import AVERAGE_LENGTHS, EXCHANGE_RATE
-from tickstrata.sinks.files import Location
-from tickstrata.sinks.partitioned import DEFAULT_BUCKETS, PartitionedTable, by_hash, by_period
+from tickstrata.sinks.partitioned import PartitionedTable, by_period
 from tickstrata.sources.tables import SCHEMAS
 from tickstrata.streaming.job import StreamJob, persisted
 
@@ -28,15 +27,11 @@ def _highest_closes(stored: DataFrame, new: DataFrame) -> DataFrame:
 
 
 class SilverPrices(StreamJob):
-    """One valid bar per date and ticker: the one loaded last. Invalid rows are quarantined.
+    """One valid bar per date and ticker: the one loaded last. Invalid rows are quarantined."""
 
-    A batch rewrites the ``period``s that its bars fall in.
-    """
-
-    def __init__(self, folder: Location, period: str = "month"):
-        super().__init__(folder)
-        schema = SCHEMAS["market_prices"]
-        self.bars = PartitionedTable(folder / "bars", schema, by_period("date", period))
+    @property
+    def bars(self) -> PartitionedTable:
+        return self.table_by_time("bars", SCHEMAS["market_prices"], "date")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         def latest(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -58,15 +53,14 @@ class LatestIndicators(StreamJob):
     """
 
     KEPT_BARS = gold.INDICATOR_DEPTH + 1
+    TICKERS = f"""
+        ticker STRING, date TIMESTAMP_NTZ, close DOUBLE, {gold.INDICATOR_SCHEMA},
+        recent ARRAY<STRUCT<date: TIMESTAMP_NTZ, close: DOUBLE>>
+    """
 
-    def __init__(self, folder: Location, buckets: int = DEFAULT_BUCKETS):
-        super().__init__(folder)
-        schema = ", ".join([
-            "ticker STRING, date TIMESTAMP_NTZ, close DOUBLE",
-            *(f"{name} DOUBLE" for name in gold.INDICATOR_COLUMNS),
-            "recent ARRAY<STRUCT<date: TIMESTAMP_NTZ, close: DOUBLE>>",
-        ])
-        self.tickers = PartitionedTable(folder / "tickers", schema, by_hash("ticker", buckets))
+    @property
+    def tickers(self) -> PartitionedTable:
+        return self.table_by_key("tickers", self.TICKERS, "ticker")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return _closes(stream)
@@ -114,11 +108,13 @@ class WeeklyCloses(StreamJob):
         first_close DOUBLE, last_close DOUBLE, min_close DOUBLE, max_close DOUBLE
     """
 
-    def __init__(self, folder: Location, period: str = "month"):
-        super().__init__(folder)
-        by_week_start = by_period(start_of("week", "date"), period)
-        self.bars = PartitionedTable(folder / "bars", CLOSES, by_week_start)
-        self.weeks = PartitionedTable(folder / "weeks", self.WEEKS, by_period("week_start", period))
+    @property
+    def bars(self) -> PartitionedTable:
+        return self.table_by_time("bars", CLOSES, start_of("week", "date"))
+
+    @property
+    def weeks(self) -> PartitionedTable:
+        return self.table_by_time("weeks", self.WEEKS, "week_start")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return _closes(stream)
@@ -155,9 +151,9 @@ class LoadMonitor(StreamJob):
         hour_start TIMESTAMP_NTZ, n_rows BIGINT, n_invalid BIGINT, n_late BIGINT, max_delay_days INT
     """
 
-    def __init__(self, folder: Location):
-        super().__init__(folder)
-        self.hours = PartitionedTable(folder / "hours", self.HOURS, by_period("hour_start", "year"))
+    @property
+    def hours(self) -> PartitionedTable:
+        return PartitionedTable(self.folder / "hours", self.HOURS, by_period("hour_start", "year"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         delay = F.date_diff(day_of("loaded_at"), day_of("date"))
@@ -186,10 +182,13 @@ class DollarPrices(StreamJob):
     RATES = f"day DATE, {EXCHANGE_RATE} DOUBLE"
     BARS = f"{CLOSES}, {EXCHANGE_RATE} DOUBLE, close_usd DOUBLE"
 
-    def __init__(self, folder: Location, period: str = "month"):
-        super().__init__(folder)
-        self.rates = PartitionedTable(folder / "rates", self.RATES, by_period("day", "year"))
-        self.bars = PartitionedTable(folder / "bars", self.BARS, by_period("date", period))
+    @property
+    def rates(self) -> PartitionedTable:
+        return PartitionedTable(self.folder / "rates", self.RATES, by_period("day", "year"))
+
+    @property
+    def bars(self) -> PartitionedTable:
+        return self.table_by_time("bars", self.BARS, "date")
 
     @staticmethod
     def events(prices: DataFrame, macro: DataFrame) -> DataFrame:
