@@ -74,8 +74,8 @@ def test_only_inflation_is_carried_forward(wide):
 
 
 def test_a_day_without_an_exchange_rate_also_costs_the_next_observation(daily, wide):
-    paired = gold.basket_beside_macro(daily, wide, gold.date_timeline(wide))
-    correlation = gold.macro_market_correlation(paired)
+    changes = gold.macro_changes(wide, gold.date_timeline(wide))
+    correlation = gold.macro_market_correlation(daily, changes)
     assert tuples(correlation) == [pytest.approx((-0.901127, -0.706574, 4), abs=1e-6)]
     assert dict(tuples(reports.headline_stats(correlation))) == {
         "corr_basket_selic": "-0.90",

@@ -44,5 +44,5 @@ def store_market_daily(warehouse: Warehouse) -> DataFrame:
 def store_correlation(warehouse: Warehouse) -> DataFrame:
     """The one-row correlation table, from the other two gold tables."""
     daily, wide = warehouse.table(GOLD, MARKET_DAILY), warehouse.table(GOLD, MACRO_WIDE)
-    paired = gold.basket_beside_macro(daily, wide, gold.date_timeline(wide))
-    return warehouse.replace_table(GOLD, CORRELATION, gold.macro_market_correlation(paired))
+    changes = gold.macro_changes(wide, gold.date_timeline(wide))
+    return warehouse.replace_table(GOLD, CORRELATION, gold.macro_market_correlation(daily, changes))

@@ -123,7 +123,7 @@ def gold_macro_market_correlation(
 ) -> DataFrame:
     """How the equal-weighted basket moves with the interest rate and the exchange rate."""
     prices, macro = read_tables(spark, data_dir, "market_prices", "macro_indicators")
-    correlation = gold.macro_market_correlation(gold.pairs_from_bronze(prices, macro))
+    correlation = gold.macro_market_correlation(*gold.returns_and_changes(prices, macro))
     return Warehouse(spark, output_dir).replace_table(GOLD, models.CORRELATION, correlation)
 
 

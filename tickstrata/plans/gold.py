@@ -89,8 +89,8 @@ def companies(metadata: DataFrame) -> DataFrame:
 
 def market_daily(bars: DataFrame, metadata: DataFrame, timeline: Timeline) -> DataFrame:
     """Every clean bar with its company, sector, return and moving averages."""
-    indicators = with_indicators(bars.select("date", "ticker", "close", "volume"), timeline)
-    return timeline.attach(indicators, companies(metadata)).select(
+    daily = with_indicators(bars.select("date", "ticker", "close", "volume"), timeline)
+    return timeline.attach(daily, companies(metadata)).select(
         "date", "ticker", "company_name", "sector", "close", "volume", *INDICATOR_COLUMNS
     )
 
@@ -124,20 +124,19 @@ def macro_changes(wide: DataFrame, timeline: Timeline) -> DataFrame:
     return changes.select(*rates.columns, "usd_brl_change")
 
 
-def basket_beside_macro(returns: DataFrame, wide: DataFrame, timeline: Timeline) -> DataFrame:
-    """The basket's return and the macro changes at the exact timestamps that they share."""
-    return basket_returns(returns, "date").join(macro_changes(wide, timeline), "date")
-
-
-def pairs_from_bronze(prices: DataFrame, macro: DataFrame) -> DataFrame:
-    """`basket_beside_macro` without stored gold tables, reading only the columns it needs."""
-    returns, dates = run_together(
+def returns_and_changes(prices: DataFrame, macro: DataFrame) -> list[DataFrame]:
+    """The correlation's two inputs straight from bronze, reading only the columns they need."""
+    rates = pivot_series(silver.clean_readings(macro), [INTEREST_RATE, EXCHANGE_RATE])
+    return run_together(
         prices.sparkSession,
         lambda: with_returns(*closes_in_order(prices)),
-        lambda: date_timeline(macro),
+        lambda: macro_changes(rates, date_timeline(macro)),
     )
-    rates = pivot_series(silver.clean_readings(macro), [INTEREST_RATE, EXCHANGE_RATE])
-    return basket_beside_macro(returns, rates, dates)
+
+
+def basket_beside_macro(returns: DataFrame, changes: DataFrame) -> DataFrame:
+    """The basket's return and the macro changes at the exact timestamps that they share."""
+    return basket_returns(returns, "date").join(changes, "date")
 
 
 def complete_pairs(paired: DataFrame) -> DataFrame:
@@ -145,9 +144,9 @@ def complete_pairs(paired: DataFrame) -> DataFrame:
     return paired.where(F.col("basket_return").isNotNull() & F.col("usd_brl_change").isNotNull())
 
 
-def macro_market_correlation(paired: DataFrame) -> DataFrame:
+def macro_market_correlation(returns: DataFrame, changes: DataFrame) -> DataFrame:
     """One row: the basket's correlation with the interest rate and the exchange rate's change."""
-    return complete_pairs(paired).agg(
+    return complete_pairs(basket_beside_macro(returns, changes)).agg(
         pearson("basket_return", INTEREST_RATE).alias("corr_basket_selic"),
         pearson("basket_return", "usd_brl_change").alias("corr_basket_usd_brl"),
         F.count("*").alias("n_observations"),

@@ -33,5 +33,5 @@ def report_latest_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_headline_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three tiles: both correlations and the number of days compared, as text."""
     prices, macro = read_tables(spark, data_dir, "market_prices", "macro_indicators")
-    correlation = gold.macro_market_correlation(gold.pairs_from_bronze(prices, macro))
+    correlation = gold.macro_market_correlation(*gold.returns_and_changes(prices, macro))
     return reports.headline_stats(correlation)

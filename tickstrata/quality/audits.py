@@ -1,4 +1,4 @@
-"""Audits of the bronze and silver layers: which rows and keys are at fault, and how many."""
+"""Audits of the layers: which rows and keys are at fault, and how many."""
 
 from collections.abc import Mapping
 
@@ -10,6 +10,7 @@ from tickstrata.operators.reshape import union_all
 from tickstrata.plans import silver
 from tickstrata.quality.checks import AcceptedValues, Between, NotNull, RowCheck
 from tickstrata.quality.suite import REQUIRED_COLUMNS
+from tickstrata.settings import EXCHANGE_RATE
 from tickstrata.sources.tables import PRICE_COLUMNS
 
 
@@ -107,3 +108,22 @@ def _account(rows: DataFrame, feed: str, name: str, value: str, too_low: Column)
         F.min(valid_date).alias("first_date"),
         F.max(valid_date).alias("last_date"),
     )
+
+
+def observation_fates(returns: DataFrame, changes: DataFrame) -> DataFrame:
+    """How many timestamps and bars reach the headline correlations, and why the rest do not."""
+    stamps = returns.groupBy("date").agg(
+        F.count("*").alias("n_bars"), F.count("daily_return").alias("n_returns")
+    )
+    fate = (
+        F.when(F.col("n_returns") == 0, "no_return")
+        .when(F.col("macro_date").isNull(), "no_macro_row")
+        .when(F.col(EXCHANGE_RATE).isNull(), "no_exchange_rate")
+        .when(F.col("usd_brl_change").isNull(), "no_previous_rate")
+        .otherwise("counted")
+    )
+    return (
+        stamps.join(changes.withColumn("macro_date", F.col("date")), "date", "left")
+        .groupBy(fate.alias("fate"))
+        .agg(F.count("*").alias("n_timestamps"), F.sum("n_bars").alias("n_bars"))
+    )

@@ -1,4 +1,4 @@
-"""Holes and frozen stretches in price histories."""
+"""Holes, frozen stretches and silences in the histories."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +7,9 @@ from tickstrata.functions.dates import day_of
 from tickstrata.operators.joins import join_calendar
 from tickstrata.plans import history
 
+# Days that a weekend and a holiday or two can add to any wait.
+GRACE_DAYS = 4
+
 
 def session_gaps(prices: DataFrame) -> DataFrame:
     """The stretches in which the market traded and a listed ticker did not."""
@@ -42,3 +45,26 @@ def stale_runs(closes: DataFrame, min_days: int) -> DataFrame:
         )
         .where(F.col("n_days") >= min_days)
     )
+
+
+def freshness(readings: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Whether each configured series is 'fresh', 'overdue' or 'never_loaded'.
+
+    A series is overdue once the newest reading of any series is more than two of its own usual
+    gaps ahead of it, so daily and monthly series need no thresholds of their own. With a single
+    reading it has no usual gap, and only the grace days apply.
+    """
+    gap = F.date_diff("day", F.lag("day").over(history.by_day("series")))
+    rhythms = (
+        readings.withColumn("gap", gap)
+        .groupBy("series")
+        .agg(F.max("day").alias("last_day"), F.median("gap").alias("usual_gap_days"))
+        .withColumn("days_behind", F.date_diff(readings.agg(F.max("day")).scalar(), "last_day"))
+    )
+    allowed = 2 * F.coalesce("usual_gap_days", F.lit(0)) + GRACE_DAYS
+    status = (
+        F.when(F.col("last_day").isNull(), "never_loaded")
+        .when(F.col("days_behind") > allowed, "overdue")
+        .otherwise("fresh")
+    )
+    return catalog.select("series").join(rhythms, "series", "left").withColumn("status", status)

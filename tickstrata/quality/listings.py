@@ -19,6 +19,7 @@ from tickstrata.plans import history
 from tickstrata.sinks.scratch import materialize
 
 BAR = ["day", "open", "close", "volume"]
+PAIR = ["one", "other"]
 
 
 def listing_groups(prices: DataFrame, min_days: int = 3) -> DataFrame:
@@ -26,12 +27,18 @@ def listing_groups(prices: DataFrame, min_days: int = 3) -> DataFrame:
     traded = prices.where(history.is_valid_bar() & is_positive("open") & (F.col("volume") > 0))
     shared = materialize(_shared_bars(traded))
 
-    to_first_holder = shared.select("first_holder", "ticker").toDF("one", "other")
-    groups = connected_components(_confirmed(to_first_holder, shared, min_days), "one", "other")
-    apart = materialize(_pairs_still_apart(shared, groups, min_days))
-    if not apart.isEmpty():
-        links = _confirmed(apart, shared, min_days).union(groups)
-        groups = connected_components(links, "one", "other")
+    with_first_holder = shared.select("first_holder", "ticker", "day").toDF(*PAIR, "day")
+    groups = connected_components(_links(with_first_holder, min_days), *PAIR)
+
+    # A linked pair shares min_days bars, so it still meets in the rarest of them after each
+    # ticker has set aside its min_days - 1 most crowded. That disposes of a placeholder bar
+    # which a broken feed gave to the whole market for a day or two.
+    set_aside = first_rows(shared, ["ticker"], [F.desc("n_rows"), *BAR], min_days - 1)
+    rarer = shared.join(set_aside, ["ticker", *BAR], "left_anti")
+    meetings = materialize(_meetings_across_groups(rarer, groups))
+    if not meetings.isEmpty():
+        meetings = meetings.unionByName(_meetings_in(set_aside, meetings, shared))
+        groups = connected_components(_links(meetings, min_days).union(groups), *PAIR)
 
     members = _with_group(traded.select("ticker").distinct(), groups)
     sizes = groups.groupBy("root").count().toDF("group_ticker", "group_size")
@@ -53,18 +60,10 @@ def _shared_bars(traded: DataFrame) -> DataFrame:
     return held.join(crowds, BAR).distinct()
 
 
-def _confirmed(pairs: DataFrame, shared: DataFrame, min_days: int) -> DataFrame:
-    """The distinct pairs ``one``, ``other`` that hold a common bar on enough days."""
-    return (
-        pairs.where(F.col("one") != F.col("other"))
-        .distinct()
-        .join(shared.select(F.col("ticker").alias("other"), *BAR), "other")
-        .join(shared.select(F.col("ticker").alias("one"), *BAR), ["one", *BAR], "left_semi")
-        .groupBy("one", "other")
-        .agg(F.count_distinct("day").alias("days"))
-        .where(F.col("days") >= min_days)
-        .drop("days")
-    )
+def _links(meetings: DataFrame, min_days: int) -> DataFrame:
+    """The pairs that meet on enough different days."""
+    days = meetings.groupBy(*PAIR).agg(F.count_distinct("day").alias("days"))
+    return days.where(F.col("days") >= min_days).select(*PAIR)
 
 
 def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
@@ -72,18 +71,12 @@ def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return grouped.withColumn("group_ticker", F.coalesce("root", "ticker")).drop("root")
 
 
-def _pairs_still_apart(shared: DataFrame, groups: DataFrame, min_days: int) -> DataFrame:
-    """Every pair from different groups that could yet be linked.
+def _meetings_across_groups(held: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs from different groups that hold a common bar, with its day.
 
-    A linked pair shares ``min_days`` bars, so it still meets in the rarest of them after each
-    ticker has given up its ``min_days - 1`` most crowded. That disposes of a placeholder bar
-    which a broken feed gave to the whole market for a day or two.
+    Each has a member outside the bar's largest group, so that group is never paired with itself.
     """
-    most_crowded = first_rows(shared, ["ticker"], [F.desc("n_rows"), *BAR], min_days - 1)
-    remaining = shared.join(most_crowded, ["ticker", *BAR], "left_anti")
-    holders = _with_group(remaining.where(F.col("ticker") != F.col("first_holder")), groups)
-
-    # Any pair from different groups has a member outside the bar's largest group.
+    holders = _with_group(held, groups)
     largest = (
         holders.groupBy(*BAR, "group_ticker")
         .count()
@@ -93,11 +86,25 @@ def _pairs_still_apart(shared: DataFrame, groups: DataFrame, min_days: int) -> D
     outsiders = (
         lookup(holders, largest, BAR, "inner")
         .where(F.col("group_ticker") != F.col("largest"))
-        .select(*BAR, F.col("ticker").alias("other"), F.col("group_ticker").alias("other_group"))
+        .select(*BAR, F.col("ticker").alias("outsider"), F.col("group_ticker").alias("its_group"))
     )
     return (
         outsiders.join(holders, BAR)
-        .where(F.col("other_group") != F.col("group_ticker"))
-        .select(F.col("ticker").alias("one"), "other")
+        .where(F.col("its_group") != F.col("group_ticker"))
+        .select(F.least("ticker", "outsider"), F.greatest("ticker", "outsider"), "day")
+        .toDF(*PAIR, "day")
+    )
+
+
+def _meetings_in(set_aside: DataFrame, meetings: DataFrame, shared: DataFrame) -> DataFrame:
+    """For pairs that have met, their meetings in the bars that either of them set aside."""
+    partner = F.when(F.col("ticker") == F.col("one"), F.col("other")).otherwise(F.col("one"))
+    return (
+        meetings.select(*PAIR)
         .distinct()
+        .withColumn("ticker", F.explode(F.array(*PAIR)))
+        .join(set_aside, "ticker")
+        .select(*PAIR, *BAR, partner.alias("ticker"))
+        .join(shared, ["ticker", *BAR], "left_semi")
+        .select(*PAIR, "day")
     )

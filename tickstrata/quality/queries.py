@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickstrata.plans import history
+from tickstrata.plans import gold, history
 from tickstrata.quality import audits, continuity, incidents, listings, price_sources
 from tickstrata.settings import START_DATE
 from tickstrata.sinks.scratch import materialize
@@ -43,6 +43,18 @@ def layer_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.row_reconciliation(prices, macro)
 
 
+def correlation_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the history the headline correlations rest on, and why the rest is left out."""
+    prices, macro = read_tables(spark, data_dir, "market_prices", "macro_indicators")
+    return audits.observation_fates(*gold.returns_and_changes(prices, macro))
+
+
+def series_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which configured macro series have fallen silent, judged by their own rhythm."""
+    macro, catalog = read_tables(spark, data_dir, "macro_indicators", "series_catalog")
+    return continuity.freshness(history.daily_readings(macro), catalog)
+
+
 def missing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes in each ticker's history, across which a return spans several sessions."""
     return continuity.session_gaps(read_table(spark, data_dir, "market_prices"))

@@ -96,13 +96,7 @@ def source_outcomes(spark: SparkSession, data_dir: str, start_date: date = START
 
 def response_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A verdict on every landed response of both JSON feeds; unusable ones are quarantined."""
-    macro = macro_feed.judge_responses(read_table(spark, data_dir, "macro_payloads"))
-    fallback = fallback_feed.judge_responses(read_table(spark, data_dir, "fallback_payloads"))
-    verdicts = materialize(
-        responses.audit_entries(macro, "macro", "code").unionByName(
-            responses.audit_entries(fallback, "fallback", "symbol")
-        )
-    )
+    verdicts = _verdicts(spark, data_dir)
     set_aside = responses.unusable(verdicts).drop("n_elements")
     Warehouse(spark, output_dir).replace_table(QUARANTINE, "responses", set_aside)
     return responses.mark_chosen(verdicts).select(
@@ -110,12 +104,27 @@ def response_audit(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
+def fetch_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many attempts each series and symbol needed, to show whether retries are enough."""
+    return responses.attempts_per_request(_verdicts(spark, data_dir))
+
+
 def run_health_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test and model counts and a health verdict for every past run."""
     summaries = run_results.summarise(read_table(spark, data_dir, "run_results"))
     return run_results.with_health(summaries)
 
 
+def _verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    macro = macro_feed.judge_responses(read_table(spark, data_dir, "macro_payloads"))
+    fallback = fallback_feed.judge_responses(read_table(spark, data_dir, "fallback_payloads"))
+    return materialize(
+        responses.audit_entries(macro, "macro", "code").unionByName(
+            responses.audit_entries(fallback, "fallback", "symbol")
+        )
+    )
+
+
 def _report(warehouse: Warehouse, name: str, findings: DataFrame) -> None:
     if count := warehouse.replace_table(AUDIT, name, findings).count():
         folder = warehouse.root / AUDIT / name

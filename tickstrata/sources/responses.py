@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickstrata.operators.documents import JsonPath, computed_once, with_json_list
+from tickstrata.operators.timeline import Running, Timeline
 
 HTTP_OK = 200
 USABLE = "usable"
+# The columns of an audit entry that tell which request it was an attempt at.
+REQUEST = ("feed", "asked_for")
 
 
 def judge(
@@ -77,11 +80,26 @@ def audit_entries(judged: DataFrame, feed: str, key: str) -> DataFrame:
 
 def mark_chosen(entries: DataFrame) -> DataFrame:
     """Add ``chosen`` to audit entries: true for the attempt that a load would use."""
-    request = ["feed", "asked_for"]
     newest = (
         entries.where(F.col("verdict") == USABLE)
-        .groupBy(*request)
+        .groupBy(*REQUEST)
         .agg(F.max("response_id").alias("response_id"))
         .select("feed", "response_id", F.lit(True).alias("chosen"))
     )
     return entries.join(newest, ["feed", "response_id"], "left").fillna({"chosen": False})
+
+
+def attempts_per_request(entries: DataFrame) -> DataFrame:
+    """Per feed and code or symbol, how its attempts went, and how many the first success took."""
+    usable = F.col("verdict") == USABLE
+    timeline = Timeline.measure(entries, REQUEST, "response_id")
+    return (
+        timeline.running(entries, attempt=Running(F.sum, F.lit(1)))
+        .groupBy(*REQUEST)
+        .agg(
+            F.count("*").alias("n_attempts"),
+            F.count_if(~usable).alias("n_failed"),
+            F.min(F.when(usable, F.col("attempt"))).alias("attempts_to_success"),
+            F.max_by("verdict", "response_id").alias("last_verdict"),
+        )
+    )

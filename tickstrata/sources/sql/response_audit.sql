@@ -1,4 +1,4 @@
--- uses: macro_verdicts, fallback_verdicts
+-- uses: response_verdicts
 SELECT
     feed,
     response_id,
@@ -6,10 +6,4 @@ SELECT
     CASE WHEN verdict = 'usable' THEN n_elements END AS n_elements,
     verdict = 'usable'
         AND response_id = max(response_id) OVER (PARTITION BY feed, asked_for, verdict) AS chosen
-FROM (
-    SELECT 'macro' AS feed, CAST(code AS VARCHAR) AS asked_for, response_id, verdict, n_elements
-    FROM macro_verdicts
-    UNION ALL
-    SELECT 'fallback', symbol, response_id, verdict, n_elements
-    FROM fallback_verdicts
-)
+FROM response_verdicts

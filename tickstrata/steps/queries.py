@@ -268,7 +268,7 @@ def basket_return(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_on_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The basket's return beside the macro rates, at the timestamps that they share."""
     prices, macro = read_tables(spark, data_dir, "market_prices", "macro_indicators")
-    return gold.pairs_from_bronze(prices, macro)
+    return gold.basket_beside_macro(*gold.returns_and_changes(prices, macro))
 
 
 def filter_complete_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
