@@ -160,7 +160,8 @@ def test_a_refused_load_touches_nothing(spark, clean_feeds, tmp_path):
     assert Warehouse(spark, str(root)).table(BRONZE, "market_prices").count() == 8
 
 
-def test_the_status_of_a_warehouse_that_was_never_built_is_unknown(spark, tmp_path):
+def test_a_warehouse_that_was_never_built_has_no_dashboard_and_an_unknown_status(spark, tmp_path):
+    assert cli.main(["publish", "--warehouse", str(tmp_path)]) == cli.INPUT_MISSING
     assert cli.main(["status", "--warehouse", str(tmp_path)]) == cli.DONE
     assert json.loads((tmp_path / "status/status.json").read_text())["tests_total"] is None
     assert json.loads((tmp_path / "status/badge.json").read_text())["message"] == "unknown"

@@ -10,7 +10,7 @@ from tests.support import assert_rows, at
 from tickstrata.literals import local_rows
 from tickstrata.sinks.partitioned import PartitionedTable, by_period
 from tickstrata.sinks.scratch import CHECKPOINT_SETTING, materialize, shared_folder
-from tickstrata.sinks.warehouse import GOLD, SILVER, Warehouse
+from tickstrata.sinks.warehouse import GOLD, SILVER, TableUnavailable, Warehouse
 
 SCHEMA = "date TIMESTAMP_NTZ, value INT"
 JANUARY, FEBRUARY, LATE_FEBRUARY = at("2020-01-05"), at("2020-02-05"), at("2020-02-25")
@@ -46,7 +46,7 @@ def test_a_half_written_table_is_not_read(spark, tmp_path):
     with pytest.raises(Exception, match="stopped"):
         failing = spark.range(5).where(F.assert_true(F.col("id") < 4, "stopped").isNull())
         warehouse.replace_table(GOLD, "numbers", failing)
-    with pytest.raises(RuntimeError, match="did not finish"):
+    with pytest.raises(TableUnavailable, match="did not finish"):
         warehouse.table(GOLD, "numbers")
 
 

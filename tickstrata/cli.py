@@ -16,7 +16,7 @@ from tickstrata.jobs.refresh import refresh
 from tickstrata.quality.suite import declared_checks
 from tickstrata.session import start_session
 from tickstrata.settings import FEATURED_TICKER, START_DATE
-from tickstrata.sinks.warehouse import Warehouse
+from tickstrata.sinks.warehouse import TableUnavailable, Warehouse
 from tickstrata.sources import raw_files
 from tickstrata.sources.run_results import FAIL
 from tickstrata.sources.tables import read_table
@@ -25,7 +25,7 @@ log = logging.getLogger(__name__)
 
 DONE = 0
 CHECKS_FAILED = 1
-LOAD_REFUSED = 3
+INPUT_MISSING = 3
 
 OPTIONS = {
     "--files": {"required": True, "help": "folder of the files that the sources delivered"},
@@ -54,9 +54,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         return DONE
     try:
         return arguments.run(start_session(), arguments)
-    except load.LoadRefused as refusal:
-        log.error("Load refused: %s", refusal)
-        return LOAD_REFUSED
+    except (load.LoadRefused, TableUnavailable) as reason:
+        log.error("Cannot %s: %s", arguments.command, reason)
+        return INPUT_MISSING
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -18,6 +18,10 @@ AUDIT = "audit"
 QUARANTINE = "quarantine"
 
 
+class TableUnavailable(LookupError):
+    """The stage that makes a table has not run, or did not finish."""
+
+
 class Warehouse:
     """Tables and views under one root folder.
 
@@ -44,12 +48,13 @@ class Warehouse:
     def table(self, layer: str, relation: str) -> DataFrame:
         """Read a table or view by name, also a table that an earlier session wrote."""
         name, folder = self.name(layer, relation), self.root / layer / relation
-        if folder.exists():
-            if not folder.is_complete():
-                raise RuntimeError(f"The last write of {name} did not finish; run its job again.")
-            if not self.spark.catalog.tableExists(name):
-                return self.register_table(layer, relation, folder.path)
-        return self.spark.table(name)
+        if folder.exists() and not folder.is_complete():
+            raise TableUnavailable(f"The last write of {name} did not finish; run its stage again.")
+        if self.spark.catalog.tableExists(name):
+            return self.spark.table(name)
+        if not folder.exists():
+            raise TableUnavailable(f"{name} has not been built in {self.root.path}.")
+        return self.register_table(layer, relation, folder.path)
 
     def register_table(
         self, layer: str, relation: str, path: str, schema: StructType | None = None
