@@ -4,7 +4,6 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests import awkward_tables
 from tests.support import assert_same_table, defined, land
 from tickstrata.catalog import named_queries
 from tickstrata.definitions import has_definition
@@ -30,11 +29,6 @@ def results(request, spark, data_dir):
     return started(request, spark, data_dir)
 
 
-@pytest.fixture(scope="module")
-def awkward_dir(spark, tmp_path_factory):
-    return awkward_tables.write(tmp_path_factory.mktemp("awkward"))
-
-
 @pytest.fixture(scope="module")
 def awkward_results(request, strained, awkward_dir):
     return started(request, strained, awkward_dir)

@@ -5,6 +5,7 @@ from bisect import bisect_left, bisect_right
 from datetime import datetime, timedelta
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, assert_same_table, bar, defined, land, tuples
@@ -16,9 +17,14 @@ from tickstrata.plans import history
 from tickstrata.sources.tables import read_table
 
 
-def test_each_quantile_is_a_return_of_nearly_the_right_rank(spark, data_dir):
-    groups = defined(data_dir, "daily_returns").to_pandas().groupby(["sector", "month"])
-    estimates = tuples(queries.approx_return_quantiles(spark, data_dir))
+@pytest.fixture(params=["data_dir", "awkward_dir"])
+def tables(request):
+    return request.getfixturevalue(request.param)
+
+
+def test_each_quantile_is_a_return_of_nearly_the_right_rank(spark, tables):
+    groups = defined(tables, "daily_returns").to_pandas().groupby(["sector", "month"])
+    estimates = tuples(queries.approx_return_quantiles(spark, tables))
     assert len(estimates) == len(groups)
     for sector, month, count, *quantiles in estimates:
         returns = sorted(groups.get_group((sector, month))["daily_return"])
@@ -28,9 +34,9 @@ def test_each_quantile_is_a_return_of_nearly_the_right_rank(spark, data_dir):
             assert min(abs(rank - share * count) for rank in ranks) <= 0.002 * count + 1
 
 
-def test_a_small_market_is_counted_exactly(spark, data_dir):
-    estimates = queries.approx_active_tickers(spark, data_dir)
-    assert_same_table(estimates, defined(data_dir, "exact_active_tickers"))
+def test_a_small_market_is_counted_exactly(spark, tables):
+    estimates = queries.approx_active_tickers(spark, tables)
+    assert_same_table(estimates, defined(tables, "exact_active_tickers"))
 
 
 def test_a_large_market_is_counted_closely_whatever_the_repeats(spark):

@@ -129,6 +129,9 @@ def test_the_stages_run_one_by_one_from_the_command_line(spark, clean_feeds, tmp
     badge = json.loads((root / "status/badge.json").read_text())
     assert (badge["message"], badge["color"]) == ("12/21 tests passing", "red")
 
+    assert run("refresh", "--data", clean_feeds, "--screen") == cli.DONE
+    assert Warehouse(spark, str(root)).table(QUARANTINE, "market_prices").count() == 1
+
 
 def test_a_restart_keeps_nothing_of_the_run_that_stopped(spark, clean_feeds, tmp_path, monkeypatch):
     def stop(_):
@@ -197,6 +200,7 @@ def test_delivered_files_are_gathered_into_tables_that_load(spark, tmp_path):
 
 def test_a_named_query_is_written_from_the_command_line(spark, clean_feeds, tmp_path):
     output = str(tmp_path / "result")
-    assert cli.main(["query", "source_outcomes", "--data", clean_feeds, "--output", output]) == 0
-    outcomes = spark.read.parquet(output).select("ticker", "outcome")
-    assert_rows(outcomes, [("A.SA", "primary"), ("GONE.SA", "skipped")])
+    options = ["--data", clean_feeds, "--output", output, "--start-date", "2019-01-06"]
+    assert cli.main(["query", "source_outcomes", *options]) == cli.DONE
+    outcomes = spark.read.parquet(output).select("ticker", "outcome", "n_rows")
+    assert_rows(outcomes, [("A.SA", "primary", 3), ("GONE.SA", "skipped", 0)])

@@ -19,6 +19,7 @@ from tickstrata.sinks.warehouse import MODELS, Warehouse
 from tickstrata.sources.tables import read_table
 
 DAYS = [datetime(2020, 1, 1) + timedelta(days=day) for day in range(240)]
+ODD_READINGS = [reading(None, "flat", 1), reading(DAYS[3], None, 1), reading(DAYS[3], "flat", NAN)]
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +39,11 @@ def shorter_dir(data_dir, tmp_path_factory):
 
 
 def bars_of(closes):
-    return [bar(day, f"T{n}", one) for n, row in enumerate(closes) for day, one in zip(DAYS, row)]
+    """One ticker's bars per row of closes, amid repeats and rows that must be ignored."""
+    bars = [bar(day, f"T{n}", one) for n, row in enumerate(closes) for day, one in zip(DAYS, row)]
+    odd = [bar(None, "T0", 1), bar(DAYS[3], None, 1)]
+    odd += [bar(DAYS[3], "T1", NAN), bar(DAYS[9], "T1", 0)]
+    return bars + bars[::50] + odd
 
 
 def frame_of(result, *order):
@@ -160,6 +165,39 @@ def test_series_forecasts_beat_the_last_reading(spark, data_dir, shorter_dir, tm
     assert_blind_to_the_future(forecasts, shorter, "forecast")
 
 
+def test_planted_momentum_is_learned_without_any_macro_readings(spark, tmp_path):
+    rng = np.random.default_rng(0)
+    spells = np.repeat(rng.choice([-1, 1], size=(10, len(DAYS) // 8)), 8, axis=1)
+    closes = np.cumprod(1 + spells * rng.uniform(0.005, 0.02, spells.shape), axis=1)
+    data_dir = land(tmp_path, market_prices=bars_of(closes), macro_indicators=ODD_READINGS)
+    scores = frame_of(queries.next_return_direction(spark, data_dir), "day").dropna()
+    assert ((scores["p_up"] > 0.5) == scores["went_up"]).mean() >= 0.9
+
+
+def test_the_volatility_forecast_follows_planted_spells_and_ignores_a_split(spark, tmp_path):
+    rng = np.random.default_rng(0)
+    sizes = np.repeat(rng.choice([0.005, 0.04], size=(30, 3)), len(DAYS) // 3, axis=1)
+    closes = np.cumprod(1 + sizes * rng.normal(size=sizes.shape), axis=1)
+    closes[0, 180:] /= 10
+    data_dir = land(tmp_path, market_prices=bars_of(closes))
+    result = frame_of(queries.volatility_forecast(spark, data_dir), "day")
+    errors = result[["forecast", "baseline"]].sub(result["realised"], axis=0).abs().mean()
+    assert errors["forecast"] <= 0.6 * errors["baseline"] and result["forecast"].max() < 0.06
+
+
+def test_a_reverting_series_is_forecast_and_flat_ones_are_carried_forward(spark, tmp_path):
+    noise = 5 + np.random.default_rng(0).normal(size=len(DAYS)) / 100
+    noise[50] = 0
+    values = {"noise": noise, "flat": [0.1] * len(DAYS), "steps": np.arange(len(DAYS)) // 45 * 0.25}
+    rows = [reading(day, name, one) for name in values for day, one in zip(DAYS, values[name])]
+    rows += [reading(day, "young", 1.0) for day in DAYS[175:]]
+    data_dir = land(tmp_path, macro_indicators=rows + rows[:9] + ODD_READINGS)
+    result = frame_of(queries.macro_series_forecast(spark, data_dir), "day").set_index("series")
+    assert set(result.index) == set(values)
+    assert np.allclose(result.loc["noise", "forecast"], 5, atol=0.004)
+    assert result.drop("noise").eval("forecast == previous").all()
+
+
 def test_a_planted_crisis_is_found_and_a_bad_tick_is_not_one(spark, tmp_path):
     rng = np.random.default_rng(0)
     in_crisis = np.isin(np.arange(len(DAYS)), range(100, 160))

@@ -1,6 +1,7 @@
 """The command line: each stage of a run by itself, the whole run, or any named query."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
@@ -34,13 +35,21 @@ OPTIONS = {
     "--schema-prefix": {"help": "put before the schemas' names; derived from the folder if absent"},
     "--start-date": {"type": date.fromisoformat, "default": START_DATE, "help": "first day loaded"},
     "--whole-days": {"action": "store_true", "help": "move every bar to midnight"},
+    "--screen": {"action": "store_true", "help": "quarantine incomplete rows while loading"},
     "--report-only": {"action": "store_true", "help": "let no failed check stop the build"},
     "--run-time": {"type": datetime.fromisoformat, "help": "time to record, in UTC; now if absent"},
     "--ticker": {"default": FEATURED_TICKER, "help": "ticker of the dashboard's main chart"},
     "--output": {"help": "new folder to write the result to as Parquet, instead of showing it"},
 }
+PARAMETER_TYPES = {
+    bool: {"action": "store_true"},
+    int: {"type": int},
+    float: {"type": float},
+    date: {"type": date.fromisoformat},
+    datetime: {"type": datetime.fromisoformat},
+}
 PLACE = ("--warehouse", "--schema-prefix")
-FEEDS = ("--data", "--start-date", "--whole-days")
+FEEDS = ("--data", "--start-date", "--whole-days", "--screen")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -48,10 +57,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tickstrata").setLevel(logging.INFO)
-    if arguments.command == "list":
-        for name, query in named_queries().items():
-            print(f"{name}: {query.__doc__.splitlines()[0]}")
-        return DONE
     try:
         return arguments.run(start_session(), arguments)
     except (load.LoadRefused, TableUnavailable) as reason:
@@ -76,12 +81,25 @@ def _parser() -> argparse.ArgumentParser:
     add("publish", _publish, *PLACE, "--run-time", "--ticker")
     add("status", _status, *PLACE, "--run-time")
     add("refresh", _refresh, *PLACE, *FEEDS, "--report-only", "--run-time", "--ticker")
-    query = add("query", _query, "--data", "--output")
-    query.add_argument("name", choices=named_queries(), metavar="NAME", help="see the list command")
-    commands.add_parser("list", help="List the named queries.")
+    _add_queries(add("query", _query))
     return parser
 
 
+def _add_queries(parser: argparse.ArgumentParser) -> None:
+    """One subcommand per named query, with an option for each parameter that has a default."""
+    names = parser.add_subparsers(metavar="NAME", required=True)
+    for name, query in named_queries().items():
+        command = names.add_parser(name, help=query.__doc__, description=query.__doc__)
+        for option in ("--data", "--output"):
+            command.add_argument(option, **OPTIONS[option])
+        _, _, *parameters = inspect.signature(query).parameters.values()
+        command.set_defaults(query=query, parameters=[one.name for one in parameters])
+        for one in parameters:
+            option = "--" + one.name.replace("_", "-")
+            reading = PARAMETER_TYPES.get(one.annotation, {})
+            command.add_argument(option, default=one.default, help="default %(default)s", **reading)
+
+
 def _gather(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Gather delivered JSON and CSV files into the input tables of a new data folder."""
     raw_files.gather(spark, arguments.files, arguments.data)
@@ -91,7 +109,7 @@ def _gather(spark: SparkSession, arguments: argparse.Namespace) -> int:
 def _load(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Replace the bronze tables and the company list with what has landed."""
     warehouse = _warehouse(spark, arguments)
-    load.load_feeds(warehouse, arguments.data, arguments.start_date, arguments.whole_days)
+    load.load_feeds(warehouse, arguments.data, _load_options(arguments))
     load.load_companies(warehouse, read_table(spark, arguments.data, "metadata_files"))
     load.bronze_sizes(warehouse).show(truncate=False)
     return DONE
@@ -126,19 +144,19 @@ def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> int:
     run = refresh(
         _warehouse(spark, arguments),
         arguments.data,
-        arguments.start_date,
+        _load_options(arguments),
         _run_time(arguments),
         gate=not arguments.report_only,
         ticker=arguments.ticker,
-        whole_days=arguments.whole_days,
     )
     run.show(vertical=True)
     return DONE if run.first().all_passed or arguments.report_only else CHECKS_FAILED
 
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    """Run a named query."""
-    result = named_queries()[arguments.name](spark, arguments.data)
+    """Run a named query; its own help lists them."""
+    parameters = {name: getattr(arguments, name) for name in arguments.parameters}
+    result = arguments.query(spark, arguments.data, **parameters)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -150,5 +168,9 @@ def _warehouse(spark: SparkSession, arguments: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, arguments.warehouse, arguments.schema_prefix)
 
 
+def _load_options(arguments: argparse.Namespace) -> load.LoadOptions:
+    return load.LoadOptions(arguments.start_date, arguments.whole_days, arguments.screen)
+
+
 def _run_time(arguments: argparse.Namespace) -> datetime:
     return arguments.run_time or datetime.now(UTC)

@@ -1,6 +1,7 @@
 """Filling the bronze layer."""
 
 import logging
+from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
@@ -11,6 +12,7 @@ from pyspark.sql.types import StructType
 from tickstrata.operators.reshape import union_all
 from tickstrata.quality.suite import REQUIRED_COLUMNS
 from tickstrata.session import run_together
+from tickstrata.settings import START_DATE
 from tickstrata.sinks.warehouse import AUDIT, BRONZE, LANDING, QUARANTINE, Warehouse
 from tickstrata.sources import company_files, failover
 from tickstrata.sources.extract import MacroExtract, PriceExtract, extract_macro, extract_prices
@@ -23,25 +25,43 @@ class LoadRefused(Exception):
     """The landed feeds are too incomplete to replace the bronze tables."""
 
 
-def load_feeds(
-    warehouse: Warehouse, data_dir: str, start_date: date, whole_days: bool = False
-) -> None:
+@dataclass(frozen=True)
+class LoadOptions:
+    """What a load takes.
+
+    ``whole_days`` moves every bar to midnight. ``screen`` sends incomplete rows to quarantine
+    instead of bronze, where a single one would fail a check and stop a gated build.
+    """
+
+    start_date: date = START_DATE
+    whole_days: bool = False
+    screen: bool = False
+
+
+def load_feeds(warehouse: Warehouse, data_dir: str, options: LoadOptions) -> None:
     """Replace both bronze tables with what has landed, or raise `LoadRefused` and touch neither.
 
     Both feeds are validated first, so that new macro data never ends up beside old prices. A
     ticker without a source is only skipped, but a missing series would silently empty a column
     of the gold layer.
     """
-    spark = warehouse.spark
+    spark, start_date = warehouse.spark, options.start_date
     macro, prices = run_together(
         spark,
         lambda: _checked_macro(extract_macro(spark, data_dir, start_date)),
-        lambda: _checked_prices(extract_prices(spark, data_dir, start_date, whole_days)),
+        lambda: _checked_prices(extract_prices(spark, data_dir, start_date, options.whole_days)),
     )
+
+    def store(table: str, rows: DataFrame) -> None:
+        if options.screen:
+            _quarantine_incomplete(warehouse, table, rows)
+            rows = rows.where(_is_complete(table))
+        warehouse.replace_table(BRONZE, table, rows)
+
     run_together(
         spark,
-        partial(warehouse.replace_table, BRONZE, "macro_indicators", macro.readings),
-        partial(warehouse.replace_table, BRONZE, "market_prices", prices.bars.select(*BAR_COLUMNS)),
+        partial(store, "macro_indicators", macro.readings),
+        partial(store, "market_prices", prices.bars.select(*BAR_COLUMNS)),
         partial(warehouse.replace_table, AUDIT, "source_outcomes", prices.outcomes),
     )
 
@@ -98,10 +118,17 @@ def adopt_tables(warehouse: Warehouse, data_dir: str, *names: str, layer: str =
 
 def adopt_screened(warehouse: Warehouse, data_dir: str, table: str) -> None:
     """Use only the complete rows of a stored feed as bronze, and quarantine the others."""
-    date_column, name, value = REQUIRED_COLUMNS[table]
-    complete = f"{date_column} IS NOT NULL AND {name} IS NOT NULL AND abs({value}) < double('inf')"
     adopt_tables(warehouse, data_dir, table, layer=LANDING)
-    landed = warehouse.name(LANDING, table)
-    incomplete = warehouse.spark.table(landed).where(f"({complete}) IS NOT TRUE")
-    warehouse.replace_table(QUARANTINE, table, incomplete)
-    warehouse.publish_view(BRONZE, table, f"SELECT * FROM {landed} WHERE {complete}")
+    _quarantine_incomplete(warehouse, table, warehouse.table(LANDING, table))
+    select = f"SELECT * FROM {warehouse.name(LANDING, table)} WHERE {_is_complete(table)}"
+    warehouse.publish_view(BRONZE, table, select)
+
+
+def _is_complete(table: str) -> str:
+    """A SQL condition, so that a view can use it too."""
+    time, name, value = REQUIRED_COLUMNS[table]
+    return f"{time} IS NOT NULL AND {name} IS NOT NULL AND abs({value}) < double('inf')"
+
+
+def _quarantine_incomplete(warehouse: Warehouse, table: str, rows: DataFrame) -> None:
+    warehouse.replace_table(QUARANTINE, table, rows.where(f"({_is_complete(table)}) IS NOT TRUE"))

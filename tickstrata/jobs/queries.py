@@ -49,7 +49,7 @@ def full_refresh_run(
     warehouse = Warehouse(spark, output_dir)
     report = local_rows(spark, [], REFRESH_REPORT)
     try:
-        run = refresh(warehouse, data_dir, start_date, run_time, gate)
+        run = refresh(warehouse, data_dir, load.LoadOptions(start_date), run_time, gate)
     except load.LoadRefused as refusal:
         log.warning("Load refused: %s", refusal)
         return report
@@ -70,7 +70,7 @@ def load_bronze(
     """Replace both bronze tables from the landed feeds, and report their sizes or the refusal."""
     warehouse = Warehouse(spark, output_dir)
     try:
-        load.load_feeds(warehouse, data_dir, start_date)
+        load.load_feeds(warehouse, data_dir, load.LoadOptions(start_date))
     except load.LoadRefused as refusal:
         log.warning("Load refused: %s", refusal)
         refused = [(feed, "refused", None, None, None) for feed in FEEDS]

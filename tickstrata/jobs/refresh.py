@@ -1,6 +1,6 @@
 """The whole scheduled run."""
 
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,11 +18,10 @@ from tickstrata.sources.tables import read_table
 def refresh(
     warehouse: Warehouse,
     data_dir: str,
-    start_date: date,
+    options: load.LoadOptions,
     run_time: datetime,
     gate: bool = True,
     ticker: str = FEATURED_TICKER,
-    whole_days: bool = False,
 ) -> DataFrame:
     """Rebuild everything from the landed feeds, and return the run's status.
 
@@ -30,7 +29,7 @@ def refresh(
     a check fails, the dashboard keeps its earlier data and the status tells of the failure.
     """
     spark = warehouse.spark
-    load.load_feeds(warehouse, data_dir, start_date, whole_days)
+    load.load_feeds(warehouse, data_dir, options)
     load.load_companies(warehouse, read_table(spark, data_dir, "metadata_files"))
     checks = declared_checks(read_table(spark, data_dir, "series_catalog"))
     results = build_layers(warehouse, checks, gate)

@@ -27,7 +27,7 @@ def report_latest_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bar chart: every ticker's return at the latest timestamp, best first."""
     prices, metadata = read_tables(spark, data_dir, "market_prices", "ticker_metadata")
     returns = gold.last_returns(prices).join(gold.companies(metadata), "ticker", "left")
-    return reports.latest_returns(returns)
+    return reports.ranked_returns(returns)
 
 
 def report_headline_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,11 +28,16 @@ def macro_series(
 
 def latest_returns(market_daily: DataFrame) -> DataFrame:
     """Every return at the latest timestamp, in percent and numbered from best to worst."""
-    latest = at_latest(market_daily, "date").select(
+    return ranked_returns(at_latest(market_daily, "date"))
+
+
+def ranked_returns(bars: DataFrame) -> DataFrame:
+    """The returns of one timestamp's bars, as the bar chart shows them."""
+    returns = bars.select(
         "date", "ticker", "company_name", (F.col("daily_return") * 100).alias("return_pct")
     )
     best_first = [F.desc_nulls_last("return_pct"), F.asc_nulls_last("ticker")]
-    return with_position(latest, best_first).select(
+    return with_position(returns, best_first).select(
         "position",
         "date",
         format_day("date").alias("as_of"),
