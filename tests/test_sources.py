@@ -6,8 +6,15 @@ import json
 import random
 from datetime import date
 
-from tests.support import LOADED, NAN, assert_rows, at, table, tuples
-from tickstrata.sources import company_files, failover, macro_feed, raw_files, run_results
+from tests.support import INF, LOADED, NAN, assert_rows, at, table, tuples
+from tickstrata.sources import (
+    company_files,
+    failover,
+    macro_feed,
+    primary_feed,
+    raw_files,
+    run_results,
+)
 
 START = date(2019, 1, 1)
 HEADER = "ticker,company_name,sector\n"
@@ -73,6 +80,19 @@ def test_a_ticker_takes_all_its_bars_from_one_source(spark):
         assert_rows(bars.select("ticker", "date", "close"), expected)
 
 
+def test_raw_bars_come_back_from_csv_exactly(spark, folder):
+    tickers = ["", " A ", '"', '""', "a,b", "a\r\nb", "c\rd", "e\nf", "\\N", "g\\", "#h", "null"]
+    closes = [0.1 + 0.2, 5e-324, 1e308, None, -INF, 0.0] * 2
+    rows = [raw_bar(ticker, "n/a", close) for ticker, close in zip(tickers, closes, strict=True)]
+    landed = primary_feed.land_csv(table(spark, "primary_bars", rows), folder)
+    assert set(tuples(primary_feed.read_csv(spark, landed))) == set(rows)
+
+
+def test_raw_bars_may_have_windows_line_ends(spark, tmp_path):
+    (tmp_path / "bars.csv").write_bytes(b"t,d,o,h,l,c,v,x,s\r\nA,n/a,1,1,1,1,10,0,0\r\n")
+    assert tuples(primary_feed.read_csv(spark, str(tmp_path))) == [raw_bar("A", "n/a")]
+
+
 def test_whatever_a_csv_writer_wrote_is_read_back(spark, tmp_path):
     rng = random.Random(0)
     pieces = ["a", "ç", " ", ",", '"', '""', "\n", "\r\n", "\n\n", "\\", "#"]

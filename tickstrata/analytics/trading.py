@@ -18,7 +18,7 @@ def monthly_turnover(prices: DataFrame) -> DataFrame:
         .groupBy(month_of("day").alias("month"), "ticker")
         .agg(
             F.count("*").alias("n_bars"),
-            F.sum("volume").alias("volume"),
+            F.sum(F.col("volume").cast("decimal(19, 0)")).alias("volume"),
             F.sum(F.col("close") * F.col("volume")).alias("turnover"),
         )
     )
@@ -36,7 +36,7 @@ def turnover_totals(turnover: DataFrame) -> DataFrame:
             F.get(levels, F.grouping_id().cast("int")).alias("level"),
             F.count_distinct("ticker").alias("n_tickers"),
             F.sum("n_bars").alias("n_bars"),
-            F.try_sum("volume").alias("volume"),
+            F.sum("volume").try_cast("long").alias("volume"),
             F.sum("turnover").alias("turnover"),
         )
         .select("level", "sector", "month", "n_tickers", "n_bars", "volume", "turnover")

@@ -15,7 +15,7 @@ from tickstrata.sources.tables import BAR_COLUMNS, PRICE_COLUMNS, SCHEMAS
 CSV_OPTIONS = {
     "header": True,
     "escape": '"',
-    "nullValue": "\\N",
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -34,7 +34,8 @@ def land_csv(raw: DataFrame, landing: Location) -> str:
 def read_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Raw bars from a folder of CSV files. A number that cannot be read is null."""
     reader = spark.read.schema(SCHEMAS["primary_bars"])
-    return reader.options(**CSV_OPTIONS, multiLine=True).csv(folder)
+    raw = reader.options(**CSV_OPTIONS, multiLine=True).csv(folder)
+    return raw.fillna("", ["ticker", "date"])
 
 
 def standardise(raw: DataFrame) -> DataFrame:
