@@ -1,6 +1,6 @@
 """Updating a stored table gives what rebuilding it would, and can be done twice."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from itertools import pairwise
 from pathlib import Path
 
@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import awkward_tables
-from tests.support import NAN, assert_rows, assert_same_table, at, bar, defined, table, tuples
+from tests.support import NAN, assert_rows, assert_same_table, at, bar, defined, land, table, tuples
 from tickstrata.functions.dates import is_since
 from tickstrata.maintenance.incremental import IncrementalIndicators
 from tickstrata.maintenance.prices import CleanPrices, MonthlyBronze, export_sorted
@@ -67,6 +67,22 @@ def test_updates_in_several_steps_and_with_a_stop_match_a_rebuild(spark, tmp_pat
     assert_same_table(indicators.table.read().drop("is_new"), defined(data_dir, "bar_indicators"))
 
 
+def test_distant_corrections_rewrite_only_the_months_that_they_reach(spark, tmp_path, folder):
+    days = [datetime(2019, 1, 1) + timedelta(days=3 * step) for step in range(200)]
+    late = datetime(2021, 2, 1)
+    bars = [bar(day, "A", 1 + step % 11) for step, day in enumerate(days)]
+    bars += [bar("2019-03-30", "A", 50, loaded_at=late), bar(days[160], "A", 60, loaded_at=late)]
+    data_dir = land(tmp_path / "data", market_prices=bars, ticker_metadata=[])
+    prices = read_table(spark, data_dir, "market_prices")
+
+    indicators = IncrementalIndicators(folder)
+    indicators.build(prices, late)
+    between = set(Path(folder.path).glob("data/part=2019-1*/*.parquet"))
+    indicators.update(prices)
+    assert_same_table(indicators.table.read().drop("is_new"), defined(data_dir, "bar_indicators"))
+    assert between and all(file.exists() for file in between)
+
+
 def test_exported_files_are_sorted_and_do_not_overlap(spark, data_dir, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

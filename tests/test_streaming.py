@@ -71,10 +71,11 @@ def test_shuffled_deliveries_and_a_replayed_batch(spark, tables, tmp_path, monke
 def test_invalid_bars_are_quarantined_and_replace_nothing(spark, tmp_path, folder):
     for row in [bar(None, "A", 1), bar("2020-01-02", "A", 5), bar("2020-01-02", "A", 0)]:
         data_dir = land(tmp_path / "data [1]", market_prices=[row])
-    stream = stream_table(spark, data_dir, "market_prices", files_per_batch=1)
+    stream = stream_table(spark, data_dir, "market_prices", bytes_per_batch=1)
     assert_rows(SilverPrices(folder, Layout("day")).catch_up(stream).select("close"), [(5.0,)])
     quarantined = spark.read.parquet((folder / "quarantine").path)
     assert_rows(quarantined.select("close"), [(0.0,), (1.0,)])
+    assert quarantined.select("batch").distinct().count() == 2
 
 
 def test_the_first_run_fixes_the_layout(folder):

@@ -2,11 +2,10 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickstrata.functions.dates import is_since
-from tickstrata.operators.ranking import first_rows
+from tickstrata.functions.dates import is_since, month_of
 from tickstrata.plans import gold, history
 from tickstrata.sinks.files import Location
 from tickstrata.sinks.partitioned import PartitionedTable, by_period
@@ -40,29 +39,45 @@ class IncrementalIndicators:
         Applying a row twice changes nothing, so the mark moves last, and rows at the mark
         itself are read again in case more of them have arrived.
         """
+        arrivals = prices.where(history.is_valid_bar())
         if mark := self._mark.read_text():
-            prices = prices.where(is_since("loaded_at", datetime.fromisoformat(mark)))
-        touched = materialize(
-            prices.where(history.is_valid_bar())
-            .groupBy("ticker")
-            .agg(F.min("date").alias("since"), F.max("loaded_at").alias("loaded_at"))
-        )
-        [newest] = touched.agg(F.max("loaded_at")).first()
+            arrivals = arrivals.where(is_since("loaded_at", datetime.fromisoformat(mark)))
+        [newest] = arrivals.agg(F.max("loaded_at")).first()
         if newest is not None:
-            self.table.upsert(materialize(self._changed_rows(prices, touched)), KEY)
+            self.table.upsert(materialize(self._changed_rows(arrivals)), KEY)
             self._mark.write_text(newest.isoformat())
 
-    def _changed_rows(self, arrivals: DataFrame, touched: DataFrame) -> DataFrame:
-        """The bars that arrivals add or raise, and the later ones whose averages reach them."""
-        stored = self.table.read().join(touched.select("ticker", "since"), "ticker")
-        is_earlier = F.col("date") < F.col("since")
-        lead_in = first_rows(
-            stored.where(is_earlier), ["ticker"], [F.desc("date")], gold.INDICATOR_DEPTH
+    def _stored_near(self, arrivals: DataFrame) -> DataFrame:
+        """Each ticker's stored months that lie within an average's length of an arrival.
+
+        They are found from bar counts per month, so the rest of the history is never shuffled.
+        """
+        month = month_of("date").alias("month")
+        entries = self.table.read().select("ticker", month, F.lit(False).alias("arrived"))
+        months = (
+            entries.union(arrivals.select("ticker", month, F.lit(True)))
+            .groupBy("ticker", "month")
+            .agg(F.count_if(~F.col("arrived")).alias("n_bars"), F.max("arrived").alias("arrived"))
         )
-        old = stored.where(~is_earlier).unionByName(lead_in.drop("position"))
-        rows = old.select(*KEY, F.col("close").alias("stored_close"), "is_new").unionByName(
-            arrivals.where(history.is_valid_bar()).select(*KEY, "close"), allowMissingColumns=True
+        forward = Window.partitionBy("ticker").orderBy("month")
+        backward = forward.orderBy(F.desc("month"))
+        start, end, arrived = F.col("end") - F.col("n_bars"), F.col("end"), F.col("arrived")
+        bars_between = F.least(
+            start - F.max(F.when(arrived, end)).over(forward),
+            F.min(F.when(arrived, start)).over(backward) - end,
         )
+        near = materialize(
+            months.withColumn("end", F.sum("n_bars").over(forward))
+            .select("ticker", "month", bars_between.alias("bars_between"))
+            .where(F.col("bars_between") < gold.INDICATOR_DEPTH)
+        )
+        stored = self.table.read(self.table.partitions_of(near.withColumnRenamed("month", "date")))
+        return stored.select("*", month).join(near, ["ticker", "month"], "left_semi")
+
+    def _changed_rows(self, arrivals: DataFrame) -> DataFrame:
+        """The bars that arrivals add or raise, and the later ones whose averages reach them."""
+        old = self._stored_near(arrivals).withColumnRenamed("close", "stored_close")
+        rows = old.unionByName(arrivals.select(*KEY, "close"), allowMissingColumns=True)
         bars = materialize(
             rows.groupBy(*KEY).agg(
                 F.greatest(F.max("close"), F.max("stored_close")).alias("close"),

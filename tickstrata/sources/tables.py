@@ -4,6 +4,10 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickstrata.session import shuffle_partitions
+
+BATCH_BYTES_PER_TASK = 128 * 2**20
+
 BAR_VALUES = "open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, volume BIGINT"
 RESPONSE = "fetched_at TIMESTAMP_NTZ, http_status INT, payload STRING"
 
@@ -43,12 +47,14 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int | None = None
 ) -> DataFrame:
-    """An input table as a stream of its files, those there now and those that land later."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """An input table as a stream of its files, those there now and those that land later.
+
+    A backlog comes in batches that suit the session's size, so that a stop loses little work.
+    """
+    limit = bytes_per_batch or BATCH_BYTES_PER_TASK * shuffle_partitions(spark)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", limit)
     # A stream cannot start from a single file, but it can from a pattern that matches one.
     folder = re.sub(r"([\\{}\[\]*?])", r"\\\1", str(data_dir))
     return reader.parquet(table_path(folder, "{" + name + "}"))
