@@ -109,5 +109,6 @@ def repair_suspect_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every daily close with a verdict (bad tick, split, real jump, ordinary) and a correction."""
     prices, metadata = read_tables(spark, data_dir, "market_prices", "ticker_metadata")
     bars = history.with_sector(history.daily_bars(prices), metadata)
-    closes = materialize(repair.with_signs(bars))
-    return repair.repair(closes, repair.fit_causes(closes))
+    closes = materialize(repair.with_surroundings(bars))
+    suspects = materialize(repair.find_suspects(closes))
+    return repair.correct(closes, repair.judge(suspects, repair.fit_causes(suspects)))

@@ -14,7 +14,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickstrata.operators.joins import lookup
 from tickstrata.plans import history
 
 BAD_TICK, SPLIT, REAL_JUMP = CAUSES = ("bad_tick", "split", "real_jump")
@@ -54,9 +53,36 @@ class CauseModel:
     chances: np.ndarray
 
 
-def with_signs(bars: DataFrame) -> DataFrame:
-    """Reduce daily bars with a ``sector`` to closes, with ``signs`` on those that are suspect."""
-    step, rise, fall, noise = map(F.col, ("step", "rise", "fall", "noise"))
+def with_surroundings(bars: DataFrame) -> DataFrame:
+    """Reduce daily bars to closes with their ``move``, and ``surroundings`` if they stand out.
+
+    ``rise`` and ``fall`` tell how far a close stands above the closes before and after it.
+    """
+    days, level, money = history.by_day(), F.log("close"), F.col("open") * F.col("volume")
+    days_passed = F.date_diff("day", F.lag("day").over(days))
+    sessions_passed = F.greatest(days_passed * 5 / 7 - 1, F.lit(1))
+    usual_move = F.median(F.abs("move")).over(Window.partitionBy("ticker"))
+    measures = {
+        "rise": level - _middle([F.lag(level, n + 1).over(days) for n in range(NEIGHBOURS)]),
+        "fall": level - _middle([F.lead(level, n + 1).over(days) for n in range(NEIGHBOURS)]),
+        "noise": F.greatest(usual_move, F.lit(LEAST_NOISE)) * F.sqrt(sessions_passed),
+        "money_multiple": F.try_divide(money, F.avg(money).over(days.rowsBetween(-10, -1))),
+        "days_passed": days_passed,
+    }
+    surroundings = F.when(F.abs("rise") > SUSPECT_MOVE, F.struct("open", "high", "low", *measures))
+    return (
+        bars.withColumn("move", level - F.lag(level).over(days))
+        .withColumns(measures)
+        .select("ticker", "day", "sector", "close", "move", surroundings.alias("surroundings"))
+    )
+
+
+def find_suspects(closes: DataFrame) -> DataFrame:
+    """The closes that jumped while their sector did not, with ``signs`` and possible fixes."""
+    median = F.when(F.count("move") >= MIN_PEERS, F.percentile_approx("move", 0.5, 1000))
+    peers = closes.groupBy("sector", "day").agg(median.otherwise(0.0).alias("peer_move"))
+    rise, fall, noise = map(F.col, ("rise", "fall", "noise"))
+    step = F.col("move") - F.col("peer_move")
     split_factor = _nearest_split(step)
     misfit = F.abs(step - F.log(split_factor))
     signs = {
@@ -68,47 +94,26 @@ def with_signs(bars: DataFrame) -> DataFrame:
         "has_money_behind_it": F.col("money_multiple") > 2,
         "follows_a_pause": F.col("days_passed") > PAUSE_DAYS,
     }
-    # The close after a bad tick also moves far, but only back to the level before it.
+    # A slow drift also leaves a close far from those before it.
     sudden = (F.abs(step) > SUSPECT_MOVE) | signs["is_taken_back"]
-    suspect = sudden & (F.abs(rise) > SUSPECT_MOVE)
-    return _with_surroundings(_with_steps(bars)).select(
-        "ticker",
-        "day",
-        "close",
-        F.when(suspect, F.array(*(signs[name] for name in BELIEFS))).alias("signs"),
-        F.when(suspect & signs["fits_a_ratio"], split_factor).alias("split_factor"),
-        F.when(suspect, _tick_factor((rise + F.coalesce(fall, rise)) / 2)).alias("tick_factor"),
+    return (
+        closes.where(F.col("surroundings").isNotNull())
+        .select("*", "surroundings.*")
+        .join(peers, ["sector", "day"])
+        .where(sudden)
+        .select(
+            "ticker",
+            "day",
+            F.array(*(signs[name] for name in BELIEFS)).alias("signs"),
+            F.when(signs["fits_a_ratio"], split_factor).alias("split_factor"),
+            _tick_factor((rise + F.coalesce(fall, rise)) / 2).alias("tick_factor"),
+        )
     )
 
 
-def _with_steps(bars: DataFrame) -> DataFrame:
-    """Add ``step``: the move from the previous close, less the median move of the sector."""
-    level = F.log("close")
-    moved = bars.withColumn("move", level - F.lag(level).over(history.by_day()))
-    median = F.when(F.count("move") >= MIN_PEERS, F.percentile_approx("move", 0.5, 1000))
-    peers = moved.groupBy("sector", "day").agg(median.otherwise(0.0).alias("peer_move"))
-    compared = lookup(moved, peers, ["sector", "day"])
-    return compared.withColumn("step", F.col("move") - F.col("peer_move"))
-
-
-def _with_surroundings(bars: DataFrame) -> DataFrame:
-    """Add how far a close stands above the closes before (``rise``) and after (``fall``) it."""
-    days, level, money = history.by_day(), F.log("close"), F.col("open") * F.col("volume")
-    days_passed = F.date_diff("day", F.lag("day").over(days))
-    sessions_passed = F.greatest(days_passed * 5 / 7 - 1, F.lit(1))
-    usual_step = F.median(F.abs("step")).over(Window.partitionBy("ticker"))
-    return bars.withColumns({
-        "rise": level - _middle([F.lag(level, n + 1).over(days) for n in range(NEIGHBOURS)]),
-        "fall": level - _middle([F.lead(level, n + 1).over(days) for n in range(NEIGHBOURS)]),
-        "noise": F.greatest(usual_step, F.lit(LEAST_NOISE)) * F.sqrt(sessions_passed),
-        "money_multiple": F.try_divide(money, F.avg(money).over(days.rowsBetween(-10, -1))),
-        "days_passed": days_passed,
-    })
-
-
-def fit_causes(closes: DataFrame) -> CauseModel:
+def fit_causes(suspects: DataFrame) -> CauseModel:
     """Learn the model from the suspect closes. A sign that cannot be told counts for nothing."""
-    patterns = closes.where(F.col("signs").isNotNull()).groupBy("signs").count().collect()
+    patterns = suspects.groupBy("signs").count().collect()
     signs = np.array([row["signs"] for row in patterns], dtype=float).reshape(-1, len(BELIEFS))
     counts = np.array([row["count"] for row in patterns], dtype=float)[:, None]
     shown, absent = signs == 1, signs == 0
@@ -124,27 +129,32 @@ def fit_causes(closes: DataFrame) -> CauseModel:
     return CauseModel(shares, chances)
 
 
-def repair(closes: DataFrame, model: CauseModel) -> DataFrame:
-    """Every close with its ``verdict``, the ``confidence`` in it and its ``corrected_close``.
+def judge(suspects: DataFrame, model: CauseModel) -> DataFrame:
+    """Add the likeliest cause as ``verdict``, and the ``confidence`` in it.
 
-    A bad tick is put back in line with its neighbours. At a split, all earlier closes are
-    restated in the new shares, so no move counts as one unless a usual ratio fits it. A real
-    jump is left alone.
+    A split restates a whole history, so no move counts as one unless a usual ratio fits it.
     """
     odds = {cause: _odds(model, place) for place, cause in enumerate(CAUSES)}
     odds[SPLIT] = F.when(F.col("split_factor").isNotNull(), odds[SPLIT]).otherwise(0.0)
     best = F.greatest(
         *(F.struct(one.alias("odds"), F.lit(cause).alias("cause")) for cause, one in odds.items())
     )
-    suspect, verdict = F.col("signs").isNotNull(), F.col("verdict")
+    confidence = best["odds"] / sum(odds.values())
+    return suspects.withColumns({"verdict": best["cause"], "confidence": confidence})
+
+
+def correct(closes: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Every close with its ``verdict``, any ``confidence`` and its ``corrected_close``.
+
+    A bad tick is put back in line with its neighbours. At a split, all earlier closes are
+    restated in the new shares. A real jump is left alone.
+    """
+    verdict = F.col("verdict")
     later = history.by_day().orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
     later_splits = F.product(F.when(verdict == SPLIT, F.col("split_factor"))).over(later)
     own_fault = F.when(verdict == BAD_TICK, F.col("tick_factor")).otherwise(1.0)
-    judged = closes.withColumns({
-        "verdict": F.when(suspect, best["cause"]).otherwise(ORDINARY),
-        "confidence": F.when(suspect, best["odds"] / sum(odds.values())),
-    })
     corrected = F.col("close") / own_fault * F.coalesce(later_splits, F.lit(1.0))
+    judged = closes.join(verdicts, ["ticker", "day"], "left").fillna({"verdict": ORDINARY})
     return judged.select(
         "ticker", "day", "close", "verdict", "confidence", corrected.alias("corrected_close")
     )
