@@ -48,8 +48,10 @@ def land(folder, **tables):
         records = [dict(zip(schema.names, row, strict=True)) for row in rows]
         files = Path(folder) / f"{name}.parquet"
         files.mkdir(parents=True, exist_ok=True)
-        number = len(list(files.iterdir()))
-        pq.write_table(pa.Table.from_pylist(records, schema), files / f"part-{number}.parquet")
+        # Spark ignores the hidden name, so a running stream never sees half a file.
+        hidden, visible = files / "_landing", files / f"part-{len(list(files.iterdir()))}.parquet"
+        pq.write_table(pa.Table.from_pylist(records, schema), hidden)
+        hidden.rename(visible)
     return str(folder)
 
 

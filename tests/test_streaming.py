@@ -78,6 +78,20 @@ def test_invalid_bars_are_quarantined_and_replace_nothing(spark, tmp_path, folde
     assert quarantined.select("batch").distinct().count() == 2
 
 
+def test_a_running_stream_takes_files_as_they_land(spark, tmp_path, folder):
+    data_dir = land(tmp_path / "data", market_prices=[bar("2020-01-03", "A", 6)])
+    job = LatestIndicators(folder)
+    query = job.start(stream_table(spark, data_dir, "market_prices"), processingTime="1 second")
+    try:
+        query.processAllAvailable()
+        assert_rows(job.result().select("close", "daily_return"), [(6.0, None)])
+        land(data_dir, market_prices=[bar("2020-01-02", "A", 4)])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(job.result().select("close", "daily_return"), [(6.0, 0.5)])
+
+
 def test_the_first_run_fixes_the_layout(folder):
     LatestIndicators(folder, Layout(buckets=3))
     assert LatestIndicators(folder).layout.buckets == 3
