@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 SLICE_BYTES = 2**20
 CACHE_BYTES = 96 * 2**20
 CACHE_ENTRY_OVERHEAD = 130
+CACHE_SHARE_KEPT = 0.8
 
 
 def run_bounds(*keys: np.ndarray) -> np.ndarray:
@@ -122,7 +123,7 @@ class TokenCache:
     def encode(self, pieces: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all pieces end to end, and ``bounds`` restated from pieces to ids."""
         if self._size > CACHE_BYTES:
-            self._known, self._size = {}, 0
+            self._forget_newest()
         coded = pieces.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False)
         ids = list(map(self._known.get, distinct))
@@ -133,3 +134,9 @@ class TokenCache:
             self._size += len(piece) + len(found) + CACHE_ENTRY_OVERHEAD
         data, ends = raw_bytes(pa.array(ids, pa.large_binary()).take(coded.indices))
         return data.view(np.uint32), ends[bounds] // 4
+
+    def _forget_newest(self) -> None:
+        """Frequent pieces are met early, so the newest entries are the least likely to recur."""
+        while self._size > CACHE_SHARE_KEPT * CACHE_BYTES:
+            piece, ids = self._known.popitem()
+            self._size -= len(piece) + len(ids) + CACHE_ENTRY_OVERHEAD

@@ -10,6 +10,7 @@ import os
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -22,7 +23,8 @@ from tickstrata.llm.batches import TokenCache, binary_array, by_slices, split_wo
 from tickstrata.llm.columns import whole_text
 
 ID_BYTES = 4
-TEXTS_AT_ONCE = 4096
+WORDS_AT_ONCE = 128
+WORD_SEPARATOR = "~"
 SPACING_PROBE = " It's 2 words,  or\tmore.\r\n\n(Éa) 's 1 2\x0b\x0cend "
 
 
@@ -50,8 +52,11 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("A sequence must have room for a token.")
-    encoder = DocumentEncoder(Path(tokenizer_path).read_text(encoding="utf-8"), end_id, capacity)
-    cut = by_slices(encoder.pieces, "ARRAY<BINARY>", whole_text(text_column))
+    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    # A worker keeps a broadcast value from task to task, and with it the words that it has met.
+    encoder = docs.sparkSession.sparkContext.broadcast(DocumentEncoder(definition, end_id, capacity))
+    text = whole_text(text_column)
+    cut = by_slices(lambda texts: encoder.value.pieces(texts), "ARRAY<BINARY>", text)
     pieces = docs.select(id_column, cut.alias("cut")).select(
         id_column, F.posexplode_outer("cut").alias("piece", "ids")
     )
@@ -105,7 +110,7 @@ class OpenSequences:
 
 
 class DocumentEncoder:
-    """Turns texts into pieces of token ids, with a tokenizer that each task loads for itself."""
+    """Turns texts into pieces of token ids, with a tokenizer that each worker loads for itself."""
 
     def __init__(self, definition: str, end_id: int, capacity: int):
         self.definition, self.end_id, self.capacity = definition, end_id, capacity
@@ -132,15 +137,29 @@ class DocumentEncoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache = TokenCache(self._tokenize)
         whole, *words = self._tokenize([SPACING_PROBE, *SPACING_PROBE.split()])
         self._by_word = whole == b"".join(words)
-
-    def _tokenize(self, texts: list[str]) -> Iterator[bytes]:
-        for first in range(0, len(texts), TEXTS_AT_ONCE):
-            part = texts[first : first + TEXTS_AT_ONCE]
-            for encoding in self._tokenizer.encode_batch_fast(part, add_special_tokens=False):
-                yield array("I", encoding.ids).tobytes()
+        self._cache = TokenCache(self._tokenize_words if self._by_word else self._tokenize)
+
+    def _tokenize(self, texts: list[str]) -> list[bytes]:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+
+    def _tokenize_words(self, words: list[str]) -> Iterator[bytes]:
+        """A call costs as much as a word, so many words go in one, with a separator between them.
+
+        If the separator's token does not come out exactly once per gap, they go one by one.
+        """
+        separator = np.frombuffer(*self._tokenize([WORD_SEPARATOR]), np.uint32)
+        for first in range(0, len(words), WORDS_AT_ONCE):
+            part = words[first : first + WORDS_AT_ONCE]
+            [ids] = self._tokenize([f" {WORD_SEPARATOR} ".join(part)])
+            marks = np.frombuffer(ids, np.uint32) == separator if len(separator) == 1 else []
+            gaps = [-ID_BYTES, *(ID_BYTES * np.flatnonzero(marks)).tolist(), len(ids)]
+            if len(gaps) == len(part) + 1:
+                yield from [ids[gap + ID_BYTES : end] for gap, end in pairwise(gaps)]
+            else:
+                yield from self._tokenize(part)
 
 
 def _pack(pieces: DataFrame, identity: list[str], capacity: int, n_groups: int) -> DataFrame:
