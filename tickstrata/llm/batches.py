@@ -11,8 +11,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 2**20
-CACHE_BYTES = 96 * 2**20
-CACHE_ENTRY_OVERHEAD = 130
 CACHE_SHARE_KEPT = 0.8
 
 
@@ -73,21 +71,23 @@ def hash_words(words: pa.Array) -> np.ndarray:
     return hashes[coded.indices.to_numpy()]
 
 
-def slices(values: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive parts of about ``SLICE_BYTES`` bytes or list elements; no value is cut."""
+def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """Consecutive parts of about ``size`` bytes or list elements; no value is cut."""
     is_list = pa.types.is_nested(values.type)
     sizes = (pc.list_value_length if is_list else pc.binary_length)(values).fill_null(0)
-    for start, end in pairwise(run_bounds(np.cumsum(sizes.to_numpy()) // SLICE_BYTES)):
+    for start, end in pairwise(run_bounds(np.cumsum(sizes.to_numpy()) // size)):
         yield values[start:end]
 
 
-def by_slices(compute: Callable[[pa.Array], pa.Array], returns: str, values: Column) -> Column:
+def by_slices(
+    compute: Callable[[pa.Array], pa.Array], returns: str, values: Column, size: int = SLICE_BYTES
+) -> Column:
     """Apply a vectorised function so that its working memory follows a slice, not a batch."""
 
     @F.arrow_udf(returns)
     def sliced(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield from map(compute, slices(batch))
+            yield from map(compute, slices(batch, size))
 
     return sliced(values)
 
@@ -114,29 +114,29 @@ def whole_groups(
 class TokenCache:
     """Token ids of recurring pieces of text, so that each is worked out once; bounded in bytes."""
 
-    def __init__(self, tokenize: Callable[[list], Iterable[bytes]]):
+    def __init__(self, tokenize: Callable[[list], Iterable[bytes]], max_bytes: int):
         """``tokenize`` gives each piece's ids as unsigned 32-bit integers."""
-        self._tokenize = tokenize
-        self._known: dict[str | bytes, bytes] = {}
-        self._size = 0
+        self._tokenize, self._max_bytes = tokenize, max_bytes
+        self._pieces = self._ids = pa.array([], pa.large_binary())
 
     def encode(self, pieces: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all pieces end to end, and ``bounds`` restated from pieces to ids."""
-        if self._size > CACHE_BYTES:
-            self._forget_newest()
-        coded = pieces.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        ids = list(map(self._known.get, distinct))
-        missing = [index for index, found in enumerate(ids) if found is None]
-        new = distinct[missing].tolist()
-        for index, piece, found in zip(missing, new, self._tokenize(new), strict=True):
-            ids[index] = self._known[piece] = found
-            self._size += len(piece) + len(found) + CACHE_ENTRY_OVERHEAD
-        data, ends = raw_bytes(pa.array(ids, pa.large_binary()).take(coded.indices))
+        """The ids of all pieces end to end, and ``bounds`` restated from pieces to ids.
+
+        Dictionary codes go by first occurrence, so the known pieces keep theirs and the new ones
+        follow. Only those become Python objects.
+        """
+        n_known = len(self._pieces)
+        coded = pa.concat_arrays([self._pieces, pieces.cast(pa.large_binary())]).dictionary_encode()
+        new = coded.dictionary[n_known:].cast(pieces.type).to_numpy(zero_copy_only=False)
+        found = pa.array(list(self._tokenize(new.tolist())), pa.large_binary())
+        self._pieces, self._ids = coded.dictionary, pa.concat_arrays([self._ids, found])
+        data, ends = raw_bytes(self._ids.take(coded.indices[n_known:]))
+        self._forget_newest()
         return data.view(np.uint32), ends[bounds] // 4
 
     def _forget_newest(self) -> None:
         """Frequent pieces are met early, so the newest entries are the least likely to recur."""
-        while self._size > CACHE_SHARE_KEPT * CACHE_BYTES:
-            piece, ids = self._known.popitem()
-            self._size -= len(piece) + len(ids) + CACHE_ENTRY_OVERHEAD
+        sizes = raw_bytes(self._pieces)[1] + raw_bytes(self._ids)[1]
+        if sizes[-1] > self._max_bytes:
+            kept = np.searchsorted(sizes, CACHE_SHARE_KEPT * self._max_bytes, "right") - 1
+            self._pieces, self._ids = self._pieces[:kept], self._ids[:kept]

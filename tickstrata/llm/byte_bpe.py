@@ -14,6 +14,8 @@ from tickstrata.llm.batches import TokenCache, binary_array, bounds_of, by_slice
 from tickstrata.llm.columns import whole_text, with_fields
 from tickstrata.llm.pretokenizer import Pretokenizer
 
+CACHE_BYTES = 12 * 2**20
+
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
     """A vocabulary from lines of a base64 token and its rank, which is also its id."""
@@ -34,7 +36,7 @@ def encode_texts(
     near linear in the length of a text, even if that is one endless word.
     """
     pretokenizer, lengths = Pretokenizer(), np.diff(raw_bytes(_tokens_by_id(ranks))[1])
-    cache = TokenCache(lambda pieces: (merge_pairs(piece, ranks).tobytes() for piece in pieces))
+    cache = TokenCache(lambda new: (merge_pairs(one, ranks).tobytes() for one in new), CACHE_BYTES)
 
     def encode(texts: pa.Array) -> pa.Array:
         ids, bounds = cache.encode(*pretokenizer.split(texts))
