@@ -8,19 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickstrata.operators.joins import lookup
-from tickstrata.sinks.scratch import materialize
+from tickstrata.sinks.scratch import ScratchCopy
 
 
 def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     """``node`` and ``root``, the least node of its component, for each node with a link."""
-    edges = materialize(
+    edges = ScratchCopy(
         links.where(F.col(one) != F.col(other))
         .select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
         .distinct()
     )
-    while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    leaves = edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
+    while not _only_stars(edges.rows):
+        earlier, edges = edges, ScratchCopy(_small_star(_large_star(edges.rows)))
+        earlier.discard()
+    leaves = edges.rows.select(F.col("high").alias("node"), F.col("low").alias("root"))
     roots = leaves.select(F.col("root").alias("node"), "root").distinct()
     return leaves.unionByName(roots)
 

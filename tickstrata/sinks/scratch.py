@@ -4,6 +4,9 @@ import functools
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +15,8 @@ from tickstrata.sinks.files import Location
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SINGLE_MACHINE_MASTER = re.compile(r"local(-cluster)?(\[.*\])?")
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 @functools.cache
 def _local_folder() -> str:
@@ -41,15 +46,49 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> Location:
     return fresh_folder(shared_folder(spark), "output")
 
 
+class ScratchCopy:
+    """Rows stored in a new folder of the shared space, to be read back as ``rows``.
+
+    The folder goes away when the copy is discarded, when the `scratch_scope` in which it was made
+    ends, or else when the application does.
+    """
+
+    def __init__(self, rows: DataFrame):
+        spark = rows.sparkSession
+        folder = fresh_folder(shared_folder(spark), "scratch")
+        rows.write.mode("errorifexists").parquet(folder.path)
+        self._file_system, self._path = folder.resolve()
+        self._file_system.deleteOnExit(self._path)
+        self.rows = spark.read.schema(rows.schema).parquet(folder.path)
+        if scope := _scope.get():
+            scope.callback(self.discard)
+
+    def discard(self) -> None:
+        """Free the space; the rows cannot be read afterwards."""
+        if self._file_system.cancelDeleteOnExit(self._path):
+            self._file_system.delete(self._path, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and continue from a stored copy.
+    """Compute the rows once and continue from a `ScratchCopy`.
 
-    The copy survives the loss of executors, cuts the lineage, and tells the planner its true
-    size. Its folder is made here and goes away when the application ends.
+    The copy survives the loss of executors, cuts the lineage, and tells the planner its true size.
     """
-    spark = rows.sparkSession
-    folder = fresh_folder(shared_folder(spark), "scratch")
-    rows.write.mode("errorifexists").parquet(folder.path)
-    file_system, path = folder.resolve()
-    file_system.deleteOnExit(path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return ScratchCopy(rows).rows
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard the copies that this thread makes in the block, once it has stored its results."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
+@contextmanager
+def persisted(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that a block uses several times; lost partitions are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
