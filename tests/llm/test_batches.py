@@ -7,7 +7,8 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tickstrata.llm.batches import TokenCache, slices, split_words, whole_groups
+from tickstrata.llm.batches import slices, split_words, whole_groups
+from tickstrata.llm.token_cache import TokenCache
 
 TEXTS = st.lists(st.text("ab \n", max_size=9), max_size=6)
 
@@ -35,9 +36,9 @@ def test_no_group_is_cut_between_batches(keys, rows_per_batch):
 
 
 @settings(deadline=None)
-@given(st.lists(TEXTS), st.integers(0, 200))
-def test_a_cache_of_any_size_gives_the_same_ids(calls, max_bytes):
-    cache = TokenCache(lambda new: (text.encode("utf-32-le") for text in new), max_bytes)
+@given(st.lists(TEXTS), st.integers(1, 20))
+def test_a_cache_of_any_size_gives_the_same_ids(calls, max_entries):
+    cache = TokenCache(lambda new: (text.encode("utf-32-le") for text in new), max_entries)
     for texts in calls:
         ids, bounds = cache.encode(pa.array(texts, pa.string()), np.arange(len(texts) + 1))
         assert ["".join(map(chr, ids[start:end])) for start, end in pairwise(bounds)] == texts

@@ -11,7 +11,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 2**20
-CACHE_SHARE_KEPT = 0.8
 
 
 def run_bounds(*keys: np.ndarray) -> np.ndarray:
@@ -63,12 +62,16 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(is_word), bounds_of(is_word)[lists.offsets.to_numpy()]
 
 
+def hash_each(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of every string."""
+    values = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64, len(values))
+
+
 def hash_words(words: pa.Array) -> np.ndarray:
-    """A 64-bit hash of every word."""
-    coded = words.cast(pa.large_binary()).dictionary_encode()
-    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    return hashes[coded.indices.to_numpy()]
+    """Like ``hash_each``, but a word that recurs is hashed once."""
+    coded = words.dictionary_encode()
+    return hash_each(coded.dictionary)[coded.indices.to_numpy()]
 
 
 def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
@@ -79,15 +82,13 @@ def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
         yield values[start:end]
 
 
-def by_slices(
-    compute: Callable[[pa.Array], pa.Array], returns: str, values: Column, size: int = SLICE_BYTES
-) -> Column:
+def by_slices(compute: Callable[[pa.Array], pa.Array], returns: str, values: Column) -> Column:
     """Apply a vectorised function so that its working memory follows a slice, not a batch."""
 
     @F.arrow_udf(returns)
     def sliced(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield from map(compute, slices(batch, size))
+            yield from map(compute, slices(batch))
 
     return sliced(values)
 
@@ -109,34 +110,3 @@ def whole_groups(
         unfinished = [rows[bounds[-2] :]]
     for rows in unfinished:
         yield rows, np.array([0, len(rows)])
-
-
-class TokenCache:
-    """Token ids of recurring pieces of text, so that each is worked out once; bounded in bytes."""
-
-    def __init__(self, tokenize: Callable[[list], Iterable[bytes]], max_bytes: int):
-        """``tokenize`` gives each piece's ids as unsigned 32-bit integers."""
-        self._tokenize, self._max_bytes = tokenize, max_bytes
-        self._pieces = self._ids = pa.array([], pa.large_binary())
-
-    def encode(self, pieces: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all pieces end to end, and ``bounds`` restated from pieces to ids.
-
-        Dictionary codes go by first occurrence, so the known pieces keep theirs and the new ones
-        follow. Only those become Python objects.
-        """
-        n_known = len(self._pieces)
-        coded = pa.concat_arrays([self._pieces, pieces.cast(pa.large_binary())]).dictionary_encode()
-        new = coded.dictionary[n_known:].cast(pieces.type).to_numpy(zero_copy_only=False)
-        found = pa.array(list(self._tokenize(new.tolist())), pa.large_binary())
-        self._pieces, self._ids = coded.dictionary, pa.concat_arrays([self._ids, found])
-        data, ends = raw_bytes(self._ids.take(coded.indices[n_known:]))
-        self._forget_newest()
-        return data.view(np.uint32), ends[bounds] // 4
-
-    def _forget_newest(self) -> None:
-        """Frequent pieces are met early, so the newest entries are the least likely to recur."""
-        sizes = raw_bytes(self._pieces)[1] + raw_bytes(self._ids)[1]
-        if sizes[-1] > self._max_bytes:
-            kept = np.searchsorted(sizes, CACHE_SHARE_KEPT * self._max_bytes, "right") - 1
-            self._pieces, self._ids = self._pieces[:kept], self._ids[:kept]

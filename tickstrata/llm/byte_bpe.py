@@ -10,11 +10,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickstrata.llm.batches import TokenCache, binary_array, bounds_of, by_slices, raw_bytes
+from tickstrata.llm.batches import binary_array, bounds_of, by_slices, raw_bytes
 from tickstrata.llm.columns import whole_text, with_fields
 from tickstrata.llm.pretokenizer import Pretokenizer
-
-CACHE_BYTES = 12 * 2**20
+from tickstrata.llm.token_cache import TokenCache
 
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
@@ -36,7 +35,7 @@ def encode_texts(
     near linear in the length of a text, even if that is one endless word.
     """
     pretokenizer, lengths = Pretokenizer(), np.diff(raw_bytes(_tokens_by_id(ranks))[1])
-    cache = TokenCache(lambda new: (merge_pairs(one, ranks).tobytes() for one in new), CACHE_BYTES)
+    cache = TokenCache(lambda new: (merge_pairs(one, ranks).tobytes() for one in new))
 
     def encode(texts: pa.Array) -> pa.Array:
         ids, bounds = cache.encode(*pretokenizer.split(texts))

@@ -19,12 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tickstrata.llm.batches import TokenCache, binary_array, by_slices, split_words
+from tickstrata.llm.batches import binary_array, by_slices, split_words
 from tickstrata.llm.columns import whole_text
+from tickstrata.llm.token_cache import TokenCache
 
 ID_BYTES = 4
-# Every slice is looked up together with the whole cache, so the two are sized to match.
-SLICE_BYTES, CACHE_BYTES = 8 * 2**20, 32 * 2**20
 WORDS_AT_ONCE = 128
 WORD_SEPARATOR = "~"
 SPACING_PROBE = " It's 2 words,  or\tmore.\r\n\n(Éa) 's 1 2\x0b\x0cend "
@@ -58,7 +57,7 @@ def pack_documents(
     # A worker keeps a broadcast value from task to task, and with it the words that it has met.
     encoder = docs.sparkSession.sparkContext.broadcast(DocumentEncoder(definition, end_id, capacity))
     text = whole_text(text_column)
-    cut = by_slices(lambda texts: encoder.value.pieces(texts), "ARRAY<BINARY>", text, SLICE_BYTES)
+    cut = by_slices(lambda texts: encoder.value.pieces(texts), "ARRAY<BINARY>", text)
     pieces = docs.select(id_column, cut.alias("cut")).select(
         id_column, F.posexplode_outer("cut").alias("piece", "ids")
     )
@@ -141,8 +140,7 @@ class DocumentEncoder:
         self._tokenizer.no_padding()
         whole, *words = self._tokenize([SPACING_PROBE, *SPACING_PROBE.split()])
         self._by_word = whole == b"".join(words)
-        tokenize = self._tokenize_words if self._by_word else self._tokenize
-        self._cache = TokenCache(tokenize, CACHE_BYTES)
+        self._cache = TokenCache(self._tokenize_words if self._by_word else self._tokenize)
 
     def _tokenize(self, texts: list[str]) -> list[bytes]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
