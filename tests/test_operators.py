@@ -92,6 +92,13 @@ def test_only_whole_strict_json_documents_are_read(spark):
         '{"rows": [{"n": 1}]} trailing': (False, None),
         '{"rows": [{"n": 1}]}, {}': (False, None),
         '{"rows": [{"n": 1}]}]}': (False, None),
+        '{"rows": [{"n": 1}]}],"x":[1': (False, None),
+        '{"rows": [{"n": 1}]},"x":1': (False, None),
+        '{"rows": [{"n": 1}]},"x"]': (False, None),
+        '{"rows": [{"n": 1, "k": 1, "k": 2}, {"n": "x"}]}': (True, [1, None]),
+        '{"rows": [{"n": 500.0}, {"n": 5e2}, {"n": 500}]}': (True, [None, None, 500]),
+        '{"rows": ["{\\"n\\": 1}", [{"n": 2}], {"s": ":", "n": 3}]}': (True, [None, None, 3]),
+        '{"rows": "[{\\"n\\": 1}]"}': (True, None),
         '{"rows": [{"n": 1}, {"n"': (False, None),
         '{"rows": [{"n": NaN}]}': (False, None),
         '{"rows": [{"n": one, "s": "x"}]}': (False, None),

@@ -1,15 +1,22 @@
 """Reading a list of records out of JSON documents that may be damaged."""
 
+import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickstrata.functions import ColumnOrName, as_column
+
 STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damaged",
 }
+RAW_LIST = "ARRAY<STRING>"
+CHARACTERS = r'(?:[^"\\]++|\\.)*+'
+MEMBER_OR_LISTED_STRING = rf'("{CHARACTERS}"\s*+:\s*+(?:"{CHARACTERS}")?)|("){CHARACTERS}(")'
 
 # Field names and array indexes leading to a list; empty for a top-level array.
 JsonPath = Sequence[str | int]
@@ -23,45 +30,62 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def with_json_list(rows: DataFrame, text: str, path: JsonPath, record: str) -> DataFrame:
-    """Add ``well_formed`` and ``records``, the array at ``path`` read with the DDL ``record``.
+def with_json_list(
+    rows: DataFrame, document: ColumnOrName, path: JsonPath, record: str
+) -> DataFrame:
+    """Add ``well_formed`` and ``records``, the array at ``path`` read with the flat DDL ``record``.
 
     ``records`` is null if the document is not well-formed or has no array there. A field of the
-    wrong type is null and spoils nothing else. Documents that match the schema take a single
-    pass; only the others are taken apart record by record.
+    wrong type is null and spoils nothing else. Documents that match the schema are converted in
+    one go; only the others are taken apart record by record.
     """
     layout = f"ARRAY<STRUCT<{record}>>"
     for step in reversed(path):
         layout = f"ARRAY<{layout}>" if isinstance(step, int) else f"STRUCT<{step}: {layout}>"
 
     parsed = F.col("_parsed")
-    records = F.get(parsed["body"], 0)
+    records = parsed["body"]
     for step in path:
         records = F.get(records, step) if isinstance(step, int) else records[step]
 
-    well_formed = _intact(parsed) | _intact(_parse_whole(text, "STRING"))
-    salvaged = F.when(F.col("well_formed"), _record_by_record(text, path, record))
+    text = F.when(F.col("well_formed"), as_column(document))
+    # Only a struct has a place to report a mismatch, hence the envelope.
+    envelope = F.concat(F.lit('{"body":'), text, F.lit("}"))
+    typed = F.from_json(envelope, f"body {layout}, damaged STRING", STRICT_JSON)
+    salvaged = _record_by_record(text, path, record)
+    checked = computed_once(rows, "well_formed", _is_well_formed(as_column(document)))
     return (
-        computed_once(rows, "_parsed", _parse_whole(text, layout))
-        .withColumn("well_formed", well_formed)
-        .withColumn("records", F.when(_intact(parsed), records).otherwise(salvaged))
+        computed_once(checked, "_parsed", typed)
+        .withColumn("records", F.when(parsed["damaged"].isNull(), records).otherwise(salvaged))
         .drop("_parsed")
     )
 
 
-def _parse_whole(text: str, layout: str) -> Column:
-    """Parse inside an envelope, because ``from_json`` ignores whatever follows the first value."""
-    envelope = F.concat(F.lit('{"body":['), F.col(text), F.lit('],"closed":true}'))
-    schema = f"body ARRAY<{layout}>, closed BOOLEAN, damaged STRING"
-    return F.from_json(envelope, schema, STRICT_JSON)
+def _is_well_formed(text: Column) -> Column:
+    """``from_json`` ignores whatever follows the first value, so the text is put in a list.
+
+    Only one whole value leaves a token that the text cannot know as the second and last element.
+    """
+    token = uuid.uuid4().hex
+    values = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{token}"]')), RAW_LIST, STRICT_JSON)
+    return F.slice(values, 2, 2).eqNullSafe(F.array(F.lit(token)))
+
 
+def _record_by_record(text: Column, path: JsonPath, record: str) -> Column:
+    """Read each element from its own raw text, so that it comes out as it would in one go.
 
-def _intact(parsed: Column) -> Column:
-    whole = parsed["damaged"].isNull() & parsed["closed"] & (F.array_size(parsed["body"]) == 1)
-    return F.coalesce(whole, F.lit(False))
+    Strings in lists are emptied first; as raw text they could pass for the object that they spell.
+    """
+    text, names = F.regexp_replace(text, MEMBER_OR_LISTED_STRING, "$1$2$3"), []
+    for step in path:
+        if isinstance(step, int):
+            text, names = F.get(_raw_elements(text, names), step), []
+        else:
+            names.append(step)
+    elements = _raw_elements(text, names)
+    return F.transform(elements, lambda one: F.from_json(one, record, STRICT_JSON))
 
 
-def _record_by_record(text: str, path: JsonPath, record: str) -> Column:
-    steps = "".join(f"[{step}]" if isinstance(step, int) else f".{step}" for step in path)
-    elements = F.try_variant_get(F.try_parse_json(text), f"${steps}", "array<variant>")
-    return F.transform(elements, lambda one: F.from_json(F.to_json(one), record, STRICT_JSON))
+def _raw_elements(text: Column, names: Sequence[str]) -> Column:
+    layout = reduce(lambda inner, name: f"STRUCT<{name}: {inner}>", reversed(names), RAW_LIST)
+    return reduce(lambda outer, name: outer[name], names, F.from_json(text, layout, STRICT_JSON))

@@ -48,7 +48,7 @@ def symbol_histories(payloads: DataFrame, start_date: date) -> DataFrame:
     def is_wanted(record: Column) -> Column:
         return is_since(from_epoch_seconds(record["seconds"]), start_date)
 
-    newest = responses.newest_usable(judge_responses(payloads), "symbol")
+    newest = responses.newest_usable(judge_responses(responses.answered(payloads)), "symbol")
     return newest.withColumn("records", F.filter("records", is_wanted))
 
 

@@ -14,6 +14,11 @@ USABLE = "usable"
 REQUEST = ("feed", "asked_for")
 
 
+def answered(responses: DataFrame) -> DataFrame:
+    """The attempts whose body is worth parsing; the scan itself leaves the others out."""
+    return responses.where(F.col("http_status") == HTTP_OK)
+
+
 def judge(
     responses: DataFrame,
     path: JsonPath,
@@ -26,11 +31,12 @@ def judge(
     The verdict is the first that applies of 'http_error', 'malformed', 'no_data', 'bad_date'
     and 'usable'. One bad date spoils a response, since a partial history would pass for a whole.
     """
-    listed = with_json_list(responses, "payload", path, record)
+    succeeded = F.col("http_status").eqNullSafe(HTTP_OK)
+    listed = with_json_list(responses, F.when(succeeded, F.col("payload")), path, record)
     body = F.struct("well_formed", F.transform("records", read_record).alias("records"))
     records = F.col("_body.records")
     verdict = (
-        F.when(~F.col("http_status").eqNullSafe(HTTP_OK), "http_error")
+        F.when(~succeeded, "http_error")
         .when(~F.col("_body.well_formed"), "malformed")
         .when(records.isNull() | (F.array_size(records) == 0), "no_data")
         .when(F.exists(records, has_bad_date), "bad_date")

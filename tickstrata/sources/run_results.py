@@ -17,6 +17,7 @@ FAIL = "fail"
 ERROR = "error"
 SUCCESS = "success"
 SKIPPED = "skipped"
+UNKNOWN = "unknown"
 
 COUNT_COLUMNS = ("tests_passed", "tests_total", "models_succeeded", "models_total")
 
@@ -58,5 +59,5 @@ def with_health(summaries: DataFrame) -> DataFrame:
     score = F.concat(passed, F.lit("/"), total, F.lit(" tests passing"))
     return summaries.withColumns({
         "all_passed": has_tests & (passed == total),
-        "message": F.when(has_tests, score).otherwise("unknown"),
+        "message": F.when(has_tests, score).otherwise(UNKNOWN),
     })

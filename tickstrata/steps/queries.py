@@ -31,7 +31,8 @@ GOLD_SERIES = (INTEREST_RATE, EXCHANGE_RATE, INFLATION)
 
 def scan_macro_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole newest usable history of every series code that landed, configured or not."""
-    judged = macro_feed.judge_responses(read_table(spark, data_dir, "macro_payloads"))
+    answered = responses.answered(read_table(spark, data_dir, "macro_payloads"))
+    judged = macro_feed.judge_responses(answered)
     return macro_feed.readings(responses.newest_usable(judged, "code"), "code", "response_id")
 
 
