@@ -81,6 +81,14 @@ def test_a_long_history_is_factored_in_several_narrow_passes(spark, tmp_path):
     assert np.allclose(*(frame_of(fit.values, "day")["factor"] for fit in (exact, narrow)))
 
 
+def test_movements_that_nearly_tie_still_give_a_factor(spark, monkeypatch, caplog):
+    monkeypatch.setattr(factor, "MOST_PASSES", 2)
+    rows = [([day], [1 + day / 1e9]) for day in range(40)]
+    profiles = local_rows(spark, rows, "days ARRAY<INT>, weights ARRAY<DOUBLE>")
+    assert factor.fit_market_factor(profiles, 1).explained_share == pytest.approx(1 / 40)
+    assert "nearly tie" in caplog.text
+
+
 def test_risk_clusters_are_tight_and_settled(spark, data_dir, returns):
     result = frame_of(queries.ticker_risk_clusters(spark, data_dir), "ticker")
     features = result[list(clusters.FEATURES)]
@@ -213,10 +221,32 @@ def test_a_planted_crisis_is_found_and_a_bad_tick_is_not_one(spark, tmp_path):
     assert result["regime_since"].nunique() == 3
 
 
+@pytest.mark.parametrize(("n_days", "found"), [(20, True), (4, False)])
+def test_a_short_history_shows_its_crisis_or_no_regime_at_all(spark, tmp_path, n_days, found):
+    in_crisis = np.arange(n_days) >= n_days // 2
+    moves = np.random.default_rng(0).normal(size=(20, n_days)) * np.where(in_crisis, 0.06, 0.005)
+    data_dir = land(tmp_path, market_prices=bars_of(np.cumprod(1 + moves, 1)), macro_indicators=[])
+    result = frame_of(queries.market_regimes(spark, data_dir), "day")
+    if found:
+        assert ((result["regime"] == "stressed") == in_crisis[1:]).mean() >= 0.85
+    else:
+        assert result[["p_stressed", "regime", "regime_since"]].isna().all(axis=None)
+
+
+def test_a_small_sector_is_left_alone_when_the_whole_market_crashes(spark, tmp_path):
+    closes = np.cumprod(1 + np.random.default_rng(0).normal(size=(30, 60)) / 100, axis=1)
+    closes[:, 30:] *= 2 / 3
+    companies = [(f"T{n}", None, "Mining" if n < 2 else "Banks") for n in range(30)]
+    data_dir = land(tmp_path, market_prices=bars_of(closes), ticker_metadata=companies)
+    result = queries.repair_suspect_closes(spark, data_dir)
+    assert result.where("verdict != 'ordinary' OR corrected_close != close").isEmpty()
+
+
 def test_planted_faults_are_repaired_and_real_jumps_are_kept(spark, tmp_path):
     rng = np.random.default_rng(0)
     faults = [("bad_tick", 10), ("bad_tick", 0.01), ("bad_tick", 1.7), ("split", 0.5)]
     faults += [("split", 0.1), ("split", 4), ("real_jump", 0.59), ("real_jump", 1.33)]
+    faults += [("split", factor_of) for factor_of in (1 / 7, 1 / 12, 1 / 30, 1 / 40, 3 / 4, 3 / 2)]
     bars, planted, truth = [bar(None, "T0", 1), bar(DAYS[3], "T1", NAN)], [], []
     for number, (cause, factor_of) in enumerate(faults * 4):
         ticker, when = f"T{number}", int(rng.integers(20, 220))

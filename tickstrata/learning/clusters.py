@@ -1,5 +1,7 @@
 """Groups of tickers with similar risk."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +10,8 @@ from tickstrata.learning.features import standardised, vector
 from tickstrata.learning.profiles import MIN_RETURNS
 from tickstrata.sinks.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 FEATURES = ("mean_move", "median_move", "up_share")
 # A start that leaves more than this share of the variance unexplained is tried again.
 POOR_FIT = 0.5
@@ -51,4 +55,13 @@ def _best_fit(points: DataFrame, count: int, dimensions: int) -> KMeansModel:
         if not unused and unexplained <= POOR_FIT:
             return model
         fits.append((unused, unexplained, seed, model))
-    return min(fits)[-1]
+    unused, unexplained, _, model = min(fits)
+    log.warning(
+        "The tickers form no %d clear groups: the best of %d starts leaves %d of them empty and"
+        " %.0f%% of the variance unexplained.",
+        count,
+        MOST_STARTS,
+        unused,
+        100 * unexplained,
+    )
+    return model

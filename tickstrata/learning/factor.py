@@ -1,5 +1,6 @@
 """The dominant common movement of all returns: their first principal component."""
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from tickstrata.learning.profiles import as_matrices, calendar_of
 from tickstrata.operators.joins import join_calendar
 
+log = logging.getLogger(__name__)
+
 # The most numbers that a task sends back per pass, unless the narrowest basis needs more.
 BASIS_CELLS = 1_000_000
 NARROWEST_BASIS = 16
@@ -31,7 +34,9 @@ def fit_market_factor(profiles: DataFrame, basis_cells: int = BASIS_CELLS) -> Ma
     """Find the leading eigenvector of the days' covariance by subspace iteration.
 
     Tickers stay on the executors; only a block of days by basis vectors comes back from each
-    pass. A history of a few years fits the block whole, and one pass is then exact.
+    pass. A history of a few years fits the block whole, and one pass is then exact. Only if
+    more movements tie for first place than the block holds do the passes run out; the result is
+    then a mix of those movements, and as strong as they are.
     """
     calendar = calendar_of(profiles)
     factor, explained = np.zeros(0), 0.0
@@ -63,8 +68,10 @@ def _leading_component(
         strengths, mixes = np.linalg.eigh(basis.T @ image)
         factor, strength = basis @ mixes[:, -1], strengths[-1]
         if np.linalg.norm(image @ mixes[:, -1] - strength * factor) <= TOLERANCE * strength:
-            return (factor if mean_profile @ factor >= 0 else -factor), float(strength)
-    raise ArithmeticError("No single movement stands out from the returns.")
+            break
+    else:
+        log.warning("No single movement stands out; the factor is one of several that nearly tie.")
+    return (factor if mean_profile @ factor >= 0 else -factor), float(strength)
 
 
 def _apply_covariance(

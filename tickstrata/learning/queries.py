@@ -105,10 +105,12 @@ def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     return regimes.with_regimes(regimes.session_features(returns, moves))
 
 
-def repair_suspect_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_suspect_closes(
+    spark: SparkSession, data_dir: str, suspect_multiple: float = repair.SUSPECT_MULTIPLE
+) -> DataFrame:
     """Every daily close with a verdict (bad tick, split, real jump, ordinary) and a correction."""
     prices, metadata = read_tables(spark, data_dir, "market_prices", "ticker_metadata")
     bars = history.with_sector(history.daily_bars(prices), metadata)
-    closes = materialize(repair.with_surroundings(bars))
+    closes = materialize(repair.with_surroundings(bars, suspect_multiple))
     suspects = materialize(repair.find_suspects(closes))
     return repair.correct(closes, repair.judge(suspects, repair.fit_causes(suspects)))

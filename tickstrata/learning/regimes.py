@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import GaussianMixture
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickstrata.learning.features import clipped, standardised, vector
@@ -10,11 +10,11 @@ from tickstrata.plans import history
 from tickstrata.sinks.scratch import materialize
 
 FEATURES = ("ticker_move", "basket_move", "exchange_move")
+REGIMES = 2
 # A regime is a spell, not a single day, so moves are averaged over this many sessions.
 SMOOTHING = 10
 # Keeps one split or bad tick from passing for a crisis.
 LARGEST_MOVE = 0.15
-MIN_SESSIONS = 2 * SMOOTHING
 # The label turns only once the other regime is this probable, so that it does not flicker.
 DECISIVE = 0.9
 
@@ -39,20 +39,23 @@ def session_features(returns: DataFrame, moves: DataFrame) -> DataFrame:
 def with_regimes(sessions: DataFrame) -> DataFrame:
     """Add ``p_stressed``, the ``regime`` and the day on which that spell began.
 
-    A history too short or too flat to show two regimes is calm throughout.
+    The mixture is fitted on one score, the mean of the standardised features, which keeps it
+    stable on a short history. Each regime needs two different scores to have a spread; where a
+    history lacks those, all three columns are null.
     """
     sessions = materialize(sessions)
-    axes = standardised(sessions, FEATURES)
-    if axes and sessions.count() >= MIN_SESSIONS:
-        known_or_usual = (F.coalesce(axis, F.lit(0.0)) for axis in axes.values())
-        scored = _with_stress(sessions.withColumn("features", vector(known_or_usual)))
+    axes = standardised(sessions, FEATURES).values()
+    turbulence = sum(map(F.zeroifnull, axes), F.lit(0.0)) / len(FEATURES)
+    if sessions.select(turbulence).distinct().count() >= 2 * REGIMES:
+        scored = _with_stress(sessions, turbulence)
     else:
-        scored = sessions.withColumn("p_stressed", F.lit(0.0))
+        scored = sessions.withColumn("p_stressed", F.lit(None).cast("double"))
 
     days = history.over_calendar()
     stress = F.col("p_stressed")
     decided = F.when(stress > DECISIVE, "stressed").when(stress < 1 - DECISIVE, "calm")
-    regime = F.coalesce(F.last(decided, ignorenulls=True).over(days), F.lit("calm"))
+    likelier = F.when(stress > 0.5, "stressed").when(stress <= 0.5, "calm")
+    regime = F.coalesce(F.last(decided, ignorenulls=True).over(days), F.first(likelier).over(days))
     return (
         scored.withColumn("regime", regime)
         .withColumn("turned", ~F.col("regime").eqNullSafe(F.lag("regime").over(days)))
@@ -61,8 +64,11 @@ def with_regimes(sessions: DataFrame) -> DataFrame:
     )
 
 
-def _with_stress(points: DataFrame) -> DataFrame:
-    model = GaussianMixture(k=2, seed=0, maxIter=100, tol=0.01).fit(points)
-    turbulence = [sum(component.mean) for component in model.gaussians]
-    p_stressed = vector_to_array("probability")[turbulence.index(max(turbulence))]
-    return model.transform(points).withColumn("p_stressed", p_stressed)
+def _with_stress(sessions: DataFrame, turbulence: Column) -> DataFrame:
+    mixture = GaussianMixture(k=REGIMES, seed=0, maxIter=100, tol=0.001)
+    model = mixture.fit(sessions.withColumn("features", vector([turbulence])))
+    means = [float(component.mean[0]) for component in model.gaussians]
+    # Beyond both means the wider component would win, even on the calmest of days.
+    between = F.greatest(F.least(turbulence, F.lit(max(means))), F.lit(min(means)))
+    scored = model.transform(sessions.withColumn("features", vector([between])))
+    return scored.withColumn("p_stressed", vector_to_array("probability")[means.index(max(means))])

@@ -3,7 +3,7 @@
 Nobody labels these events, so the model is a latent-class one: every large move has a hidden
 cause, and each cause shows each of a few signs with some probability. Expectation-maximisation
 learns those probabilities from how often the signs occur together, starting from the beliefs
-below. Spark counts the combinations of signs, so the fit sees a few hundred counts at most,
+below. Spark counts the combinations of signs, so the fit sees a few thousand counts at most,
 however long the history is.
 """
 
@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickstrata.operators.joins import join_calendar
 from tickstrata.plans import history
 
 BAD_TICK, SPLIT, REAL_JUMP = CAUSES = ("bad_tick", "split", "real_jump")
@@ -24,7 +25,8 @@ BELIEFS = {
     "is_taken_back": (0.98, 0.005, 0.05),
     "is_outside_its_bar": (0.7, 0.02, 0.02),
     "opened_there": (0.3, 0.95, 0.2),
-    "fits_a_ratio": (0.7, 0.98, 0.05),
+    "fits_a_ratio": (0.8, 0.98, 0.3),
+    "volume_followed": (0.1, 0.8, 0.2),
     "is_out_of_character": (0.9, 0.95, 0.1),
     "has_money_behind_it": (0.2, 0.1, 0.5),
     "follows_a_pause": (0.02, 0.02, 0.3),
@@ -33,15 +35,19 @@ BELIEFS = {
 BELIEF_WEIGHT = 20
 FIT_STEPS = 50
 
-# What a split does to the price: three for two, and whole ratios in either direction.
-WHOLE_RATIOS = (2, 3, 4, 5, 6, 8, 10, 15, 20, 25, 50, 100, 1000)
-SPLIT_FACTORS = (2 / 3, *(ratio**power for ratio in WHOLE_RATIOS for power in (-1.0, 1.0)))
+# A split gives any whole number of shares for one, or up to nine for two, three or four; a reverse
+# split does the opposite. Of large ratios, the multiples of these steps are the likelier.
+MOST_OLD_SHARES, MOST_NEW_SHARES = 4, 9
+ROUND_STEPS = (1, 5, 10, 50, 100)
 # Moves and noise are measured as logarithms of price ratios.
-SUSPECT_MOVE = 0.2
+SUSPECT_MULTIPLE = 8.0
 LEAST_NOISE = 0.01
 WIDEST_RATIO_FIT = 0.1
+WIDEST_DECIMAL_FIT = 0.2
 NEIGHBOURS = 3
-MIN_PEERS = 3
+VOLUME_DAYS = 10
+# A group's median counts as much as the move of the wider market when this many peers back it.
+PEERS_FOR_HALF_WEIGHT = 2
 PAUSE_DAYS = 5
 
 
@@ -53,23 +59,29 @@ class CauseModel:
     chances: np.ndarray
 
 
-def with_surroundings(bars: DataFrame) -> DataFrame:
+def with_surroundings(bars: DataFrame, suspect_multiple: float = SUSPECT_MULTIPLE) -> DataFrame:
     """Reduce daily bars to closes with their ``move``, and ``surroundings`` if they stand out.
 
-    ``rise`` and ``fall`` tell how far a close stands above the closes before and after it.
+    ``rise`` and ``fall`` tell how far a close stands above the closes before and after it. It
+    stands out if it rises or drops by ``suspect_multiple`` times its ticker's median move.
     """
     days, level, money = history.by_day(), F.log("close"), F.col("open") * F.col("volume")
+    before, after = days.rowsBetween(-VOLUME_DAYS, -1), days.rowsBetween(1, VOLUME_DAYS)
     days_passed = F.date_diff("day", F.lag("day").over(days))
     sessions_passed = F.greatest(days_passed * 5 / 7 - 1, F.lit(1))
-    usual_move = F.median(F.abs("move")).over(Window.partitionBy("ticker"))
+    median_move = F.median(F.abs("move")).over(Window.partitionBy("ticker"))
+    usual_move, usual_volume = F.greatest(median_move, F.lit(LEAST_NOISE)), F.avg(F.log("volume"))
     measures = {
         "rise": level - _middle([F.lag(level, n + 1).over(days) for n in range(NEIGHBOURS)]),
         "fall": level - _middle([F.lead(level, n + 1).over(days) for n in range(NEIGHBOURS)]),
-        "noise": F.greatest(usual_move, F.lit(LEAST_NOISE)) * F.sqrt(sessions_passed),
-        "money_multiple": F.try_divide(money, F.avg(money).over(days.rowsBetween(-10, -1))),
+        "noise": usual_move * F.sqrt(sessions_passed),
+        "suspect_move": suspect_multiple * usual_move,
+        "money_multiple": F.try_divide(money, F.avg(money).over(before)),
+        "volume_shift": usual_volume.over(after) - usual_volume.over(before),
         "days_passed": days_passed,
     }
-    surroundings = F.when(F.abs("rise") > SUSPECT_MOVE, F.struct("open", "high", "low", *measures))
+    stands_out = F.abs("rise") > F.col("suspect_move")
+    surroundings = F.when(stands_out, F.struct("open", "high", "low", *measures))
     return (
         bars.withColumn("move", level - F.lag(level).over(days))
         .withColumns(measures)
@@ -77,35 +89,52 @@ def with_surroundings(bars: DataFrame) -> DataFrame:
     )
 
 
+def peer_moves(closes: DataFrame) -> DataFrame:
+    """Per sector and day, the median move, drawn toward the market's the fewer tickers it has.
+
+    The median of one or two tickers may be the suspect move itself, and so has no weight.
+    """
+    median, backers = F.percentile_approx("move", 0.5, 1000), F.greatest(F.count("*") - 2, F.lit(0))
+    weight = backers / (backers + PEERS_FOR_HALF_WEIGHT)
+    moves = closes.where(F.col("move").isNotNull())
+    market = moves.groupBy("day").agg((weight * median).alias("market"))
+    sectors = moves.groupBy("sector", "day").agg(median.alias("own"), weight.alias("weight"))
+    blend = F.col("market") + F.col("weight") * (F.col("own") - F.col("market"))
+    return join_calendar(sectors, market, "day").select("sector", "day", blend.alias("peer_move"))
+
+
 def find_suspects(closes: DataFrame) -> DataFrame:
-    """The closes that jumped while their sector did not, with ``signs`` and possible fixes."""
-    median = F.when(F.count("move") >= MIN_PEERS, F.percentile_approx("move", 0.5, 1000))
-    peers = closes.groupBy("sector", "day").agg(median.otherwise(0.0).alias("peer_move"))
-    rise, fall, noise = map(F.col, ("rise", "fall", "noise"))
-    step = F.col("move") - F.col("peer_move")
-    split_factor = _nearest_split(step)
-    misfit = F.abs(step - F.log(split_factor))
+    """The closes that jumped while their peers did not, with ``signs`` and possible fixes."""
+    rise, fall, noise, shift = map(F.col, ("rise", "fall", "noise", "volume_shift"))
+    step, split = F.col("move") - F.col("peer_move"), F.col("nearest_split")
+    log_ratio = F.log(split)
+    tolerance = F.least(6 * noise, F.abs(log_ratio) / 5, F.lit(WIDEST_RATIO_FIT))
     signs = {
         "is_taken_back": F.abs(rise - fall) < F.abs(rise) / 3,
         "is_outside_its_bar": ~F.col("close").between(F.col("low") * 0.95, F.col("high") * 1.05),
         "opened_there": F.abs(F.log("close") - F.log("open")) < F.abs(rise) / 4,
-        "fits_a_ratio": misfit < F.least(6 * noise, F.lit(WIDEST_RATIO_FIT)),
+        "fits_a_ratio": F.abs(step - log_ratio) < tolerance,
+        "volume_followed": F.abs(shift + step) < F.abs(shift),
         "is_out_of_character": F.greatest(F.abs(step), F.abs(fall)) > 15 * noise,
         "has_money_behind_it": F.col("money_multiple") > 2,
         "follows_a_pause": F.col("days_passed") > PAUSE_DAYS,
     }
+    # Some fraction lies near almost any move, so a fraction counts only if the volume agrees.
+    size = F.exp(F.abs(log_ratio))
+    is_credible = (F.abs(size - F.rint(size)) < 1e-6) | signs["volume_followed"]
     # A slow drift also leaves a close far from those before it.
-    sudden = (F.abs(step) > SUSPECT_MOVE) | signs["is_taken_back"]
+    spike = F.when(signs["is_taken_back"], F.abs(rise - F.col("peer_move")))
     return (
         closes.where(F.col("surroundings").isNotNull())
         .select("*", "surroundings.*")
-        .join(peers, ["sector", "day"])
-        .where(sudden)
+        .join(peer_moves(closes), ["sector", "day"])
+        .where(F.greatest(F.abs(step), spike) > F.col("suspect_move"))
+        .withColumn("nearest_split", _nearest_split(step, noise))
         .select(
             "ticker",
             "day",
             F.array(*(signs[name] for name in BELIEFS)).alias("signs"),
-            F.when(signs["fits_a_ratio"], split_factor).alias("split_factor"),
+            F.when(signs["fits_a_ratio"] & is_credible, split).alias("split_factor"),
             _tick_factor((rise + F.coalesce(fall, rise)) / 2).alias("tick_factor"),
         )
     )
@@ -132,7 +161,7 @@ def fit_causes(suspects: DataFrame) -> CauseModel:
 def judge(suspects: DataFrame, model: CauseModel) -> DataFrame:
     """Add the likeliest cause as ``verdict``, and the ``confidence`` in it.
 
-    A split restates a whole history, so no move counts as one unless a usual ratio fits it.
+    A split restates a whole history, so no move counts as one unless a plain ratio fits it.
     """
     odds = {cause: _odds(model, place) for place, cause in enumerate(CAUSES)}
     odds[SPLIT] = F.when(F.col("split_factor").isNotNull(), odds[SPLIT]).otherwise(0.0)
@@ -174,17 +203,25 @@ def _middle(nearest_first: list[Column]) -> Column:
     return F.when(nearest_first[-1].isNotNull(), median).otherwise(F.coalesce(*nearest_first[::-1]))
 
 
-def _nearest_split(step: Column) -> Column:
-    """The price factor of the split that comes closest to a move."""
-    misfits = F.transform(
-        F.lit(list(SPLIT_FACTORS)),
-        lambda factor: F.struct(F.abs(step - F.log(factor)), factor.alias("factor")),
-    )
-    return F.array_min(misfits)["factor"]
+def _nearest_split(step: Column, noise: Column) -> Column:
+    """The price factor of the split that best explains a move; plainer ratios are likelier."""
+    size = F.exp(F.abs(step))
+
+    def candidate(new: Column, old: int, round_step: int) -> Column:
+        misfit = (F.abs(step) - F.log(new / old)) / (2 * noise)
+        oddness = 2 * F.log(old * new) - 1.2 * math.log(round_step)
+        return F.struct(misfit * misfit / 2 + oddness, (new / old).alias("ratio"))
+
+    whole = [candidate(n * F.greatest(F.rint(size / n), F.lit(1)), 1, n) for n in ROUND_STEPS]
+    fractions = [
+        candidate(F.least(F.rint(size * old), F.lit(MOST_NEW_SHARES)), old, 1)
+        for old in range(2, MOST_OLD_SHARES + 1)
+    ]
+    return F.pow(F.least(*whole, *fractions)["ratio"], F.signum(step))
 
 
 def _tick_factor(excess: Column) -> Column:
     """How many times too high a close is; a power of ten if a slipped decimal explains it."""
     places = F.rint(excess / math.log(10))
-    slipped = (places != 0) & (F.abs(excess - places * math.log(10)) < SUSPECT_MOVE)
+    slipped = (places != 0) & (F.abs(excess - places * math.log(10)) < WIDEST_DECIMAL_FIT)
     return F.when(slipped, F.pow(10.0, places)).otherwise(F.exp(excess))

@@ -4,6 +4,7 @@ This is the heterogeneous autoregression of Corsi (2009) on absolute returns, wi
 weights for all tickers.
 """
 
+import logging
 from datetime import date
 
 import numpy as np
@@ -14,6 +15,8 @@ from tickstrata.learning.features import clipped
 from tickstrata.learning.profiles import MIN_RETURNS
 from tickstrata.plans import history
 
+log = logging.getLogger(__name__)
+
 HORIZON = 20
 # Splits and bad ticks say nothing about the days to come.
 LARGEST_MOVE = 0.15
@@ -31,6 +34,7 @@ def fit_weights(returns: DataFrame) -> list[float]:
     term = [F.col("terms")[place] for place in range(size + 1)]
     sums = rows.agg(*(F.sum(one * other) for one in term[:size] for other in term)).first()
     if not any(sums):
+        log.warning("No history is long and lively enough to learn from; the means weigh equally.")
         return [1 / size] * size
     equations = np.reshape(sums, (size, size + 1))
     return np.linalg.lstsq(equations[:, :size], equations[:, size])[0].tolist()
