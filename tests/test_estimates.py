@@ -13,6 +13,7 @@ from tickstrata.analytics import queries, trading
 from tickstrata.learning import similarity
 from tickstrata.learning.profiles import return_profiles
 from tickstrata.learning.queries import approx_similar_tickers
+from tickstrata.literals import local_rows
 from tickstrata.plans import history
 from tickstrata.sources.tables import read_table
 
@@ -80,3 +81,18 @@ def test_similar_tickers_amid_copies_crowds_and_borderline_pairs(spark, tmp_path
     profiles = return_profiles(history.daily_returns(read_table(spark, data_dir, "market_prices")))
     found = similarity.similar_pairs(profiles, 0.8, tile_members=4, tile_pairs=50).toArrow()
     assert_nearly_all_and_only(found, defined(data_dir, "exact_similar_tickers"))
+
+
+def test_similar_tickers_are_found_in_several_rounds_under_a_strong_market_factor(spark):
+    rng = np.random.default_rng(0)
+    own = rng.normal(size=(4200, 120))
+    own[-300:] = 0.68 * own[:300] + 0.73 * own[-300:]
+    moves = own + 0.8 * rng.normal(size=120)
+    moves /= np.linalg.norm(moves, axis=1, keepdims=True)
+    rows = [(f"{n:04}", 120, list(range(120)), row) for n, row in enumerate(moves.tolist())]
+    schema = "ticker STRING, n_returns BIGINT, days ARRAY<INT>, weights ARRAY<DOUBLE>"
+    pairs = similarity.similar_pairs(local_rows(spark, rows, schema), 0.8)
+    found = {(int(one), int(other)) for one, other, *_ in tuples(pairs)}
+    true = set(zip(*np.nonzero(np.triu(moves @ moves.T >= 0.8, 1)), strict=True))
+    assert similarity.Bands.sized_for(len(rows), 0.8).count > similarity.BANDS_PER_ROUND
+    assert len(true) > 100 and found <= true and len(found) >= 0.97 * len(true)

@@ -1,11 +1,14 @@
 """Pairs of tickers that move almost alike, found without comparing every pair.
 
-A random hyperplane separates two unit vectors with probability angle / pi (Charikar, 2002).
-Tickers meet only if some band of hyperplanes separates them nowhere. A longer sketch of the
-same kind then discards the chance meetings, and the few that remain are measured exactly.
+A ticker's code is the random direction, of a few hundred, that it follows or opposes most
+(cross-polytope hashing; Andoni et al., 2015). Tickers meet only if all codes of some band agree.
+A sketch of random hyperplanes (Charikar, 2002) then discards the chance meetings, and the few that
+remain are measured exactly. Bands are worked in rounds, so a shuffle holds a bounded number of
+copies of each sketch however large the market is.
 """
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -14,12 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickstrata.learning.profiles import as_matrices, calendar_of
-from tickstrata.operators.joins import lookup
+from tickstrata.operators.reshape import union_all
 from tickstrata.session import shuffle_partitions
-from tickstrata.sinks.scratch import materialize
+from tickstrata.sinks.scratch import ScratchCopy, materialize
 
 # The chance that a pair exactly at the threshold shares no band; closer pairs are safer still.
 MISS_CHANCE = 0.001
+LEAST_BAND_BITS, MOST_CODE_BITS = 8, 9
+BANDS_PER_ROUND = 32
+ODDS_TRIALS = 10_000
 SKETCH_WORDS = 16
 SKETCH_BITS = 64 * SKETCH_WORDS
 # How many standard deviations a true pair's sketches may differ by more than is expected.
@@ -30,6 +36,29 @@ TILE_MEMBERS = 1000
 TILE_PAIRS = 5000
 
 
+@dataclass(frozen=True)
+class Bands:
+    """``count`` bands, each of ``codes`` codes of ``code_bits`` bits."""
+
+    count: int
+    codes: int
+    code_bits: int
+
+    @classmethod
+    def sized_for(cls, n_shapes: int, threshold: float) -> "Bands":
+        """Bands long enough for a few shapes a bucket, and enough of them for `MISS_CHANCE`."""
+        band_bits = max(LEAST_BAND_BITS, n_shapes.bit_length() - 3)
+        codes = math.ceil(band_bits / MOST_CODE_BITS)
+        code_bits = round(band_bits / codes)
+        # The odds that a pair at the threshold shares a code have no closed form.
+        size = (2, ODDS_TRIALS, 2 ** (code_bits - 1))
+        one, noise = np.random.default_rng(0).standard_normal(size, dtype=np.float32)
+        other = threshold * one + math.sqrt(1 - threshold**2) * noise
+        agree = np.hstack([one, -one]).argmax(axis=1) == np.hstack([other, -other]).argmax(axis=1)
+        odds = (agree.sum() + 1) / (ODDS_TRIALS + 2)
+        return cls(math.ceil(math.log(MISS_CHANCE) / math.log1p(-(odds**codes))), codes, code_bits)
+
+
 def similar_pairs(
     profiles: DataFrame,
     threshold: float,
@@ -42,12 +71,15 @@ def similar_pairs(
     # Copies of one history are searched for as one shape, and told apart again at the end.
     fingerprint = F.unhex(F.md5(F.to_json(F.struct("days", "weights"))))
     profiles = materialize(profiles.withColumn("shape", fingerprint))
-    shapes = profiles.select("shape", "days", "weights").dropDuplicates(["shape"])
-
-    calendar, separation = calendar_of(profiles), math.acos(threshold) / math.pi
-    signed = materialize(_signed(shapes, calendar, profiles.count(), separation))
-    candidates = materialize(_candidates(signed, separation, tile_members))
-    matches = _measured(candidates, signed, calendar, tile_pairs)
+    shapes = materialize(profiles.select("shape", "days", "weights").dropDuplicates(["shape"]))
+
+    calendar, bands = calendar_of(profiles), Bands.sized_for(shapes.count(), threshold)
+    rounds = []
+    for first in range(0, bands.count, BANDS_PER_ROUND):
+        signed = ScratchCopy(_signed(shapes, calendar, bands, first))
+        rounds.append(materialize(_candidates(signed.rows, threshold, tile_members)))
+        signed.discard()
+    matches = _measured(union_all(rounds).distinct(), shapes, calendar, tile_pairs)
     copies = (
         profiles.groupBy(F.col("shape").alias("one"), F.col("n_returns").alias("n_shared_days"))
         .count()
@@ -57,50 +89,58 @@ def similar_pairs(
     return _named(matches.where(F.col("similarity") >= threshold).unionByName(copies), profiles)
 
 
-def _signed(shapes: DataFrame, calendar: np.ndarray, count: int, separation: float) -> DataFrame:
-    """Add one bucket per band, and the ``sketch``. Bands lengthen as the market grows."""
-    band_bits = max(10, count.bit_length() - 2)
-    bands = math.ceil(math.log(MISS_CHANCE) / math.log1p(-((1 - separation) ** band_bits)))
-    matrices = as_matrices(calendar)
+def _signed(shapes: DataFrame, calendar: np.ndarray, bands: Bands, first: int) -> DataFrame:
+    """Each shape's ``sketch``, and its ``buckets`` in the round of bands that starts at ``first``."""
+    matrices, codes, code_bits = as_matrices(calendar), bands.codes, bands.code_bits
+    numbers = range(first, min(first + BANDS_PER_ROUND, bands.count))
 
     def sign(batches):
-        size = (len(calendar), SKETCH_BITS + bands * band_bits)
-        planes = np.random.default_rng(0).standard_normal(size, dtype=np.float32)
-        for batch, matrix in matrices(batches):
-            sides = matrix.astype(np.float32) @ planes > 0
-            sketch = np.packbits(sides[:, :SKETCH_BITS], axis=1).view(np.int64)
-            by_band = sides[:, SKETCH_BITS:].reshape(-1, bands, band_bits)
-            buckets = by_band @ (1 << np.arange(band_bits)) + (np.arange(bands) << band_bits)
-            with_sketch = batch.append_column("sketch", pa.array(list(sketch)))
-            yield with_sketch.append_column("buckets", pa.array(list(buckets)))
-
-    schema = f"{shapes.schema.toDDL()}, sketch ARRAY<BIGINT>, buckets ARRAY<BIGINT>"
-    return shapes.mapInArrow(sign, schema)
-
-
-def _candidates(signed: DataFrame, separation: float, tile_members: int) -> DataFrame:
-    """The distinct shapes ``one`` and ``other`` that share a bucket and have close sketches."""
-    members = signed.select("*", F.posexplode("buckets").alias("band", "bucket")).select(
-        "bucket", "shape", "sketch", F.get("buckets", F.col("band") - 1).alias("bucket_before")
+        def random(seed, *size):
+            return np.random.default_rng(seed).standard_normal(size, dtype=np.float32)
+
+        planes = random(0, len(calendar), SKETCH_BITS)
+        directions = random(first + 1, len(numbers), codes, len(calendar), 2 ** (code_bits - 1))
+        for batch, exact in matrices(batches):
+            matrix, buckets = exact.astype(np.float32), np.tile(numbers, (len(exact), 1))
+            for band, code in np.ndindex(len(numbers), codes):
+                along = matrix @ directions[band, code]
+                nearest = np.hstack([along, -along]).argmax(axis=1)
+                buckets[:, band] = (buckets[:, band] << code_bits) | nearest
+            sketch = np.packbits(matrix @ planes > 0, axis=1).view(np.int64)
+            yield pa.record_batch(
+                {"shape": batch["shape"], "sketch": list(sketch), "buckets": list(buckets)}
+            )
+
+    return shapes.mapInArrow(sign, "shape BINARY, sketch ARRAY<BIGINT>, buckets ARRAY<BIGINT>")
+
+
+def _candidates(signed: DataFrame, threshold: float, tile_members: int) -> DataFrame:
+    """The distinct shapes ``one`` and ``other`` that share a bucket and have close sketches.
+
+    A tile is two blocks of a bucket. Both sides of the join are the same rows, shuffled once.
+    """
+    members = signed.select("shape", "sketch", F.explode("buckets").alias("bucket"))
+    crowded = materialize(members.groupBy("bucket").count().where(F.col("count") > tile_members))
+    blocks = F.coalesce(F.ceil(F.col("count") / tile_members), F.lit(1))
+    tiled = (
+        members.join(crowded, "bucket", "left")
+        .withColumn("block", F.pmod(F.xxhash64("shape"), blocks))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumn("tile", F.sort_array(F.array("block", "partner")))
+        .select("bucket", "tile", "block", "shape", "sketch")
     )
-    crowded = members.groupBy("bucket").count().where(F.col("count") > tile_members)
-    members = lookup(members, crowded, "bucket")
-    tiles = F.coalesce(F.ceil(F.col("count") / tile_members), F.lit(1))
-    own_tile = F.pmod(F.xxhash64("shape"), tiles)
-    every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
-    ones = members.withColumn("row", own_tile).withColumn("column", every_tile).alias("a")
-    others = members.withColumn("row", every_tile).withColumn("column", own_tile).alias("b")
-
-    met_before = F.coalesce(F.col("a.bucket_before") == F.col("b.bucket_before"), F.lit(False))
+    face_each_other = F.col("a.block") + F.col("b.block") == F.col("tile")[0] + F.col("tile")[1]
     differing = sum(
         F.bit_count(F.col("a.sketch")[word].bitwiseXOR(F.col("b.sketch")[word]))
         for word in range(SKETCH_WORDS)
     )
+    separation = math.acos(threshold) / math.pi
     expected = SKETCH_BITS * separation
     allowed = expected + SKETCH_SLACK * math.sqrt(expected * (1 - separation))
     return (
-        ones.join(others.hint("merge"), ["bucket", "row", "column"])
-        .where(~met_before & (F.col("a.shape") < F.col("b.shape")) & (differing <= allowed))
+        tiled.alias("a")
+        .join(tiled.alias("b").hint("merge"), ["bucket", "tile"])
+        .where(face_each_other & (F.col("a.shape") < F.col("b.shape")) & (differing <= allowed))
         .select(F.col("a.shape").alias("one"), F.col("b.shape").alias("other"))
         .distinct()
     )
