@@ -10,6 +10,7 @@ from tests.support import NAN, assert_rows, bar, table
 from tickstrata.literals import local_rows
 from tickstrata.quality import checks
 from tickstrata.quality.listings import listing_groups
+from tickstrata.sinks.scratch import ScratchCopy
 
 SCHEMA = "key INT, series STRING, value DOUBLE"
 ROWS = [(1, "usd", 1.0), (1, "x", 0.0), (None, "x", -1.0), (None, None, None), (2, "usd", NAN)]
@@ -62,7 +63,8 @@ def test_a_link_is_found_although_other_tickers_come_first_on_each_shared_day(sp
     assert_rows(listing_groups(table(spark, "market_prices", bars)), expected)
 
 
-def test_listings_agree_with_brute_force_amid_copies_and_placeholders(spark):
+@pytest.mark.parametrize("few_holders", [2, 16])
+def test_listings_agree_with_brute_force_amid_copies_and_placeholders(spark, few_holders):
     rng = random.Random(1)
     names = [f"T{number:02}" for number in range(60)]
     bars = [
@@ -74,4 +76,23 @@ def test_listings_agree_with_brute_force_amid_copies_and_placeholders(spark):
     bars += [bar(f"2020-03-0{day}", f"COPY{n}", day) for n in range(80) for day in (1, 2, 3, 4)]
     expected = groups_by_brute_force(bars)
     assert len({size for *_, size in expected}) > 3
+    assert_rows(listing_groups(table(spark, "market_prices", bars), 3, few_holders), expected)
+
+
+def test_scattered_placeholders_are_linked_without_listing_their_pairs(spark, monkeypatch):
+    stored = []
+
+    def counted(copy, rows, store=ScratchCopy.__init__):
+        store(copy, rows)
+        stored.append(copy.rows.count())
+
+    rng = random.Random(0)
+    days = {f"T{n:04}": frozenset(rng.sample(range(1, 29), 3)) for n in range(3000)}
+    bars = [bar(f"2020-01-{day:02}", name, 1) for name in days for day in days[name]]
+    alike = defaultdict(list)
+    for name in days:
+        alike[days[name]].append(name)
+    monkeypatch.setattr(ScratchCopy, "__init__", counted)
+    expected = [(name, names[0], len(names)) for names in alike.values() for name in names]
     assert_rows(listing_groups(table(spark, "market_prices", bars)), expected)
+    assert max(stored) <= len(bars)

@@ -2,8 +2,13 @@
 
 Two tickers are linked if they show the very same bar on several days, and a listing is all the
 tickers that links connect. Pairing up everyone who shares a bar would be quadratic in the
-number of copies. So each bar's holders are first compared with just one of them, which settles
-every group of plain copies; then only holders that are still in different groups are compared.
+number of holders, so no bar is paired out unless it has few:
+
+1. Each bar's holders are compared with just one of them, which settles groups of plain copies.
+   From then on only bars held by several groups matter.
+2. Bars with few holders are paired, which finds every link that involves such a bar.
+3. Crowded bars, such as a broken feed's placeholders, are combined per ticker instead. All holders
+   of one combination of enough days are linked, so each needs only an edge to the first of them.
 """
 
 from pyspark.sql import DataFrame
@@ -14,7 +19,6 @@ from tickstrata.functions.numbers import is_positive
 from tickstrata.functions.statistics import varies
 from tickstrata.operators.components import connected_components
 from tickstrata.operators.joins import lookup
-from tickstrata.operators.ranking import first_rows
 from tickstrata.plans import history
 from tickstrata.sinks.scratch import materialize
 
@@ -22,23 +26,24 @@ BAR = ["day", "open", "close", "volume"]
 PAIR = ["one", "other"]
 
 
-def listing_groups(prices: DataFrame, min_days: int = 3) -> DataFrame:
-    """Each ticker with ``group_ticker``, the least name of its listing, and ``group_size``."""
+def listing_groups(prices: DataFrame, min_days: int = 3, few_holders: int = 16) -> DataFrame:
+    """Each ticker with ``group_ticker``, the least name of its listing, and ``group_size``.
+
+    ``few_holders`` decides how a link is found, and never whether it is.
+    """
     traded = prices.where(history.is_valid_bar() & is_positive("open") & (F.col("volume") > 0))
     shared = materialize(_shared_bars(traded))
 
-    with_first_holder = shared.select("first_holder", "ticker", "day").toDF(*PAIR, "day")
+    with_first_holder = shared.select("first_holder", "ticker", "bar.day").toDF(*PAIR, "day")
     groups = connected_components(_links(with_first_holder, min_days), *PAIR)
 
-    # A linked pair shares min_days bars, so it still meets in the rarest of them after each
-    # ticker has set aside its min_days - 1 most crowded. That disposes of a placeholder bar
-    # which a broken feed gave to the whole market for a day or two.
-    set_aside = first_rows(shared, ["ticker"], [F.desc("n_rows"), *BAR], min_days - 1)
-    rarer = shared.join(set_aside, ["ticker", *BAR], "left_anti")
-    meetings = materialize(_meetings_across_groups(rarer, groups))
-    if not meetings.isEmpty():
-        meetings = meetings.unionByName(_meetings_in(set_aside, meetings, shared))
-        groups = connected_components(_links(meetings, min_days).union(groups), *PAIR)
+    contested = materialize(_contested(_with_group(shared.drop("first_holder"), groups), "bar"))
+    if not contested.isEmpty():
+        is_rare = F.col("n_holders") <= few_holders
+        rare, crowded = contested.where(is_rare), contested.where(~is_rare)
+        links = _links_by_pairing(rare, crowded, min_days)
+        links = links.union(_links_by_combining(crowded, min_days))
+        groups = connected_components(links.union(groups), *PAIR)
 
     members = _with_group(traded.select("ticker").distinct(), groups)
     sizes = groups.groupBy("root").count().toDF("group_ticker", "group_size")
@@ -49,15 +54,10 @@ def listing_groups(prices: DataFrame, min_days: int = 3) -> DataFrame:
 def _shared_bars(traded: DataFrame) -> DataFrame:
     """One row per bar and holder, for the few bars that more than one ticker holds."""
     held = traded.withColumn("day", day_of("date")).select("ticker", *BAR)
-    crowds = materialize(
-        held.groupBy(*BAR)
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.when(varies("ticker"), F.min("ticker")).alias("first_holder"),
-        )
-        .where(F.col("first_holder").isNotNull())
-    )
-    return held.join(crowds, BAR).distinct()
+    first_holder = F.when(varies("ticker"), F.min("ticker")).alias("first_holder")
+    crowds = materialize(held.groupBy(*BAR).agg(first_holder).dropna(subset="first_holder"))
+    holders = held.join(crowds, BAR).distinct()
+    return holders.select("ticker", F.struct(*BAR).alias("bar"), "first_holder")
 
 
 def _links(meetings: DataFrame, min_days: int) -> DataFrame:
@@ -71,40 +71,45 @@ def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return grouped.withColumn("group_ticker", F.coalesce("root", "ticker")).drop("root")
 
 
-def _meetings_across_groups(held: DataFrame, groups: DataFrame) -> DataFrame:
-    """The pairs from different groups that hold a common bar, with its day.
-
-    Each has a member outside the bar's largest group, so that group is never paired with itself.
-    """
-    holders = _with_group(held, groups)
-    largest = (
-        holders.groupBy(*BAR, "group_ticker")
-        .count()
-        .groupBy(*BAR)
-        .agg(F.max(F.struct("count", "group_ticker"))["group_ticker"].alias("largest"))
-    )
-    outsiders = (
-        lookup(holders, largest, BAR, "inner")
-        .where(F.col("group_ticker") != F.col("largest"))
-        .select(*BAR, F.col("ticker").alias("outsider"), F.col("group_ticker").alias("its_group"))
-    )
-    return (
-        outsiders.join(holders, BAR)
-        .where(F.col("its_group") != F.col("group_ticker"))
-        .select(F.least("ticker", "outsider"), F.greatest("ticker", "outsider"), "day")
-        .toDF(*PAIR, "day")
+def _contested(holders: DataFrame, key: str) -> DataFrame:
+    """The holders of each key that several groups hold, with ``n_holders`` and ``first_group``."""
+    crowds = holders.groupBy(key).agg(
+        F.count("*").alias("n_holders"),
+        F.when(varies("group_ticker"), F.min("group_ticker")).alias("first_group"),
     )
+    return lookup(holders, crowds.dropna(subset="first_group"), key, "inner")
 
 
-def _meetings_in(set_aside: DataFrame, meetings: DataFrame, shared: DataFrame) -> DataFrame:
-    """For pairs that have met, their meetings in the bars that either of them set aside."""
-    partner = F.when(F.col("ticker") == F.col("one"), F.col("other")).otherwise(F.col("one"))
-    return (
+def _links_by_pairing(rare: DataFrame, crowded: DataFrame, min_days: int) -> DataFrame:
+    """The links between tickers that share a rare bar; their crowded bars count too."""
+    ones = rare.select("bar", "ticker", "group_ticker").toDF("bar", "one", "its_group")
+    meetings = (
+        ones.join(rare.select("bar", F.col("ticker").alias("other"), "group_ticker"), "bar")
+        .where((F.col("one") < F.col("other")) & (F.col("its_group") != F.col("group_ticker")))
+        .select(*PAIR, "bar.day")
+    )
+    in_crowds = (
         meetings.select(*PAIR)
         .distinct()
-        .withColumn("ticker", F.explode(F.array(*PAIR)))
-        .join(set_aside, "ticker")
-        .select(*PAIR, *BAR, partner.alias("ticker"))
-        .join(shared, ["ticker", *BAR], "left_semi")
-        .select(*PAIR, "day")
+        .join(crowded.select(F.col("ticker").alias("one"), "bar"), "one")
+        .join(crowded.select(F.col("ticker").alias("other"), "bar"), ["other", "bar"], "left_semi")
+        .select(*PAIR, "bar.day")
     )
+    return _links(meetings.union(in_crowds), min_days)
+
+
+def _links_by_combining(crowded: DataFrame, min_days: int) -> DataFrame:
+    """Edges among the tickers that share crowded bars on ``min_days`` days.
+
+    A combination grows by one later bar at a time, and is dropped once a single group holds it.
+    The work per ticker depends on its own crowded bars, and not on how many others hold them.
+    """
+    holders = crowded.withColumn("bars", F.array("bar")).drop("bar")
+    for _ in range(min_days - 1):
+        longer = (
+            holders.join(crowded.select("ticker", "bar"), "ticker")
+            .where(F.col("bar.day") > F.element_at("bars", -1)["day"])
+            .select("ticker", "group_ticker", F.array_append("bars", F.col("bar")).alias("bars"))
+        )
+        holders = materialize(_contested(longer, "bars"))
+    return holders.select("ticker", "first_group").toDF(*PAIR)
