@@ -8,7 +8,7 @@ import pytest
 from tests.support import LOADED, assert_rows, connect, land, tuples
 from tickstrata import cli
 from tickstrata.definitions import definition
-from tickstrata.jobs import models, queries
+from tickstrata.jobs import load, models, queries
 from tickstrata.sinks.warehouse import BRONZE, DASHBOARD, GOLD, QUARANTINE, Warehouse
 from tickstrata.sources.queries import extract_macro_series, extract_market_prices
 
@@ -146,6 +146,40 @@ def test_a_restart_keeps_nothing_of_the_run_that_stopped(spark, clean_feeds, tmp
     assert row[6:] == (4, 21, 21, "21/21 tests passing")
 
 
+def test_a_gated_run_reports_the_same_in_a_used_folder_as_in_a_new_one(spark, clean_feeds, tmp_path):
+    def run(name):
+        root = str(tmp_path / name)
+        return queries.full_refresh_run(spark, clean_feeds, output_dir=root, gate=True).first()
+
+    assert run("used").market_daily_rows == 8
+    land(clean_feeds, primary_bars=[raw_bar(20, None)])
+    again = run("used")
+    assert again == run("new")
+    assert (again.market_daily_rows, again.n_observations, again.macro_wide_rows) == (None, None, 9)
+
+
+def test_a_load_that_fails_on_one_table_switches_neither(spark, clean_feeds, tmp_path, monkeypatch):
+    def fail_on_prices(warehouse, layer, relation, rows, stage_table=Warehouse.stage_table):
+        if relation == "market_prices":
+            raise InterruptedError
+        return stage_table(warehouse, layer, relation, rows)
+
+    root = str(tmp_path / "warehouse")
+    before = tuples(queries.load_bronze(spark, clean_feeds, output_dir=root).drop("status"))
+    monkeypatch.setattr(Warehouse, "stage_table", fail_on_prices)
+    with pytest.raises(InterruptedError):
+        queries.load_bronze(spark, clean_feeds, date(2019, 1, 4), root)
+    assert_rows(load.bronze_sizes(Warehouse(spark, root)), before)
+
+
+def test_a_history_without_runs_replaces_a_green_badge(spark, tmp_path):
+    results = json.dumps({"results": [{"unique_id": "test.a", "status": "pass"}]})
+    for runs, color in [([(1, "main", LOADED, results)], "brightgreen"), ([], "red")]:
+        data_dir = land(tmp_path / color, run_results=runs, market_prices=[], macro_indicators=[])
+        queries.write_run_status(spark, data_dir, str(tmp_path / "warehouse"))
+        assert json.loads((tmp_path / "warehouse/status/badge.json").read_text())["color"] == color
+
+
 def test_a_refused_load_touches_nothing(spark, clean_feeds, tmp_path):
     root = tmp_path / "warehouse"
     loaded = queries.load_bronze(spark, clean_feeds, output_dir=str(root))

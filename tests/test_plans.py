@@ -6,6 +6,8 @@ import pytest
 
 from tests.support import executed_plan
 from tickstrata.catalog import named_queries
+from tickstrata.jobs import load, models
+from tickstrata.sinks.warehouse import Warehouse
 
 QUERIES = named_queries()
 
@@ -34,8 +36,18 @@ def test_bars_are_reduced_to_days_and_leaders_before_they_are_shuffled(plan_of):
 
 def test_a_response_is_parsed_once_and_in_the_jvm(plan_of):
     plan = plan_of("scan_fallback_quotes")
-    assert plan.count("from_json(StructField(body,ArrayType(StructType") == 1
-    assert "Python" not in plan
+    assert plan.count("from_json(StructField(body,") == 1
+    assert "Python" not in plan and "EqualTo(http_status,200)" in plan
+
+
+@pytest.mark.parametrize(("session", "passes"), [("spark", 1), ("strained", 2)])
+def test_gold_shuffles_all_bars_once_and_a_heavy_tickers_twice(request, data_dir, session, passes):
+    warehouse = Warehouse(request.getfixturevalue(session))
+    load.adopt_tables(warehouse, data_dir, "market_prices", "ticker_metadata")
+    plan = executed_plan(models.market_daily(warehouse))
+    assert len(re.findall(r"FileScan parquet \S*market_prices", plan)) == passes
+    # The rest move the company list, and the few rows that segments lend to their neighbours.
+    assert plan.count("Exchange hashpartitioning") <= (2 if passes == 1 else 6)
 
 
 @pytest.mark.parametrize(

@@ -6,10 +6,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, at
+from tests.support import assert_rows, at, tuples
+from tickstrata.functions.dates import month_of
 from tickstrata.literals import local_rows
+from tickstrata.sinks.files import Location
 from tickstrata.sinks.partitioned import PartitionedTable, by_period
-from tickstrata.sinks.scratch import CHECKPOINT_SETTING, materialize, shared_folder
+from tickstrata.sinks.scratch import CHECKPOINT_SETTING, materialize, scratch_scope, shared_folder
 from tickstrata.sinks.warehouse import GOLD, SILVER, TableUnavailable, Warehouse
 
 SCHEMA = "date TIMESTAMP_NTZ, value INT"
@@ -40,39 +42,82 @@ def test_a_view_stores_nothing_and_follows_its_table(spark, tmp_path):
     assert not list((tmp_path / SILVER).rglob("*.parquet"))
 
 
-def test_a_half_written_table_is_not_read(spark, tmp_path):
+def failing(rows):
+    return rows.where(F.assert_true(F.rand() < 0, "stopped").isNull())
+
+
+def test_a_failed_write_leaves_the_old_table_or_none(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
-    warehouse.replace_table(GOLD, "numbers", spark.range(5))
     with pytest.raises(Exception, match="stopped"):
-        failing = spark.range(5).where(F.assert_true(F.col("id") < 4, "stopped").isNull())
-        warehouse.replace_table(GOLD, "numbers", failing)
-    with pytest.raises(TableUnavailable, match="did not finish"):
+        warehouse.replace_table(GOLD, "numbers", failing(spark.range(5)))
+    with pytest.raises(TableUnavailable, match="not been built"):
         warehouse.table(GOLD, "numbers")
+    for size in (1, 2, 3):
+        warehouse.replace_table(GOLD, "numbers", spark.range(size))
+        with pytest.raises(Exception, match="stopped"):
+            warehouse.replace_table(GOLD, "numbers", failing(spark.range(5)))
+        for reader in (warehouse, Warehouse(spark, str(tmp_path), prefix="reader_")):
+            assert reader.table(GOLD, "numbers").count() == size
+
+
+def test_another_session_finds_a_view_and_follows_later_versions(spark, tmp_path):
+    warehouse, other = Warehouse(spark, str(tmp_path)), Warehouse(spark, str(tmp_path), "other_")
+    warehouse.replace_table(GOLD, "numbers", spark.range(5))
+    warehouse.publish_view(SILVER, "top", "SELECT max(id) AS top FROM {of}", of=(GOLD, "numbers"))
+    assert_rows(other.table(SILVER, "top"), [(4,)])
+    for size in (7, 9):
+        warehouse.replace_table(GOLD, "numbers", spark.range(size))
+    assert_rows(other.table(SILVER, "top"), [(8,)])
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, months):
-    january = set(Path(months.folder.path).glob("data/part=2020-01-01/*.parquet"))
+def test_the_latest_period_is_read_without_the_others(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    rows = local_rows(spark, [(JANUARY, 1), (LATE_FEBRUARY, 3), (FEBRUARY, 2), (None, 4)], SCHEMA)
+    stored = warehouse.replace_table(GOLD, "days", rows.coalesce(1), ["date"], month_of("date"))
+    assert stored.columns == rows.columns and stored.count() == 4
+    # Deliberately corrupted for the test: reading January would now fail.
+    [january] = tmp_path.rglob("*=2020-01-01/*.parquet")
+    january.write_bytes(b"not parquet")
+    assert tuples(warehouse.latest_period(GOLD, "days")) == [(FEBRUARY, 2), (LATE_FEBRUARY, 3)]
+
+
+def test_an_upsert_writes_only_the_partitions_it_touches_and_only_once(spark, months):
+    before = set(Path(months.folder.path).rglob("*.parquet"))
     months.upsert(local_rows(spark, [(FEBRUARY, 9)], SCHEMA), ["date"])
     assert_rows(months.read(), [(JANUARY, 1), (FEBRUARY, 9), (LATE_FEBRUARY, 3)])
-    assert january and all(file.exists() for file in january)
-    assert not list(Path(months.folder.path).glob("staged-*"))
+    [written] = set(Path(months.folder.path).rglob("*.parquet")) ^ before
+    assert "part=2020-02-01" in written.parts
 
 
-def test_a_partition_can_be_replaced_by_nothing(spark, months):
-    months.replace_partitions(["2020-02-01"], local_rows(spark, [], SCHEMA))
-    assert_rows(months.read(), [(JANUARY, 1)])
+def test_a_partition_can_be_replaced_by_nothing_and_filled_again(spark, months):
+    for rows in ([], [(FEBRUARY, 7)], [(FEBRUARY, 8)], [], [], [(FEBRUARY, 9)]):
+        months.replace_partitions(["2020-02-01"], local_rows(spark, rows, SCHEMA))
+        assert_rows(months.read(), [(JANUARY, 1), *rows])
 
 
-def test_a_stop_that_has_already_cleared_a_partition_loses_nothing(spark, months, monkeypatch):
-    def clear_and_stop(*_):
-        february = f"{months.folder.path}/data/part=2020-02-01"
-        local_rows(spark, [], SCHEMA).write.parquet(february, mode="overwrite")
-        raise InterruptedError
+def test_a_stop_during_the_write_or_the_switch_loses_nothing(spark, months, monkeypatch):
+    def cut_short(location, text, write_text=Location.write_text):
+        write_text(location, text[:10])
+        if text:
+            raise InterruptedError
 
+    changes, before = local_rows(spark, [(JANUARY, 8), (FEBRUARY, 9)], SCHEMA), tuples(months.read())
+    with pytest.raises(Exception, match="stopped"):
+        months.replace(failing(changes))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(PartitionedTable, "_overwrite", clear_and_stop)
-        months.upsert(local_rows(spark, [(FEBRUARY, 9)], SCHEMA), ["date"])
-    assert_rows(months.read(), [(JANUARY, 1), (FEBRUARY, 9), (LATE_FEBRUARY, 3)])
+        patch.setattr(Location, "write_text", cut_short)
+        months.upsert(changes, ["date"])
+    assert_rows(months.read(), before)
+    months.upsert(changes, ["date"])
+    assert_rows(months.read(), [(JANUARY, 8), (FEBRUARY, 9), (LATE_FEBRUARY, 3)])
+
+
+def test_a_scope_releases_its_own_scratch_copies_and_no_others(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope():
+        [inside, *_] = materialize(outside).inputFiles()
+        assert Location(spark, inside).exists()
+    assert not Location(spark, inside).exists() and outside.count() == 3
 
 
 def test_scratch_data_goes_to_the_shared_folder(spark):

@@ -1,6 +1,7 @@
 """Filling the bronze layer."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -41,9 +42,9 @@ class LoadOptions:
 def load_feeds(warehouse: Warehouse, data_dir: str, options: LoadOptions) -> None:
     """Replace both bronze tables with what has landed, or raise `LoadRefused` and touch neither.
 
-    Both feeds are validated first, so that new macro data never ends up beside old prices. A
-    ticker without a source is only skipped, but a missing series would silently empty a column
-    of the gold layer.
+    Both feeds are validated and written aside before either table is switched, so that a failure
+    does not leave new macro data beside old prices. A ticker without a source is only skipped,
+    but a missing series would silently empty a column of the gold layer.
     """
     spark, start_date = warehouse.spark, options.start_date
     macro, prices = run_together(
@@ -52,18 +53,20 @@ def load_feeds(warehouse: Warehouse, data_dir: str, options: LoadOptions) -> Non
         lambda: _checked_prices(extract_prices(spark, data_dir, start_date, options.whole_days)),
     )
 
-    def store(table: str, rows: DataFrame) -> None:
+    def stage(table: str, rows: DataFrame) -> Callable[[], DataFrame]:
         if options.screen:
             _quarantine_incomplete(warehouse, table, rows)
             rows = rows.where(_is_complete(table))
-        warehouse.replace_table(BRONZE, table, rows)
+        return warehouse.stage_table(BRONZE, table, rows)
 
-    run_together(
+    switches = run_together(
         spark,
-        partial(store, "macro_indicators", macro.readings),
-        partial(store, "market_prices", prices.bars.select(*BAR_COLUMNS)),
-        partial(warehouse.replace_table, AUDIT, "source_outcomes", prices.outcomes),
+        partial(stage, "macro_indicators", macro.readings),
+        partial(stage, "market_prices", prices.bars.select(*BAR_COLUMNS)),
+        partial(warehouse.stage_table, AUDIT, "source_outcomes", prices.outcomes),
     )
+    for switch in switches:
+        switch()
 
 
 def _checked_macro(extract: MacroExtract) -> MacroExtract:
@@ -120,8 +123,8 @@ def adopt_screened(warehouse: Warehouse, data_dir: str, table: str) -> None:
     """Use only the complete rows of a stored feed as bronze, and quarantine the others."""
     adopt_tables(warehouse, data_dir, table, layer=LANDING)
     _quarantine_incomplete(warehouse, table, warehouse.table(LANDING, table))
-    select = f"SELECT * FROM {warehouse.name(LANDING, table)} WHERE {_is_complete(table)}"
-    warehouse.publish_view(BRONZE, table, select)
+    select = f"SELECT * FROM {{landed}} WHERE {_is_complete(table)}"
+    warehouse.publish_view(BRONZE, table, select, landed=(LANDING, table))
 
 
 def _is_complete(table: str) -> str:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from tickstrata.functions.dates import month_of
 from tickstrata.plans import gold, silver
 from tickstrata.sinks.warehouse import BRONZE, GOLD, SILVER, Warehouse
 
@@ -14,31 +15,35 @@ CORRELATION = "gold_macro_market_correlation"
 
 def publish_silver_macro(warehouse: Warehouse) -> DataFrame:
     """The view of clean macro readings."""
-    select = silver.CLEAN_READINGS.format(bronze=warehouse.name(BRONZE, "macro_indicators"))
-    return warehouse.publish_view(SILVER, SILVER_MACRO, select)
+    bronze = (BRONZE, "macro_indicators")
+    return warehouse.publish_view(SILVER, SILVER_MACRO, silver.CLEAN_READINGS, bronze=bronze)
 
 
 def publish_silver_prices(warehouse: Warehouse) -> DataFrame:
     """The view of clean bars."""
-    select = silver.CLEAN_BARS.format(bronze=warehouse.name(BRONZE, "market_prices"))
-    return warehouse.publish_view(SILVER, SILVER_PRICES, select)
+    bronze = (BRONZE, "market_prices")
+    return warehouse.publish_view(SILVER, SILVER_PRICES, silver.CLEAN_BARS, bronze=bronze)
 
 
 def store_macro_wide(warehouse: Warehouse) -> DataFrame:
     """The wide macro table, from the silver readings."""
     timeline = gold.date_timeline(warehouse.table(BRONZE, "macro_indicators"))
     wide = gold.macro_wide(warehouse.table(SILVER, SILVER_MACRO), timeline)
-    return warehouse.replace_table(GOLD, MACRO_WIDE, wide)
+    return warehouse.replace_table(GOLD, MACRO_WIDE, wide, ["date"])
+
+
+def market_daily(warehouse: Warehouse) -> DataFrame:
+    """Returns and moving averages, from the silver bars and the company list."""
+    bronze = warehouse.table(BRONZE, "market_prices")
+    timeline = gold.ticker_timeline(bronze)
+    bars = silver.clean_bars_along(bronze, timeline, with_volume=True)
+    return gold.market_daily(bars, warehouse.table(BRONZE, "ticker_metadata"), timeline)
 
 
 def store_market_daily(warehouse: Warehouse) -> DataFrame:
-    """The table of returns and moving averages, from the silver bars and the company list."""
-    daily = gold.market_daily(
-        warehouse.table(SILVER, SILVER_PRICES),
-        warehouse.table(BRONZE, "ticker_metadata"),
-        gold.ticker_timeline(warehouse.table(BRONZE, "market_prices")),
-    )
-    return warehouse.replace_table(GOLD, MARKET_DAILY, daily)
+    """The table of `market_daily`, by month and in order, so that readers can skip most of it."""
+    daily, month = market_daily(warehouse), month_of("date")
+    return warehouse.replace_table(GOLD, MARKET_DAILY, daily, ["ticker", "date"], month)
 
 
 def store_correlation(warehouse: Warehouse) -> DataFrame:

@@ -25,11 +25,12 @@ def publish_dashboard(
     daily = warehouse.table(GOLD, models.MARKET_DAILY)
     wide = warehouse.table(GOLD, models.MACRO_WIDE)
     correlation = warehouse.table(GOLD, models.CORRELATION)
+    latest_month = warehouse.latest_period(GOLD, models.MARKET_DAILY)
     featured = silver.of_ticker(daily, ticker)
     datasets = {
         "report_price_trend": lambda: reports.price_trend(featured, gold.ticker_timeline(featured)),
         "report_macro_series": lambda: reports.macro_series(wide),
-        "report_latest_returns": lambda: reports.latest_returns(daily),
+        "report_latest_returns": lambda: reports.latest_returns(latest_month),
         "report_headline_stats": lambda: reports.headline_stats(correlation),
     }
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstrata.jobs import load, models, status
-from tickstrata.jobs.build import build_layers
+from tickstrata.jobs.build import build_layers, built_models
 from tickstrata.jobs.publish import publish_dashboard
 from tickstrata.jobs.refresh import refresh
 from tickstrata.literals import local_rows
@@ -58,7 +58,7 @@ def full_refresh_run(
         warehouse.table(BRONZE, "macro_indicators").agg(F.count("*").alias("macro_rows")),
         warehouse.table(BRONZE, "market_prices").agg(F.count("*").alias("price_rows")),
     ]
-    if warehouse.has_table(GOLD, models.CORRELATION):
+    if models.CORRELATION in built_models(warehouse):
         parts.append(warehouse.table(GOLD, models.CORRELATION))
     figures = {name: value for part in parts for name, value in part.first().asDict().items()}
     return local_rows(spark, [[figures.get(name) for name in report.columns]], REFRESH_REPORT)

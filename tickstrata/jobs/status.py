@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickstrata.functions.dates import format_utc_second, moment
 from tickstrata.jobs import models
-from tickstrata.jobs.build import RESULTS_FILE
+from tickstrata.jobs.build import RESULTS_FILE, built_models
 from tickstrata.literals import local_rows
 from tickstrata.sinks.warehouse import AUDIT, GOLD, Warehouse
 from tickstrata.sources import run_results
@@ -39,8 +39,8 @@ def own_run(warehouse: Warehouse, run_time: datetime) -> DataFrame:
 
 
 def stored_gold(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Those of the reported gold tables that have been built."""
-    built = (name for name in SIZE_COLUMNS if warehouse.has_table(GOLD, name))
+    """Those of the reported gold tables that the last build made."""
+    built = built_models(warehouse).intersection(SIZE_COLUMNS)
     return {name: warehouse.table(GOLD, name) for name in built}
 
 
@@ -58,12 +58,16 @@ def run_status(run: DataFrame, gold: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def write_status(warehouse: Warehouse, run: DataFrame, gold: Mapping[str, DataFrame]) -> DataFrame:
-    """Store one run's status, and replace the status and badge files with it."""
+    """Store one run's status, and replace the status and badge files with it.
+
+    Without a run nothing is known, and the files say so in place of what they said before.
+    """
     stored = warehouse.replace_table(AUDIT, "run_status", run_status(run, gold))
-    if row := stored.first():
-        status = {name: row[name] for name in ("last_run_utc", *run_results.COUNT_COLUMNS)}
-        status["row_counts"] = {name: row[column] for name, column in SIZE_COLUMNS.items()}
-        badge = {**BADGE_FIELDS, "message": row.message, "color": row.color}
-        for file, content in ((STATUS_FILE, status), (BADGE_FILE, badge)):
-            (warehouse.root / file).write_text(json.dumps(content, indent=2) + "\n")
+    row = stored.first()
+    known = row.asDict() if row else {"message": run_results.UNKNOWN, "color": UNHEALTHY_COLOR}
+    status = {name: known.get(name) for name in ("last_run_utc", *run_results.COUNT_COLUMNS)}
+    status["row_counts"] = {name: known.get(column) for name, column in SIZE_COLUMNS.items()}
+    badge = {**BADGE_FIELDS, "message": known["message"], "color": known["color"]}
+    for file, content in ((STATUS_FILE, status), (BADGE_FILE, badge)):
+        (warehouse.root / file).write_text(json.dumps(content, indent=2) + "\n")
     return stored

@@ -30,7 +30,7 @@ def ticker_timeline(prices: DataFrame) -> Timeline:
 def closes_in_order(prices: DataFrame) -> tuple[DataFrame, Timeline]:
     """The silver closes of these bronze rows, already laid out along their timeline."""
     timeline = ticker_timeline(prices)
-    return timeline.keep_highest(silver.priced_bars(prices), "close"), timeline
+    return silver.clean_bars_along(prices, timeline), timeline
 
 
 def date_timeline(rows: DataFrame) -> Timeline:
@@ -89,8 +89,7 @@ def companies(metadata: DataFrame) -> DataFrame:
 
 def market_daily(bars: DataFrame, metadata: DataFrame, timeline: Timeline) -> DataFrame:
     """Every clean bar with its company, sector, return and moving averages."""
-    daily = with_indicators(bars.select("date", "ticker", "close", "volume"), timeline)
-    return timeline.attach(daily, companies(metadata)).select(
+    return timeline.attach(with_indicators(bars, timeline), companies(metadata)).select(
         "date", "ticker", "company_name", "sector", "close", "volume", *INDICATOR_COLUMNS
     )
 

@@ -7,22 +7,25 @@ The models are SQL because the catalog keeps a view as text; the same text serve
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickstrata.functions.numbers import is_finite, is_positive
+from tickstrata.operators.timeline import Timeline
 
 # Of several bars for one date and ticker, the one that is highest in these columns survives.
 BAR_RANKING = ("close", "volume", "open", "high", "low")
 
 # NaN sorts above infinity in Spark, so a bound of infinity rules out both.
-CLEAN_READINGS = """
+HAS_VALUE = "value > double('-inf') AND value < double('inf')"
+HAS_PRICE = "close > 0 AND close < double('inf')"
+
+CLEAN_READINGS = f"""
     SELECT date, series, max(value) AS value
-    FROM {bronze}
-    WHERE value > double('-inf') AND value < double('inf')
+    FROM {{bronze}}
+    WHERE {HAS_VALUE}
     GROUP BY date, series
 """
 
 # All three maxima pick the same bar. They are separate so that a reader of only the close, or of
 # close and volume, neither scans nor shuffles the other prices.
-CLEAN_BARS = """
+CLEAN_BARS = f"""
     SELECT date, ticker, bar.open, bar.high, bar.low, close, volume
     FROM (
         SELECT
@@ -37,8 +40,8 @@ CLEAN_BARS = """
                 if(abs(high) < double('inf'), high, NULL) AS high,
                 if(abs(low) < double('inf'), low, NULL) AS low
             )) AS bar
-        FROM {bronze}
-        WHERE close > 0 AND close < double('inf')
+        FROM {{bronze}}
+        WHERE {HAS_PRICE}
         GROUP BY date, ticker
     )
 """
@@ -59,14 +62,23 @@ def clean_closes(bronze: DataFrame) -> DataFrame:
     return clean_bars(bronze).select("ticker", "date", "close")
 
 
+def clean_bars_along(bronze: DataFrame, timeline: Timeline, with_volume: bool = False) -> DataFrame:
+    """The clean bars' closes, and volumes if asked, laid out for windows along the timeline.
+
+    These are the rows of `clean_bars`, but repeats go in the shuffle and sort that the windows
+    need anyway, and not in one of their own.
+    """
+    return timeline.keep_highest(priced_bars(bronze), *BAR_RANKING[: 2 if with_volume else 1])
+
+
 def present_readings(bronze: DataFrame) -> DataFrame:
     """Drop missing readings; zero and negative ones are real."""
-    return bronze.where(is_finite("value"))
+    return bronze.where(HAS_VALUE)
 
 
 def priced_bars(bronze: DataFrame) -> DataFrame:
     """Drop bars without a positive close; the other prices are not checked."""
-    return bronze.where(is_positive("close"))
+    return bronze.where(HAS_PRICE)
 
 
 def of_ticker(bars: DataFrame, ticker: str) -> DataFrame:

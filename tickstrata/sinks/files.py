@@ -4,8 +4,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-COMPLETE_MARKER = "_COMPLETE"
-
 
 @dataclass(frozen=True)
 class Location:
@@ -42,14 +40,6 @@ class Location:
         finally:
             stream.close()
 
-    def mark_complete(self) -> None:
-        """Record that the write into this folder has finished."""
-        (self / COMPLETE_MARKER).write_text("")
-
-    def is_complete(self) -> bool:
-        """False for a folder that is absent or whose last write was interrupted."""
-        return (self / COMPLETE_MARKER).exists()
-
     def resolve(self):
         """The Hadoop file system and path behind this location."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)

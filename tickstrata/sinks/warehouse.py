@@ -1,12 +1,16 @@
-"""The layered warehouse: one catalog schema per layer, one Parquet folder per table."""
+"""The layered warehouse: one catalog schema per layer, one folder of versions per table."""
 
 import hashlib
+import json
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickstrata.sinks.files import Location
 from tickstrata.sinks.scratch import output_folder
+from tickstrata.sinks.versions import Version, Versions
 
 LANDING = "landing"
 BRONZE = "bronze"
@@ -17,6 +21,10 @@ MODELS = "models"
 AUDIT = "audit"
 QUARANTINE = "quarantine"
 
+PERIOD = "stored_period"
+# The catalog's comment on a stored table tells which of its versions is registered.
+VERSION_NOTE = "version "
+
 
 class TableUnavailable(LookupError):
     """The stage that makes a table has not run, or did not finish."""
@@ -41,50 +49,131 @@ class Warehouse:
         """The name under which SQL finds a table or view."""
         return f"{self.prefix}{layer}.{relation}"
 
-    def has_table(self, layer: str, relation: str) -> bool:
-        """Whether this warehouse has stored the table completely."""
-        return (self.root / layer / relation).is_complete()
-
     def table(self, layer: str, relation: str) -> DataFrame:
-        """Read a table or view by name, also a table that an earlier session wrote."""
-        name, folder = self.name(layer, relation), self.root / layer / relation
-        if folder.exists() and not folder.is_complete():
-            raise TableUnavailable(f"The last write of {name} did not finish; run its stage again.")
-        if self.spark.catalog.tableExists(name):
-            return self.spark.table(name)
-        if not folder.exists():
+        """Read a table or view by name, also one that another session wrote or has replaced."""
+        name, catalog = self.name(layer, relation), self.spark.catalog
+        known = catalog.getTable(name) if catalog.tableExists(name) else None
+        is_stored = not known or (known.description or "").startswith(VERSION_NOTE)
+        if is_stored and (version := self._versions(layer, relation).current()):
+            if not known or known.description != f"{VERSION_NOTE}{version.number}":
+                self._register_version(layer, relation, version)
+        elif definition := self._view_file(layer, relation).read_text():
+            select, sources = json.loads(definition)
+            for source in sources.values():
+                self.table(*source)
+            if not known:
+                self._create_view(layer, relation, select, sources)
+        elif not known:
             raise TableUnavailable(f"{name} has not been built in {self.root.path}.")
-        return self.register_table(layer, relation, folder.path)
+        return self.spark.table(name).drop(PERIOD)
+
+    def latest_period(self, layer: str, relation: str) -> DataFrame:
+        """The rows in the last period of a table that was stored by period; no other is read."""
+        self.table(layer, relation)
+        name = self.name(layer, relation)
+        period = F.substring_index("partition", "=", -1).try_cast("date")
+        [last] = self.spark.sql(f"SHOW PARTITIONS {name}").agg(F.max(period)).first()
+        return self.spark.table(name).where(F.col(PERIOD) == F.lit(last)).drop(PERIOD)
 
     def register_table(
         self, layer: str, relation: str, path: str, schema: StructType | None = None
     ) -> DataFrame:
         """Give existing Parquet files a name in a layer, without copying or owning them."""
-        self._create_schema(layer)
-        name = self.name(layer, relation)
+        self._make_room(layer, relation)
         file_system, location = Location(self.spark, path).resolve()
-        qualified = file_system.makeQualified(location).toString()
-        if self.spark.catalog.tableExists(name):
-            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"{name} exists and does not belong to this warehouse.")
-            self.spark.sql(f"DROP TABLE {name}")
+        name, qualified = self.name(layer, relation), file_system.makeQualified(location).toString()
         return self.spark.catalog.createTable(name, qualified, "parquet", schema)
 
-    def replace_table(self, layer: str, relation: str, rows: DataFrame) -> DataFrame:
-        """Replace a table wholesale and return it as stored."""
+    def replace_table(
+        self,
+        layer: str,
+        relation: str,
+        rows: DataFrame,
+        order: Sequence[str] = (),
+        period: Column | None = None,
+    ) -> DataFrame:
+        """Replace a table wholesale and return it as stored. If that fails, the old one stays.
+
+        Each file is sorted by ``order``. With ``period``, a date such as each row's month, the
+        table is partitioned by it; SQL sees that as one more column.
+        """
+        return self.stage_table(layer, relation, rows, order, period)()
+
+    def stage_table(
+        self,
+        layer: str,
+        relation: str,
+        rows: DataFrame,
+        order: Sequence[str] = (),
+        period: Column | None = None,
+    ) -> Callable[[], DataFrame]:
+        """Write a table's next version aside, and return the function that switches to it."""
+        versions, partitions = self._versions(layer, relation), []
+        if period is not None:
+            rows, partitions = rows.withColumn(PERIOD, period), [PERIOD]
+        if order:
+            rows = rows.sortWithinPartitions(*partitions, *order)
+        version = versions.next(schema=rows.schema.jsonValue())
+        folder = versions.folder / version.slot
+        writer = rows.write.option("partitionOverwriteMode", "STATIC")
+        writer.parquet(folder.path, mode="overwrite", partitionBy=partitions)
+
+        def switch() -> DataFrame:
+            versions.commit(version)
+            return self._register_version(layer, relation, version)
+
+        return switch
+
+    def publish_view(
+        self, layer: str, relation: str, select: str, **sources: tuple[str, str]
+    ) -> DataFrame:
+        """Create or replace a view, which stores no rows, and return it.
+
+        ``select`` has a ``{placeholder}`` for each of the ``sources``, a layer and a relation.
+        It is kept in the warehouse, so that a session without a metastore can find it too.
+        """
+        self._create_view(layer, relation, select, sources)
+        self._view_file(layer, relation).write_text(json.dumps([select, sources]))
+        return self.spark.table(self.name(layer, relation))
+
+    def _versions(self, layer: str, relation: str) -> Versions:
+        return Versions(self.root / layer / relation)
+
+    def _view_file(self, layer: str, relation: str) -> Location:
+        return self.root / layer / f"{relation}.view.json"
+
+    def _register_version(self, layer: str, relation: str, version: Version) -> DataFrame:
+        name, schema = self.name(layer, relation), StructType.fromJson(version.facts["schema"])
+        self._make_room(layer, relation)
+        partitioning = f"PARTITIONED BY ({PERIOD})" if PERIOD in schema.names else ""
+        self.spark.sql(
+            f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet {partitioning}"
+            f" LOCATION {_quoted(self.root / layer / relation / version.slot)}"
+            f" COMMENT '{VERSION_NOTE}{version.number}'"
+        )
+        if partitioning:
+            self.spark.catalog.recoverPartitions(name)
+        return self.spark.table(name).drop(PERIOD)
+
+    def _create_view(self, layer: str, relation: str, select: str, sources: dict) -> None:
         self._create_schema(layer)
-        name, folder = self.name(layer, relation), self.root / layer / relation
-        rows.write.saveAsTable(name, format="parquet", mode="overwrite", path=folder.path)
-        folder.mark_complete()
-        return self.spark.table(name)
+        names = {placeholder: self.name(*source) for placeholder, source in sources.items()}
+        statement = select.format(**names) if names else select
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(layer, relation)} AS {statement}")
 
-    def publish_view(self, layer: str, relation: str, select: str) -> DataFrame:
-        """Create or replace a view, which stores no rows, and return it."""
+    def _make_room(self, layer: str, relation: str) -> None:
         self._create_schema(layer)
         name = self.name(layer, relation)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {select}")
-        return self.spark.table(name)
+        if self.spark.catalog.tableExists(name):
+            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"{name} exists and does not belong to this warehouse.")
+            self.spark.catalog.refreshTable(name)
+            self.spark.sql(f"DROP TABLE {name}")
 
     def _create_schema(self, layer: str) -> None:
-        folder = (self.root / layer).path.replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.prefix}{layer} LOCATION '{folder}'")
+        folder = _quoted(self.root / layer)
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.prefix}{layer} LOCATION {folder}")
+
+
+def _quoted(folder: Location) -> str:
+    return "'" + folder.path.replace("\\", "\\\\").replace("'", "\\'") + "'"
