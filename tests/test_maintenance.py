@@ -14,6 +14,7 @@ from tickstrata.functions.dates import is_since
 from tickstrata.maintenance.incremental import IncrementalIndicators
 from tickstrata.maintenance.prices import CleanPrices, MonthlyBronze, export_sorted
 from tickstrata.sinks.files import Location
+from tickstrata.sinks.scratch import CHECKPOINT_SETTING
 from tickstrata.sources.tables import read_table
 
 
@@ -67,7 +68,7 @@ def test_updates_in_several_steps_and_with_a_stop_match_a_rebuild(spark, tmp_pat
     assert_same_table(indicators.table.read().drop("is_new"), defined(data_dir, "bar_indicators"))
 
 
-def test_distant_corrections_rewrite_only_the_months_that_they_reach(spark, tmp_path, folder):
+def test_distant_corrections_touch_only_the_months_that_they_reach(spark, tmp_path, folder):
     days = [datetime(2019, 1, 1) + timedelta(days=3 * step) for step in range(200)]
     late = datetime(2021, 2, 1)
     bars = [bar(day, "A", 1 + step % 11) for step, day in enumerate(days)]
@@ -77,10 +78,19 @@ def test_distant_corrections_rewrite_only_the_months_that_they_reach(spark, tmp_
 
     indicators = IncrementalIndicators(folder)
     indicators.build(prices, late)
-    between = set(Path(folder.path).glob("data/part=2019-1*/*.parquet"))
+    files = Path(folder.path).glob("data_a/part=2019-1[01]*/*/*.parquet")
+    between = {file: file.read_bytes() for file in files}
+    untouched = set(Path(folder.path).glob("data_a/part=2019-1*/*/*.parquet"))
+    scratch = set(Path(spark.conf.get(CHECKPOINT_SETTING)).glob("*"))
+    # Deliberately corrupted for the length of the update, which must not read these months.
+    for file in between:
+        file.write_bytes(b"not parquet")
     indicators.update(prices)
+    for file, content in between.items():
+        file.write_bytes(content)
+    assert set(Path(spark.conf.get(CHECKPOINT_SETTING)).glob("*")) == scratch
     assert_same_table(indicators.table.read().drop("is_new"), defined(data_dir, "bar_indicators"))
-    assert between and all(file.exists() for file in between)
+    assert between and set(Path(folder.path).glob("data_a/part=2019-1*/*/*.parquet")) == untouched
 
 
 def test_exported_files_are_sorted_and_do_not_overlap(spark, data_dir, tmp_path):

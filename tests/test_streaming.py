@@ -2,7 +2,7 @@
 
 import json
 import random
-from datetime import date
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -105,3 +105,19 @@ def test_a_response_without_recent_readings_still_shuts_out_older_ones(spark, tm
         payload = json.dumps([{"data": f"1/2/{year}", "valor": "1"}])
         data_dir = land(tmp_path / "data", macro_payloads=[(response_id, 1, LOADED, 200, payload)])
         assert job.catch_up(stream_table(spark, data_dir, "macro_payloads")).count() == n_rows
+
+
+def test_a_late_healthy_run_cuts_a_streak_and_no_history_is_rewritten(spark, tmp_path, folder):
+    def run(day, status):
+        results = json.dumps({"results": [{"unique_id": "test.a", "status": status}]})
+        return (day, "main", datetime(2020, 1, day), results)
+
+    job, logged = RunHealth(folder, Layout.parse("month:2")), set()
+    first = [run(2, "fail"), run(5, "fail"), run(6, "fail")]
+    for runs, streak in [(first, 3), ([run(3, "pass"), run(4, "fail")], 3), ([run(1, "fail")], 3)]:
+        data_dir = land(tmp_path / "data", run_results=runs)
+        badge = job.catch_up(stream_table(spark, data_dir, "run_results")).first()
+        assert (badge.unhealthy_streak, badge.last_run_id) == (streak, 6)
+        files = set(job.failures.read().inputFiles())
+        assert logged < files
+        logged = files

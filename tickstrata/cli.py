@@ -21,6 +21,7 @@ from tickstrata.sinks.warehouse import TableUnavailable, Warehouse
 from tickstrata.sources import raw_files
 from tickstrata.sources.run_results import FAIL
 from tickstrata.sources.tables import read_table
+from tickstrata.streaming.job import Layout
 
 log = logging.getLogger(__name__)
 
@@ -47,6 +48,7 @@ PARAMETER_TYPES = {
     float: {"type": float},
     date: {"type": date.fromisoformat},
     datetime: {"type": datetime.fromisoformat},
+    Layout | None: {"type": Layout.parse, "metavar": "PERIOD:BUCKETS"},
 }
 PLACE = ("--warehouse", "--schema-prefix")
 FEEDS = ("--data", "--start-date", "--whole-days", "--screen")

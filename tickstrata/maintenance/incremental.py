@@ -9,20 +9,23 @@ from tickstrata.functions.dates import is_since, month_of
 from tickstrata.plans import gold, history
 from tickstrata.sinks.files import Location
 from tickstrata.sinks.partitioned import PartitionedTable, by_period
-from tickstrata.sinks.scratch import materialize
+from tickstrata.sinks.scratch import materialize, persisted, scratch_scope
 
-KEY = ["ticker", "date"]
+KEY, MONTH = ["ticker", "date"], ["ticker", "month"]
+COUNTS = "ticker STRING, month DATE, n_bars BIGINT"
 SCHEMA = f"date TIMESTAMP_NTZ, ticker STRING, close DOUBLE, {gold.INDICATOR_SCHEMA}, is_new BOOLEAN"
 
 
 class IncrementalIndicators:
     """A stored indicator table, and a mark of how far it has read bronze by ``loaded_at``.
 
-    ``is_new`` is true for the bars that were added after the first build.
+    ``is_new`` is true for the bars that were added after the first build. A small table of bars
+    per ticker and month tells an update which months it needs, so it never reads the others.
     """
 
     def __init__(self, folder: Location):
         self.table = PartitionedTable(folder, SCHEMA, by_period("date"))
+        self._counts = PartitionedTable(folder / "counts", COUNTS, F.col("month").cast("string"))
         self._mark = folder / "loaded_until.txt"
 
     def build(self, prices: DataFrame, loaded_before: datetime) -> None:
@@ -31,6 +34,7 @@ class IncrementalIndicators:
         indicators = gold.with_indicators(*gold.closes_in_order(history.valid_bars(loaded)))
         self._mark.write_text("")
         self.table.replace(indicators.withColumn("is_new", F.lit(False)))
+        self._counts.replace(_bar_counts(self.table.read()))
         self._mark.write_text(loaded_before.isoformat())
 
     def update(self, prices: DataFrame) -> None:
@@ -43,22 +47,22 @@ class IncrementalIndicators:
         if mark := self._mark.read_text():
             arrivals = arrivals.where(is_since("loaded_at", datetime.fromisoformat(mark)))
         [newest] = arrivals.agg(F.max("loaded_at")).first()
-        if newest is not None:
-            self.table.upsert(materialize(self._changed_rows(arrivals)), KEY)
-            self._mark.write_text(newest.isoformat())
+        if newest is None:
+            return
+        with scratch_scope():
+            bars = materialize(self._with_neighbours(arrivals))
+            with persisted(_changed_rows(bars)) as changed:
+                self.table.upsert(changed, KEY)
+            arrived_in = arrivals.select("ticker", month_of("date").alias("month")).distinct()
+            self._counts.upsert(materialize(_bar_counts(bars).join(arrived_in, MONTH)), MONTH)
+        self._mark.write_text(newest.isoformat())
 
     def _stored_near(self, arrivals: DataFrame) -> DataFrame:
-        """Each ticker's stored months that lie within an average's length of an arrival.
-
-        They are found from bar counts per month, so the rest of the history is never shuffled.
-        """
+        """Each ticker's stored months that lie within an average's length of an arrival."""
         month = month_of("date").alias("month")
-        entries = self.table.read().select("ticker", month, F.lit(False).alias("arrived"))
-        months = (
-            entries.union(arrivals.select("ticker", month, F.lit(True)))
-            .groupBy("ticker", "month")
-            .agg(F.count_if(~F.col("arrived")).alias("n_bars"), F.max("arrived").alias("arrived"))
-        )
+        arrived_in = arrivals.select("ticker", month, F.lit(True).alias("arrived")).distinct()
+        counts = self._counts.read().join(arrived_in, "ticker", "left_semi")
+        months = counts.join(arrived_in, MONTH, "full").fillna({"n_bars": 0})
         forward = Window.partitionBy("ticker").orderBy("month")
         backward = forward.orderBy(F.desc("month"))
         start, end, arrived = F.col("end") - F.col("n_bars"), F.col("end"), F.col("arrived")
@@ -68,31 +72,37 @@ class IncrementalIndicators:
         )
         near = materialize(
             months.withColumn("end", F.sum("n_bars").over(forward))
-            .select("ticker", "month", bars_between.alias("bars_between"))
+            .select(*MONTH, bars_between.alias("bars_between"))
             .where(F.col("bars_between") < gold.INDICATOR_DEPTH)
         )
         stored = self.table.read(self.table.partitions_of(near.withColumnRenamed("month", "date")))
-        return stored.select("*", month).join(near, ["ticker", "month"], "left_semi")
+        return stored.select("*", month).join(near, MONTH, "left_semi")
 
-    def _changed_rows(self, arrivals: DataFrame) -> DataFrame:
-        """The bars that arrivals add or raise, and the later ones whose averages reach them."""
+    def _with_neighbours(self, arrivals: DataFrame) -> DataFrame:
+        """The bars of the months near the arrivals, with their new ``close`` and ``stored_close``."""
         old = self._stored_near(arrivals).withColumnRenamed("close", "stored_close")
         rows = old.unionByName(arrivals.select(*KEY, "close"), allowMissingColumns=True)
-        bars = materialize(
-            rows.groupBy(*KEY).agg(
-                F.greatest(F.max("close"), F.max("stored_close")).alias("close"),
-                F.max("stored_close").alias("stored_close"),
-                F.coalesce(F.max("is_new"), F.lit(True)).alias("is_new"),
-            )
-        )
-        changed = ~F.col("close").eqNullSafe(F.col("stored_close"))
-        recomputed = gold.ticker_timeline(bars).look_back(
-            bars,
-            gold.INDICATOR_DEPTH,
-            lambda window: {
-                **gold.indicators(window),
-                "affected": F.max(changed).over(window.rowsBetween(-gold.INDICATOR_DEPTH, 0)),
-            },
+        return rows.groupBy(*KEY).agg(
+            F.greatest(F.max("close"), F.max("stored_close")).alias("close"),
+            F.max("stored_close").alias("stored_close"),
+            F.coalesce(F.max("is_new"), F.lit(True)).alias("is_new"),
         )
-        affected = recomputed.where(F.col("affected"))
-        return affected.select(*KEY, "close", *gold.INDICATOR_COLUMNS, "is_new")
+
+
+def _bar_counts(bars: DataFrame) -> DataFrame:
+    return bars.groupBy("ticker", month_of("date").alias("month")).agg(F.count("*").alias("n_bars"))
+
+
+def _changed_rows(bars: DataFrame) -> DataFrame:
+    """The bars that were added or raised, and the later ones whose averages reach them."""
+    changed = ~F.col("close").eqNullSafe(F.col("stored_close"))
+    recomputed = gold.ticker_timeline(bars).look_back(
+        bars,
+        gold.INDICATOR_DEPTH,
+        lambda window: {
+            **gold.indicators(window),
+            "affected": F.max(changed).over(window.rowsBetween(-gold.INDICATOR_DEPTH, 0)),
+        },
+    )
+    affected = recomputed.where(F.col("affected"))
+    return affected.select(*KEY, "close", *gold.INDICATOR_COLUMNS, "is_new")

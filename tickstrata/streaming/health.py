@@ -1,32 +1,33 @@
 """Every deployment's health badge, kept current as results files land."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickstrata.operators.timeline import Running, Timeline
+from tickstrata.functions.dates import is_since
 from tickstrata.sinks.partitioned import PartitionedTable
+from tickstrata.sinks.scratch import materialize, persisted
 from tickstrata.sources import run_results
-from tickstrata.streaming.job import StreamJob, persisted
+from tickstrata.streaming.job import BatchLog, StreamJob
 
-RUNS = """
-    run_id BIGINT, deployment STRING, finished_at TIMESTAMP_NTZ, all_passed BOOLEAN, message STRING
-"""
-BADGES = """
-    deployment STRING, n_runs BIGINT, n_healthy BIGINT, last_run_id BIGINT,
-    last_run_at TIMESTAMP_NTZ, message STRING, unhealthy_streak BIGINT
+FAILURES = "deployment STRING, finished_at TIMESTAMP_NTZ, run_id BIGINT"
+PLACE = "STRUCT<finished_at: TIMESTAMP_NTZ, run_id: BIGINT>"
+BADGES = f"""
+    deployment STRING, n_runs BIGINT, n_healthy BIGINT, last_run {PLACE}, message STRING,
+    last_healthy {PLACE}, unhealthy_streak BIGINT, batch BIGINT
 """
 
 
 class RunHealth(StreamJob):
     """One badge per deployment, with its count of consecutive unhealthy runs.
 
-    A healthy run whose file is late cuts a streak at its own place in time. So each run's
-    verdict is stored, and badges are recomputed from the verdicts; no file is parsed twice.
+    A batch is added to the badges of its own deployments, which remember the batch so that a
+    replay is not counted twice. Unhealthy runs also go to a log. That is read only when a healthy
+    run's file is late and cuts a streak in the middle, and then only from that run's time on.
     """
 
     @property
-    def runs(self) -> PartitionedTable:
-        return self.table_by_key("runs", RUNS, "deployment")
+    def failures(self) -> BatchLog:
+        return BatchLog(self.folder / "failures", FAILURES)
 
     @property
     def badges(self) -> PartitionedTable:
@@ -37,24 +38,65 @@ class RunHealth(StreamJob):
         return verdicts.drop(*run_results.COUNT_COLUMNS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with persisted(batch) as verdicts:
-            touched = self.runs.partitions_of(verdicts)
-            self.runs.upsert(verdicts, ["run_id"])
-        self.badges.replace_partitions(touched, _badges(self.runs.read(touched)))
+        if not self.badges.read().where(F.col("batch") >= batch_id).isEmpty():
+            return
+        with persisted(batch) as runs:
+            failed = runs.where(~F.col("all_passed")).select("deployment", "finished_at", "run_id")
+            self.failures.append(failed, batch_id)
+            self.badges.merge(runs, lambda stored, new: self._advanced(stored, new, batch_id))
 
     def result(self) -> DataFrame:
-        return self.badges.read()
-
-
-def _badges(runs: DataFrame) -> DataFrame:
-    timeline = Timeline.measure(runs, ["deployment"], "finished_at").then_by("run_id")
-    marked = timeline.running(runs, recovered=Running(F.max, F.col("all_passed"), backward=True))
-    last = F.max(F.struct("finished_at", "run_id", "message"))
-    return marked.groupBy("deployment").agg(
-        F.count("*").alias("n_runs"),
-        F.count_if("all_passed").alias("n_healthy"),
-        last["run_id"].alias("last_run_id"),
-        last["finished_at"].alias("last_run_at"),
-        last["message"].alias("message"),
-        F.count_if(~F.col("recovered")).alias("unhealthy_streak"),
+        return self.badges.read().select(
+            "deployment",
+            "n_runs",
+            "n_healthy",
+            F.col("last_run.run_id").alias("last_run_id"),
+            F.col("last_run.finished_at").alias("last_run_at"),
+            "message",
+            "unhealthy_streak",
+        )
+
+    def _advanced(self, stored: DataFrame, runs: DataFrame, batch_id: int) -> DataFrame:
+        totals = materialize(_totals(stored, runs))
+        goes_on = F.col("last_healthy").eqNullSafe(F.col("before.last_healthy"))
+        is_cut = ~goes_on & (F.col("last_healthy") < F.col("before.last_run"))
+        [earliest_cut] = totals.where(is_cut).agg(F.min("last_healthy.finished_at")).first()
+        is_new = needed = F.col("batch") == batch_id
+        if earliest_cut:
+            needed |= is_since("finished_at", earliest_cut)
+        in_streak = F.col("last_healthy").isNull() | (_place() > F.col("last_healthy"))
+        counted = (
+            self.failures.read()
+            .where(needed)
+            .join(totals, "deployment")
+            .where((is_new | is_cut) & in_streak)
+            .groupBy("deployment")
+            .count()
+        )
+        carried = F.when(goes_on, F.col("before.unhealthy_streak"))
+        streak = F.zeroifnull(carried) + F.zeroifnull("count")
+        joined = totals.join(counted, "deployment", "left")
+        return joined.withColumns({"unhealthy_streak": streak, "batch": F.lit(batch_id)})
+
+
+def _place() -> Column:
+    return F.struct("finished_at", "run_id")
+
+
+def _totals(stored: DataFrame, runs: DataFrame) -> DataFrame:
+    """The badges with the runs added, all but their streaks, and what they held ``before``."""
+    earlier = stored.withColumn("before", F.struct("last_run", "last_healthy", "unhealthy_streak"))
+    arrived = runs.select(
+        "deployment",
+        F.lit(1).alias("n_runs"),
+        F.col("all_passed").cast("long").alias("n_healthy"),
+        _place().alias("last_run"),
+        "message",
+        F.when(F.col("all_passed"), _place()).alias("last_healthy"),
+    )
+    both = earlier.unionByName(arrived, allowMissingColumns=True)
+    return both.groupBy("deployment").agg(
+        *(F.sum(name).alias(name) for name in ("n_runs", "n_healthy")),
+        F.max_by("message", "last_run").alias("message"),
+        *(F.max(name).alias(name) for name in ("last_run", "last_healthy", "before")),
     )

@@ -3,22 +3,23 @@
 Prices are corrected weeks after the fact and no row may be dropped for being late, so there are
 no watermarks, and history lives in partitioned tables instead of an ever-growing state store.
 Every batch is merged with an operation that ignores order and repetition, such as "keep the
-highest". A batch that is replayed after a stop therefore changes nothing.
+highest", or is stored under its own number. A batch that is replayed after a stop therefore
+changes nothing.
 """
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickstrata.functions import ColumnOrName
+from tickstrata.literals import local_rows
 from tickstrata.session import shuffle_partitions
 from tickstrata.sinks.files import Location
 from tickstrata.sinks.partitioned import PartitionedTable, by_hash, by_period
+from tickstrata.sinks.scratch import scratch_scope
 
 # With this many shuffle partitions, a month of bars is too much to rewrite for one batch.
 LARGE_SESSION = 1000
@@ -34,6 +35,12 @@ class Layout:
     period: str = "month"
     buckets: int = 8
 
+    @classmethod
+    def parse(cls, text: str) -> "Layout":
+        """A layout written like ``day:64``."""
+        period, buckets = text.split(":")
+        return cls(period, int(buckets))
+
     @classmethod
     def sized_for(cls, spark: SparkSession) -> "Layout":
         """A layout that suits the amount of data that the session is sized for."""
@@ -41,6 +48,25 @@ class Layout:
         return cls("day" if tasks >= LARGE_SESSION else "month", max(cls.buckets, tasks // 8))
 
 
+@dataclass(frozen=True)
+class BatchLog:
+    """Rows that are only added to. Each ``batch`` has its own folder, which a replay overwrites."""
+
+    folder: Location
+    schema: str
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch's rows without touching any other's."""
+        rows.write.parquet((self.folder / f"batch={batch_id}").path, mode="overwrite")
+
+    def read(self) -> DataFrame:
+        """All rows, with their ``batch``; a filter on that skips the other folders."""
+        spark, schema = self.folder.spark, f"{self.schema}, batch BIGINT"
+        if not self.folder.exists():
+            return local_rows(spark, [], schema)
+        return spark.read.schema(schema).parquet(self.folder.path)
+
+
 class StreamJob(ABC):
     """A stream folded into stored tables. The tables and the checkpoint live in ``folder``.
 
@@ -84,7 +110,7 @@ class StreamJob(ABC):
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", (self.folder / "checkpoint").path)
-            .foreachBatch(self.apply)
+            .foreachBatch(self._apply_and_tidy)
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -94,15 +120,9 @@ class StreamJob(ABC):
         return self.result()
 
     def quarantine(self, rows: DataFrame, batch_id: int) -> None:
-        """Set rows aside in their batch's own folder, which a replay overwrites."""
-        folder = self.folder / "quarantine" / f"batch={batch_id}"
-        rows.write.parquet(folder.path, mode="overwrite")
-
-
-@contextmanager
-def persisted(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that one batch uses several times; lost partitions are computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+        """Set rows aside, batch by batch."""
+        BatchLog(self.folder / "quarantine", rows.schema.toDDL()).append(rows, batch_id)
+
+    def _apply_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            self.apply(batch, batch_id)

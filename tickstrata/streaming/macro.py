@@ -5,20 +5,23 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickstrata.operators.joins import lookup
+from tickstrata.operators.dedup import keep_highest
 from tickstrata.sinks.files import Location
 from tickstrata.sinks.partitioned import PartitionedTable
+from tickstrata.sinks.scratch import persisted
 from tickstrata.sources import macro_feed, responses
-from tickstrata.streaming.job import Layout, StreamJob, persisted
+from tickstrata.streaming.job import BatchLog, Layout, StreamJob
 
 READINGS = "date TIMESTAMP_NTZ, series STRING, value DOUBLE, response_id BIGINT"
+POINTERS = "series STRING, response_id BIGINT, batch BIGINT"
 
 
 class MacroIngest(StreamJob):
     """The bronze macro table, in which a newer usable response replaces a series' whole history.
 
-    A response with no reading since the start date must still shut out older ones. It is
-    stored as a single row without a date, which `result` leaves out.
+    Histories are appended to a log and never rewritten. A table with one row per series points to
+    the newest, so a batch costs only what it brings. A response with no reading since the start
+    date moves the pointer too, and so shuts out older ones.
     """
 
     def __init__(
@@ -29,8 +32,12 @@ class MacroIngest(StreamJob):
         self.start_date = start_date
 
     @property
-    def readings(self) -> PartitionedTable:
-        return self.table_by_key("readings", READINGS, "series")
+    def readings(self) -> BatchLog:
+        return BatchLog(self.folder / "readings", READINGS)
+
+    @property
+    def pointers(self) -> PartitionedTable:
+        return self.table_by_key("pointers", POINTERS, "series")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return macro_feed.judge_responses(stream)
@@ -39,16 +46,14 @@ class MacroIngest(StreamJob):
         with persisted(batch) as judged:
             self.quarantine(responses.unusable(judged), batch_id)
             histories = macro_feed.series_histories(judged, self.catalog, self.start_date)
-            self.readings.merge(histories.where(F.col("response_id").isNotNull()), _supersede)
+            self.readings.append(macro_feed.readings(histories, "series", "response_id"), batch_id)
+            served = histories.select("series", "response_id", F.lit(batch_id).alias("batch"))
+            self.pointers.merge(served.dropna(subset="response_id"), _newest)
 
     def result(self) -> DataFrame:
-        return self.readings.read().where(F.col("date").isNotNull())
+        current = self.readings.read().join(self.pointers.read(), ["series", "batch"], "left_semi")
+        return current.select("date", "series", "value", "response_id")
 
 
-def _supersede(stored: DataFrame, histories: DataFrame) -> DataFrame:
-    taken = stored.groupBy("series").agg(F.max("response_id").alias("taken"))
-    newer = histories.join(taken, "series", "left").where(
-        F.col("taken").isNull() | (F.col("response_id") > F.col("taken"))
-    )
-    kept = lookup(stored, newer.select("series"), "series", "left_anti")
-    return kept.unionByName(macro_feed.readings(newer, "series", "response_id", keep_empty=True))
+def _newest(stored: DataFrame, served: DataFrame) -> DataFrame:
+    return keep_highest(stored.unionByName(served), ["series"], ["response_id", "batch"])

@@ -12,8 +12,9 @@ from tickstrata.plans import gold, history
 from tickstrata.plans.silver import BAR_RANKING
 from tickstrata.settings import AVERAGE_LENGTHS, EXCHANGE_RATE
 from tickstrata.sinks.partitioned import PartitionedTable, by_period
+from tickstrata.sinks.scratch import persisted
 from tickstrata.sources.tables import SCHEMAS
-from tickstrata.streaming.job import StreamJob, persisted
+from tickstrata.streaming.job import StreamJob
 
 CLOSES = "date TIMESTAMP_NTZ, ticker STRING, close DOUBLE"
 

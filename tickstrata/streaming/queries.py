@@ -2,6 +2,7 @@
 
 Tables and checkpoints go to ``output_dir``, by default a new folder under
 ``spark.checkpoint.dir``. Called again with the same folder, a query takes only the new files.
+``layout`` says how finely the tables are partitioned; by default it follows the session's size.
 """
 
 from datetime import date
@@ -12,62 +13,68 @@ from tickstrata.settings import START_DATE
 from tickstrata.sinks.scratch import output_folder
 from tickstrata.sources.tables import read_table, stream_table
 from tickstrata.streaming import health, macro, prices
+from tickstrata.streaming.job import Layout
 
 
 def stream_macro_ingest(
-    spark: SparkSession, data_dir: str, start_date: date = START_DATE, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    start_date: date = START_DATE,
+    output_dir: str | None = None,
+    layout: Layout | None = None,
 ) -> DataFrame:
     """Ingest macro responses, each newer usable one replacing its series' bronze history."""
     catalog = read_table(spark, data_dir, "series_catalog")
-    job = macro.MacroIngest(output_folder(spark, output_dir) / "macro_ingest", catalog, start_date)
+    folder = output_folder(spark, output_dir) / "macro_ingest"
+    job = macro.MacroIngest(folder, catalog, start_date, layout)
     return job.catch_up(stream_table(spark, data_dir, "macro_payloads"))
 
 
 def stream_silver_prices(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, layout: Layout | None = None
 ) -> DataFrame:
     """A clean price table in which a later correction replaces the stored bar."""
-    job = prices.SilverPrices(output_folder(spark, output_dir) / "silver_prices")
+    job = prices.SilverPrices(output_folder(spark, output_dir) / "silver_prices", layout)
     return job.catch_up(stream_table(spark, data_dir, "market_prices"))
 
 
 def stream_latest_indicators(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, layout: Layout | None = None
 ) -> DataFrame:
     """Each ticker's latest close, return and moving averages, in whatever order bars arrive."""
-    job = prices.LatestIndicators(output_folder(spark, output_dir) / "latest_indicators")
+    job = prices.LatestIndicators(output_folder(spark, output_dir) / "latest_indicators", layout)
     return job.catch_up(stream_table(spark, data_dir, "market_prices"))
 
 
 def stream_weekly_closes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, layout: Layout | None = None
 ) -> DataFrame:
     """Each ticker's weekly range of closes by trading time, however late a bar arrives."""
-    job = prices.WeeklyCloses(output_folder(spark, output_dir) / "weekly_closes")
+    job = prices.WeeklyCloses(output_folder(spark, output_dir) / "weekly_closes", layout)
     return job.catch_up(stream_table(spark, data_dir, "market_prices"))
 
 
 def stream_load_monitor(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, layout: Layout | None = None
 ) -> DataFrame:
     """The price feed hour by hour: its volume, its invalid rows and its late deliveries."""
-    job = prices.LoadMonitor(output_folder(spark, output_dir) / "load_monitor")
+    job = prices.LoadMonitor(output_folder(spark, output_dir) / "load_monitor", layout)
     return job.catch_up(stream_table(spark, data_dir, "market_prices"))
 
 
 def stream_price_fx_join(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, layout: Layout | None = None
 ) -> DataFrame:
     """Each bar in dollars at its day's exchange rate, whichever of the two arrives first."""
-    job = prices.DollarPrices(output_folder(spark, output_dir) / "dollar_prices")
+    job = prices.DollarPrices(output_folder(spark, output_dir) / "dollar_prices", layout)
     bars = stream_table(spark, data_dir, "market_prices")
     readings = stream_table(spark, data_dir, "macro_indicators")
     return job.catch_up(job.events(bars, readings))
 
 
 def stream_run_health(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, layout: Layout | None = None
 ) -> DataFrame:
     """Every deployment's health badge and its count of consecutive unhealthy runs."""
-    job = health.RunHealth(output_folder(spark, output_dir) / "run_health")
+    job = health.RunHealth(output_folder(spark, output_dir) / "run_health", layout)
     return job.catch_up(stream_table(spark, data_dir, "run_results"))
