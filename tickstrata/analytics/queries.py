@@ -1,5 +1,7 @@
 """Named queries that analyse the price and macro histories."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +20,12 @@ from tickstrata.operators.ranges import trailing_range
 from tickstrata.operators.smoothing import with_exponential_averages
 from tickstrata.plans import gold, history
 from tickstrata.settings import AVERAGE_LENGTHS
+from tickstrata.sinks.scratch import materialize
 from tickstrata.sinks.warehouse import GOLD, Warehouse
 from tickstrata.sources.tables import read_table, read_tables
 
+log = logging.getLogger(__name__)
+
 
 def daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """One bar per ticker and calendar day, whatever times of day the sources stamped."""
@@ -30,7 +35,8 @@ def daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """One open, high, low, close and volume bar per ticker and month."""
     prices = read_table(spark, data_dir, "market_prices")
-    return resampling.bars_by_month(history.daily_bars(prices))
+    months = resampling.bars_by_month(history.daily_bars(prices))
+    return _with_integer_volume(months, "ticker", "month")
 
 
 def macro_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +122,8 @@ def capped_basket_weights(spark: SparkSession, data_dir: str, cap_multiple: floa
 def turnover_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traded shares and money by sector and month, with subtotals and a grand total."""
     prices, metadata = read_tables(spark, data_dir, "market_prices", "ticker_metadata")
-    return trading.turnover_totals(history.with_sector(trading.monthly_turnover(prices), metadata))
+    turnover = history.with_sector(trading.monthly_turnover(prices), metadata)
+    return _with_integer_volume(trading.turnover_totals(turnover), "level", "sector", "month")
 
 
 def approx_active_tickers(
@@ -204,3 +211,13 @@ def _sector_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _moves(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.exchange_moves(read_table(spark, data_dir, "macro_indicators"))
+
+
+def _with_integer_volume(totals: DataFrame, *keys: str) -> DataFrame:
+    """Narrow exact volumes to 64 bits. Those that do not fit become null, and are reported."""
+    totals, narrow = materialize(totals), F.col("volume").try_cast("long")
+    too_large = totals.where(F.col("volume").isNotNull() & narrow.isNull())
+    count, largest = too_large.agg(F.count("*"), F.max(F.struct("volume", *keys))).first()
+    if count:
+        log.warning("%d volume totals exceed 64 bits and are left null, such as %s", count, largest)
+    return totals.withColumn("volume", narrow)

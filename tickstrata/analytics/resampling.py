@@ -23,7 +23,10 @@ def bars_by_day(prices: DataFrame) -> DataFrame:
 
 
 def bars_by_month(daily_bars: DataFrame) -> DataFrame:
-    """One open, high, low, close and volume bar per ticker and month; nulls are skipped."""
+    """One open, high, low, close and volume bar per ticker and month; nulls are skipped.
+
+    The volume is a decimal, which stays exact beyond 64 bits.
+    """
     opened = F.when(F.col("open").isNotNull(), F.col("day"))
     return daily_bars.groupBy("ticker", month_of("day").alias("month")).agg(
         F.count("*").alias("n_days"),
@@ -31,7 +34,7 @@ def bars_by_month(daily_bars: DataFrame) -> DataFrame:
         F.max("high").alias("high"),
         F.min("low").alias("low"),
         F.max_by("close", "day").alias("close"),
-        F.try_sum("volume").alias("volume"),
+        F.sum(F.col("volume").cast("decimal(19, 0)")).alias("volume"),
     )
 
 

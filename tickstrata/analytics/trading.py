@@ -27,7 +27,7 @@ def monthly_turnover(prices: DataFrame) -> DataFrame:
 def turnover_totals(turnover: DataFrame) -> DataFrame:
     """Totals by ``sector`` and month, by each alone, and overall.
 
-    A whole market's volume can outgrow 64 bits; that one figure is then null.
+    A whole market's volume can outgrow 64 bits, so it is an exact decimal.
     """
     levels = F.lit(["sector_month", "sector", "month", "total"])
     return (
@@ -36,7 +36,7 @@ def turnover_totals(turnover: DataFrame) -> DataFrame:
             F.get(levels, F.grouping_id().cast("int")).alias("level"),
             F.count_distinct("ticker").alias("n_tickers"),
             F.sum("n_bars").alias("n_bars"),
-            F.sum("volume").try_cast("long").alias("volume"),
+            F.sum("volume").alias("volume"),
             F.sum("turnover").alias("turnover"),
         )
         .select("level", "sector", "month", "n_tickers", "n_bars", "volume", "turnover")
