@@ -23,7 +23,7 @@ from tickstrata.sinks.scratch import materialize
 
 GRID_SAMPLE = 2000
 ROWS_AT_ONCE = 256
-VALUES_AT_ONCE = 2**20
+VALUES_AT_ONCE = 2**18
 # Each step is a little more generous than the next, so that rounding cannot lose a pair.
 BUDGET_SLACK = 1e-9
 SEARCH_SLACK = 1e-5
@@ -149,11 +149,17 @@ class Subspaces:
         vectors, block = _matrix(payloads), group % 2**BLOCK_BITS
         points, norms = self.rotated(vectors), np.linalg.norm(vectors, axis=1)
         bounds, budgets = self.blocks(vectors.shape[1])
-        part = points[:, bounds[block] : bounds[block + 1]].astype(np.float32)
+        rough = points.astype(np.float32)
+        part = rough[:, bounds[block] : bounds[block + 1]].copy()
+        least_product = self.threshold - vectors.shape[1] * SEARCH_SLACK
         step = max(VALUES_AT_ONCE // vectors.shape[1], 1)
         for ones, others in _in_range(part, left_end, right_start, budgets[block] + SEARCH_SLACK):
             for first in range(0, len(ones), step):
                 one, other = ones[first : first + step], others[first : first + step]
+                likely = np.einsum("ij,ij->i", rough[one], rough[other]) >= least_product
+                if not likely.any():
+                    continue
+                one, other = one[likely], other[likely]
                 products = np.einsum("ij,ij->i", vectors[one], vectors[other])
                 linked = products / (norms[one] * norms[other]) >= self.threshold
                 one, other = one[linked], other[linked]
@@ -205,12 +211,33 @@ def _reached_cells(points: np.ndarray, cuts: list[np.ndarray], reach: float):
 
 
 def _in_range(points: np.ndarray, left_end: int, right_start: int, reach: float) -> Pairs:
-    """Pairs within a squared distance, by |x - y|^2 = |x|^2 - (2x, -1) . (y, |y|^2)."""
+    """Pairs within a squared distance, by |x - y|^2 = |x|^2 - (2x, -1) . (y, |y|^2).
+
+    The left side is cut into compact boxes, and each meets only the points that can reach it.
+    """
     squares = (points**2).sum(axis=1, keepdims=True)
     left, right = np.hstack([2 * points, -np.ones_like(squares)]), np.hstack([points, squares])
-    for first in range(0, left_end, ROWS_AT_ONCE):
-        rows, skipped = slice(first, min(first + ROWS_AT_ONCE, left_end)), max(right_start, first)
-        near = left[rows] @ right[skipped:].T >= squares[rows] - np.float32(reach)
-        one, other = np.divmod(np.flatnonzero(near), max(near.shape[1], 1))
-        one, other = one + first, other + skipped
-        yield one[one < other], other[one < other]
+    boxes = list(_boxes(points, np.arange(left_end)))
+    is_self_join = right_start < left_end
+    others = np.concatenate(boxes) if is_self_join else np.arange(right_start, len(points))
+    axes = points[others].T.copy()
+    for rows in boxes:
+        box = points[rows][:, :, None]
+        gaps = np.minimum(np.maximum(axes, box.min(axis=0)), box.max(axis=0)) - axes
+        nearby = others[np.einsum("ij,ij->j", gaps, gaps) <= reach]
+        near = left[rows] @ right[nearby].T >= squares[rows] - np.float32(reach)
+        one, other = np.divmod(np.flatnonzero(near), max(len(nearby), 1))
+        if is_self_join:
+            # The box's own rows come first among those nearby, and later boxes need not see them.
+            one, other = one[one < other], other[one < other]
+            others, axes = others[len(rows) :], axes[:, len(rows) :]
+        yield rows[one], nearby[other]
+
+
+def _boxes(points: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
+    if len(rows) > ROWS_AT_ONCE:
+        widest = points[rows].var(axis=0).argmax()
+        for half in np.array_split(rows[np.argsort(points[rows, widest])], 2):
+            yield from _boxes(points, half)
+    elif len(rows):
+        yield rows

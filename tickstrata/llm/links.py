@@ -43,7 +43,7 @@ def tally_in_tiles(members: DataFrame, nodes: DataFrame, compare: TileComparison
     every pair lies in exactly one tile.
 
     ``compare(group, payloads, left_end, right_start)`` yields the linked pairs of a tile as two
-    arrays of row numbers, with ``one < left_end``, ``other >= right_start`` and ``one < other``.
+    arrays of row numbers, each pair once, with ``one < left_end`` and ``other >= right_start``.
     """
     guest, hosts, guests = F.col("guest"), F.col("host_blocks"), F.col("guest_blocks")
     sizes = members.groupBy("group").agg(
