@@ -47,7 +47,7 @@ def test_the_tree_finds_the_tightest_fit(capacity, draws):
 def test_pieces_hold_exactly_the_tokenizers_ids(spark, name):
     texts = [None, "", " \n", "a " * 63, "a " * 64, prose(1, 40_000), "x" * 5000, prose(2), prose(2)]
     texts += ["It's ΟΔΟΣ e\N{COMBINING ACUTE ACCENT} \N{COMBINING TILDE}a\xa0b\x1cc 12 <|endoftext|> 😀"]
-    texts += ["a~ ~ b~c \xa0 ~~"]
+    texts += ["a~ ~ b~c \xa0 ~~ End. end, end it's! e.g., no?! 1a: a.. café. ."]
     ids = [0, 1, 2, 3, 4, 5, None, 7, 7, 9, 10]
     tokenizer = Tokenizer.from_file(str(vocabulary_path(name)))
     tokenizer.encode_special_tokens = True

@@ -7,10 +7,11 @@ random sample of the corpus, so this costs about one partly filled sequence per
 
 import math
 import os
+import string
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import compress, pairwise, product
 from pathlib import Path
 
 import numpy as np
@@ -26,6 +27,7 @@ from tickstrata.llm.token_cache import TokenCache
 ID_BYTES = 4
 WORDS_AT_ONCE = 128
 WORD_SEPARATOR = "~"
+SENTENCE_MARKS = ".,:;!?"
 SPACING_PROBE = " It's 2 words,  or\tmore.\r\n\n(Éa) 's 1 2\x0b\x0cend "
 
 
@@ -116,7 +118,7 @@ class DocumentEncoder:
     def __init__(self, definition: str, end_id: int, capacity: int):
         self.definition, self.end_id, self.capacity = definition, end_id, capacity
         self._tokenizer = self._cache = None
-        self._by_word = False
+        self._by_word, self._mark_ids = False, {}
 
     def pieces(self, texts: pa.Array) -> pa.Array:
         """Per text, its ids and the end mark, cut after every ``capacity`` of them."""
@@ -140,7 +142,23 @@ class DocumentEncoder:
         self._tokenizer.no_padding()
         whole, *words = self._tokenize([SPACING_PROBE, *SPACING_PROBE.split()])
         self._by_word = whole == b"".join(words)
-        self._cache = TokenCache(self._tokenize_words if self._by_word else self._tokenize)
+        self._cache = TokenCache(self._tokenize_new if self._by_word else self._tokenize)
+        if splitter := self._tokenizer.pre_tokenizer:
+            for letter, mark in product(string.ascii_lowercase, SENTENCE_MARKS):
+                units = [unit for unit, _ in splitter.pre_tokenize_str(letter + mark)]
+                if units == [letter, mark]:
+                    [self._mark_ids[letter + mark]] = self._tokenize([mark])
+
+    def _tokenize_new(self, words: list[str]) -> list[bytes]:
+        """A word that the tokenizer parts from its final mark is often known without that mark."""
+        marks = [self._mark_ids.get(word[-2:]) for word in words]
+        stems = [word[:-1] for word in compress(words, marks)]
+        of_plain = self._tokenize_words([word for word, mark in zip(words, marks) if not mark])
+        if not stems:
+            return list(of_plain)
+        encoded = self._cache.encode(pa.array(stems), np.arange(len(stems) + 1))
+        of_stems = iter(binary_array(*encoded).to_numpy(zero_copy_only=False))
+        return [next(of_stems) + mark if mark else next(of_plain) for mark in marks]
 
     def _tokenize(self, texts: list[str]) -> list[bytes]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)

@@ -40,10 +40,11 @@ class TokenCache:
         entries = np.minimum(self._slots[slots], self._count - 1)
         hits = pc.equal(self._pieces.take(entries), distinct).to_numpy(zero_copy_only=False)
 
-        new = coded.dictionary.filter(~hits)
+        # The hits are fetched first, because ``tokenize`` may use this cache itself.
+        known_ids, new = self._ids.take(entries[hits]), coded.dictionary.filter(~hits)
         worked_out = self._tokenize(new.to_numpy(zero_copy_only=False).tolist())
         new_ids = pa.array(list(worked_out), pa.large_binary())
-        ids = pa.concat_arrays([new_ids, self._ids.take(entries[hits])])
+        ids = pa.concat_arrays([new_ids, known_ids])
         places = np.where(hits, len(new) + np.cumsum(hits), np.cumsum(~hits)) - 1
         data, ends = raw_bytes(ids.take(places[coded.indices.to_numpy()]))
         self._remember(slots[~hits], new, new_ids)
