@@ -31,12 +31,12 @@ def filter_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of repeated rows, copies and near copies."""
+    """Of each group of repeated rows, copies and near copies, keep the row with the least id."""
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace plain and disguised identifiers by marks. Every row stays; a null text turns empty."""
+    """Replace plain and disguised identifiers by marks. All rows stay; null texts turn empty."""
     return _with_text(find_personal_data(docs), "masked_text")
 
 

@@ -140,13 +140,13 @@ class Subspaces:
                     {"group": groups, "node": rows["node"].take(owners), "guest": guests}
                 )
 
-    def linked_pairs(self, group: int, payloads: pa.Array, left_end: int, right_start: int) -> Pairs:
+    def linked_pairs(self, group: int, tile: pa.Array, left_end: int, right_start: int) -> Pairs:
         """Range-join a tile in its block, and verify the candidates in double precision.
 
         A pair that several blocks find belongs to the first of them, so the union of all blocks'
         candidates needs no shuffle.
         """
-        vectors, block = _matrix(payloads), group % 2**BLOCK_BITS
+        vectors, block = _matrix(tile), group % 2**BLOCK_BITS
         points, norms = self.rotated(vectors), np.linalg.norm(vectors, axis=1)
         bounds, budgets = self.blocks(vectors.shape[1])
         rough = points.astype(np.float32)

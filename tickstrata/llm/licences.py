@@ -149,7 +149,7 @@ def known_licences(spark: SparkSession) -> DataFrame:
 def _names(family: str, title: str, version: str) -> list[str]:
     names = [f"{family} {version}", f"the {family} {version} License"]
     if family.startswith("CC"):
-        return [*names, f"a {title} {version} License", f"a {title} {version} International License"]
+        return names + [f"a {title} {version} {scope} License" for scope in ("", "International")]
     for number in sorted({version, version.removesuffix(".0")}):
         names += [f"the {title}, version {number}", f"the {title} v{number}", f"{family}v{number}"]
     return names

@@ -135,7 +135,7 @@ class Page:
         return self._text_at(self._path_of[best]), self._path_name(best), False
 
     def _furniture(self, outline: Outline) -> list[bool]:
-        """A mark is overruled on a wrapper: it holds the main part, or the headline and most text."""
+        """What holds the main part, or the headline and most of the text, is never furniture."""
         chars, link_chars, n_links, n_blocks = ([0] * len(self.elements) for _ in range(4))
         for block in outline.blocks:
             chars[block.element] += len(block.text)

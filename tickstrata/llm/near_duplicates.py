@@ -86,8 +86,8 @@ def _text_classes(
     texts = docs.select(F.col(id_column).alias("id"), whole_text(text_column).alias("payload"))
     texts = texts.where(_has_words(text))
     nodes = materialize(
-        texts.select("id", digest(text).alias("key"), by_slices(sketch, "BINARY", text).alias("own"))
-        .groupBy("key", F.col("own").alias("sketch"))
+        texts.withColumns({"key": digest(text), "sketch": by_slices(sketch, "BINARY", text)})
+        .groupBy("key", "sketch")
         .agg(F.min("id").alias("least_id"), F.count("*").alias("weight"))
         .withColumn("node", F.monotonically_increasing_id())
     )

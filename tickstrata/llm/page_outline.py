@@ -76,7 +76,7 @@ class Block:
 
 
 class Outline:
-    """The block ``elements`` of a page in document order, the page itself first, and its ``blocks``.
+    """A page's block ``elements`` in document order, the page itself first, and its ``blocks``.
 
     Tags may be left open, closed twice or nested to any depth.
     """
@@ -164,7 +164,8 @@ def _describe(parent: int, tag: str, attributes: str) -> Element:
     if not attributes:
         return element
     values = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
-    classes = [c for c in values.get("class", "").split() if not c.startswith(PAGE_SPECIFIC_PREFIXES)]
+    classes = values.get("class", "").split()
+    classes = [name for name in classes if not name.startswith(PAGE_SPECIFIC_PREFIXES)]
     # The id of a heading is usually made from its words, and says nothing of its role.
     own_id = [] if tag in HEADINGS else values.get("id", "").split()
     names = {re.sub(r"[0-9/]+", "", name).strip("-_").lower() for name in classes or own_id}

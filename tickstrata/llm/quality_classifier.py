@@ -64,7 +64,9 @@ def fit_quality_model(
     return AttentionModel.fit(bags, examples["target"].to_numpy(), seed)
 
 
-def score_quality(docs: DataFrame, model: AttentionModel, *, text_column: str = "text") -> DataFrame:
+def score_quality(
+    docs: DataFrame, model: AttentionModel, *, text_column: str = "text"
+) -> DataFrame:
     """Add ``score``, the chance of label 1; ``predicted``, 1 from a score of 0.5 on; and
     ``attention``, the weight of each passage in text order, which shows what decided the score.
 

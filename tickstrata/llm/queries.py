@@ -1,4 +1,4 @@
-"""Each corpus operator on a whole table of a data folder, reduced to a compact, comparable report."""
+"""Each corpus operator on a whole table of a data folder, reduced to a compact report."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

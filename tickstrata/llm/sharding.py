@@ -67,7 +67,8 @@ def assign_shards(
     if n_shards < 1:
         raise ValueError("There must be at least one shard.")
     # The arrival number lets the range sort divide a large tie among its tasks.
-    packed = rows.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("arrival"))
+    arrival = F.monotonically_increasing_id().alias("arrival")
+    packed = rows.select(F.struct("*").alias("row"), arrival)
     numbered = with_position(packed, [*(F.col("row")[name] for name in order), "arrival"])
     permutation = Permutation(numbered.count(), seed)
 
