@@ -1,5 +1,6 @@
 """Token ids of recurring pieces of text, so that few are worked out twice."""
 
+import gc
 from collections.abc import Callable, Iterable
 
 import numpy as np
@@ -32,6 +33,9 @@ class TokenCache:
     def encode(self, pieces: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all pieces end to end, and ``bounds`` restated from pieces to ids."""
         if self._slots is None:
+            # A reused worker may hold an earlier job's cache in a reference cycle. Few Python
+            # objects are made here, so the collector would not get to it by itself.
+            gc.collect()
             self._slots = np.zeros(SLOTS_PER_ENTRY * self._max_entries, np.int32)
             self._pieces, self._ids = _Shelf(self._max_entries), _Shelf(self._max_entries)
         coded = pieces.dictionary_encode()
