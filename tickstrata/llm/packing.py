@@ -23,6 +23,7 @@ from tokenizers import Tokenizer
 from tickstrata.llm.batches import binary_array, by_slices, split_words
 from tickstrata.llm.columns import whole_text
 from tickstrata.llm.token_cache import TokenCache
+from tickstrata.session import shuffle_partitions
 
 ID_BYTES = 4
 WORDS_AT_ONCE = 128
@@ -56,9 +57,9 @@ def pack_documents(
     if capacity < 1:
         raise ValueError("A sequence must have room for a token.")
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    context, text = docs.sparkSession.sparkContext, whole_text(text_column)
     # A worker keeps a broadcast value from task to task, and with it the words that it has met.
-    encoder = docs.sparkSession.sparkContext.broadcast(DocumentEncoder(definition, end_id, capacity))
-    text = whole_text(text_column)
+    encoder = context.broadcast(DocumentEncoder(definition, end_id, capacity))
     cut = by_slices(lambda texts: encoder.value.pieces(texts), "ARRAY<BINARY>", text)
     pieces = docs.select(id_column, cut.alias("cut")).select(
         id_column, F.posexplode_outer("cut").alias("piece", "ids")
@@ -198,8 +199,8 @@ def _pack(pieces: DataFrame, identity: list[str], capacity: int, n_groups: int)
             yield placed.append_column("offset", pa.array(offsets))
 
     return (
-        pieces.withColumn("group", F.pmod(F.xxhash64(*identity), F.lit(n_groups)))
-        .repartition("group")
+        pieces.withColumn("group", F.pmod(F.xxhash64(*identity), F.lit(n_groups)).cast("int"))
+        .repartitionById(min(n_groups, shuffle_partitions(pieces.sparkSession)), "group")
         .sortWithinPartitions("group", F.desc("length"), *identity)
         .mapInArrow(place, f"{pieces.schema.toDDL()}, sequence_id BIGINT, offset BIGINT")
     )
