@@ -146,7 +146,7 @@ def test_a_restart_keeps_nothing_of_the_run_that_stopped(spark, clean_feeds, tmp
     assert row[6:] == (4, 21, 21, "21/21 tests passing")
 
 
-def test_a_gated_run_reports_the_same_in_a_used_folder_as_in_a_new_one(spark, clean_feeds, tmp_path):
+def test_a_gated_run_reports_alike_in_a_used_and_a_new_folder(spark, clean_feeds, tmp_path):
     def run(name):
         root = str(tmp_path / name)
         return queries.full_refresh_run(spark, clean_feeds, output_dir=root, gate=True).first()

@@ -101,7 +101,8 @@ def test_a_stop_during_the_write_or_the_switch_loses_nothing(spark, months, monk
         if text:
             raise InterruptedError
 
-    changes, before = local_rows(spark, [(JANUARY, 8), (FEBRUARY, 9)], SCHEMA), tuples(months.read())
+    changes = local_rows(spark, [(JANUARY, 8), (FEBRUARY, 9)], SCHEMA)
+    before = tuples(months.read())
     with pytest.raises(Exception, match="stopped"):
         months.replace(failing(changes))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):

@@ -55,7 +55,7 @@ def build_layers(
 
 
 def built_models(warehouse: Warehouse) -> set[str]:
-    """The models that the last build made. Those that it skipped still hold an earlier run's rows."""
+    """The models that the last build made. Skipped ones still hold an earlier run's rows."""
     text = (warehouse.root / RESULTS_FILE).read_text()
     results = json.loads(text)["results"] if text else []
     return {result["relation"] for result in results if result["status"] == SUCCESS}

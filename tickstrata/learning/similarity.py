@@ -90,7 +90,7 @@ def similar_pairs(
 
 
 def _signed(shapes: DataFrame, calendar: np.ndarray, bands: Bands, first: int) -> DataFrame:
-    """Each shape's ``sketch``, and its ``buckets`` in the round of bands that starts at ``first``."""
+    """Each shape's ``sketch``, and its ``buckets`` in the round of bands from ``first`` on."""
     matrices, codes, code_bits = as_matrices(calendar), bands.codes, bands.code_bits
     numbers = range(first, min(first + BANDS_PER_ROUND, bands.count))
 

@@ -79,7 +79,7 @@ class IncrementalIndicators:
         return stored.select("*", month).join(near, MONTH, "left_semi")
 
     def _with_neighbours(self, arrivals: DataFrame) -> DataFrame:
-        """The bars of the months near the arrivals, with their new ``close`` and ``stored_close``."""
+        """The bars of the months near the arrivals, with ``close`` and ``stored_close``."""
         old = self._stored_near(arrivals).withColumnRenamed("close", "stored_close")
         rows = old.unionByName(arrivals.select(*KEY, "close"), allowMissingColumns=True)
         return rows.groupBy(*KEY).agg(
