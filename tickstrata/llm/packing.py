@@ -57,10 +57,15 @@ def pack_documents(
     if capacity < 1:
         raise ValueError("A sequence must have room for a token.")
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    context, text = docs.sparkSession.sparkContext, whole_text(text_column)
-    # A worker keeps a broadcast value from task to task, and with it the words that it has met.
-    encoder = context.broadcast(DocumentEncoder(definition, end_id, capacity))
-    cut = by_slices(lambda texts: encoder.value.pieces(texts), "ARRAY<BINARY>", text)
+    # A worker keeps a broadcast value from task to task, and so the encoder that it puts there.
+    # The value itself is plain data, which executors can read without having this package.
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
+
+    def encode(texts: pa.Array) -> pa.Array:
+        encoder = DocumentEncoder(shared.value["definition"], end_id, capacity)
+        return shared.value.setdefault("encoder", encoder).pieces(texts)
+
+    cut = by_slices(encode, "ARRAY<BINARY>", whole_text(text_column))
     pieces = docs.select(id_column, cut.alias("cut")).select(
         id_column, F.posexplode_outer("cut").alias("piece", "ids")
     )
