@@ -2,6 +2,7 @@
 
 import json
 from datetime import date, datetime, timedelta
+from functools import partial
 
 import pytest
 
@@ -11,6 +12,7 @@ from tickstrata.analytics import resampling
 from tickstrata.maintenance.queries import macro_revision_history
 from tickstrata.plans import history
 from tickstrata.quality import queries as audits
+from tickstrata.sinks.warehouse import GOLD, Warehouse
 
 JANUARY, FEBRUARY = date(2020, 1, 1), date(2020, 2, 1)
 
@@ -27,6 +29,10 @@ def closes(ticker, values):
     return [bar(time(n), ticker, close) for n, close in enumerate(values) if close is not None]
 
 
+def series(name, values):
+    return [reading(time(n), name, value) for n, value in enumerate(values) if value is not None]
+
+
 @pytest.fixture
 def run(spark, tmp_path):
     def run_query(query, prices=(), **tables):
@@ -108,6 +114,42 @@ def test_the_index_compounds_the_mean_of_the_returns_that_exist(run):
     assert_rows(market.drop("sector"), expected)
 
 
+def test_a_position_follows_the_signal_of_the_close_before(spark, run, tmp_path):
+    prices = closes("A", [10, 20, 40, 20, None, 30, 15]) + closes("FLAT", [0.1] * 3)
+    prices += closes("NEW", [5])
+    rates = series("selic_daily", [None, None, 1.0, NAN, 2.0])
+    output = str(tmp_path / "warehouse")
+    backtest = partial(analytics.backtest_trend_signal, fast=1, slow=2, output_dir=output)
+    assert_rows(run(backtest, prices, macro_indicators=rates), [
+        ("A", 5, 3, 2, 2 * 0.5 * 1.02 * 0.5, 1.5, 1.01**2 * 1.02**2),
+        ("FLAT", 2, 0, 0, 1.01, 1.0, 1.01),
+    ])
+    stored = Warehouse(spark, output).table(GOLD, "trend_positions").where("ticker = 'A'")
+    assert_rows(stored.select("day", "invested", "strategy_growth"), [
+        (day(1), False, 1.0),
+        (day(2), True, 2.0),
+        (day(3), True, 1.0),
+        (day(5), False, 1.02),
+        (day(6), True, 0.51),
+    ])
+
+
+def test_an_event_falls_into_the_next_session_and_its_window_counts_the_markets(run):
+    # The sessions are days 1, 2, 5 and 6, with baskets of 0.5, 0.5, 0.25 and -0.25.
+    prices = closes("A", [1, 2, 3, None, None, 6, 6]) + closes("B", [4, 4, None, None, None, 2, 1])
+    rates = [reading(time(-1), "selic_daily", 9.0)]
+    rates += series("selic_daily", [1.0, 2.0, 2.0, 3.0, 2.5, 2.5, 2.50005, 7.0])
+    study = partial(analytics.rate_change_event_study, sessions=1)
+    assert_rows(run(study, prices, macro_indicators=rates), [
+        (day(1), "A", 1.0, 0, None, 0.5, 1, 0.0),
+        (day(1), "B", 1.0, 0, None, -0.5, 0, None),
+        (day(3), "A", 1.0, 1, 0.0, 0.75, 1, 0.25),
+        (day(3), "B", 1.0, 0, None, -0.75, 1, -0.25),
+        (day(4), "A", -0.5, 1, 0.0, 0.75, 1, 0.25),
+        (day(4), "B", -0.5, 0, None, -0.75, 1, -0.25),
+    ])
+
+
 def test_only_sessions_inside_a_history_are_missing(run):
     prices = closes("A", [1, 1, 1, None, 1, 1, 1]) + closes("B", [None, 1, 0, None, None, 1])
     assert_rows(run(audits.missing_sessions, prices), [("B", day(1), day(5), 2)])

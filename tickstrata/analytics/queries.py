@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstrata.analytics import (
+    backtest,
     baskets,
     cross_section,
+    events,
     exposure,
     resampling,
     risk,
@@ -90,10 +92,30 @@ def return_outliers(spark: SparkSession, data_dir: str, threshold: float = 10) -
 
 def excess_return_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticker and year, whether its returns beat the interest rate, relative to their risk."""
-    prices, macro = read_tables(spark, data_dir, "market_prices", "macro_indicators")
-    days = prices.select(day_of("date").alias("day"))
-    rates = risk.rates_in_force(history.daily_rates(macro), days)
-    return risk.sharpe_ratios(history.daily_returns(prices), rates)
+    return risk.sharpe_ratios(_returns(spark, data_dir), _interest_rates(spark, data_dir))
+
+
+def backtest_trend_signal(
+    spark: SparkSession,
+    data_dir: str,
+    fast: int = AVERAGE_LENGTHS[0],
+    slow: int = AVERAGE_LENGTHS[1],
+    output_dir: str | None = None,
+) -> DataFrame:
+    """What following each ticker's moving averages earned, against holding it and against cash."""
+    closes = history.daily_closes(read_table(spark, data_dir, "market_prices"))
+    positions = backtest.daily_positions(closes, _interest_rates(spark, data_dir), fast, slow)
+    warehouse = Warehouse(spark, output_dir)
+    stored = warehouse.replace_table(GOLD, "trend_positions", positions, ["ticker", "day"])
+    return backtest.outcomes(stored)
+
+
+def rate_change_event_study(
+    spark: SparkSession, data_dir: str, min_change: float = 0.0001, sessions: int = 5
+) -> DataFrame:
+    """How each ticker moved against the basket around every rise and cut of the interest rate."""
+    changes = events.rate_changes(read_table(spark, data_dir, "macro_indicators"), min_change)
+    return events.abnormal_returns(_returns(spark, data_dir), changes, sessions)
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,6 +231,12 @@ def _sector_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.with_sector(_returns(spark, data_dir), metadata)
 
 
+def _interest_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    prices, macro = read_tables(spark, data_dir, "market_prices", "macro_indicators")
+    days = prices.select(day_of("date").alias("day"))
+    return risk.rates_in_force(history.daily_rates(macro), days)
+
+
 def _moves(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.exchange_moves(read_table(spark, data_dir, "macro_indicators"))
 
