@@ -66,6 +66,18 @@ def connect(data_dir):
     return connection
 
 
+def files_in(folder):
+    """When each file below a folder was last written."""
+    return {file: file.stat().st_mtime_ns for file in folder.rglob("*") if file.is_file()}
+
+
+def replace_inputs(connection, **selects):
+    """Put the results of these statements in the place of the named input tables."""
+    for name, select in selects.items():
+        connection.execute(f"CREATE TABLE new_{name} AS {select}")
+        connection.execute(f"CREATE OR REPLACE VIEW {name} AS FROM new_{name}")
+
+
 def defined(data_dir, name):
     """The result of a SQL definition, as an Arrow table."""
     return connect(data_dir).sql(definition(name)).to_arrow_table()
@@ -100,6 +112,13 @@ def executed_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def scanned_files(rows):
+    """How many files a query of one scan and no shuffle opens."""
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numFiles").value()
+
+
 def _roughly(value):
     return pytest.approx(value, rel=1e-9, abs=1e-12) if isinstance(value, float) else value
 

@@ -5,10 +5,11 @@ from datetime import date
 
 import pytest
 
-from tests.support import LOADED, assert_rows, connect, land, tuples
+from tests.support import LOADED, assert_rows, connect, files_in, land, replace_inputs, tuples
 from tickstrata import cli
 from tickstrata.definitions import definition
 from tickstrata.jobs import load, models, queries
+from tickstrata.sinks.releases import Releases
 from tickstrata.sinks.warehouse import BRONZE, DASHBOARD, GOLD, QUARANTINE, Warehouse
 from tickstrata.sources.queries import extract_macro_series, extract_market_prices
 
@@ -41,16 +42,6 @@ def clean_feeds(spark, tmp_path):
     )
 
 
-def files_in(folder):
-    return {file: file.stat().st_mtime_ns for file in folder.rglob("*") if file.is_file()}
-
-
-def replace_inputs(connection, **selects):
-    for name, select in selects.items():
-        connection.execute(f"CREATE TABLE new_{name} AS {select}")
-        connection.execute(f"CREATE OR REPLACE VIEW {name} AS FROM new_{name}")
-
-
 def test_a_full_refresh_equals_its_stages_defined_one_by_one(spark, data_dir):
     database = connect(data_dir)
     refused = database.sql(definition("load_bronze")).fetchall()[0][1] == "refused"
@@ -232,6 +223,21 @@ def test_delivered_files_are_gathered_into_tables_that_load(spark, tmp_path):
     assert_rows(companies, [("list.csv", "007", "Alpha", "Energy")])
 
 
+def test_a_release_that_fails_a_check_needs_forcing_and_can_be_undone(spark, clean_feeds, tmp_path):
+    root = str(tmp_path / "releases")
+    release = ["release", "--warehouse", root, "--data", clean_feeds]
+
+    def bronze_bars():
+        return Releases(spark, root).current().table(BRONZE, "market_prices").count()
+
+    assert cli.main(release) == cli.DONE and bronze_bars() == 8
+    land(clean_feeds, primary_bars=[raw_bar(9, None)])
+    assert cli.main(release) == cli.CHECKS_FAILED and bronze_bars() == 8
+    assert cli.main([*release, "--report-only"]) == cli.DONE and bronze_bars() == 9
+    assert cli.main(["roll-back", "--warehouse", root]) == cli.DONE and bronze_bars() == 8
+    assert cli.main(["roll-back", "--warehouse", root]) == cli.INPUT_MISSING
+
+
 def test_a_named_query_is_written_from_the_command_line(spark, clean_feeds, tmp_path):
     output = str(tmp_path / "result")
     options = ["--data", clean_feeds, "--output", output, "--start-date", "2019-01-06"]

@@ -14,9 +14,12 @@ from tickstrata.jobs import load, status
 from tickstrata.jobs.build import build_layers
 from tickstrata.jobs.publish import publish_dashboard
 from tickstrata.jobs.refresh import refresh
+from tickstrata.jobs.release import ReleaseRejected, release_feeds
+from tickstrata.maintenance import compaction
 from tickstrata.quality.suite import declared_checks
 from tickstrata.session import start_session
 from tickstrata.settings import FEATURED_TICKER, START_DATE
+from tickstrata.sinks.releases import Releases
 from tickstrata.sinks.warehouse import TableUnavailable, Warehouse
 from tickstrata.sources import raw_files
 from tickstrata.sources.run_results import FAIL
@@ -40,6 +43,7 @@ OPTIONS = {
     "--report-only": {"action": "store_true", "help": "let no failed check stop the build"},
     "--run-time": {"type": datetime.fromisoformat, "help": "time to record, in UTC; now if absent"},
     "--ticker": {"default": FEATURED_TICKER, "help": "ticker of the dashboard's main chart"},
+    "--file-bytes": {"type": int, "default": compaction.TARGET_FILE_BYTES, "help": "target size"},
     "--output": {"help": "new folder to write the result to as Parquet, instead of showing it"},
 }
 PARAMETER_TYPES = {
@@ -64,6 +68,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     except (load.LoadRefused, TableUnavailable) as reason:
         log.error("Cannot %s: %s", arguments.command, reason)
         return INPUT_MISSING
+    except (ReleaseRejected, compaction.RowsChanged) as reason:
+        log.error("Cannot %s: %s", arguments.command, reason)
+        return CHECKS_FAILED
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -83,6 +90,9 @@ def _parser() -> argparse.ArgumentParser:
     add("publish", _publish, *PLACE, "--run-time", "--ticker")
     add("status", _status, *PLACE, "--run-time")
     add("refresh", _refresh, *PLACE, *FEEDS, "--report-only", "--run-time", "--ticker")
+    add("release", _release, *PLACE, *FEEDS, "--report-only")
+    add("roll-back", _roll_back, *PLACE)
+    add("compact", _compact, *PLACE, "--file-bytes")
     _add_queries(add("query", _query))
     return parser
 
@@ -155,6 +165,30 @@ def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return DONE if run.first().all_passed or arguments.report_only else CHECKS_FAILED
 
 
+def _release(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Load and build a new release, and make it current once it is complete."""
+    releases, options = _releases(spark, arguments), _load_options(arguments)
+    release = release_feeds(releases, arguments.data, options, gate=not arguments.report_only)
+    log.info("The current release is %s", release.root.path)
+    return DONE
+
+
+def _roll_back(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Return to the release before the current one."""
+    log.info("The current release is %s", _releases(spark, arguments).roll_back().root.path)
+    return DONE
+
+
+def _compact(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Rewrite the gold prices into a few ordered files per month."""
+    warehouse = _warehouse(spark, arguments)
+    if compaction.compact_market_daily(warehouse, arguments.file_bytes):
+        compaction.monthly_layout(warehouse).sort(F.desc("month")).show(truncate=False)
+    else:
+        log.info("The gold prices are compact already.")
+    return DONE
+
+
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Run a named query; its own help lists them."""
     parameters = {name: getattr(arguments, name) for name in arguments.parameters}
@@ -170,6 +204,10 @@ def _warehouse(spark: SparkSession, arguments: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, arguments.warehouse, arguments.schema_prefix)
 
 
+def _releases(spark: SparkSession, arguments: argparse.Namespace) -> Releases:
+    return Releases(spark, arguments.warehouse, arguments.schema_prefix)
+
+
 def _load_options(arguments: argparse.Namespace) -> load.LoadOptions:
     return load.LoadOptions(arguments.start_date, arguments.whole_days, arguments.screen)
 

@@ -1,12 +1,11 @@
 """Filling the bronze layer."""
 
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,7 +13,7 @@ from tickstrata.operators.reshape import union_all
 from tickstrata.quality.suite import REQUIRED_COLUMNS
 from tickstrata.session import run_together
 from tickstrata.settings import START_DATE
-from tickstrata.sinks.warehouse import AUDIT, BRONZE, LANDING, QUARANTINE, Warehouse
+from tickstrata.sinks.warehouse import AUDIT, BRONZE, LANDING, QUARANTINE, TableFiles, Warehouse
 from tickstrata.sources import company_files, failover
 from tickstrata.sources.extract import MacroExtract, PriceExtract, extract_macro, extract_prices
 from tickstrata.sources.tables import BAR_COLUMNS, SCHEMAS, table_path
@@ -46,27 +45,35 @@ def load_feeds(warehouse: Warehouse, data_dir: str, options: LoadOptions) -> Non
     does not leave new macro data beside old prices. A ticker without a source is only skipped,
     but a missing series would silently empty a column of the gold layer.
     """
-    spark, start_date = warehouse.spark, options.start_date
-    macro, prices = run_together(
-        spark,
-        lambda: _checked_macro(extract_macro(spark, data_dir, start_date)),
-        lambda: _checked_prices(extract_prices(spark, data_dir, start_date, options.whole_days)),
-    )
+    macro, prices = checked_feeds(warehouse.spark, data_dir, options)
 
-    def stage(table: str, rows: DataFrame) -> Callable[[], DataFrame]:
+    def stage(table: str, rows: DataFrame) -> TableFiles:
         if options.screen:
             _quarantine_incomplete(warehouse, table, rows)
             rows = rows.where(_is_complete(table))
         return warehouse.stage_table(BRONZE, table, rows)
 
-    switches = run_together(
-        spark,
+    staged = run_together(
+        warehouse.spark,
         partial(stage, "macro_indicators", macro.readings),
         partial(stage, "market_prices", prices.bars.select(*BAR_COLUMNS)),
         partial(warehouse.stage_table, AUDIT, "source_outcomes", prices.outcomes),
     )
-    for switch in switches:
-        switch()
+    for table in staged:
+        warehouse.switch_to(table)
+
+
+def checked_feeds(
+    spark: SparkSession, data_dir: str, options: LoadOptions
+) -> tuple[MacroExtract, PriceExtract]:
+    """Extract both feeds, or raise `LoadRefused` if they are too incomplete to be loaded."""
+    start_date = options.start_date
+    macro, prices = run_together(
+        spark,
+        lambda: _checked_macro(extract_macro(spark, data_dir, start_date)),
+        lambda: _checked_prices(extract_prices(spark, data_dir, start_date, options.whole_days)),
+    )
+    return macro, prices
 
 
 def _checked_macro(extract: MacroExtract) -> MacroExtract:

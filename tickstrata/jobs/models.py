@@ -1,8 +1,10 @@
 """Storing each model in a warehouse: silver as views, gold as tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
-from tickstrata.functions.dates import month_of
+from tickstrata.functions.dates import day_of, month_of
 from tickstrata.plans import gold, silver
 from tickstrata.sinks.warehouse import BRONZE, GOLD, SILVER, Warehouse
 
@@ -46,6 +48,11 @@ def store_market_daily(warehouse: Warehouse) -> DataFrame:
     return warehouse.replace_table(GOLD, MARKET_DAILY, daily, ["ticker", "date"], month)
 
 
+def market_daily_on(warehouse: Warehouse, day: date) -> DataFrame:
+    """The stored gold prices of one calendar day; only its month's files are opened."""
+    return warehouse.period(GOLD, MARKET_DAILY, day.replace(day=1)).where(day_of("date") == day)
+
+
 def store_correlation(warehouse: Warehouse) -> DataFrame:
     """The one-row correlation table, from the other two gold tables."""
     daily, wide = warehouse.table(GOLD, MARKET_DAILY), warehouse.table(GOLD, MACRO_WIDE)

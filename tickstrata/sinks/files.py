@@ -20,6 +20,11 @@ class Location:
         file_system, path = self.resolve()
         return file_system.exists(path)
 
+    def size(self) -> int:
+        """The bytes in a file, or in all the files below a folder."""
+        file_system, path = self.resolve()
+        return file_system.getContentSummary(path).getLength()
+
     def read_text(self) -> str | None:
         """The content of a small file, or None if there is no such file."""
         file_system, path = self.resolve()

@@ -2,12 +2,15 @@
 
 import hashlib
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickstrata.functions import ColumnOrName
 from tickstrata.sinks.files import Location
 from tickstrata.sinks.scratch import output_folder
 from tickstrata.sinks.versions import Version, Versions
@@ -30,6 +33,21 @@ class TableUnavailable(LookupError):
     """The stage that makes a table has not run, or did not finish."""
 
 
+@dataclass(frozen=True)
+class TableFiles:
+    """One version of a table as it lies in its folder, whether or not it is in use."""
+
+    layer: str
+    relation: str
+    version: Version
+    folder: Location
+
+    def read(self) -> DataFrame:
+        """Its rows, with their period if they are stored by one."""
+        schema = StructType.fromJson(self.version.facts["schema"])
+        return self.folder.spark.read.schema(schema).parquet(self.folder.path)
+
+
 class Warehouse:
     """Tables and views under one root folder.
 
@@ -67,13 +85,26 @@ class Warehouse:
             raise TableUnavailable(f"{name} has not been built in {self.root.path}.")
         return self.spark.table(name).drop(PERIOD)
 
+    def files(self, layer: str, relation: str) -> TableFiles:
+        """The current version of a table that this warehouse wrote."""
+        versions = self._versions(layer, relation)
+        if (version := versions.current()) is None:
+            raise TableUnavailable(f"{layer}.{relation} is not stored in {self.root.path}.")
+        return TableFiles(layer, relation, version, versions.folder / version.slot)
+
+    def period(self, layer: str, relation: str, start: date | None) -> DataFrame:
+        """The rows in one period of a table that was stored by period; no other is read."""
+        self.table(layer, relation)
+        rows = self.spark.table(self.name(layer, relation))
+        return rows.where(F.col(PERIOD) == F.lit(start)).drop(PERIOD)
+
     def latest_period(self, layer: str, relation: str) -> DataFrame:
         """The rows in the last period of a table that was stored by period; no other is read."""
         self.table(layer, relation)
         name = self.name(layer, relation)
         period = F.substring_index("partition", "=", -1).try_cast("date")
         [last] = self.spark.sql(f"SHOW PARTITIONS {name}").agg(F.max(period)).first()
-        return self.spark.table(name).where(F.col(PERIOD) == F.lit(last)).drop(PERIOD)
+        return self.period(layer, relation, last)
 
     def register_table(
         self, layer: str, relation: str, path: str, schema: StructType | None = None
@@ -89,7 +120,7 @@ class Warehouse:
         layer: str,
         relation: str,
         rows: DataFrame,
-        order: Sequence[str] = (),
+        order: Sequence[ColumnOrName] = (),
         period: Column | None = None,
     ) -> DataFrame:
         """Replace a table wholesale and return it as stored. If that fails, the old one stays.
@@ -97,32 +128,33 @@ class Warehouse:
         Each file is sorted by ``order``. With ``period``, a date such as each row's month, the
         table is partitioned by it; SQL sees that as one more column.
         """
-        return self.stage_table(layer, relation, rows, order, period)()
+        return self.switch_to(self.stage_table(layer, relation, rows, order, period))
 
     def stage_table(
         self,
         layer: str,
         relation: str,
         rows: DataFrame,
-        order: Sequence[str] = (),
+        order: Sequence[ColumnOrName] = (),
         period: Column | None = None,
-    ) -> Callable[[], DataFrame]:
-        """Write a table's next version aside, and return the function that switches to it."""
+        **facts,
+    ) -> TableFiles:
+        """Write a table's next version aside, with any ``facts`` to be recorded about it."""
         versions, partitions = self._versions(layer, relation), []
         if period is not None:
             rows, partitions = rows.withColumn(PERIOD, period), [PERIOD]
         if order:
             rows = rows.sortWithinPartitions(*partitions, *order)
-        version = versions.next(schema=rows.schema.jsonValue())
+        version = versions.next(schema=rows.schema.jsonValue(), **facts)
         folder = versions.folder / version.slot
         writer = rows.write.option("partitionOverwriteMode", "STATIC")
         writer.parquet(folder.path, mode="overwrite", partitionBy=partitions)
+        return TableFiles(layer, relation, version, folder)
 
-        def switch() -> DataFrame:
-            versions.commit(version)
-            return self._register_version(layer, relation, version)
-
-        return switch
+    def switch_to(self, staged: TableFiles) -> DataFrame:
+        """Put a staged version in use, and return the table."""
+        self._versions(staged.layer, staged.relation).commit(staged.version)
+        return self._register_version(staged.layer, staged.relation, staged.version)
 
     def publish_view(
         self, layer: str, relation: str, select: str, **sources: tuple[str, str]
