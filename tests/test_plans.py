@@ -34,6 +34,12 @@ def test_bars_are_reduced_to_days_and_leaders_before_they_are_shuffled(plan_of):
     assert plan.count("FileScan") == 1
 
 
+def test_an_event_study_never_shuffles_the_returns_for_a_join(plan_of):
+    plan = plan_of("rate_change_event_study")
+    assert re.search(r"BroadcastHashJoin \[day#.*Inner", plan)
+    assert not re.search(r"(SortMerge|ShuffledHash)Join.*Inner|Cartesian|NestedLoop", plan)
+
+
 def test_a_response_is_parsed_once_and_in_the_jvm(plan_of):
     plan = plan_of("scan_fallback_quotes")
     assert plan.count("from_json(StructField(body,") == 1

@@ -1,20 +1,21 @@
 """Analytics and audits on small histories whose answers were worked out by hand."""
 
 import json
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from functools import partial
+from itertools import accumulate
 
 import pytest
 
-from tests.support import NAN, assert_rows, bar, land, reading, table
+from tests.support import LOADED, NAN, assert_rows, at, bar, land, reading, table
 from tickstrata.analytics import queries as analytics
 from tickstrata.analytics import resampling
-from tickstrata.maintenance.queries import macro_revision_history
+from tickstrata.maintenance import queries as maintenance
 from tickstrata.plans import history
 from tickstrata.quality import queries as audits
 from tickstrata.sinks.warehouse import GOLD, Warehouse
 
-JANUARY, FEBRUARY = date(2020, 1, 1), date(2020, 2, 1)
+JANUARY, FEBRUARY, MARCH, APRIL, MAY = (date(2020, month, 1) for month in range(1, 6))
 
 
 def time(number):
@@ -33,6 +34,25 @@ def series(name, values):
     return [reading(time(n), name, value) for n, value in enumerate(values) if value is not None]
 
 
+def monthly_closes(ticker, values):
+    months = enumerate(values, 1)
+    return [bar(datetime(2020, n, 15), ticker, close) for n, close in months if close is not None]
+
+
+def compounded(returns):
+    return list(accumulate(returns, lambda level, change: level * (1 + change), initial=1.0))
+
+
+def primary_bar(number, close, dividend=0.0, split=0.0):
+    return ("A.SA", f"{time(number)}-03:00", close, close, close, close, 1, dividend, split)
+
+
+def fallback_response(values):
+    stamps = (int(time(n).replace(tzinfo=UTC).timestamp()) for n in range(len(values)))
+    bars = [{"date": stamp, "close": close} for stamp, close in zip(stamps, values, strict=True)]
+    return (1, "A", LOADED, 200, json.dumps({"results": [{"historicalDataPrice": bars}]}))
+
+
 @pytest.fixture
 def run(spark, tmp_path):
     def run_query(query, prices=(), **tables):
@@ -172,6 +192,223 @@ def test_a_skipped_run_neither_ends_nor_lengthens_an_incident(run):
 def test_a_return_to_an_older_value_is_a_new_version(run):
     values = [1.0, 1.0, NAN, 2.0, 1.0]
     readings = [reading(time(0), "rate", value, time(n)) for n, value in enumerate(values)]
-    versions = run(macro_revision_history, macro_indicators=readings).drop("date", "series")
+    versions = run(maintenance.macro_revision_history, macro_indicators=readings)
     expected = [(1, 1.0, time(0), time(3)), (2, 2.0, time(3), time(4)), (3, 1.0, time(4), None)]
-    assert_rows(versions, expected)
+    assert_rows(versions.drop("date", "series"), expected)
+
+
+def test_a_day_keeps_one_whole_bar_its_latest_valid_one(run):
+    prices = [bar("2020-01-01 10:00", "A", 9, 5), bar("2020-01-01 16:00", "A", 7, None)]
+    prices += [bar("2020-01-01 16:00", "A", 7, 20, high=NAN), bar("2020-01-01 17:00", "A", 0)]
+    expected = [(day(0), "A", at("2020-01-01 16:00"), 7.0, None, 7.0, 7.0, 20, 2)]
+    assert_rows(run(analytics.daily_bars, prices), expected)
+
+
+def test_a_monthly_change_needs_that_very_month_and_a_base_other_than_zero(run):
+    values = [(0, 1.0), (0, 3.0), (1, -1.0), (31, 0.0), (60, 5.0), (121, 6.0), (366, 2.0)]
+    readings = [reading(time(n), "rate", value) for n, value in values]
+    assert_rows(run(analytics.macro_monthly_summary, macro_indicators=readings).drop("series"), [
+        (JANUARY, 2, 1.0, -1.0, 3.0, -1.0, None, None),
+        (FEBRUARY, 1, 0.0, 0.0, 0.0, 0.0, -1.0, None),
+        (MARCH, 1, 5.0, 5.0, 5.0, 5.0, None, None),
+        (MAY, 1, 6.0, 6.0, 6.0, 6.0, None, None),
+        (day(366), 1, 2.0, 2.0, 2.0, 2.0, None, -3.0),
+    ])
+
+
+def test_the_shared_calendar_has_only_days_with_a_reading(run):
+    readings = series("early", [1.0, None, None, 0.0]) + series("late", [None, -2.0, NAN])
+    assert_rows(run(analytics.fill_all_series, macro_indicators=readings), [
+        (day(0), "early", 1.0, day(0), 1),
+        (day(1), "early", 1.0, day(0), 1),
+        (day(3), "early", 0.0, day(3), 2),
+        (day(0), "late", None, None, 0),
+        (day(1), "late", -2.0, day(1), 1),
+        (day(3), "late", -2.0, day(1), 1),
+    ])
+
+
+def test_an_outlier_is_scored_by_medians_from_thirty_returns_on(run):
+    values = [1, 2, 2] * 10 + [64]
+    prices = closes("A", values) + closes("SHORT", values[1:]) + closes("FLAT", [1] * 40 + [64])
+    assert_rows(run(analytics.return_outliers, prices), [("A", day(30), 31.0, 0.0, 0.5, 62.0)])
+
+
+def test_two_sectors_are_compared_on_the_days_that_they_share(run):
+    prices = closes("A", [1, 2, 2, 1]) + closes("B", [1, 1, 3])
+    companies = [("A", None, "Oil"), ("A", None, "Steel"), ("B", None, None)]
+    assert_rows(run(analytics.sector_correlation_matrix, prices, ticker_metadata=companies), [
+        ("Oil", "Oil", 3, 7 / 12, 1.0),
+        ("Oil", "Unknown", 2, -1.0, -1.0),
+        ("Unknown", "Unknown", 2, 2.0, 1.0),
+    ])
+
+
+def test_ties_among_movers_go_to_the_lesser_ticker_on_both_sides(run):
+    prices = closes("a", [1, 2]) + closes("B", [2, 4]) + closes("c", [2, 1]) + closes("D", [4, 2])
+    expected = [(day(1), "best", 1, "B", 4.0, 1.0), (day(1), "worst", 1, "D", 2.0, -0.5)]
+    assert_rows(run(partial(analytics.daily_top_movers, count=1), prices), expected)
+
+
+def test_momentum_follows_a_ticker_only_into_the_very_next_month(run):
+    prices = monthly_closes("A", [1, 2, 3]) + monthly_closes("B", [2, 1, None, 5])
+    assert_rows(run(analytics.momentum_quintiles, prices), [
+        (FEBRUARY, 1, 1, -0.5, 0, None),
+        (FEBRUARY, 3, 1, 1.0, 1, 0.5),
+        (MARCH, 1, 1, 0.5, 0, None),
+    ])
+
+
+def test_the_last_finite_reading_holds_and_a_zero_rate_gives_no_dollar_close(run):
+    readings = series("selic_daily", [0.5]) + series("usd_brl", [None, 4.0, NAN, 0.0])
+    valued = run(analytics.bars_with_macro_asof, closes("A", [8] * 4), macro_indicators=readings)
+    assert_rows(valued.drop("ticker", "close"), [
+        (time(0), 0.5, None, None, None),
+        (time(1), 0.5, 4.0, None, 2.0),
+        (time(2), 0.5, 4.0, None, 2.0),
+        (time(3), 0.5, 0.0, None, None),
+    ])
+
+
+def test_a_late_revision_never_displaces_a_newer_inflation_figure(run):
+    arrivals = enumerate([(0, 0.1), (1, 0.2), (0, 0.9), (1, 0.15)], 1)
+    readings = [reading(time(of), "ipca_monthly", value, time(n)) for n, (of, value) in arrivals]
+    known = run(analytics.inflation_as_known, closes("A", [1] * 5), macro_indicators=readings)
+    assert_rows(known.drop("ticker", "close"), [
+        (time(0), None, None),
+        (time(1), 0.1, time(0)),
+        (time(2), 0.2, time(1)),
+        (time(3), 0.2, time(1)),
+        (time(4), 0.15, time(1)),
+    ])
+
+
+def test_a_real_return_needs_its_own_months_inflation(run):
+    prices = monthly_closes("A", [10, 15, 30, None, 60])
+    readings = [reading(time(31), "ipca_monthly", 25.0), reading(time(121), "ipca_monthly", 1.0)]
+    assert_rows(run(analytics.monthly_real_returns, prices, macro_indicators=readings), [
+        ("A", JANUARY, 10.0, None, None, None),
+        ("A", FEBRUARY, 15.0, 0.5, 25.0, 0.2),
+        ("A", MARCH, 30.0, 1.0, None, None),
+        ("A", MAY, 60.0, None, 1.0, None),
+    ])
+
+
+def test_a_ticker_without_pairs_or_movement_stays_without_correlations(run):
+    prices = closes("A", [1, 2, 2, 1]) + closes("FLAT", [3] * 4) + closes("NEW", [1])
+    readings = series("usd_brl", [2, 4, 4, 2]) + series("selic_daily", [None, 1, 2])
+    expected = [("A", 3, -1.0, 1.0), ("FLAT", 3, None, None), ("NEW", 0, None, None)]
+    found = run(analytics.ticker_macro_correlation, prices, macro_indicators=readings)
+    assert_rows(found, expected)
+
+
+def test_a_quarters_first_return_reaches_back_into_the_one_before(run):
+    from_march_30 = [None] * 89 + [1, 2, 2, 1]
+    tables = {"macro_indicators": series("usd_brl", from_march_30), "ticker_metadata": []}
+    found = run(analytics.sector_macro_correlation, closes("A", from_march_30), **tables)
+    assert_rows(found, [("Unknown", JANUARY, 1, None, None), ("Unknown", APRIL, 2, None, 1.0)])
+
+
+def test_a_regression_recovers_planted_coefficients(run):
+    basket, exchange = [n % 3 / 100 for n in range(30)], [n % 5 / 100 for n in range(30)]
+
+    def planted(ticker, sign):
+        returns = (b + sign * (0.01 + x / 2) for b, x in zip(basket, exchange, strict=True))
+        return closes(ticker, compounded(returns))
+
+    prices, readings = planted("A", 1) + planted("B", -1), series("usd_brl", compounded(exchange))
+    fits = run(analytics.ticker_factor_regression, prices, macro_indicators=readings)
+    assert_rows(fits, [("A", 30, 0.01, 1.0, 0.5, 1.0), ("B", 30, -0.01, 1.0, -0.5, 1.0)])
+
+
+def test_a_row_is_listed_once_for_each_rule_that_it_breaks(run):
+    prices = [bar(None, None, -1, low=0), bar(time(0), "", 5, low=NAN, high=None)]
+    failing = run(audits.check_failing_rows, prices, macro_indicators=series("rate", [NAN]) * 2)
+    rules = ["null_date", "null_ticker", "close_not_positive", "close_outside_range"]
+    expected = [(rule, -1.0) for rule in rules] + [("null_value", None)] * 2
+    assert_rows(failing.select("rule", "value"), expected)
+
+
+def test_a_reload_repeats_a_key_without_adding_a_version(run):
+    prices = closes("A", [1]) + closes("A", [2]) + closes("a", [1])
+    prices += [bar(time(0), "A", 1, loaded_at=time(9))]
+    tables = {
+        "macro_indicators": [reading(None, None, NAN), reading(None, None, None)],
+        "ticker_metadata": [("A", "Alpha", "Oil"), ("A", "Alfa", "Oil")] + [(None, "X", "Oil")] * 2,
+    }
+    assert_rows(run(audits.check_duplicate_keys, prices, **tables), [
+        ("market_prices", time(0), "A", 3, 2),
+        ("macro_indicators", None, None, 2, 1),
+        ("ticker_metadata", None, "A", 2, 2),
+    ])
+
+
+def test_names_are_known_only_by_their_exact_text(run):
+    prices = closes("A", [1]) + closes("a ", [1, 1, 0]) * 2 + closes(None, [1])
+    tables = {
+        "macro_indicators": series("rate", [1.0, NAN]),
+        "series_catalog": [("RATE", 1)],
+        "ticker_universe": [("A",)],
+        "ticker_metadata": [("a ", None, None), (None, None, None)],
+    }
+    assert_rows(run(audits.check_unknown_keys, prices, **tables), [
+        ("series_not_configured", "rate", 1),
+        ("ticker_not_configured", "a ", 2),
+        ("ticker_without_metadata", "A", 1),
+    ])
+
+
+def test_every_bronze_row_is_counted_under_one_heading(run):
+    prices = closes("A", [NAN, 1, 2, 0]) + [bar(time(1), "A", 3), bar(None, "A", 1)]
+    readings = series("rate", [-1.0, 0.0])
+    assert_rows(run(audits.layer_row_reconciliation, prices, macro_indicators=readings), [
+        ("prices", "A", 6, 1, 1, 1, 3, time(1), time(2)),
+        ("macro", "rate", 2, 0, 0, 0, 2, time(0), time(1)),
+    ])
+
+
+def test_the_sources_gap_is_a_share_of_the_primary_close(run):
+    feeds = {
+        "primary_bars": [primary_bar(n, close) for n, close in enumerate([10, 20, 30, 0])],
+        "fallback_payloads": [fallback_response([None, 20, 33, 40, 50])],
+    }
+    assert_rows(run(audits.source_reconciliation, **feeds), [("A.SA", 2, 1, 2, 1, 0.05, 0.1)])
+
+
+def test_a_close_is_adjusted_only_for_later_splits_and_payable_dividends(run):
+    events = [primary_bar(1, 1, split=2), primary_bar(2, 1, dividend=5), primary_bar(3, 1, 20)]
+    feeds = {"primary_bars": events, "fallback_payloads": [fallback_response([40, 20, 20, 20])]}
+    assert_rows(run(audits.adjust_fallback_closes, **feeds), [
+        ("A", day(0), 40.0, 0.375, 15.0),
+        ("A", day(1), 20.0, 0.75, 15.0),
+        ("A", day(2), 20.0, 1.0, 20.0),
+        ("A", day(3), 20.0, 1.0, 20.0),
+    ])
+
+
+def test_a_refresh_lists_what_differs_and_takes_both_zeros_as_equal(run):
+    fetched = {"02/01/2020": "2.5", "03/01/2020": "-0", "04/01/2020": "4"}
+    payload = json.dumps([{"data": when, "valor": value} for when, value in fetched.items()])
+    tables = {
+        "macro_indicators": series("rate", [1.0, 2.0, 0.0]) + series("retired", [7.0]),
+        "macro_payloads": [(1, 5, LOADED, 200, payload)],
+        "series_catalog": [("rate", 5)],
+    }
+    assert_rows(run(maintenance.macro_refresh_diff, **tables), [
+        (time(0), "rate", "removed", 1.0, None),
+        (time(1), "rate", "revised", 2.0, 2.5),
+        (time(3), "rate", "added", None, 4.0),
+        (time(0), "retired", "removed", 7.0, None),
+    ])
+
+
+def test_the_newer_company_list_wins_even_with_a_null(run):
+    stored = [("A", "Alpha", "Oil"), ("A", "Alfa", "Steel"), ("B", "Beta", "Oil"), ("C", "C", None)]
+    files = [("new.csv", "ticker,company_name,sector\nA,Alpha,Oil\nB,Beta,\nD,Delta,Gas\n")]
+    merged = run(maintenance.merge_ticker_metadata, ticker_metadata=stored, metadata_files=files)
+    assert_rows(merged, [
+        ("A", "Alpha", "Oil", "Alpha", "Oil", "unchanged"),
+        ("B", "Beta", None, "Beta", "Oil", "updated"),
+        ("C", "C", None, "C", None, "kept"),
+        ("D", "Delta", "Gas", None, None, "inserted"),
+    ])
