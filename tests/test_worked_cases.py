@@ -14,6 +14,7 @@ from tickstrata.maintenance import queries as maintenance
 from tickstrata.plans import history
 from tickstrata.quality import queries as audits
 from tickstrata.sinks.warehouse import GOLD, Warehouse
+from tickstrata.sources.queries import fetch_attempts
 
 JANUARY, FEBRUARY, MARCH, APRIL, MAY = (date(2020, month, 1) for month in range(1, 6))
 
@@ -412,3 +413,49 @@ def test_the_newer_company_list_wins_even_with_a_null(run):
         ("C", "C", None, "C", None, "kept"),
         ("D", "Delta", "Gas", None, None, "inserted"),
     ])
+
+
+def test_an_excess_return_needs_a_rate_and_a_ratio_twenty_of_them(run):
+    values = [1, 2] * 11
+    prices = closes("A", values) + closes("SHORT", values[:4])
+    rates = series("selic_daily", [None, None, 5.0])
+    assert_rows(run(analytics.excess_return_ratio, prices, macro_indicators=rates), [
+        ("A", 2020, 20, 0.2, 0.2 / 0.75 * (252 * 19 / 20) ** 0.5),
+        ("SHORT", 2020, 2, 0.2, None),
+    ])
+
+
+def test_a_series_that_moves_two_sessions_early_is_found_at_that_lag(run):
+    returns = [n * n % 7 / 100 for n in range(22)]
+    readings = series("early", accumulate(returns[2:], initial=0.0))
+    prices = closes("A", compounded(returns))
+    scan = run(analytics.series_lead_lag_scan, prices, macro_indicators=readings).drop("series")
+    expected = [(2, 20, 1.0), (3, 19, None), (4, 18, None), (5, 17, None)]
+    assert_rows(scan.where("lag_sessions >= 2"), expected)
+
+
+def test_attempts_are_counted_up_to_the_first_usable_response(run):
+    body = '[{"data": "02/01/2020", "valor": "1"}]'
+    attempts = enumerate([(5, 503), (5, None), (5, 200), (5, 500), (6, 404)])
+    responses = [(n, code, LOADED, status, body) for n, (code, status) in attempts]
+    found = run(fetch_attempts, macro_payloads=responses, fallback_payloads=[])
+    counts = found.select("n_attempts", "n_failed", "attempts_to_success")
+    assert_rows(counts, [(4, 3, 3), (1, 1, None)])
+
+
+def test_a_series_is_overdue_by_its_own_rhythm(run):
+    days = {"daily": [28, 29, 30], "monthly": [0, 30], "unlisted": [40]}
+    readings = [reading(time(n), name, 1.0) for name, numbers in days.items() for n in numbers]
+    catalog = [("daily", 1), ("monthly", 2), ("absent", 3)]
+    assert_rows(run(audits.series_freshness, macro_indicators=readings, series_catalog=catalog), [
+        ("daily", day(30), 1.0, 10, "overdue"),
+        ("monthly", day(30), 30.0, 10, "fresh"),
+        ("absent", None, None, None, "never_loaded"),
+    ])
+
+
+def test_a_gap_in_the_exchange_rate_costs_two_observations(run):
+    readings = series("usd_brl", [1, 2, None, 2, 3]) + series("selic_daily", [None, None, 1])
+    fates = run(audits.correlation_attrition, closes("A", [1] * 6), macro_indicators=readings)
+    lost = ["no_return", "no_exchange_rate", "no_previous_rate", "no_macro_row"]
+    assert_rows(fates, [("counted", 2, 2), *((fate, 1, 1) for fate in lost)])
