@@ -4,8 +4,13 @@ Each stage is a function of a session, the documents that the stage before it ke
 folder. All but the last return the columns of ``documents``, with ``n_chars`` following any change
 to the text; other columns are left behind, whatever their names. Nulls in columns other than the
 text are carried along, texts of any length are read whole, and no documents give no rows.
+
+Run it with ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR [--resume]``.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +21,9 @@ from tickstrata.llm.quality_classifier import score_quality
 from tickstrata.llm.quality_rules import apply_quality_rules
 from tickstrata.llm.queries import PACKING_VOCABULARY, trained_quality_model
 from tickstrata.llm.tables import DOCUMENT_COLUMNS, read_corpus, vocabulary_path
-from tickstrata.sinks.scratch import materialize
+from tickstrata.session import start_session
+from tickstrata.sinks.scratch import fresh_folder, output_folder, scratch_scope
+from tickstrata.sinks.versions import Version, Versions
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,14 +61,53 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, writing each result as Parquet for the next to read."""
-    docs = read_corpus(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False
+) -> DataFrame:
+    """Apply the stages to ``documents``, writing each result as Parquet for the next to read.
+
+    Results stay in ``output_dir``, by default a new folder of the shared space. A stage's working
+    copies are freed as soon as its result is stored. With ``resume``, a stage is skipped if it
+    has already finished there on the same input folder, whose content must not have changed.
+    """
+    folder = output_folder(spark, output_dir)
+    docs, source = read_corpus(spark, sf_dir, "documents"), str(sf_dir)
+    for name, stage in STAGES:
+        results = Versions(folder / name)
+        result = results.current() if resume else None
+        if result is None or result.facts["source"] != source:
+            with scratch_scope():
+                result = _store(stage(spark, docs, sf_dir), results, source)
+        source = result.facts["path"]
+        docs = spark.read.parquet(source)
     return docs
 
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline, and print each stage's number of rows and the folder that holds them."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="folder for the result of every stage")
+    parser.add_argument("--resume", action="store_true", help="skip the stages that have finished")
+    options, spark = parser.parse_args(arguments), start_session()
+    run(spark, options.data_dir, options.output_dir, options.resume)
+    for name, _ in STAGES:
+        path = Versions(output_folder(spark, options.output_dir) / name).current().facts["path"]
+        print(name, spark.read.parquet(path).count(), path, sep="\t")
+
+
+def _store(rows: DataFrame, results: Versions, source: str) -> Version:
+    """Every attempt has its own folder, and counts only once it is recorded as whole."""
+    result = results.next(source=source, path=fresh_folder(results.folder, "rows").path)
+    rows.write.parquet(result.facts["path"])
+    results.commit(result)
+    return result
+
+
 def _with_text(docs: DataFrame, column: str) -> DataFrame:
     changed = docs.withColumns({"text": F.col(column), "n_chars": F.length(column).cast("long")})
     return changed.select(*DOCUMENT_COLUMNS)
+
+
+if __name__ == "__main__":
+    main()

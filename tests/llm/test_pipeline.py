@@ -1,7 +1,11 @@
 """The five stages on planted documents. The junk and the addresses are made up for the tests."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -10,6 +14,7 @@ from tests.llm.support import column, documents, prose, records, store, words
 from tickstrata.literals import local_rows
 from tickstrata.llm.queries import PACKING_VOCABULARY
 from tickstrata.llm.tables import DOCUMENT_COLUMNS, SCHEMAS, read_corpus, vocabulary_path
+from tickstrata.sinks.scratch import materialize
 
 FOOTER = "\nFollow us for more stories"
 CLEAN = {n: prose(n, 100) for n in range(30)} | {30: prose(30, 30_000)}
@@ -51,3 +56,48 @@ def test_a_stage_copes_alone_with_odd_rows_clashing_columns_and_no_rows(name, st
     assert name == "packing" or result.dtypes == docs.select(*DOCUMENT_COLUMNS).dtypes
     assert {*CLEAN, None} <= set(column(result, "doc_id"))
     assert stage(spark, docs.limit(0), corpus_dir).collect() == []
+
+
+class NotedStages:
+    """Three stages that each drop one id, note that they ran, and can be told to fail in a task."""
+
+    def __init__(self):
+        self.ran, self.working_files, self.failing = [], [], None
+        self.stages = [(name, self._stage(name, n)) for n, name in enumerate("abc")]
+
+    def _stage(self, name, dropped_id):
+        def stage(spark, docs, data_dir):
+            self.ran.append(name)
+            kept = materialize(docs.where(F.col("doc_id") != dropped_id))
+            self.working_files += [Path(urlparse(file).path) for file in kept.inputFiles()]
+            stopped = F.raise_error("stopped").cast("string")
+            return kept.withColumn("text", stopped) if name == self.failing else kept
+
+        return stage
+
+
+@pytest.fixture
+def noted(monkeypatch):
+    stages = NotedStages()
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages.stages)
+    return stages
+
+
+def test_a_stopped_run_resumes_without_results_of_the_run_before_it(spark, noted, tmp_path):
+    data, output = store(tmp_path, documents=documents(spark, ["x"] * 5)), str(tmp_path / "out")
+    corpus_pipeline.run(spark, data, output)
+    noted.failing = "b"
+    with pytest.raises(PySparkException, match="stopped"):
+        corpus_pipeline.run(spark, data, output)
+    noted.failing = None
+    for _ in range(2):
+        assert column(corpus_pipeline.run(spark, data, output, resume=True), "doc_id") == [3, 4]
+    assert noted.ran == [*"abc", *"ab", *"bc"]
+    assert noted.working_files and not any(file.exists() for file in noted.working_files)
+
+
+def test_the_command_reports_every_stage_even_if_no_row_is_left(spark, noted, tmp_path, capsys):
+    data = store(tmp_path, documents=documents(spark, ["x"] * 2))
+    corpus_pipeline.main([data, str(tmp_path / "out"), "--resume"])
+    report = [line.split("\t")[:2] for line in capsys.readouterr().out.splitlines()]
+    assert report == [["a", "1"], ["b", "0"], ["c", "0"]]
