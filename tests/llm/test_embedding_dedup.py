@@ -8,6 +8,7 @@ import pytest
 from tests.llm.support import classes_by_brute_force
 from tests.support import assert_rows
 from tickstrata.literals import local_rows
+from tickstrata.llm import embedding_dedup
 from tickstrata.llm.embedding_dedup import embedding_components
 
 
@@ -16,6 +17,15 @@ def components(spark, ids, vectors, **options):
     return embedding_components(rows, **options).select("vec_id", "component_id", "n_links", "kept")
 
 
+def assert_exact(spark, vectors, draw, **options):
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = units @ units.T >= 0.9
+    ids = draw.permutation(len(vectors)).tolist()
+    expected = classes_by_brute_force(ids, lambda one, other: linked[one, other])
+    found = components(spark, ids, vectors.tolist(), **options)
+    assert_rows(found, [(*row, row[0] == row[1]) for row in expected])
+
+
 @pytest.mark.parametrize(
     ("dims", "options"),
     [(64, {}), (64, {"cell_rows": 20}), (13, {"cell_rows": 8, "block_dims": 3, "seed": 5})],
@@ -26,12 +36,33 @@ def test_equals_brute_force(strained, dims, options):
     borderline = centres[draw.integers(40, size=300)] + draw.normal(size=(300, dims)) / 3
     crowd = centres[0] + draw.normal(size=(200, dims)) / 30
     vectors = np.vstack([borderline, crowd, borderline[:20], 7 * borderline[:5]])
-    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    linked = units @ units.T >= 0.9
-    ids = draw.permutation(len(vectors)).tolist()
-    expected = classes_by_brute_force(ids, lambda one, other: linked[one, other])
-    found = components(strained, ids, vectors.tolist(), **options)
-    assert_rows(found, [(*row, row[0] == row[1]) for row in expected])
+    assert_exact(strained, vectors, draw, **options)
+
+
+def test_crowds_that_touch_keep_their_links_with_each_other_and_with_outsiders(spark):
+    draw, turns = np.random.default_rng(0), np.array([0.0, 0.45, 0.9, 1.5])
+    centres = np.column_stack([np.cos(turns), np.sin(turns), np.zeros((4, 4))])
+    spreads = draw.choice([0.02, 0.08, 0.25], size=(700, 1))
+    vectors = centres[draw.integers(4, size=700)] + spreads * draw.normal(size=(700, 6))
+    assert_exact(spark, np.vstack([vectors, vectors[:30]]), draw, cell_rows=16, block_dims=2)
+
+
+def test_a_flood_of_near_copies_is_counted_without_being_compared(spark, monkeypatch):
+    compared = []
+
+    def watched(*arguments, tally=embedding_dedup.tally_in_tiles):
+        tallies = tally(*arguments)
+        compared.append(tallies.count())
+        return tallies
+
+    monkeypatch.setattr(embedding_dedup, "tally_in_tiles", watched)
+    draw, size = np.random.default_rng(1), 10_000
+    flood = draw.normal(size=64) + draw.normal(size=(size, 64)) / 10
+    vectors = np.vstack([flood, draw.normal(size=(500, 64))])
+    found = components(spark, range(len(vectors)), vectors.tolist())
+    alone = [(n, n, 0, True) for n in range(size, len(vectors))]
+    assert_rows(found, [*((n, 0, size - 1, n == 0) for n in range(size)), *alone])
+    assert compared == [0]
 
 
 def test_unusable_vectors_link_with_nothing(spark):

@@ -5,11 +5,16 @@ the coordinates into blocks, and give each block its proportional share of that
 pair cannot exceed its share in every block. So each low-dimensional block is range-joined on a
 grid, and what any block finds is verified on the whole vectors. The rotation spreads differences
 evenly over the blocks, which keeps all of them selective.
+
+No grid can part a flood of near copies. But vectors within half the threshold's angle of one centre
+are all linked with each other, so such a *crowd* is counted and not compared. Each crowd is
+range-joined only with the outsiders that are near enough to its centre to reach it.
 """
 
 import math
 from collections.abc import Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,19 +23,28 @@ from pyspark.sql import functions as F
 
 from tickstrata.llm.batches import mix
 from tickstrata.llm.columns import attach, digest
-from tickstrata.llm.links import Pairs, classes_of, tally_in_tiles
+from tickstrata.llm.links import Pairs, classes_of, tally_cliques, tally_in_tiles
 from tickstrata.sinks.scratch import materialize
 
 GRID_SAMPLE = 2000
+# So many linked vectors of the sample make a crowd, which bounds the number of crowds.
+CROWD_WITNESSES = 8
 ROWS_AT_ONCE = 256
 VALUES_AT_ONCE = 2**18
 # Each step is a little more generous than the next, so that rounding cannot lose a pair.
 BUDGET_SLACK = 1e-9
 SEARCH_SLACK = 1e-5
-# A group's lowest bits name its block, and the rest its cell.
+# A group's lowest bits name its block, and the rest its cell and crowd.
 BLOCK_BITS = 20
 
 
+class Grid(NamedTuple):
+    """For vectors of one length: the cuts of each rotated axis, and the centres of the crowds."""
+
+    cuts: list[np.ndarray]
+    centres: np.ndarray
+
+
 def embedding_components(
     vectors: DataFrame,
     threshold: float = 0.9,
@@ -72,12 +86,15 @@ def embedding_components(
     members = materialize(
         nodes.select("node", "dims", "payload").mapInArrow(
             lambda batches: subspaces.place(batches, grids),
-            "group BIGINT, node BIGINT, guest BOOLEAN",
+            "group BIGINT, node BIGINT, guest BOOLEAN, crowd BIGINT",
         )
     )
     # Guests outnumber a cell's own vectors, and cells are only roughly equal.
     load = F.when(F.col("guest"), 1 / (4 * cell_rows)).otherwise(1 / (2 * cell_rows))
-    tallies = tally_in_tiles(members.withColumn("load", load), nodes, subspaces.linked_pairs)
+    compared = tally_in_tiles(
+        members.withColumn("load", load), nodes, subspaces.linked_pairs, F.col("crowd") > 0
+    )
+    tallies = compared.unionByName(tally_cliques(_crowds(members, nodes)))
     classes = classes_of(nodes.drop("payload"), tallies)
     found = classes.select("key", "n_links", F.col("class_id").alias("component_id"))
     component = F.coalesce("component_id", id_column)
@@ -111,34 +128,49 @@ class Subspaces:
             self._rotations[dims] = np.linalg.qr(noise).Q
         return vectors @ self._rotations[dims] / np.linalg.norm(vectors, axis=1, keepdims=True)
 
-    def grid(self, sample: np.ndarray, n_cells: float) -> list[np.ndarray]:
-        """Per rotated axis, the cuts that divide every block into about ``n_cells`` even cells."""
-        points, cuts = self.rotated(sample), []
+    def grid(self, sample: np.ndarray, n_cells: float) -> Grid:
+        """Cuts that divide every block into about ``n_cells`` even cells, and the crowds seen."""
+        centres, scattered = _find_crowds(self.rotated(sample), self.threshold)
+        # A crowd counts as one point, or it would draw all the cuts to itself.
+        points, cuts = np.vstack([centres, scattered]), []
         for start, end in pairwise(self.blocks(sample.shape[1])[0]):
             bins = np.ones(end - start, np.int64)
             while bins.prod() < n_cells:
                 bins[bins.argmin()] += 1
             for axis, n_bins in enumerate(bins, start):
                 cuts.append(np.unique(np.quantile(points[:, axis], np.arange(1, n_bins) / n_bins)))
-        return cuts
+        return Grid(cuts, centres)
 
     def place(
-        self, batches: Iterator[pa.RecordBatch], grids: dict[int, list[np.ndarray]]
+        self, batches: Iterator[pa.RecordBatch], grids: dict[int, Grid]
     ) -> Iterator[pa.RecordBatch]:
-        """In every block: a vector's own cell, and as a guest each later cell within its range."""
+        """The cells that a vector enters in every block. Each crowd has cells of its own.
+
+        Vectors in no crowd share number 0: each enters its own cell, and as a guest each later one
+        within its range. A crowd's member enters only its own cell, where outsiders visit it.
+        """
         for rows in _of_equal_length(batches):
             points = self.rotated(_matrix(rows["payload"]))
             dims = points.shape[1]
-            cuts = grids.get(dims) or [np.empty(0)] * dims
+            cuts, centres = grids.get(dims) or Grid([np.empty(0)] * dims, np.empty((0, dims)))
+            own_crowds, enters = self._crowds_entered(points, centres)
             bounds, budgets = self.blocks(dims)
             for block, (start, end) in enumerate(pairwise(bounds)):
                 reach = budgets[block] + SEARCH_SLACK
-                owners, cells, guests = _reached_cells(points[:, start:end], cuts[start:end], reach)
-                named = mix(np.array([dims], np.uint64)) + cells.astype(np.uint64)
-                groups = ((named << BLOCK_BITS) | block).view(np.int64)
-                yield pa.record_batch(
-                    {"group": groups, "node": rows["node"].take(owners), "guest": guests}
-                )
+                owners, cells, homes = _reached_cells(points[:, start:end], cuts[start:end], reach)
+                entries, crowds = np.nonzero(enters[owners])
+                owners, cells = owners[entries], cells[entries]
+                outsider, onward = crowds != own_crowds[owners], cells - homes[owners]
+                guests = outsider | ((crowds == 0) & (onward > 0))
+                numbers = (cells * enters.shape[1] + crowds).astype(np.uint64)
+                named = mix(np.array([dims], np.uint64)) + numbers
+                placed = {
+                    "group": ((named << BLOCK_BITS) | block).view(np.int64),
+                    "node": rows["node"].take(owners),
+                    "guest": guests,
+                    "crowd": crowds,
+                }
+                yield pa.record_batch(placed).filter(guests | (onward == 0))
 
     def linked_pairs(self, group: int, tile: pa.Array, left_end: int, right_start: int) -> Pairs:
         """Range-join a tile in its block, and verify the candidates in double precision.
@@ -167,9 +199,45 @@ class Subspaces:
                 owned = (gaps <= budgets).argmax(axis=1) == block
                 yield one[owned], other[owned]
 
+    def _crowds_entered(self, points: np.ndarray, centres: np.ndarray):
+        """Each point's own crowd, counted from 1, and per crowd whether it enters its cells.
+
+        Of two crowds that touch, the one with the lower number visits the other.
+        """
+        angle, cosines = math.acos(np.clip(self.threshold, -1, 1)), points @ centres.T
+        numbers = np.arange(1, len(centres) + 1)
+        inside = cosines >= math.cos(angle / 2) + SEARCH_SLACK
+        near = cosines >= math.cos(min(1.5 * angle, math.pi)) - SEARCH_SLACK
+        own = (inside * numbers).max(axis=1, initial=0, keepdims=True)
+        return own[:, 0], np.hstack([own == 0, near & (own <= numbers)])
+
+
+def _find_crowds(points: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """The centres of a sample's crowds, the largest last, and the points that are in none."""
+    linked, left, centres = points @ points.T >= threshold, np.ones(len(points), bool), []
+    n_links = linked.sum(axis=1)
+    while n_links.max(initial=0) >= CROWD_WITNESSES:
+        crowd = linked[n_links.argmax()] & left
+        total = points[crowd].sum(axis=0)
+        centres.insert(0, total / (np.linalg.norm(total) or 1))
+        left &= ~crowd
+        n_links = (n_links - linked[:, crowd].sum(axis=1)) * left
+    return np.reshape(centres, (-1, points.shape[1])), points[left]
+
 
-def _fit_grids(nodes: DataFrame, subspaces: Subspaces, cell_rows: int) -> dict[int, list]:
-    """A grid for each vector length that needs more than one cell; a sample only places cuts."""
+def _crowds(members: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each member of a crowd once, as it was placed in the first block."""
+    in_first_block = F.pmod("group", F.lit(2**BLOCK_BITS)) == 0
+    inside = members.where(in_first_block & (F.col("crowd") > 0) & ~F.col("guest"))
+    crowd = F.struct("dims", "crowd").alias("group")
+    return inside.join(nodes, "node").select(crowd, "node", "weight")
+
+
+def _fit_grids(nodes: DataFrame, subspaces: Subspaces, cell_rows: int) -> dict[int, Grid]:
+    """A grid for each vector length that needs more than one cell.
+
+    A sample places the cuts and centres. They decide how much work is saved, never a result.
+    """
     sizes = nodes.groupBy("dims").count().where(F.col("count") > cell_rows).collect()
     grids = {}
     for dims, n_rows in sizes:
@@ -196,7 +264,7 @@ def _of_equal_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _reached_cells(points: np.ndarray, cuts: list[np.ndarray], reach: float):
-    """Each (point, cell, is a guest there), going axis by axis while squared distance is left."""
+    """Each (point, cell within its reach), found axis by axis, and every point's own cell."""
     owners, left = np.arange(len(points)), np.full(len(points), reach)
     cells, homes = np.zeros(len(points), np.int64), np.zeros(len(points), np.int64)
     for values, axis_cuts in zip(points.T, cuts, strict=True):
@@ -206,8 +274,7 @@ def _reached_cells(points: np.ndarray, cuts: list[np.ndarray], reach: float):
         owners, cells = owners[kept], cells[kept] * gaps.shape[1] + bins
         left = left[kept] - gaps[owners, bins]
         homes = homes * gaps.shape[1] + np.searchsorted(axis_cuts, values)
-    onward = cells >= homes[owners]
-    return owners[onward], cells[onward], (cells > homes[owners])[onward]
+    return owners, cells, homes
 
 
 def _in_range(points: np.ndarray, left_end: int, right_start: int, reach: float) -> Pairs:

@@ -11,7 +11,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickstrata.llm.batches import whole_groups
@@ -34,13 +34,27 @@ def unite(leaders: np.ndarray, one: np.ndarray, other: np.ndarray) -> None:
             leaders[:] = above
 
 
-def tally_in_tiles(members: DataFrame, nodes: DataFrame, compare: TileComparison) -> DataFrame:
+def tally_cliques(members: DataFrame) -> DataFrame:
+    """The tallies of groups in which every pair is known to be linked, without forming a pair.
+
+    ``members`` has ``group``, ``node`` and ``weight``.
+    """
+    sums = F.sum("weight").alias("all"), F.min("node").alias("leader")
+    return lookup(members, members.groupBy("group").agg(*sums), "group", "inner").select(
+        "node", (F.col("all") - F.col("weight")).alias("n_links"), "leader"
+    )
+
+
+def tally_in_tiles(
+    members: DataFrame, nodes: DataFrame, compare: TileComparison, two_sided: Column | bool = False
+) -> DataFrame:
     """Compare the members of each group, in tiles of bounded size however large a group is.
 
     ``members`` has ``group``, ``node``, ``guest`` and ``load``, the share of a block that the
     node fills. Guests meet the other members but not each other. ``nodes`` has ``node``,
     ``weight`` and ``payload``. A group is dealt into blocks, and a tile is one block or two, so
-    every pair lies in exactly one tile.
+    every pair lies in exactly one tile. In a group for whose members ``two_sided`` holds, those
+    that are not guests do not meet each other either.
 
     ``compare(group, payloads, left_end, right_start)`` yields the linked pairs of a tile as two
     arrays of row numbers, each pair once, with ``one < left_end`` and ``other >= right_start``.
@@ -51,15 +65,17 @@ def tally_in_tiles(members: DataFrame, nodes: DataFrame, compare: TileComparison
         F.ceil(F.sum(F.when(guest, F.col("load")).otherwise(0))).alias("guest_blocks"),
     )
     draw = F.xxhash64("node")
-    dealt = lookup(members, sizes.where(hosts > 0), "group", "inner").select(
+    sized = lookup(members, sizes.where(hosts > 0), "group", "inner")
+    dealt = sized.where(~F.lit(two_sided) | (guests > 0)).select(
         "group",
         "node",
         F.when(guest, hosts + F.pmod(draw, guests)).otherwise(F.pmod(draw, hosts)).alias("block"),
-        F.when(guest, hosts).otherwise(hosts + guests).alias("partners"),
+        F.when(~guest & two_sided, hosts).otherwise(0).alias("first_partner"),
+        (F.when(guest, hosts).otherwise(hosts + guests) - 1).alias("last_partner"),
     )
     tiles = (
         dealt.join(nodes.select("node", "weight", "payload"), "node")
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
+        .withColumn("partner", F.explode(F.sequence("first_partner", "last_partner")))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         .select(*TILE, "block", "node", "weight", "payload")
     )

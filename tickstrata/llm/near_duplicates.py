@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tickstrata.llm.batches import binary_array, by_slices, slices
 from tickstrata.llm.chosen_path import Search, candidate_edges
 from tickstrata.llm.columns import attach, digest, one_row_per_key, whole_text
-from tickstrata.llm.links import classes_of, tally_in_tiles
+from tickstrata.llm.links import classes_of, tally_cliques, tally_in_tiles
 from tickstrata.llm.shingles import SKETCH_SIZE, Shingling
 from tickstrata.operators.components import connected_components
 from tickstrata.operators.joins import lookup
@@ -106,17 +106,13 @@ def _text_classes(
 
 def _exact_tallies(candidates: DataFrame, shingling: Shingling) -> DataFrame:
     core = materialize(_cores(candidates, shingling))
-    totals = core.groupBy("group").agg(F.sum("weight").alias("all"), F.min("node").alias("leader"))
-    within_cores = lookup(core, totals, "group", "inner").select(
-        "node", (F.col("all") - F.col("weight")).alias("n_links"), "leader"
-    )
     members = (
         candidates.select("group", "node", "load")
         .join(core.select("node", F.lit(True).alias("guest")), "node", "left")
         .fillna({"guest": False})
     )
     compared = tally_in_tiles(members, candidates, lambda _, *tile: [shingling.linked_pairs(*tile)])
-    return compared.unionByName(within_cores)
+    return compared.unionByName(tally_cliques(core))
 
 
 def _cores(candidates: DataFrame, shingling: Shingling) -> DataFrame:
