@@ -107,6 +107,20 @@ def test_a_response_without_recent_readings_still_shuts_out_older_ones(spark, tm
         assert job.catch_up(stream_table(spark, data_dir, "macro_payloads")).count() == n_rows
 
 
+def test_a_batch_whose_histories_were_all_replaced_is_not_read(spark, tmp_path, folder):
+    job = MacroIngest(folder, table(spark, "series_catalog", [("a", 1)]), date(2019, 1, 1))
+    for response_id in (1, 2):
+        payload = json.dumps([{"data": "1/2/2019", "valor": str(response_id)}])
+        data_dir = land(tmp_path / "data", macro_payloads=[(response_id, 1, LOADED, 200, payload)])
+        job.catch_up(stream_table(spark, data_dir, "macro_payloads"))
+    replaced = list(tmp_path.glob("stored/readings/batch=0/*.parquet"))
+    for file in replaced:
+        # Made-up damage, which any read of the file would run into.
+        file.write_text("not Parquet")
+    assert replaced
+    assert_rows(job.result().select("value"), [(2.0,)])
+
+
 def test_a_late_healthy_run_cuts_a_streak_and_no_history_is_rewritten(spark, tmp_path, folder):
     def run(day, status):
         results = json.dumps({"results": [{"unique_id": "test.a", "status": status}]})

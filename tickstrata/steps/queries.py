@@ -1,7 +1,7 @@
 """Named queries that stop after one step of the run.
 
-When a gold figure looks wrong, these show the rows at each point on the way to it. They call
-the very functions that the jobs use.
+When a gold figure looks wrong, these show the rows at each point on the way to it. They share
+their rules and operators with the jobs.
 """
 
 from datetime import date

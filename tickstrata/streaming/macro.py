@@ -20,8 +20,9 @@ class MacroIngest(StreamJob):
     """The bronze macro table, in which a newer usable response replaces a series' whole history.
 
     Histories are appended to a log and never rewritten. A table with one row per series points to
-    the newest, so a batch costs only what it brings. A response with no reading since the start
-    date moves the pointer too, and so shuts out older ones.
+    the newest, so a batch costs only what it brings, and one that nothing points to any more is
+    never read. A response with no reading since the start date moves the pointer too, and so shuts
+    out older ones.
     """
 
     def __init__(
@@ -51,7 +52,10 @@ class MacroIngest(StreamJob):
             self.pointers.merge(served.dropna(subset="response_id"), _newest)
 
     def result(self) -> DataFrame:
-        current = self.readings.read().join(self.pointers.read(), ["series", "batch"], "left_semi")
+        pointers = self.pointers.read()
+        [in_use] = pointers.agg(F.collect_set("batch")).first()
+        logged = self.readings.read().where(F.col("batch").isin(in_use))
+        current = logged.join(pointers, ["series", "batch"], "left_semi")
         return current.select("date", "series", "value", "response_id")
 
 
