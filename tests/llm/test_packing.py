@@ -1,6 +1,7 @@
 """Packing against a linear search for the best fit, and pieces against the tokenizer."""
 
 import math
+import re
 import zlib
 from collections import defaultdict
 from itertools import accumulate
@@ -11,10 +12,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tests.llm.support import documents, prose, records
-from tests.support import assert_rows, tuples
+from tests.llm.support import documents, prose, records, store
+from tests.support import assert_rows, executed_plan, tuples
 from tickstrata.llm.packing import OpenSequences, pack_documents
-from tickstrata.llm.queries import PACKING_VOCABULARY
+from tickstrata.llm.queries import PACKING_VOCABULARY, packed_sequences
 from tickstrata.llm.tables import vocabulary_path
 
 VOCABULARY = vocabulary_path(PACKING_VOCABULARY)
@@ -62,6 +63,13 @@ def test_pieces_hold_exactly_the_tokenizers_ids(spark, name):
     sequence_sizes(packed, 64)
 
 
+def test_the_report_packs_the_ids_and_leaves_them_out_afterwards(spark, tmp_path):
+    docs = documents(spark, [prose(n, 10 * n) for n in range(8)])
+    report = packed_sequences(spark, store(tmp_path, documents=docs), 64)
+    assert_rows(report, tuples(pack_documents(docs, VOCABULARY, 64, with_ids=False)))
+    assert re.search(r"MapInArrow place\([^)]*\bids#", executed_plan(report))
+
+
 def test_groups_waste_little_and_ignore_partitioning(spark):
     docs = documents(spark, [prose(n, n % 70) for n in range(1500)])
     one, other = (

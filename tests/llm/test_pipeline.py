@@ -48,6 +48,12 @@ def test_every_stage_takes_effect_and_clean_documents_come_through(spark, corpus
     assert tokens == {n: [*tokenizer.encode(text).ids, 0] for n, text in expected.items()}
 
 
+def test_a_flood_of_near_copies_comes_through_as_one_whole_document(spark):
+    texts = [f"{prose(99, 200)}\n{prose(n, 4)}" for n in range(40)]
+    kept = corpus_pipeline.filter_by_rules(spark, documents(spark, texts), "")
+    assert column(corpus_pipeline.deduplicate(spark, kept, ""), "text") == texts[:1]
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_copes_alone_with_odd_rows_clashing_columns_and_no_rows(name, stage, spark, corpus_dir):
     clashing = ("kept", "clean_text", "predicted", "key", "masked_text", "piece", "length")

@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+import pytest
+
 from tests.llm.support import column, documents, prose, records
 from tests.support import executed_plan
 from tickstrata.llm.quality_rules import LineLimits, apply_quality_rules, remove_frequent_lines
@@ -59,6 +61,33 @@ def test_a_share_exactly_at_the_limit_stays(spark):
         assert sum(map(len, column(cleaned, "removed_lines"))) == removed
 
 
+def test_a_line_in_many_documents_goes_however_large_its_host(spark):
+    footers = [f"\n{FOOTER}"] * 7 + ["\nAll rights reserved."] * 6 + [""] * 987
+    texts = [prose(n) + footer for n, footer in enumerate(footers)]
+    rows = records(apply_quality_rules(documents(spark, texts)))
+    assert [row["clean_text"] for row in rows] == [*map(prose, range(7)), *texts[7:]]
+    assert all(row["kept"] for row in rows)
+
+
+@pytest.mark.parametrize("n_others", [30, 1500])
+def test_one_of_each_group_of_near_copies_stays_without_its_footer(strained, n_others):
+    def near_copy(seed, edited):
+        return "\n".join(prose(seed + n, 20) + " indeed" * (n == edited) for n in range(12))
+
+    bodies = [near_copy(seed, edited) for seed in (5000, 6000) for edited in range(13)]
+    bodies += map(prose, range(n_others))
+    docs = documents(strained, [f"{body}\n{FOOTER}" for body in bodies])
+    kept = apply_quality_rules(docs).where("kept")
+    assert column(kept, "clean_text") == [bodies[12], *bodies[25:]]
+
+
+def test_the_spared_near_copy_is_the_first_that_passes_the_other_rules(spark):
+    body = prose(99, 48)
+    texts = [body, f"{body}\n{body}", *(f"{body}\n{prose(n, 3)}" for n in range(6))]
+    kept = apply_quality_rules(documents(spark, texts, [0, 1, None, *range(3, 8)])).where("kept")
+    assert column(kept, "clean_text") == [texts[3]]
+
+
 def test_copies_and_repeated_rows_do_not_make_boilerplate(spark):
     text = prose(1) + f"\n{FOOTER}" * 2
     rows = records(apply_quality_rules(documents(spark, [text] * 12, [*range(6), *[7] * 6])))

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow.parquet as pq
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.support import documents, records, store
 from tests.support import assert_rows, tuples
@@ -51,6 +52,16 @@ def test_null_tied_and_very_long_rows_each_get_a_slot(spark, tmp_path):
     assert {(row["law"], row["grown_shard"]) for row in rows} == {("rows", None)}
 
 
+def test_the_report_describes_the_texts_that_come_out_of_the_shuffle(spark, tmp_path, monkeypatch):
+    def altering(*arguments, **options):
+        return assign_shards(*arguments, **options).withColumn("text", F.repeat("text", 2))
+
+    monkeypatch.setattr("tickstrata.llm.queries.assign_shards", altering)
+    rows = shuffled_shards(spark, store(tmp_path, documents=documents(spark, ["a", "bc"])))
+    expected = [(0, 10, zlib.crc32(b"aa")), (1, 12, zlib.crc32(b"bcbc"))]
+    assert_rows(rows.select("doc_id", "size", "text_crc32"), expected)
+
+
 def test_written_shards_hold_their_slots_in_order(spark, tmp_path):
     write_shards(assign_shards(spark.range(100).toDF("doc_id"), 3), str(tmp_path / "shards"))
     for shard, size in enumerate([34, 33, 33]):

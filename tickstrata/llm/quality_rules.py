@@ -22,14 +22,16 @@ class LineLimits:
     """When a line is boilerplate, and when too little of a document is left without such lines.
 
     A line goes if more than ``max_documents`` of its host's documents have it and these are also
-    more than ``max_share`` of them. A document that lost lines is depleted if it keeps fewer
-    than ``min_chars_left`` characters, or less than ``min_share_left`` of those it had.
+    more than ``max_share`` of them, or if more than ``max_documents_any_share`` have it, however
+    large the host. A document that lost lines is depleted if it keeps fewer than
+    ``min_chars_left`` characters, or less than ``min_share_left`` of those it had.
     """
 
     max_documents: int = 4
     max_share: float = 0.01
     min_chars_left: int = 100
     min_share_left: float = 0.3
+    max_documents_any_share: int = 6
 
 
 def apply_quality_rules(
@@ -46,17 +48,15 @@ def apply_quality_rules(
 
     ``base_failed``: the text as it came has under ``min_words`` words, as null and empty ones do,
     or over ``max_repeat_percent`` of them are repeats. ``kept``: neither failed nor depleted.
+    A failed document is never the one that is spared of a group of near copies.
     """
-    measured = docs.withColumns(text_measures(whole_text(text_column)))
+    text, host, key = _text_host_key(id_column, text_column, host_column)
+    counts = (count.alias(name) for name, count in text_measures(text).items())
     words, repeats = F.col("n_words"), F.col("n_repeat_words")
     failed = (words < min_words) | (100 * repeats > max_repeat_percent * words)
-    cleaned = remove_frequent_lines(
-        measured.withColumn("base_failed", failed),
-        limits,
-        id_column=id_column,
-        text_column=text_column,
-        host_column=host_column,
-    )
+    measures = materialize(docs.select(key.alias("key"), *counts).withColumn("base_failed", failed))
+    removals = _removals(_lines(docs, text, host, key), limits, measures.where("base_failed"))
+    cleaned = _cleaned(docs, text, key, measures.distinct().join(removals, "key", "left"), limits)
     return cleaned.withColumn("kept", ~F.col("base_failed") & ~F.col("depleted"))
 
 
@@ -95,30 +95,89 @@ def remove_frequent_lines(
     own lines into boilerplate. A count exactly at a limit is within it. Rows without a host are
     one host, rows without an id are treated like any other, and a null text comes out empty.
 
-    Only hashes are counted, in two aggregations that combine before they shuffle, so neither a
+    Near copies make their own lines frequent, so one of them is spared. A line counts as copied if
+    most of its documents, and more than ``max_documents``, consist mostly of frequent lines. It
+    stays in the one of these with the most characters in frequent lines, or else the least id,
+    and in that one's exact copies.
+
+    Only hashes are counted, in aggregations that combine before they shuffle, so neither a
     large host nor a line that is everywhere gathers in one task.
     """
+    text, host, key = _text_host_key(id_column, text_column, host_column)
+    return _cleaned(docs, text, key, _removals(_lines(docs, text, host, key), limits), limits)
+
+
+def _text_host_key(id_column: str, text_column: str, host_column: str) -> tuple[Column, ...]:
     text, host = whole_text(text_column), F.xxhash64(host_column)
     key = F.struct(F.col(id_column).alias("id"), F.xxhash64(host, text).alias("content"))
-    split = docs.select(key.alias("key"), host.alias("host"), F.split(text, "\n").alias("lines"))
-    exploded = split.select("key", "host", F.posexplode_outer("lines").alias("at", "raw"))
-    lines = materialize(
+    return text, host, key
+
+
+def _lines(docs: DataFrame, text: Column, host: Column, key: Column) -> DataFrame:
+    split = docs.select(
+        key.alias("key"),
+        host.alias("host"),
+        F.length(text).alias("length"),
+        F.split(text, "\n").alias("lines"),
+    )
+    exploded = split.select("key", "host", "length", F.posexplode_outer("lines").alias("at", "raw"))
+    return materialize(
         exploded.where(F.col("raw").rlike(WORD)).select(
             "key",
             "host",
+            "length",
             F.xxhash64(_normalised(F.col("raw"))).alias("line"),
             F.struct("at", (F.length("raw") + 1).alias("n_chars")).alias("place"),
         )
     )
-    places, length = spare_name(docs, "_places"), spare_name(docs, "_length")
-    removals = (
-        lines.join(_frequent_lines(lines, limits), ["host", "line"])
+
+
+def _removals(lines: DataFrame, limits: LineLimits, failed: DataFrame | None = None) -> DataFrame:
+    """Per ``key``, the ``places`` of the lines that go. No key of ``failed`` is spared."""
+    hits = materialize(lines.join(_frequent_lines(lines, limits), ["host", "line"]))
+    return (
+        hits.join(_keepers(hits, limits, failed), ["host", "line"], "left")
+        .where(~F.col("key.content").eqNullSafe(F.col("keeper")))
         .groupBy("key")
-        .agg(F.sort_array(F.collect_set("place")).alias(places))
+        .agg(F.sort_array(F.collect_set("place")).alias("places"))
     )
 
+
+def _keepers(hits: DataFrame, limits: LineLimits, failed: DataFrame | None) -> DataFrame:
+    """Per copied line, the content of the document in which it stays."""
+    holders = hits.groupBy("key", "host", "length").agg(
+        _n_chars(F.collect_set("place")).alias("shared"),
+        F.collect_set(F.struct("line", "n_line")).alias("lines"),
+    )
+    copies = holders.where(F.col("shared") > F.col("length") / 2)
+    if failed is None:
+        copies = copies.withColumn("failed", F.lit(False))
+    else:
+        marks = failed.select("key").distinct().withColumn("failed", F.lit(True))
+        copies = copies.join(marks, "key", "left").fillna(False, "failed")
+    rank = F.struct("failed", -F.col("shared"), F.col("key.id").isNull(), "key")
+    groups = (
+        copies.select("key", "host", rank.alias("rank"), F.inline("lines"))
+        .groupBy("host", "line", "n_line")
+        .agg(F.count_distinct("key.content").alias("n_copies"), F.min("rank").alias("first"))
+    )
+    needed = F.greatest(F.lit(limits.max_documents), F.col("n_line") / 2)
+    copied = groups.where((F.col("n_copies") > needed) & ~F.col("first.failed"))
+    return materialize(copied.select("host", "line", F.col("first.key.content").alias("keeper")))
+
+
+def _n_chars(places: Column) -> Column:
+    return F.aggregate(places["n_chars"], F.lit(0), lambda a, b: a + b)
+
+
+def _cleaned(
+    docs: DataFrame, text: Column, key: Column, removals: DataFrame, limits: LineLimits
+) -> DataFrame:
+    """Cut out the ``places`` of ``removals``, and add any other columns that it has."""
+    places, length = spare_name(docs, "_places"), spare_name(docs, "_length")
+    removals = removals.withColumnRenamed("places", places)
     found = F.coalesce(places, F.array())
-    lost = F.least(F.aggregate(found["n_chars"], F.lit(0), lambda a, b: a + b), F.col(length))
+    lost = F.least(_n_chars(found), F.col(length))
     needed = F.greatest(F.lit(limits.min_chars_left), limits.min_share_left * F.col(length))
     outcome = {
         "clean_text": _without_lines(text, found["at"]),
@@ -159,12 +218,13 @@ def _normalised(line: Column) -> Column:
 
 
 def _frequent_lines(lines: DataFrame, limits: LineLimits) -> DataFrame:
-    documents = F.count_distinct("key.content")
+    documents, n_line = F.count_distinct("key.content"), F.col("n_line")
     hosts = lines.groupBy("host").agg(documents.alias("n_host"))
     counts = lines.groupBy("host", "line").agg(documents.alias("n_line"))
-    repeated = lookup(counts.where(F.col("n_line") > limits.max_documents), hosts, "host", "inner")
-    frequent = repeated.where(F.col("n_line") / F.col("n_host") > limits.max_share)
-    return materialize(frequent.select("host", "line"))
+    many = n_line > limits.max_documents_any_share
+    repeated = lookup(counts.where(many | (n_line > limits.max_documents)), hosts, "host", "inner")
+    frequent = repeated.where(many | (n_line / F.col("n_host") > limits.max_share))
+    return materialize(frequent.select("host", "line", "n_line"))
 
 
 def _without_lines(text: Column, removed: Column) -> Column:

@@ -70,7 +70,7 @@ def packed_sequences(
     """The sequence and offset of every piece of every document, with a checksum of its tokens."""
     vocabulary = vocabulary_path(PACKING_VOCABULARY, tokenizer_dir)
     docs = read_corpus(spark, data_dir, "documents")
-    return pack_documents(docs, vocabulary, capacity, with_ids=False)
+    return pack_documents(docs, vocabulary, capacity).drop("ids")
 
 
 def token_round_trip(
@@ -116,13 +116,14 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
 def shuffled_shards(spark: SparkSession, data_dir: str, n_shards: int = 24) -> DataFrame:
     """Each document's shard and slot in a reproducible shuffle, with its size and checksum."""
     content = F.coalesce("text", F.lit("")).cast("binary")
-    described = read_corpus(spark, data_dir, "documents").select(
+    size = (F.length(content).cast("long") + 8).alias("size")
+    checksum = F.crc32(content).alias("text_crc32")
+    # Ordering equal ids by a short key keeps whole texts out of the sort's sample.
+    docs = read_corpus(spark, data_dir, "documents").withColumn("tie", F.struct(size, checksum))
+    return assign_shards(docs, n_shards, order=("doc_id", "tie")).select(
         "doc_id",
-        (F.length(content).cast("long") + 8).alias("size"),
-        F.crc32(content).alias("text_crc32"),
-    )
-    return assign_shards(described, n_shards, order=described.columns).select(
-        *described.columns,
+        size,
+        checksum,
         F.lit("rows").alias("law"),
         "shard",
         "slot",
