@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests import awkward_tables
+from tickstrata.operators.spreading import TASK_ROWS_SETTING
 from tickstrata.operators.timeline import MIN_SEGMENT_ROWS_SETTING
 from tickstrata.session import start_session
 from tickstrata.sinks.files import Location
@@ -52,6 +53,16 @@ def strained(spark):
     return session
 
 
+@pytest.fixture(scope="session")
+def cramped(spark):
+    """A session with only two shuffle partitions, whose tasks should hold about 200 rows."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    session.conf.set(TASK_ROWS_SETTING, "200")
+    session.conf.set(MIN_SEGMENT_ROWS_SETTING, "100")
+    return session
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(spark, tmp_path_factory):
     return awkward_tables.write(tmp_path_factory.mktemp("awkward"))

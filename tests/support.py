@@ -1,6 +1,7 @@
 """Building small tables, and comparing results."""
 
 import math
+import re
 from datetime import datetime
 from pathlib import Path
 
@@ -112,6 +113,12 @@ def executed_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffle_widths(rows):
+    """The number of partitions of each shuffle by key that a query runs, last shuffle first."""
+    widths = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), [A-Z]", executed_plan(rows))
+    return list(map(int, widths))
+
+
 def scanned_files(rows):
     """How many files a query of one scan and no shuffle opens."""
     rows.collect()

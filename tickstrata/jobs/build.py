@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from tickstrata.jobs import models
 from tickstrata.literals import local_rows
+from tickstrata.operators.spreading import partitions_for
 from tickstrata.quality.checks import Check, count_failures
 from tickstrata.session import background, run_together
 from tickstrata.sinks.warehouse import AUDIT, BRONZE, Warehouse
@@ -79,30 +80,40 @@ class _Build:
         return sorted(self.settled + checked, key=lambda result: result.unique_id)
 
     def _macro_branch(self) -> bool:
-        sound = self._source("macro_indicators")
-        sound = self._model(models.SILVER_MACRO, models.publish_silver_macro, sound)
+        sound, partitions = self._source("macro_indicators"), self._partitions("macro_indicators")
+        sound = self._model(models.SILVER_MACRO, models.publish_silver_macro, sound, partitions)
         return self._model(models.MACRO_WIDE, models.store_macro_wide, sound)
 
     def _price_branch(self) -> bool:
-        sound = self._source("market_prices")
-        sound = self._model(models.SILVER_PRICES, models.publish_silver_prices, sound)
-        return self._model(models.MARKET_DAILY, models.store_market_daily, sound)
+        sound, partitions = self._source("market_prices"), self._partitions("market_prices")
+        sound = self._model(models.SILVER_PRICES, models.publish_silver_prices, sound, partitions)
+        return self._model(models.MARKET_DAILY, models.store_market_daily, sound, partitions)
+
+    def _partitions(self, source: str) -> int | None:
+        """Enough for any model of this source, which unlike them is cheap to count."""
+        return partitions_for(self.warehouse.spark, self.warehouse.table(BRONZE, source).count())
 
     def _source(self, relation: str) -> bool:
         return self._check(relation, self.warehouse.table(BRONZE, relation))
 
-    def _model(self, relation: str, make: Callable[[Warehouse], DataFrame], ready: bool) -> bool:
+    def _model(
+        self,
+        relation: str,
+        make: Callable[[Warehouse], DataFrame],
+        ready: bool,
+        partitions: int | None = None,
+    ) -> bool:
         self.settled.append(Result(f"{MODEL}.{relation}", SUCCESS if ready else SKIPPED, relation))
         if ready:
-            return self._check(relation, make(self.warehouse))
+            return self._check(relation, make(self.warehouse), partitions)
         for check in self.checks.get(relation, ()):
             self.settled.append(_check_result(relation, check.name, check.column_names, None))
         return False
 
-    def _check(self, relation: str, rows: DataFrame) -> bool:
+    def _check(self, relation: str, rows: DataFrame, partitions: int | None = None) -> bool:
         if not self.checks.get(relation):
             return True
-        counts = count_failures(rows, self.checks[relation])
+        counts = count_failures(rows, self.checks[relation], partitions)
         results = self.start(lambda: [_check_result(relation, *row) for row in counts.collect()])
         self.checking.append(results)
         return not self.gate or all(result.status == PASS for result in results.result())

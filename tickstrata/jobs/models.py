@@ -18,13 +18,15 @@ CORRELATION = "gold_macro_market_correlation"
 def publish_silver_macro(warehouse: Warehouse) -> DataFrame:
     """The view of clean macro readings."""
     bronze = (BRONZE, "macro_indicators")
-    return warehouse.publish_view(SILVER, SILVER_MACRO, silver.CLEAN_READINGS, bronze=bronze)
+    select = silver.readings_model(warehouse.table(*bronze))
+    return warehouse.publish_view(SILVER, SILVER_MACRO, select, bronze=bronze)
 
 
 def publish_silver_prices(warehouse: Warehouse) -> DataFrame:
     """The view of clean bars."""
     bronze = (BRONZE, "market_prices")
-    return warehouse.publish_view(SILVER, SILVER_PRICES, silver.CLEAN_BARS, bronze=bronze)
+    select = silver.bars_model(warehouse.table(*bronze))
+    return warehouse.publish_view(SILVER, SILVER_PRICES, select, bronze=bronze)
 
 
 def store_macro_wide(warehouse: Warehouse) -> DataFrame:

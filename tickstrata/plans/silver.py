@@ -7,6 +7,7 @@ The models are SQL because the catalog keeps a view as text; the same text serve
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickstrata.operators.spreading import Grouping
 from tickstrata.operators.timeline import Timeline
 
 # Of several bars for one date and ticker, the one that is highest in these columns survives.
@@ -47,14 +48,24 @@ CLEAN_BARS = f"""
 """
 
 
+def readings_model(bronze: DataFrame) -> str:
+    """`CLEAN_READINGS`, with a shuffle that suits the size of this table."""
+    return Grouping.measure(bronze, ["date", "series"]).apply_sql(CLEAN_READINGS, "bronze")
+
+
+def bars_model(bronze: DataFrame) -> str:
+    """`CLEAN_BARS`, with a shuffle that suits the size of this table."""
+    return Grouping.measure(bronze, ["date", "ticker"]).apply_sql(CLEAN_BARS, "bronze")
+
+
 def clean_readings(bronze: DataFrame) -> DataFrame:
     """The highest finite value per date and series."""
-    return bronze.sparkSession.sql(CLEAN_READINGS, bronze=bronze)
+    return bronze.sparkSession.sql(readings_model(bronze), bronze=bronze)
 
 
 def clean_bars(bronze: DataFrame) -> DataFrame:
     """One whole bar with a positive close per date and ticker."""
-    return bronze.sparkSession.sql(CLEAN_BARS, bronze=bronze)
+    return bronze.sparkSession.sql(bars_model(bronze), bronze=bronze)
 
 
 def clean_closes(bronze: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from tickstrata.functions.numbers import finite
 from tickstrata.operators.reshape import union_all
+from tickstrata.operators.spreading import deal
 
 
 class Check(ABC):
@@ -113,17 +114,21 @@ class AcceptedValues(Check):
         return values.where(F.col(column).isNotNull()).join(self.accepted, column, "left_anti")
 
 
-def count_failures(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+def count_failures(
+    rows: DataFrame, checks: Sequence[Check], partitions: int | None = None
+) -> DataFrame:
     """``check_name``, ``column_names`` and ``failures`` of each check, even on an empty table.
 
-    The row checks and the first uniqueness check share one pass over the relation.
+    The row checks and the first uniqueness check share one pass over the relation. Give
+    ``partitions`` for a large one whose keys should be unique, to count them in so many tasks.
     """
     row_checks = [check for check in checks if isinstance(check, RowCheck)]
     key_check = next((check for check in checks if isinstance(check, UniqueCombination)), None)
     broken = {check: f"_broken_{place}" for place, check in enumerate(row_checks)}
+    keys = key_check.columns if key_check else ()
     groups = _group_sizes(
-        rows,
-        key_check.columns if key_check else (),
+        deal(rows, partitions, *keys),
+        keys,
         *(F.count_if(check.is_broken(rows)).alias(name) for check, name in broken.items()),
     )
     shared = {check: F.coalesce(F.sum(name), F.lit(0)) for check, name in broken.items()}
