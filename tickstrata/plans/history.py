@@ -1,16 +1,19 @@
 """Price and macro histories at the grains that analyses start from: bar, day and month.
 
 A ticker may have any number of bars, so windows over bars go through a `Timeline`. The daily
-and monthly tables are reduced before their first shuffle to one row per name and period; a
-plain window by name over them holds at most a calendar's worth of rows.
+and monthly tables are first reduced to one row per name and period; a plain window by name
+over them holds at most a calendar's worth of rows.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickstrata.functions.dates import day_of, month_number, month_of
 from tickstrata.functions.numbers import finite, is_finite, is_positive, relative_change
 from tickstrata.operators.dedup import keep_highest
+from tickstrata.operators.spreading import Grouping, deal
 from tickstrata.plans.silver import BAR_RANKING
 from tickstrata.settings import EXCHANGE_RATE, INTEREST_RATE
 from tickstrata.sources.tables import PRICE_COLUMNS
@@ -63,9 +66,14 @@ def daily_bars(prices: DataFrame) -> DataFrame:
 
 
 def daily_closes(prices: DataFrame, *more: str) -> DataFrame:
-    """``date``, ``close`` and ``more`` columns of the last bar per ``ticker`` and ``day``."""
-    bars = prices.where(is_valid_bar()).withColumn("day", day_of("date"))
-    return keep_highest(bars, ["ticker", "day"], ["date", "close", *more])
+    """``date``, ``close`` and ``more`` columns of the last bar per ``ticker`` and ``day``.
+
+    A large table comes laid out for windows and aggregations by ticker.
+    """
+    bars, keys = prices.withColumn("day", day_of("date")), ["ticker", "day"]
+    grouping = Grouping.measure(bars, keys)
+    last = partial(keep_highest, keys=keys, ranking=["date", "close", *more])
+    return deal(grouping.apply(bars.where(is_valid_bar()), last), grouping.partitions, "ticker")
 
 
 def with_daily_return(closes: DataFrame) -> DataFrame:
