@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, bar, files_in, scanned_files, table, tuples
+from tests.support import assert_rows, bar, files_in, scanned_files, shuffle_widths, table, tuples
 from tickstrata import cli
 from tickstrata.jobs import models
 from tickstrata.maintenance.compaction import RowsChanged, compact_market_daily, monthly_layout
@@ -49,6 +49,16 @@ def test_a_months_files_are_ordered_and_do_not_overlap(warehouse, tmp_path):
     assert_rows(layout.drop("n_files"), expected)
 
 
+def test_one_large_file_is_checked_by_many_tasks(cramped, tmp_path):
+    warehouse = Warehouse(cramped, str(tmp_path))
+    bars = table(cramped, "market_prices", [bar(TIMES[0], f"T{n:03}", 2.0) for n in range(1000)])
+    warehouse.replace_table(GOLD, models.MARKET_DAILY, bars.coalesce(1), [F.desc("ticker")])
+    assert shuffle_widths(monthly_layout(warehouse))[-1] == 5
+    expected = [(date(2020, 1, 1), 1000, 1000, "T000", "T999", 2000.0, 999, 1)]
+    for block_rows in (1, 7, 1000):
+        assert_rows(monthly_layout(warehouse, block_rows), expected)
+
+
 def test_a_read_of_one_date_opens_only_its_months_file(warehouse):
     compact_market_daily(warehouse)
     one_day = models.market_daily_on(warehouse, date(2020, 2, 29))

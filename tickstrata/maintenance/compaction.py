@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from tickstrata.functions.dates import month_of
 from tickstrata.jobs.models import MARKET_DAILY
+from tickstrata.operators.spreading import deal, partitions_for
 from tickstrata.session import run_together
 from tickstrata.sinks.warehouse import GOLD, PERIOD, Warehouse
 
 TARGET_FILE_BYTES = 256 * 2**20
 ORDER = ("ticker", "date")
+BLOCK_ROWS = 10_000
 
 
 class RowsChanged(Exception):
@@ -52,26 +54,39 @@ def compact_market_daily(warehouse: Warehouse, file_bytes: int = TARGET_FILE_BYT
     return True
 
 
-def monthly_layout(warehouse: Warehouse) -> DataFrame:
+def monthly_layout(warehouse: Warehouse, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Per month of the stored table: its rows, tickers and files, and the rows out of order.
 
-    A row is out of order if it sorts before the one just ahead of it in its file.
+    A row is out of order if it sorts before the one just ahead of it in its file. Files are checked
+    in blocks of ``block_rows``, each of which borrows the last row of the block before it.
     """
     place = F.struct(*(part for name in ORDER for part in (F.isnull(name), name)))
     rows = warehouse.files(GOLD, MARKET_DAILY).read()
-    ahead = F.lag("place").over(Window.partitionBy("file_path").orderBy("row_index"))
+    own, following = (F.floor((F.col("row_index") + step) / block_rows) for step in (0, 1))
+    blocks = F.when(own == following, F.array(own)).otherwise(F.array(own, following))
+    stored = rows.select(*ORDER, "close", "_metadata.file_path", "_metadata.row_index")
+    partitions, block = partitions_for(warehouse.spark, rows.count()), ("file_path", "block")
+    ahead = F.lag("place").over(Window.partitionBy(*block).orderBy("row_index"))
     return (
-        rows.select(*ORDER, "close", "_metadata.file_path", "_metadata.row_index")
+        deal(stored.withColumn("block", F.explode(blocks)), partitions, *block)
         .withColumn("place", place)
         .withColumn("out_of_order", F.col("place") < ahead)
-        .groupBy(month_of("date").alias("month"))
+        .where(F.col("block") == own)
+        # Summing up within the blocks takes no shuffle, and leaves the distinct counts few rows.
+        .groupBy(*block, month_of("date").alias("month"), "ticker")
         .agg(
             F.count("*").alias("n_rows"),
+            F.sum("close").alias("close_sum"),
+            F.count_if("out_of_order").alias("n_out_of_order"),
+        )
+        .groupBy("month")
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
             F.count_distinct("ticker").alias("n_tickers"),
             F.min("ticker").alias("first_ticker"),
             F.max("ticker").alias("last_ticker"),
-            F.sum("close").alias("close_sum"),
-            F.count_if("out_of_order").alias("n_out_of_order"),
+            F.sum("close_sum").alias("close_sum"),
+            F.sum("n_out_of_order").alias("n_out_of_order"),
             F.count_distinct("file_path").alias("n_files"),
         )
     )
