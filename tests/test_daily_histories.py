@@ -2,8 +2,9 @@
 
 from datetime import datetime, timedelta
 
-from tests.support import assert_rows, bar, land, reading, shuffle_widths, tuples
+from tests.support import assert_rows, bar, executed_plan, land, reading, shuffle_widths, tuples
 from tickstrata.analytics.queries import rolling_macro_correlation
+from tickstrata.quality.queries import stale_price_runs
 
 DAYS = [datetime(2020, 1, 1) + timedelta(days=n) for n in range(70)]
 TICKERS = [f"T{n}" for n in range(20)]
@@ -23,3 +24,16 @@ def test_rolling_correlations_are_spread_by_the_number_of_bars(spark, cramped, t
 
     land(tmp_path, market_prices=bars[:1] * 600)
     assert_rows(rolling_macro_correlation(cramped, folder), expected)
+
+
+def test_stale_runs_are_spread_by_the_number_of_bars_and_never_grouped(cramped, tmp_path):
+    closes = [1.0] * 5 + [2.0] * 4 + [3.0 + n for n in range(55)] + [1.0] * 6
+    bars = [bar(day, name, closes[n]) for n, day in enumerate(DAYS) for name in TICKERS]
+    folder = land(tmp_path, market_prices=bars)
+    runs = stale_price_runs(cramped, folder)
+    assert shuffle_widths(runs) == [7, 7]
+    assert "HashAggregate" not in executed_plan(runs)
+    first = (DAYS[0].date(), DAYS[4].date(), 1.0, 5, False)
+    last = (DAYS[-6].date(), DAYS[-1].date(), 1.0, 6, True)
+    assert_rows(runs, [(name, *run) for name in TICKERS for run in (first, last)])
+    assert stale_price_runs(cramped, folder, min_days=1).count() == 58 * len(TICKERS)

@@ -30,18 +30,32 @@ def session_gaps(prices: DataFrame) -> DataFrame:
 
 
 def stale_runs(closes: DataFrame, min_days: int) -> DataFrame:
-    """The runs of at least ``min_days`` equal daily closes, and whether each is ``ongoing``."""
+    """The runs of at least ``min_days`` equal daily closes, and whether each is ``ongoing``.
+
+    Nearly every close is a run of its own, so runs are not grouped: each is read off its last row.
+    """
     days = history.by_day()
-    moved = ~F.col("close").eqNullSafe(F.lag("close").over(days))
+    marks = {
+        "number": F.row_number().over(days),
+        "starts": ~F.col("close").eqNullSafe(F.lag("close").over(days)),
+        "ends": ~F.col("close").eqNullSafe(F.lead("close").over(days)),
+        "ongoing": F.lead("day").over(days).isNull(),
+    }
+    start = {
+        f"first_{name}": F.max(F.when(F.col("starts"), F.col(name))).over(days)
+        for name in ("day", "number")
+    }
     return (
-        closes.withColumns({"moved": moved, "is_last": F.lead("day").over(days).isNull()})
-        .withColumn("first_day", F.max(F.when(F.col("moved"), F.col("day"))).over(days))
-        .groupBy("ticker", "first_day")
-        .agg(
-            F.max("day").alias("last_day"),
-            F.max("close").alias("close"),
-            F.count("*").alias("n_days"),
-            F.bool_or("is_last").alias("ongoing"),
+        closes.withColumns(marks)
+        .withColumns(start)
+        .where("ends")
+        .select(
+            "ticker",
+            "first_day",
+            F.col("day").alias("last_day"),
+            "close",
+            (F.col("number") - F.col("first_number") + 1).cast("long").alias("n_days"),
+            "ongoing",
         )
         .where(F.col("n_days") >= min_days)
     )
