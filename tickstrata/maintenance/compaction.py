@@ -61,24 +61,24 @@ def monthly_layout(warehouse: Warehouse, block_rows: int = BLOCK_ROWS) -> DataFr
     in blocks of ``block_rows``, each of which borrows the last row of the block before it.
     """
     place = F.struct(*(part for name in ORDER for part in (F.isnull(name), name)))
-    rows = warehouse.files(GOLD, MARKET_DAILY).read()
+    rows, month = warehouse.files(GOLD, MARKET_DAILY).read(), month_of("date").alias("month")
     own, following = (F.floor((F.col("row_index") + step) / block_rows) for step in (0, 1))
     blocks = F.when(own == following, F.array(own)).otherwise(F.array(own, following))
-    stored = rows.select(*ORDER, "close", "_metadata.file_path", "_metadata.row_index")
+    stored = rows.select(*ORDER, "_metadata.file_path", "_metadata.row_index")
     partitions, block = partitions_for(warehouse.spark, rows.count()), ("file_path", "block")
     ahead = F.lag("place").over(Window.partitionBy(*block).orderBy("row_index"))
-    return (
+    counts = (
         deal(stored.withColumn("block", F.explode(blocks)), partitions, *block)
         .withColumn("place", place)
         .withColumn("out_of_order", F.col("place") < ahead)
         .where(F.col("block") == own)
         # Summing up within the blocks takes no shuffle, and leaves the distinct counts few rows.
-        .groupBy(*block, month_of("date").alias("month"), "ticker")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.sum("close").alias("close_sum"),
-            F.count_if("out_of_order").alias("n_out_of_order"),
-        )
+        .groupBy(*block, month, "ticker")
+        .agg(F.count("*").alias("n_rows"), F.count_if("out_of_order").alias("n_out_of_order"))
+    )
+    close_sums = rows.groupBy(month).agg(F.sum("close").alias("close_sum"))
+    return (
+        close_sums.unionByName(counts, allowMissingColumns=True)
         .groupBy("month")
         .agg(
             F.sum("n_rows").alias("n_rows"),
