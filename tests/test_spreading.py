@@ -82,3 +82,13 @@ def test_a_flood_of_one_key_is_aggregated_apart(cramped):
 
 def test_a_small_table_is_left_to_spark(cramped):
     assert Grouping.measure(cramped.range(100), ["id"]).partitions is None
+
+
+def test_a_quality_report_checks_both_feeds_in_wide_shuffles(cramped, bronze_dir, key_checks):
+    land(bronze_dir, market_prices=[bar(None, "T1", 1.0)] * 2)
+    failed = queries.quality_report(cramped, bronze_dir).where("status = 'fail'")
+    undated = {"market_prices": 2, "stg_market_prices": 1, "gold_market_daily": 1}
+    assert_rows(failed, [(name, "not_null", "date", n, "fail") for name, n in undated.items()])
+    assert list(map(shuffle_widths, key_checks["date,ticker"])) == [[7]] * 2
+    [readings] = key_checks["date,series"]
+    assert shuffle_widths(readings)[0] == 5
